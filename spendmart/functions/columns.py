@@ -37,3 +37,16 @@ def decode(code: Column | str, labels: Mapping[str, str], default: str | None =
     """The label of a code; ``default`` if the code is null or has none."""
     table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
     return F.coalesce(F.try_element_at(table, code), F.lit(default).cast("string"))
+
+
+def sql_name(name: str) -> str:
+    """The name quoted for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: str | int | bool | None) -> str:
+    """The value written for use in SQL text."""
+    if isinstance(value, str):
+        # Spark would take a plain "${" for the start of a variable.
+        return "'" + value.translate({ord("\\"): "\\\\", ord("'"): "\\'", ord("$"): "\\u0024"}) + "'"
+    return "NULL" if value is None else str(value)

@@ -14,6 +14,7 @@ irregular, and only the few irregular texts take a second, slower route.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ NO_TEXT, EMPTY_ARRAY, FILLED_ARRAY, OTHER_JSON, MALFORMED = "nulo", "vazio", "li
 FORMS = (NO_TEXT, EMPTY_ARRAY, FILLED_ARRAY, OTHER_JSON, MALFORMED)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+# A key that no input can contain.
+_SEAL = f"seal_{uuid4().hex}"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
@@ -104,13 +107,13 @@ def member_types(text: Column) -> Column:
 
 
 def _parse(text: Column, value_type: str) -> Column:
-    """Parse the text inside a wrapper, whose end is only reached without error if the text is whole."""
-    wrapped = F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}'))
-    return F.from_json(wrapped, f"_values array<{value_type}>, _complete boolean, _error string", _STRICT)
+    """Parse the text as the first value of a map whose second key is the seal. It comes next only if the text is whole."""
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    return F.from_json(wrapped, f"{_SEAL} map<string,{value_type}>, _error string", _STRICT)
 
 
 def _is_clean(parsed: Column) -> Column:
-    return parsed["_error"].isNull() & parsed["_complete"].isNotNull() & (F.size(parsed["_values"]) == 1)
+    return parsed["_error"].isNull() & F.get(F.map_keys(parsed[_SEAL]), 1).eqNullSafe(_SEAL)
 
 
 def _is_one_value(text: Column, value_type: str) -> Column:
@@ -119,7 +122,7 @@ def _is_one_value(text: Column, value_type: str) -> Column:
 
 def _one_value(text: Column, value_type: str) -> Column:
     """The value if the text is exactly one well-formed JSON value of that type, else null."""
-    return once(_parse(text, value_type), lambda parsed: F.when(_is_clean(parsed), parsed["_values"][0]))
+    return once(_parse(text, value_type), lambda parsed: F.when(_is_clean(parsed), parsed[_SEAL]["value"]))
 
 
 def _text_type(data_type: DataType) -> str:

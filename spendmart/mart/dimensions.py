@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.columns import decode
@@ -34,6 +34,7 @@ from spendmart.operators.merge import unseen, updated, with_surrogate_keys
 from spendmart.operators.rows import greatest_per_key, union_all
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft
+from spendmart.sources.tables import Source, read_for_parsing, read_table
 
 # The column that each code segment of a classifier fills.
 NATURE_LEVELS = ("categoria", "grupo", "modalidade_aplicacao", "elemento")
@@ -79,6 +80,11 @@ class Batch:
     commitments: DataFrame
     registry: DataFrame | None = None
 
+    @classmethod
+    def read(cls, spark: SparkSession, source: Source) -> "Batch":
+        """The commitments and the unit registry of a source."""
+        return cls(read_for_parsing(spark, source), read_table(spark, source, "unidade_gestora"))
+
     def where(self, condition: Column) -> "Batch":
         """The rows of both tables that meet the condition."""
         return Batch(self.commitments.where(condition), None if self.registry is None else self.registry.where(condition))

@@ -48,13 +48,16 @@ def append_facts(draft: Draft, commitments: DataFrame, dimensions: Sequence[Dime
     keyed = lookup_each(natural_facts(commitments, dimensions), key_maps)
     facts = keyed.drop(*[dimension.natural_key for dimension in dimensions]).distinct()
     new_facts = unseen(facts, within_ids_of(stored, SOURCE_ID, commitments), [SOURCE_ID])
+    # Each task numbers its rows from its own range, and only one attempt of a task is ever committed.
+    key = next_key(stored, "sk_empenho") + F.monotonically_increasing_id()
+    return draft.append(FACT, clustered(FACT.conform(new_facts)).withColumn("sk_empenho", key))
+
 
+def clustered(facts: DataFrame) -> DataFrame:
+    """The facts in ranges of even size, in the order of their files."""
     # The source id comes last so that one unit's busiest day can still be split between tasks.
     order = [*CLUSTERING, SOURCE_ID]
-    clustered = FACT.conform(new_facts).repartitionByRange(*order).sortWithinPartitions(*order)
-    # Each task numbers its rows from its own range, and only one attempt of a task is ever committed.
-    key = next_key(stored, "sk_empenho") + F.monotonically_increasing_id()
-    return draft.append(FACT, clustered.withColumn("sk_empenho", key))
+    return facts.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def within_ids_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from spendmart.mart.calendar import extend_calendar
 from spendmart.mart.dimensions import Batch, Dimension, merge_dimension
+from spendmart.mart.fact import clustered
 from spendmart.mart.load import Load, LoadPolicy
 from spendmart.mart.summary import monthly_summary
-from spendmart.mart.tables import DESCRIPTION, STAR, SUMMARY
+from spendmart.mart.tables import DESCRIPTION, FACT, STAR, SUMMARY
 from spendmart.mart.validation import enforce_constraints
 from spendmart.operators.rows import literal_rows, union_all
 from spendmart.sources.catalog import expose
@@ -79,6 +80,16 @@ class Mart:
         draft.publish()
         self._update_catalog()
 
+    def compact(self) -> None:
+        """Rewrite each table that was appended to more than once as one write. No value or key changes."""
+        draft = self.store.draft()
+        for table in STAR:
+            if len({folder.partition("/")[0] for folder in draft.folders(table)}) > 1:
+                rows = draft.read(table)
+                draft.replace(table, clustered(rows) if table is FACT else rows.hint("rebalance"))
+        draft.publish()
+        self._update_catalog()
+
     def audit(self) -> DataFrame:
         """The stored rows of each of the nine tables, by table name."""
         release = self.store.latest()

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.columns import sql_literal, sql_name
 from spendmart.operators.checks import Key, RowRule, check_keys, check_references, check_rows
 from spendmart.operators.parallel import in_parallel
 from spendmart.operators.rows import union_all
@@ -52,10 +53,11 @@ def _primary_key(release: Release, table: Table) -> Key:
 def _row_rules(table: Table) -> list[RowRule]:
     rules = []
     for field in table.fields:
+        column = sql_name(field.name)
         if field.required:
-            rules.append(RowRule(f"{field.name}:obrigatorio", F.isnull(field.name)))
+            rules.append(RowRule(f"{field.name}:obrigatorio", f"{column} IS NOT NULL"))
         if field.width:
-            rules.append(RowRule(f"{field.name}:largura", F.length(field.name) > field.width))
+            rules.append(RowRule(f"{field.name}:largura", f"length({column}) <= {field.width}"))
         if field.allowed:
-            rules.append(RowRule(f"{field.name}:dominio", ~F.col(field.name).isin(*field.allowed)))
+            rules.append(RowRule(f"{field.name}:dominio", f"{column} IN ({', '.join(map(sql_literal, field.allowed))})"))
     return rules

@@ -35,7 +35,7 @@ from spendmart.functions.numbers import magnitude
 from spendmart.functions.text import fold, person_kind
 from spendmart.operators.joins import lookup
 from spendmart.operators.rows import one_per_id, with_computed
-from spendmart.plans.payments import DOCUMENT, read_payments
+from spendmart.sources.views import DOCUMENT, read_payments
 from spendmart.sources.scratch import materialize, scratch_location
 from spendmart.sources.tables import Source, read_for_parsing
 

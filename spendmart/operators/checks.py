@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from spendmart.functions.columns import sql_literal, sql_name
 from spendmart.operators.rows import literal_rows, union_all
 
 
 @dataclass(frozen=True)
 class RowRule:
-    """A condition that no row may meet, among the rows that it ``applies`` to. A null condition passes."""
+    """A SQL condition that every row it ``applies`` to must meet. As in a ``CHECK`` constraint, null passes."""
 
     name: str
-    broken: Column
-    applies: Column | None = None
+    holds: str
+    applies: str = "true"
 
 
 @dataclass(frozen=True)
@@ -35,21 +36,17 @@ class Key:
 
 def check_rows(table: str, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Count the rows that break each rule."""
-
-    def counts(rule: RowRule) -> Column:
-        applies = F.lit(True) if rule.applies is None else rule.applies
-        return F.struct(
-            F.lit(rule.name).alias("regra"),
-            F.count_if(applies).alias("verificadas"),
-            F.count_if(applies & rule.broken).alias("violacoes"),
-        )
-
-    return rows.agg(F.array(*map(counts, rules)).alias("rules")).select(F.lit(table).alias("tabela"), F.inline("rules"))
+    tallies = ", ".join(
+        f"struct({sql_literal(table)} AS tabela, {sql_literal(rule.name)} AS regra, count_if({rule.applies}) AS verificadas, "
+        f"count_if(({rule.applies}) AND NOT ({rule.holds})) AS violacoes)"
+        for rule in rules
+    )
+    return rows.selectExpr(f"inline(array({tallies}))")
 
 
 def check_keys(keys: Sequence[Key]) -> DataFrame:
     """Count the rows beyond the first of each key value, and in ``chaves_repetidas`` the values that repeat."""
-    values = union_all(_values(key, rule) for rule, key in enumerate(keys))
+    values = union_all(_values(key, rule=rule) for rule, key in enumerate(keys))
     rows = F.col("count")
     measures = {"verificadas": rows, "chaves_repetidas": (rows > 1).cast("bigint"), "violacoes": rows - 1}
     return _report(keys, values.groupBy(*values.columns).count(), measures)
@@ -58,9 +55,9 @@ def check_keys(keys: Sequence[Key]) -> DataFrame:
 def check_references(references: Sequence[tuple[Key, Key]]) -> DataFrame:
     """For each ``(child, parent)``, count the child rows whose key no parent row has."""
     values = union_all(
-        _values(key, rule).withColumn("is_child", F.lit(key is child))
+        _values(key, rule=rule, is_child=is_child)
         for rule, (child, parent) in enumerate(references)
-        for key in (child, parent)
+        for key, is_child in ((child, True), (parent, False))
     )
     per_value = values.groupBy(*values.drop("is_child").columns).agg(
         F.count_if("is_child").alias("children"), F.bool_and("is_child").alias("orphaned")
@@ -69,19 +66,18 @@ def check_references(references: Sequence[tuple[Key, Key]]) -> DataFrame:
     return _report([child for child, _ in references], per_value, measures)
 
 
-def _values(key: Key, rule: int) -> DataFrame:
-    """The key's values in columns named by position and type, so that the keys of all rules can be stacked."""
-
-    def slot(position: int, name: str) -> Column:
+def _values(key: Key, **tags: int | bool) -> DataFrame:
+    """The key's values in columns named by type and position, so that the keys of all rules can be stacked."""
+    columns = [f"{sql_literal(value)} AS {name}" for name, value in tags.items()]
+    for position, name in enumerate(key.columns):
         kind = "bigint" if isinstance(key.rows.schema[name].dataType, IntegralType) else "string"
-        return F.col(name).cast(kind).alias(f"{kind}_{position}")
-
-    slots = [slot(position, name) for position, name in enumerate(key.columns)]
-    return key.rows.dropna(subset=list(key.columns)).select(F.lit(rule).alias("rule"), *slots)
+        columns.append(f"CAST({sql_name(name)} AS {kind}) AS {kind}_{position}")
+    return key.rows.where(" AND ".join(f"{sql_name(name)} IS NOT NULL" for name in key.columns)).selectExpr(*columns)
 
 
 def _report(keys: Sequence[Key], per_value: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     labels = [(rule, key.table, ",".join(key.columns)) for rule, key in enumerate(keys)]
     rules = literal_rows(per_value.sparkSession, labels, "rule int, tabela string, regra string")
     totals = per_value.groupBy("rule").agg(*[F.sum(value).alias(name) for name, value in measures.items()])
-    return rules.join(totals, "rule", "left").drop("rule").fillna(0)
+    # There is at most one total per rule.
+    return rules.join(F.broadcast(totals), "rule", "left").drop("rule").fillna(0)

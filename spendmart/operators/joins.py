@@ -144,5 +144,7 @@ def _parts_of_hot_keys(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict
         hot = {value: math.ceil(2 * tasks * count / total) for value, count in values if 2 * tasks * count > total}
         if hot:
             by_value = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-            parts[on] = F.coalesce(F.try_element_at(by_value, F.xxhash64(*on)), F.lit(1))
+            # The hash depends on the type, which on the other side of the join may be a wider or narrower one.
+            key = [F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in on]
+            parts[on] = F.coalesce(F.try_element_at(by_value, F.xxhash64(*key)), F.lit(1))
     return parts

@@ -5,9 +5,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from spendmart.functions.columns import named
+from spendmart.functions.columns import named, sql_literal
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -47,8 +46,7 @@ def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.toDF(*[prefix + name for name in rows.columns])
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few constant rows, such as the labels of a report, built without starting Python workers."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    values = F.array(*[F.struct(*map(F.lit, row)) for row in rows]).cast(f"array<{fields.simpleString()}>")
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+    values = ", ".join(f"struct({', '.join(map(sql_literal, row))})" for row in rows)
+    return spark.sql(f"SELECT inline(CAST(array({values}) AS array<struct<{schema}>>))")

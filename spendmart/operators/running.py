@@ -38,6 +38,12 @@ def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column], na
     return sliced.select(*rows.columns, rank.alias(name))
 
 
+def in_numbered_order(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """All rows in an ``order`` that tells them apart, numbered from 1 in a new first column."""
+    numbered = with_running_totals(rows, [], order, position=F.lit(1))
+    return numbered.select(F.col("position_so_far").alias(name), *rows.columns).orderBy(name)
+
+
 def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, its number of ``rows`` and the exact ``median``: the least value that half of them don't exceed."""
     count, so_far, total = F.col("count"), F.col("count_so_far"), F.col("count_total")

@@ -21,7 +21,7 @@ from spendmart.mart.star import STANDARD_LOAD, Mart
 from spendmart.mart.tables import CREDITORS, FACT, STAR, SUMMARY, UNITS
 from spendmart.mart.validation import BatchRefused
 from spendmart.operators.rows import literal_rows, union_all
-from spendmart.plans.warehouse import load_every_row, mart_load, open_mart, read_batch
+from spendmart.plans.warehouse import load_every_row, mart_load, open_mart
 from spendmart.sources.scratch import materialize
 from spendmart.sources.store import Release
 from spendmart.sources.tables import Source, read_for_parsing, read_table
@@ -104,7 +104,7 @@ def mart_reload(
     spark: SparkSession, source: Source, location: str | None = None, last_closed_year: int = LAST_CLOSED_YEAR
 ) -> DataFrame:
     """Load the closed years, then the whole source twice, and report per load and table what was added or rekeyed."""
-    mart, batch = open_mart(spark, location), read_batch(spark, source)
+    mart, batch = open_mart(spark, location), Batch.read(spark, source)
     reports = []
     for number, delivery in enumerate([batch.where(_closed(last_closed_year)), batch, batch], start=1):
         before = mart.store.latest()
@@ -153,7 +153,7 @@ def mart_load_atomic(
 def mart_load_restart(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Rehearse recovery: abandon a load after its dimensions, run it again, and account for the stored facts."""
     mart, job = open_mart(spark, location), "first-load"
-    Load(mart.store.draft(job), read_batch(spark, source), STANDARD_LOAD).write_dimensions()
+    Load(mart.store.draft(job), Batch.read(spark, source), STANDARD_LOAD).write_dimensions()
     audit = mart_load(spark, source, mart.store.folder.location, job=job)
     log.info("stored after the restart: %s", dict(audit.collect()))
     return fact_integrity(mart.store.latest())

@@ -67,7 +67,10 @@ def approx_amount_quantiles(spark: SparkSession, source: Source, rank_error: flo
 
 
 def approx_heavy_products(spark: SparkSession, source: Source, min_share: float = 0.004) -> DataFrame:
-    """The products with an estimated ``min_share`` of all purchases or more; counts err by under a tenth of that."""
+    """The products with an estimated ``min_share`` of all purchases or more; counts err by under a tenth of that.
+
+    Rows count as delivered, copies too: dropping copies would take the shuffle that the sketch is there to avoid.
+    """
     commitments = read_for_parsing(spark, source)
     # The sketch's error is at most 3.5 / counters of the total.
     counters = F.lit(math.ceil(35 / min_share))
@@ -78,6 +81,8 @@ def approx_heavy_products(spark: SparkSession, source: Source, min_share: float
         .where(F.col("product").isNotNull())
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(F.count("*").alias("purchases"), F.call_function("approx_top_k_accumulate", "product", counters).alias("sketch"))
+        # Unlike a global aggregate, a constant group gives no row, and so no empty sketch, when nothing was bought.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("purchases").alias("total_compras"),
             F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),

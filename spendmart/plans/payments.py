@@ -12,9 +12,7 @@ from spendmart.functions.numbers import MONEY_TOTAL, money_or_zero
 from spendmart.operators.joins import join_many, join_profile, lookup
 from spendmart.operators.rows import one_per_id, prefixed, union_all
 from spendmart.sources.tables import Source, read_table
-
-PAYMENTS = "ordem_bancaria_orcamentaria"
-DOCUMENT = ["codigoug", "codigo"]
+from spendmart.sources.views import DOCUMENT, PAYMENTS, read_payments
 
 
 def commitment_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,16 +115,6 @@ def unpaid_carryover(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def read_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """The payment orders, with the code of the commitment that they pay in ``codigo``."""
-    return by_commitment_code(read_table(spark, source, PAYMENTS))
-
-
-def by_commitment_code(payments: DataFrame) -> DataFrame:
-    """Replace a payment's own code by that of its commitment, so that both tables share the ``DOCUMENT`` key."""
-    return payments.drop("codigo").withColumnRenamed("codigone", "codigo")
-
-
 def _payable(spark: SparkSession, source: Source) -> DataFrame:
     commitments = read_table(spark, source, "empenhos")
     return commitments.where(is_posted() & ~is_annulment() & has_unit() & F.col("codigo").isNotNull())

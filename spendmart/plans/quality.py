@@ -26,12 +26,12 @@ from spendmart.functions.commitments import (
 )
 from spendmart.functions.json_arrays import FORMS, MALFORMED, OTHER_JSON, json_form, member_types
 from spendmart.functions.numbers import money_or_zero, parse_amount, parse_integer
-from spendmart.functions.text import is_tax_id
+from spendmart.functions.text import NULL_MARKER, is_tax_id
 from spendmart.mart.calendar import calendar_years, year_span
 from spendmart.mart.fitness import COMMITMENT_WIDTHS, bad_issue_date, bad_posting_date, year_overflows
 from spendmart.operators.checks import Key, RowRule, check_keys, check_references, check_rows
 from spendmart.operators.rows import with_computed
-from spendmart.plans.payments import PAYMENTS
+from spendmart.sources.views import PAYMENTS
 from spendmart.sources.tables import Source, read_for_parsing, read_table
 
 # Columns that should identify a row.
@@ -66,17 +66,15 @@ JSON_NUMBERS = {
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in the source columns that feed required mart columns, among the rows that would feed them."""
 
-    def required(column: str, applies: Column | None = None) -> RowRule:
-        return RowRule(column, F.isnull(column), applies)
+    def required(column: str, applies: str = "true") -> RowRule:
+        return RowRule(column, f"{column} IS NOT NULL", applies)
 
     commitment_rules = [
         required("codigoug"),
-        required("codigo", has_unit()),
-        required("ano", has_unit()),
-        required("nomeug", has_unit()),
-        required("nomecredor", has_creditor()),
+        *[required(column, "codigoug IS NOT NULL") for column in ("codigo", "ano", "nomeug")],
+        required("nomecredor", f"codigocredor <> '{NULL_MARKER}'"),
     ]
-    registry_rules = [required("titulo", F.isnotnull("codigo"))]
+    registry_rules = [required("titulo", "codigo IS NOT NULL")]
     return check_rows("empenhos", read_table(spark, source, "empenhos"), commitment_rules).unionByName(
         check_rows("unidade_gestora", read_table(spark, source, "unidade_gestora"), registry_rules)
     )

@@ -9,13 +9,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendmart.functions.numbers import MONEY_TOTAL, money_or_zero, money_sum, ratio
+from spendmart.functions.numbers import MONEY_TOTAL, PROFIT, money_or_zero, money_sum, ratio
 from spendmart.operators.joins import lookup, lookup_each
 from spendmart.operators.running import with_rank, with_running_totals
-from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_table
-
-PROFIT = "decimal(38,4)"
+from spendmart.sources.views import customer_places, people
 
 
 def product_catalog(spark: SparkSession, source: Source, collation: str = "UTF8_BINARY") -> DataFrame:
@@ -71,7 +69,7 @@ def seller_ranking(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def category_gross_profit(spark: SparkSession, source: Source, min_profit: Decimal | int = 500) -> DataFrame:
+def category_gross_profit(spark: SparkSession, source: Source, min_profit: Decimal = Decimal(500)) -> DataFrame:
     """Units sold and gross profit per category name, for profits strictly above ``min_profit``, highest first."""
     quantity, revenue = F.col("quantidade"), F.col("valor_venda_real")
     complete = quantity.isNotNull() & revenue.isNotNull()
@@ -241,38 +239,6 @@ def invoice_line_reconciliation(spark: SparkSession, source: Source) -> DataFram
     )
 
 
-def people(spark: SparkSession, source: Source, role: str) -> DataFrame:
-    """The people table in one of its roles, as ``id_<role>`` and ``nome_<role>``."""
-    return read_table(spark, source, "pessoa_fisica").select(
-        F.col("id").alias(f"id_{role}"), F.col("nome").alias(f"nome_{role}")
-    )
-
-
-def located_addresses(spark: SparkSession, source: Source) -> DataFrame:
-    """Each address that leads to a district, city and state, with ``estado`` and ``cidade``."""
-    states = read_table(spark, source, "estado").select(F.col("id").alias("id_estado"), F.col("sigla").alias("estado"))
-    cities = read_table(spark, source, "cidade").select(
-        F.col("id").alias("id_cidade"), F.col("descricao").alias("cidade"), "id_estado"
-    )
-    districts = (
-        read_table(spark, source, "bairro")
-        .join(cities, "id_cidade")
-        .join(states, "id_estado")
-        .select(F.col("id").alias("id_bairro"), "estado", "cidade")
-    )
-    return lookup(read_table(spark, source, "endereco"), materialize(districts, "districts"), "id_bairro")
-
-
-def customer_places(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per known person and city in which they have an address."""
-    return (
-        located_addresses(spark, source)
-        .select(F.col("id_pessoa").alias("id_cliente"), "estado", "cidade")
-        .distinct()
-        .join(people(spark, source, "cliente").select("id_cliente"), "id_cliente")
-    )
-
-
 def _categories(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "categoria").select(
         F.col("id").alias("id_categoria"), F.col("descricao").alias("categoria")

@@ -37,7 +37,7 @@ EXPORTED_ATTRIBUTES = {
 
 def mart_create(spark: SparkSession, source: Source, location: str | None = None, namespace: str | None = None) -> DataFrame:
     """Create the mart and its catalog namespace, fill its calendar, and list the tables as the catalog has them."""
-    mart = open_mart(spark, location, namespace or f"dm_{uuid4().hex[:12]}")
+    mart = open_mart(spark, location, namespace or scratch_namespace())
     mart.load_calendar(year_span(read_table(spark, source, "empenhos")))
     return describe_namespace(spark, mart.create().namespace)
 
@@ -52,7 +52,7 @@ def mart_load(
 ) -> DataFrame:
     """Create the mart if absent, load the source, refresh the summary and count the stored rows of each table."""
     mart = open_mart(spark, location, namespace)
-    mart.load(read_batch(spark, source), policy, job)
+    mart.load(Batch.read(spark, source), policy, job)
     mart.refresh_summary()
     return mart.audit()
 
@@ -107,7 +107,7 @@ def dim_product(spark: SparkSession, source: Source, location: str | None = None
 
 def fact_commitment(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store the dimensions and the fact, and return the facts with the natural keys that their keys lead to."""
-    mart = load_every_row(open_mart(spark, location), read_batch(spark, source), *DIMENSIONS)
+    mart = load_every_row(open_mart(spark, location), Batch.read(spark, source), *DIMENSIONS)
     return facts_with_natural_keys(mart.store.latest(), DIMENSIONS).select(
         "id_empenho_origem",
         "sk_empenho",
@@ -141,14 +141,14 @@ def fact_clustered_write(spark: SparkSession, source: Source, location: str | No
 
 def monthly_unit_summary(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Store the totals of posted commitments per issue month, unit and expense nature, derived from the fact."""
-    mart = load_every_row(open_mart(spark, location), read_batch(spark, source), dimensions.UNIT, dimensions.NATURE)
+    mart = load_every_row(open_mart(spark, location), Batch.read(spark, source), dimensions.UNIT, dimensions.NATURE)
     mart.refresh_summary()
     return mart.read(tables.SUMMARY)
 
 
 def mart_flat_export(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Build the star from every source row and write it to ``location`` as one wide table."""
-    mart = load_every_row(open_mart(spark, None), read_batch(spark, source), *DIMENSIONS)
+    mart = load_every_row(open_mart(spark, None), Batch.read(spark, source), *DIMENSIONS)
     return export_flat(mart, location or scratch_location(spark, "flat-export"))
 
 
@@ -167,9 +167,9 @@ def open_mart(spark: SparkSession, location: str | None, namespace: str | None =
     return Mart(spark, location or scratch_location(spark, "mart"), namespace).create()
 
 
-def read_batch(spark: SparkSession, source: Source) -> Batch:
-    """The commitments and the unit registry of a source."""
-    return Batch(read_for_parsing(spark, source), read_table(spark, source, "unidade_gestora"))
+def scratch_namespace() -> str:
+    """A catalog namespace that nothing has used yet."""
+    return f"dm_{uuid4().hex[:12]}"
 
 
 def load_every_row(mart: Mart, batch: Batch, *wanted: Dimension) -> Mart:

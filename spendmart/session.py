@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load compiles more classes than the default of 100, so repeated loads would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

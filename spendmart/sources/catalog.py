@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmart.functions.columns import sql_literal, sql_name
 from spendmart.operators.rows import union_all
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Release
@@ -18,17 +19,17 @@ def expose(release: Release, tables: Sequence[Table], namespace: str, descriptio
     """
     spark, files = release.store.spark, release.store.folder
     spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} "
-        f"COMMENT {_literal(description)} LOCATION {_literal(files.path('_namespace'))}"
+        f"CREATE SCHEMA IF NOT EXISTS {sql_name(namespace)} "
+        f"COMMENT {sql_literal(description)} LOCATION {sql_literal(files.path('_namespace'))}"
     )
     for table in tables:
-        name = f"{_identifier(namespace)}.{_identifier(table.name)}"
+        name = f"{sql_name(namespace)}.{sql_name(table.name)}"
         folders = release.folders(table)
         if not folders:
             files.make_folder(f"{table.name}/empty")
         location = files.path(f"{table.name}/{{{','.join(folders or ['empty'])}}}")
         if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
         else:
             options = release.read_options(table)
             spark.catalog.createTable(name, location, "parquet", table.schema, table.description, **options)
@@ -36,23 +37,32 @@ def expose(release: Release, tables: Sequence[Table], namespace: str, descriptio
 
 def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
     """Each table that the catalog has in the namespace: its columns, whether it is described, and its rows."""
-
-    def describe(name: str, description: str | None) -> DataFrame:
-        rows = spark.table(f"{_identifier(namespace)}.{_identifier(name)}")
-        return rows.select(
+    return union_all(
+        rows.select(
             F.lit(name).alias("tabela"),
             F.lit(len(rows.columns)).alias("colunas"),
             F.lit(bool(description)).alias("descrita"),
             F.count("*").alias("linhas"),
         )
+        for name, description, rows in _tables(spark, namespace)
+    )
+
 
-    found = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
-    return union_all(describe(table.name, table.description) for table in found)
+def describe_columns(spark: SparkSession, namespace: str) -> DataFrame:
+    """Each column that the catalog has in the namespace, with its type, descriptions and number of non-null values."""
 
+    def describe(name: str, description: str | None, rows: DataFrame) -> DataFrame:
+        entries = []
+        declared = spark.sql(f"DESCRIBE TABLE {sql_name(namespace)}.{sql_name(name)}").collect()[: len(rows.columns)]
+        for column, data_type, comment in declared:
+            texts = (name, description or "", column, data_type, comment or "")
+            entries.append(f"struct({', '.join(map(sql_literal, texts))}, count({sql_name(column)}))")
+        return rows.selectExpr(f"inline(array({', '.join(entries)}))")
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    columns = union_all(describe(*table) for table in _tables(spark, namespace))
+    return columns.toDF("tabela", "descricao_tabela", "coluna", "tipo", "descricao_coluna", "preenchidas")
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _tables(spark: SparkSession, namespace: str) -> list[tuple[str, str | None, DataFrame]]:
+    stored = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
+    return [(table.name, table.description, spark.table(f"{sql_name(namespace)}.{sql_name(table.name)}")) for table in stored]

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from spendmart.functions.columns import sql_literal, sql_name
+
 
 @dataclass(frozen=True)
 class Field:
@@ -16,7 +17,7 @@ class Field:
     required: bool = False
     width: int | None = None
     allowed: tuple = ()
-    default: object = None
+    default: str | int | None = None
     references: "Table | None" = None
     description: str = ""
 
@@ -53,15 +54,13 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly this table's columns and types. Absent columns take their default, or null."""
         given = set(rows.columns)
-        values = [F.col(field.name) if field.name in given else F.lit(field.default) for field in self.fields]
-        return rows.select(
-            *[
-                value.cast(column.dataType.simpleString()).alias(column.name, metadata=column.metadata)
-                for value, column in zip(values, self.schema, strict=True)
-            ]
-        )
+
+        def typed(field: Field) -> str:
+            value = sql_name(field.name) if field.name in given else sql_literal(field.default)
+            return f"CAST({value} AS {field.type.simpleString()}) AS {sql_name(field.name)}"
+
+        return rows.selectExpr(*map(typed, self.fields))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows. The optimizer knows that, and removes joins and unions with it."""
-        nulls = [f"CAST(NULL AS {field.type.simpleString()}) AS `{field.name}`" for field in self.fields]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return self.conform(spark.range(0).select()).limit(0)

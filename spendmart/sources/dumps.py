@@ -21,7 +21,14 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_STRICT_READING = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+_STRICT_READING = {
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # The default is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def read_dump(spark: SparkSession, dump: str, table: str) -> DataFrame:

@@ -10,10 +10,11 @@ class Folder:
     """A folder on the cluster's storage. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.location = self._fs.makeQualified(self._hadoop_path(self.location)).toString()
+        root = self._hadoop_path(str(location))
+        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location = self._fs.makeQualified(root).toString()
+        self._temporary: list[str] = []
 
     def path(self, name: str) -> str:
         """The full location of an entry."""
@@ -52,5 +53,16 @@ class Folder:
         """Create a subfolder and its parents, if absent."""
         self._fs.mkdirs(self._at(name))
 
+    def temporary_name(self, prefix: str) -> str:
+        """A new, random name for a subfolder that ``discard_temporary`` may remove."""
+        name = prefix + uuid4().hex
+        self._temporary.append(name)
+        return name
+
+    def discard_temporary(self) -> None:
+        """Remove the subfolders that this object named with ``temporary_name``. It can remove nothing else."""
+        while self._temporary:
+            self._fs.delete(self._at(self._temporary.pop()), True)
+
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))

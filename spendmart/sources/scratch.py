@@ -1,16 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmart.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_in_use: dict[str, Folder] = {}
+
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A location that nothing has used yet, under ``<checkpoint folder>/spendmart/<application id>``."""
-    return f"{_shared_folder(spark)}/spendmart/{spark.sparkContext.applicationId}/{label}-{uuid4().hex[:12]}"
+    """A location that nothing has used yet, under ``<checkpoint folder>/spendmart``."""
+    shared = _shared_folder(spark)
+    if shared not in _folders_in_use:
+        _folders_in_use.setdefault(shared, Folder(spark, f"{shared}/spendmart"))
+    folder = _folders_in_use[shared]
+    return folder.path(folder.temporary_name(f"{label}-"))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -25,11 +32,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def discard_scratch() -> None:
+    """Remove the scratch tables that this process wrote. Results may be read from them, so save those first."""
+    for folder in _folders_in_use.values():
+        folder.discard_temporary()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmart-"))

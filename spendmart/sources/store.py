@@ -53,6 +53,21 @@ class TableStore:
             raise ValueError(f"A job name may only have letters, digits, '_', '.' and '-': {job!r}")
         return Draft(self.latest(), job or uuid4().hex[:12])
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier releases or failed writes refer to.
+
+        They are left for an operator to remove, who knows whether a reader is still on an earlier release.
+        """
+        release, unused = self.latest(), []
+        for table, entry in release.entries.items():
+            in_use = {"/".join(folder.split("/")[:2]) for folder in entry["folders"]}
+            for step in self.folder.children(table):
+                number = step.partition("-")[0]
+                if number.isdigit() and int(number) <= release.number:
+                    attempts = (f"{step}/{attempt}" for attempt in self.folder.children(f"{table}/{step}"))
+                    unused += [self.folder.path(f"{table}/{attempt}") for attempt in attempts if attempt not in in_use]
+        return unused
+
 
 class Release:
     """All tables as they were at one moment."""
@@ -94,6 +109,7 @@ class Draft(Release):
         super().__init__(base.store, base.number + 1, dict(base.entries))
         self._job = job
         self._writes = Counter()
+        self._staging = Folder(self.store.spark, self.store.folder.path("_staging"))
 
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists."""
@@ -118,33 +134,41 @@ class Draft(Release):
         self._record(table, kept + written)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store working data that a restarted job can pick up but that is never published."""
-        folder = self._write_once(f"_staging/{name}", rows, None)
-        return self.store.spark.read.schema(rows.schema).parquet(self.store.folder.path(f"_staging/{name}/{folder}"))
+        """Store working data that a restarted job can pick up. It is readable until this draft is published."""
+        prefix = f"{self._next_step(f'_staging/{name}')}+"
+        attempt = _finished_attempt(self._staging, name, prefix)
+        folder = f"{name}/{attempt}" if attempt else self._staging.temporary_name(f"{name}/{prefix}")
+        if not attempt:
+            rows.write.parquet(self._staging.path(folder))
+        return self.store.spark.read.schema(rows.schema).parquet(self._staging.path(folder))
 
     def publish(self) -> None:
         """Show all writes at once. Raises ``FileExistsError`` if another release came in between."""
         self.store.folder.create_text(_release_file(self.number), json.dumps(self.entries, ensure_ascii=False, indent=1))
+        self._staging.discard_temporary()
 
     def _record(self, table: Table, folders: list[str]) -> None:
         self.entries[table.name] = {"description": table.description, "schema": table.schema.jsonValue(), "folders": folders}
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self._write_once(table.name, table.conform(rows), table.partition_by)
+        files, step = self.store.folder, self._next_step(table.name)
+        attempt = _finished_attempt(files, f"{table.name}/{step}")
+        folder = f"{step}/{attempt or uuid4().hex[:8]}"
+        if not attempt:
+            table.conform(rows).write.parquet(files.path(f"{table.name}/{folder}"), partitionBy=table.partition_by)
         if not table.partition_by:
             return [folder]
-        return [f"{folder}/{partition}" for partition in self.store.folder.children(f"{table.name}/{folder}")]
-
-    def _write_once(self, parent: str, rows: DataFrame, partition_by: str | None) -> str:
-        files = self.store.folder
-        self._writes[parent] += 1
-        step = f"{self.number}-{self._job}-{self._writes[parent]}"
-        for attempt in files.children(f"{parent}/{step}"):
-            if files.exists(f"{parent}/{step}/{attempt}/_SUCCESS"):
-                return f"{step}/{attempt}"
-        folder = f"{step}/{uuid4().hex[:8]}"
-        rows.write.parquet(files.path(f"{parent}/{folder}"), partitionBy=partition_by)
-        return folder
+        return [f"{folder}/{partition}" for partition in files.children(f"{table.name}/{folder}")]
+
+    def _next_step(self, target: str) -> str:
+        """A name for a write that is the same when the job is run again."""
+        self._writes[target] += 1
+        return f"{self.number}-{self._job}-{self._writes[target]}"
+
+
+def _finished_attempt(files: Folder, parent: str, prefix: str = "") -> str | None:
+    attempts = (name for name in files.children(parent) if name.startswith(prefix))
+    return next((name for name in attempts if files.exists(f"{parent}/{name}/_SUCCESS")), None)
 
 
 def _release_file(number: int) -> str:

@@ -15,7 +15,13 @@ def sql_for(job: Callable) -> str | None:
     """The job's statement as one self-contained query; ``None`` if it has none."""
     module = Path(inspect.getfile(job))
     file = module.parent / "sql" / module.stem / f"{job.__name__}.sql"
-    return _with_inputs(file.read_text(encoding="utf-8")) if file.exists() else None
+    return self_contained(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def self_contained(statement: str) -> str:
+    """The statement with those that it reads put in front of it as common table expressions."""
+    definitions = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in _inputs(statement))
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
 @cache
@@ -27,8 +33,3 @@ def _inputs(statement: str) -> list[str]:
     """The statements that this one reads, directly or not, each after those that it reads itself."""
     direct = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement) if name in _statements()]
     return list(dict.fromkeys(needed for name in direct for needed in [*_inputs(_statements()[name]), name]))
-
-
-def _with_inputs(statement: str) -> str:
-    definitions = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in _inputs(statement))
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement

@@ -15,7 +15,7 @@ from spendmart.mart.tables import BIGINT, INT, MONEY
 from spendmart.operators.joins import join_within_days
 from spendmart.operators.merge import unseen
 from spendmart.operators.rows import union_all
-from spendmart.plans.payments import DOCUMENT, by_commitment_code
+from spendmart.sources.views import DOCUMENT, by_commitment_code
 from spendmart.sources.definitions import Field, Table
 from spendmart.sources.store import TableStore
 
