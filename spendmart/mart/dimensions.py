@@ -191,6 +191,13 @@ PRODUCT = Dimension(tables.PRODUCTS, product_offers, lowest_product_id, overwrit
 
 DIMENSIONS = (UNIT, CREDITOR, NATURE, FUNDING, PROGRAMME, PRODUCT)
 
+# The dimension and level columns that each classifier type fills.
+HIERARCHIES = {
+    EXPENSE_NATURE: (NATURE, NATURE_LEVELS),
+    FUNDING_SOURCE: (FUNDING, SOURCE_LEVELS),
+    WORK_PROGRAMME: (PROGRAMME, PROGRAMME_LEVELS),
+}
+
 
 def merge_dimension(draft: Draft, dimension: Dimension, offers: DataFrame) -> None:
     """Insert the offers with unseen keys and apply the others as updates. No row is deleted and no key changes."""

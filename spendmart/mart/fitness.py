@@ -10,20 +10,19 @@
 =============== ==========================================================================
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.columns import any_of, names_where
 from spendmart.functions.commitments import (
-    EXPENSE_NATURE,
-    FUNDING_SOURCE,
     JSON_COLUMNS,
     NAME,
     PRODUCT_NAME,
     SEGMENTS,
     SUPPLY_UNIT,
     TYPE,
-    WORK_PROGRAMME,
     convert_classifiers,
     element_type,
     elements_as_text,
@@ -35,7 +34,7 @@ from spendmart.functions.commitments import (
 from spendmart.functions.json_arrays import convert_fields
 from spendmart.functions.numbers import parse_integer
 from spendmart.functions.text import null_if_marker
-from spendmart.mart import dimensions
+from spendmart.mart.dimensions import HIERARCHIES, REGISTRY_COLUMNS, Dimension
 from spendmart.mart.tables import CREDITORS, FACT, PRODUCTS, UNITS
 from spendmart.operators.rows import with_computed
 
@@ -52,12 +51,7 @@ COMMITMENT_WIDTHS = {
     "codparcela": FACT.field("cod_parcela").width,
 }
 
-_HIERARCHIES = {
-    EXPENSE_NATURE: (dimensions.NATURE, dimensions.NATURE_LEVELS),
-    FUNDING_SOURCE: (dimensions.FUNDING, dimensions.SOURCE_LEVELS),
-    WORK_PROGRAMME: (dimensions.PROGRAMME, dimensions.PROGRAMME_LEVELS),
-}
-MART_TYPES = tuple(_HIERARCHIES)
+# The JSON keys that the mart uses.
 TAG_FIELDS = (TYPE, NAME, SEGMENTS)
 PRODUCT_FIELDS = ("id", PRODUCT_NAME, SUPPLY_UNIT)
 
@@ -94,8 +88,12 @@ def screen_commitments(commitments: DataFrame, calendar_span: DataFrame | None)
         tag_texts=elements_as_text("classificadores", *TAG_FIELDS),
         product_texts=elements_as_text("produto", *PRODUCT_FIELDS),
     )
-    parsed = with_computed(parsed, tags=convert_classifiers(F.col("tag_texts"), TAG_FIELDS, MART_TYPES))
-    judged = with_computed(parsed, motivos=names_where(_commitment_faults(calendar_span)))
+    parsed = with_computed(
+        parsed,
+        tags=convert_classifiers(F.col("tag_texts"), TAG_FIELDS, tuple(HIERARCHIES)),
+        outside_calendar=F.lit(False) if calendar_span is None else _posted_outside(calendar_span),
+    )
+    judged = with_computed(parsed, motivos=_commitment_reasons())
     return judged.select(
         *[name for name in commitments.columns if name not in JSON_COLUMNS],
         F.col("tags").alias("classificadores"),
@@ -113,7 +111,7 @@ def rejected_commitments(screened: DataFrame) -> DataFrame:
 
 def screen_registry(registry: DataFrame) -> DataFrame:
     """The registry rows, each with its ``motivos``."""
-    widths = {source: UNITS.field(name).width for source, name in dimensions.REGISTRY_COLUMNS.items()}
+    widths = {source: UNITS.field(name).width for source, name in REGISTRY_COLUMNS.items()}
     faults = {
         "obrigatorio": F.isnotnull("codigo") & F.isnull("titulo"),
         "largura": any_of(F.length(column) > width for column, width in widths.items()),
@@ -121,15 +119,17 @@ def screen_registry(registry: DataFrame) -> DataFrame:
     return registry.withColumn("motivos", names_where(faults))
 
 
-def _commitment_faults(calendar_span: DataFrame | None) -> dict[str, Column]:
+@cache
+def _commitment_reasons() -> Column:
     def no_integer(text: Column) -> Column:
         return text.isNotNull() & parse_integer(text).isNull()
 
-    return {
-        "json": (F.isnotnull("classificadores") & F.isnull("tag_texts")) | (F.isnotnull("produto") & F.isnull("product_texts")),
+    faults = {
+        "json": (F.isnotnull("classificadores") & F.isnull("tag_texts"))
+        | (F.isnotnull("produto") & F.isnull("product_texts")),
         "inteiro": F.exists(f"tag_texts.{TYPE}", no_integer) | F.exists("product_texts.id", no_integer),
         "data": bad_issue_date() | bad_posting_date(),
-        "calendario": F.lit(False) if calendar_span is None else _posted_outside(calendar_span),
+        "calendario": F.col("outside_calendar"),
         "obrigatorio": F.isnull("codigo")
         | F.isnull("ano")
         | (has_unit() & F.isnull("nomeug"))
@@ -139,6 +139,7 @@ def _commitment_faults(calendar_span: DataFrame | None) -> dict[str, Column]:
         | F.exists("tags", _classifier_too_wide)
         | F.exists("product_texts", _product_too_wide),
     }
+    return names_where(faults)
 
 
 def _posted_outside(calendar_span: DataFrame) -> Column:
@@ -147,12 +148,12 @@ def _posted_outside(calendar_span: DataFrame) -> Column:
 
 
 def _classifier_too_wide(tag: Column) -> Column:
-    def too_wide_for(dimension: dimensions.Dimension, levels: tuple[str, ...]) -> Column:
+    def too_wide_for(dimension: Dimension, levels: tuple[str, ...]) -> Column:
         widths = F.lit([dimension.table.field(level).width for level in levels])
         segments = F.zip_with(tag[SEGMENTS], widths, lambda segment, width: F.length(segment) > width)
         return (F.length(tag[NAME]) > dimension.table.field(dimension.natural_key).width) | F.array_max(segments)
 
-    return any_of((tag[TYPE] == code) & too_wide_for(*hierarchy) for code, hierarchy in _HIERARCHIES.items())
+    return any_of((tag[TYPE] == code) & too_wide_for(*hierarchy) for code, hierarchy in HIERARCHIES.items())
 
 
 def _product_too_wide(product: Column) -> Column:

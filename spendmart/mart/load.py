@@ -1,7 +1,7 @@
 """One load of the mart, step by step. Nothing that it writes is visible before its last step."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property, partial
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from spendmart.functions.commitments import JSON_COLUMNS, classifiers, products
 from spendmart.mart import fitness
 from spendmart.mart.calendar import extend_calendar, year_span
-from spendmart.mart.dimensions import DIMENSIONS, FUNDING, NATURE, PRODUCT, PROGRAMME, Batch, Dimension, merge_dimension
+from spendmart.mart.dimensions import DIMENSIONS, HIERARCHIES, PRODUCT, Batch, Dimension, merge_dimension
 from spendmart.mart.fact import append_facts
 from spendmart.mart.tables import CALENDAR, FACT, REJECTED_COMMITMENTS, REJECTED_REGISTRY
 from spendmart.mart.validation import BatchRefused, enforce_constraints
 from spendmart.operators.merge import unseen
 from spendmart.operators.parallel import in_parallel
+from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft
 
 log = logging.getLogger(__name__)
@@ -65,10 +66,9 @@ class Load:
         if self._policy.unfit is Unfit.REFUSE_BATCH:
             self._refuse_if_unfit()
         self.write_dimensions()
-        facts = append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)
-        if self._policy.unfit is not Unfit.KEEP:
-            merged = [CALENDAR, *[dimension.table for dimension in self._policy.dimensions]]
-            enforce_constraints(self._draft, {FACT: facts, **{table: self._draft.read(table) for table in merged}})
+        merged = [CALENDAR, *[dimension.table for dimension in self._policy.dimensions]]
+        validate_dimensions = partial(self._validate, {table: self._draft.read(table) for table in merged})
+        in_parallel(self._draft.store.spark, [self._write_facts, validate_dimensions])
         self._draft.publish()
         log.info("published release %d of %s", self._draft.number, self._draft.store.folder.location)
 
@@ -84,9 +84,18 @@ class Load:
             span = year_span(self._staged.commitments, with_posting_dates=policy.calendar is CalendarGrowth.ALL_DATES)
             steps.append(partial(extend_calendar, self._draft, span))
         if policy.unfit is Unfit.SET_ASIDE:
-            steps.append(partial(set_aside, self._draft, self._staged))
+            steps.append(partial(quarantine_commitments, self._draft, self._staged.commitments))
+            if self._staged.registry is not None:
+                steps.append(partial(quarantine_registry, self._draft, self._staged.registry))
         in_parallel(self._draft.store.spark, steps)
 
+    def _write_facts(self) -> None:
+        self._validate({FACT: append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)})
+
+    def _validate(self, written: Mapping[Table, DataFrame]) -> None:
+        if self._policy.unfit is not Unfit.KEEP:
+            enforce_constraints(self._draft, written)
+
     @cached_property
     def _staged(self) -> Batch:
         """The batch with its JSON parsed once and stored, a small fraction of the source that all steps read."""
@@ -102,8 +111,8 @@ class Load:
 
     def _parsed_only(self, commitments: DataFrame) -> DataFrame:
         wanted, arrays = self._policy.dimensions, {}
-        if NATURE in wanted or FUNDING in wanted or PROGRAMME in wanted:
-            arrays["classificadores"] = classifiers(commitments, *fitness.TAG_FIELDS, types=fitness.MART_TYPES)
+        if types := [code for code, (dimension, _) in HIERARCHIES.items() if dimension in wanted]:
+            arrays["classificadores"] = classifiers(commitments, *fitness.TAG_FIELDS, types=types)
         if PRODUCT in wanted:
             arrays["produto"] = products(commitments, *fitness.PRODUCT_FIELDS)
         return commitments.withColumns(arrays).drop(*[name for name in JSON_COLUMNS if name not in arrays])
@@ -125,13 +134,16 @@ class Load:
             raise BatchRefused(broken, commitments.count())
 
 
-def set_aside(draft: Draft, screened: Batch) -> None:
-    """Add a screened batch's unfit rows to the quarantine tables, unless they are there for the same reasons."""
-    rejected = fitness.rejected_commitments(screened.commitments)
+def quarantine_commitments(draft: Draft, screened: DataFrame) -> None:
+    """Add the unfit commitments to their quarantine table, unless they are there for the same reasons."""
+    rejected = fitness.rejected_commitments(screened)
     draft.append(REJECTED_COMMITMENTS, unseen(rejected, draft.read(REJECTED_COMMITMENTS), ["id", "motivos"]))
-    if screened.registry is not None:
-        rejected = REJECTED_REGISTRY.conform(screened.registry.where(fitness.is_unfit()))
-        draft.append(REJECTED_REGISTRY, rejected.subtract(draft.read(REJECTED_REGISTRY)))
+
+
+def quarantine_registry(draft: Draft, screened: DataFrame) -> None:
+    """Add the unfit registry rows that their quarantine table lacks."""
+    rejected = REJECTED_REGISTRY.conform(screened.where(fitness.is_unfit()))
+    draft.append(REJECTED_REGISTRY, rejected.subtract(draft.read(REJECTED_REGISTRY)))
 
 
 def _rows_per_reason(table: str, unfit: DataFrame) -> dict[str, int]:

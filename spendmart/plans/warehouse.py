@@ -16,7 +16,7 @@ from spendmart.mart.calendar import year_span
 from spendmart.mart.dimensions import DIMENSIONS, Batch, Dimension
 from spendmart.mart.fact import facts_with, facts_with_natural_keys
 from spendmart.mart.fitness import screen_commitments
-from spendmart.mart.load import LoadPolicy, Unfit, set_aside
+from spendmart.mart.load import LoadPolicy, Unfit, quarantine_commitments
 from spendmart.mart.star import STANDARD_LOAD, Mart
 from spendmart.sources.catalog import describe_namespace
 from spendmart.sources.scratch import scratch_location
@@ -61,7 +61,7 @@ def load_rejects(spark: SparkSession, source: Source, location: str | None = Non
     """Quarantine the commitments that ``mart_load`` would set aside, and list each with each of its reasons."""
     commitments = read_for_parsing(spark, source)
     draft = open_mart(spark, location).store.draft()
-    set_aside(draft, Batch(screen_commitments(commitments, year_span(commitments))))
+    quarantine_commitments(draft, screen_commitments(commitments, year_span(commitments)))
     draft.publish()
     rejected = draft.read(tables.REJECTED_COMMITMENTS)
     return rejected.select("id", F.explode("motivos").alias("motivo"), "codigo", "codigoug", "ano")

@@ -76,6 +76,7 @@ class Release:
         self.store = store
         self.number = number
         self.entries = entries
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -91,12 +92,18 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it hasn't been written yet."""
-        spark = self.store.spark
-        paths = [self.store.folder.path(f"{table.name}/{folder}") for folder in self.folders(table)]
-        if not paths:
-            return table.empty(spark)
-        rows = spark.read.schema(table.schema).options(**self.read_options(table)).parquet(*paths)
-        return rows.select(*table.columns) if table.partition_by else rows
+        return self._open(table, self.folders(table))
+
+    def _open(self, table: Table, folders: list[str]) -> DataFrame:
+        """Written folders never change, so their files are listed only once."""
+        spark, key = self.store.spark, (table.name, *folders)
+        if key not in self._opened and folders:
+            paths = [self.store.folder.path(f"{table.name}/{folder}") for folder in folders]
+            rows = spark.read.schema(table.schema).options(**self.read_options(table)).parquet(*paths)
+            self._opened[key] = rows.to(table.schema) if table.partition_by else rows
+        elif key not in self._opened:
+            self._opened[key] = table.empty(spark)
+        return self._opened[key]
 
 
 class Draft(Release):
@@ -124,7 +131,7 @@ class Draft(Release):
         """Add ``rows`` without touching the stored ones, and return them as written."""
         added = self._write(table, rows)
         self._record(table, self.folders(table) + added)
-        return Release(self.store, self.number, {table.name: {"folders": added}}).read(table)
+        return self._open(table, added)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others."""
