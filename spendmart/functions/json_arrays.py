@@ -40,9 +40,9 @@ _STRING_MARK = "s"
 # it comes back with more of them, or with an exponent, which Java prints from ten million on.
 _MAYBE_ROUNDED = r"E|\.[0-9]{9}"
 
-# JSON types by the start of a variant's schema, and by the first character of marked JSON text.
-_TYPE_BY_SCHEMA = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
-_TYPE_BY_TEXT = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+# The JSON type for the first letters of a variant's schema, and a value of each type for the first character of its text.
+_TYPE_BY_SCHEMA = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
+_STAND_INS = {_STRING_MARK: '""', "t": "true", "f": "false", "[": "[]", "{": "{}"}
 
 
 def read_array(text: Column, element: StructType) -> Column:
@@ -79,31 +79,37 @@ def json_form(text: Column) -> Column:
     )
 
 
-def member_types(text: Column) -> Column:
-    """An array of ``(key, value)`` with every key of every object in the JSON array, and its value's JSON type."""
+def object_outlines(text: Column) -> Column:
+    """The objects of the JSON array as maps from each key to a variant of the value's JSON type.
 
-    def types_of(members: Column, type_of: Callable[[Column], Column]) -> Column:
-        return F.transform_values(members, lambda _, value: F.when(value.isNull(), "null").otherwise(type_of(value)))
+    An element that is no object gives a null map. The variants are only good for ``json_type``.
+    """
+
+    def repeats_a_key(members: Column) -> Column:
+        return F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
 
-    def variant_type(value: Column) -> Column:
-        return decode(F.substring(F.schema_of_variant(value), 1, 2), _TYPE_BY_SCHEMA, "number")
+    def first_of_each_key(pairs: Column) -> Column:
+        return F.filter(pairs, lambda pair, at: F.array_position(pairs["key"], pair["key"]) == at + 1)
 
-    def marked_members(entry: Column) -> Column:
-        members = F.from_json(F.when(entry.startswith("{"), entry), "map<string,string>")
-        types = types_of(members, lambda value: decode(F.substring(value, 1, 1), _TYPE_BY_TEXT, "number"))
-        return F.transform(F.map_entries(types), lambda pair: pair.withField("key", _without_mark(pair["key"])))
+    def stand_in(pair: Column) -> Column:
+        value = F.when(pair["value"].isNotNull(), decode(F.substring(pair["value"], 1, 1), _STAND_INS, "0"))
+        return F.struct(_without_mark(pair["key"]), F.parse_json(value))
 
-    def last_of_each_key(pairs: Column) -> Column:
-        keys = pairs["key"]
-        last = F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), pair["key"]))
-        return F.when(F.size(F.array_distinct(keys)) == F.size(pairs), pairs).otherwise(last)
+    def outline(entry: Column) -> Column:
+        pairs = F.map_entries(F.from_json(F.when(entry.startswith("{"), entry), "map<string,string>"))
+        return F.map_from_entries(F.transform(once(F.reverse(pairs), first_of_each_key), stand_in))
 
     regular = _one_value(text, "array<map<string,variant>>")
-    objects = F.coalesce(
-        F.transform(regular, lambda members: F.map_entries(types_of(members, variant_type))),
-        F.transform(_marked_entries(text), marked_members),
+    return F.coalesce(
+        once(regular, lambda objects: F.when(~F.exists(objects, repeats_a_key), objects)),
+        F.transform(_marked_entries(text), outline),
     )
-    return F.flatten(F.transform(F.array_compact(objects), last_of_each_key))
+
+
+def json_type(variant: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    schema = F.coalesce(F.schema_of_variant(variant), F.lit("VOID"))
+    return decode(F.substring(schema, 1, 4), _TYPE_BY_SCHEMA, "number")
 
 
 def _parse(text: Column, value_type: str) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from spendmart.functions.commitments import NAME, TYPE, classifiers
 from spendmart.operators.itemsets import frequent_sets
 from spendmart.operators.joins import lookup
+from spendmart.operators.rows import one_per_id
+from spendmart.operators.sizing import spread_if_small
 from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_for_parsing, read_table
 
@@ -29,29 +31,45 @@ def frequent_product_sets(spark: SparkSession, source: Source, min_baskets: int
 
 
 def classifier_cooccurrence(spark: SparkSession, source: Source, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
-    """Pairs of classifiers of different types that share at least ``min_share`` of the tagged commitments, with their lift."""
+    """Pairs of classifiers of different types that share ``min_share`` of the tagged commitments, with their lift.
+
+    Only classifiers that reach the share alone can reach it together. However large the table, there are
+    at most ``1 / min_share`` of them for each tag on an average commitment, and only they are paired up.
+    """
     commitments = read_for_parsing(spark, source)
-    tagged = commitments.select("id", F.inline(classifiers(commitments, NAME))).select("id", TYPE, NAME)
-    tagged = materialize(tagged.toDF("basket", "tipo", "valor").dropna().distinct(), "tags")
-    tagged_commitments = tagged.select("basket").distinct().count()
-    min_commitments = max(math.ceil(tagged_commitments * min_share), 1)
-
-    # Only tags that reach the share alone can reach it together. They get numbers, which are cheaper to pair.
-    common = tagged.groupBy("tipo", "valor").agg(F.count("*").alias("qtd")).where(F.col("qtd") >= min_commitments)
-    common = materialize(common.withColumn("item", F.monotonically_increasing_id()), "common-tags")
-    pairs = frequent_sets(lookup(tagged, common, ["tipo", "valor"]).select("basket", "item"), min_commitments, max_size=2)
-
-    for position, name in enumerate(("one", "other")):
-        tags = common.select("item", F.struct("tipo", "valor", "qtd").alias(name))
-        pairs = pairs.withColumn("item", F.col("items")[position]).join(tags, "item")
-    a, b = F.least("one", "other"), F.greatest("one", "other")
+    labels = F.transform(classifiers(commitments, NAME), lambda tag: F.concat(tag[TYPE], F.lit(":"), tag[NAME]))
+    tagged = one_per_id(commitments, labels=F.array_distinct(F.array_compact(labels))).where(F.size("labels") > 0)
+    tagged = materialize(tagged, "tags")
+    tagged_commitments = tagged.count()
+    is_common = F.col("count") >= math.ceil(tagged_commitments * min_share)
+
+    # The common classifiers get numbers, which are cheaper to pair and count than texts.
+    uses = spread_if_small(tagged, "id").select("id", F.explode("labels").alias("label"))
+    common = uses.groupBy("label").count().where(is_common).withColumn("number", F.monotonically_increasing_id())
+    common = materialize(common, "common-tags")
+    pairs = (
+        lookup(uses, common.select("label", "number"), "label")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .select("numbers", F.posexplode("numbers").alias("position", "one"))
+        .select("one", F.explode(F.slice("numbers", F.col("position") + 2, F.size("numbers"))).alias("other"))
+        .groupBy("one", "other")
+        .count()
+        .where(is_common)
+    )
+
+    pieces = F.split("label", ":", 2)
+    tag = F.struct(pieces[0].cast("int").alias("tipo"), pieces[1].alias("valor"), F.col("count").alias("qtd"))
+    for side in ("one", "other"):
+        pairs = pairs.join(common.select(F.col("number").alias(side), tag.alias(f"{side}_tag")), side)
+    a, b = F.least("one_tag", "other_tag"), F.greatest("one_tag", "other_tag")
     return pairs.where(a["tipo"] != b["tipo"]).select(
         a["tipo"].alias("tipo_a"),
         a["valor"].alias("valor_a"),
         b["tipo"].alias("tipo_b"),
         b["valor"].alias("valor_b"),
-        F.col("baskets").alias("qtd_ambos"),
+        F.col("count").alias("qtd_ambos"),
         a["qtd"].alias("qtd_a"),
         b["qtd"].alias("qtd_b"),
-        (F.col("baskets") / F.col("item_baskets") * tagged_commitments).alias("lift"),
+        (F.col("count") / a["qtd"] * tagged_commitments / b["qtd"]).alias("lift"),
     )

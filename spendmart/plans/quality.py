@@ -6,7 +6,6 @@ Unless a job says otherwise, every delivered row counts, copies too.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions.columns import once
 from spendmart.functions.commitments import (
     ANNULMENT,
     CANCELLED,
@@ -24,7 +23,7 @@ from spendmart.functions.commitments import (
     issue_date,
     posting_date,
 )
-from spendmart.functions.json_arrays import FORMS, MALFORMED, OTHER_JSON, json_form, member_types
+from spendmart.functions.json_arrays import FORMS, MALFORMED, OTHER_JSON, json_form, json_type, object_outlines
 from spendmart.functions.numbers import money_or_zero, parse_amount, parse_integer
 from spendmart.functions.text import NULL_MARKER, is_tax_id
 from spendmart.mart.calendar import calendar_years, year_span
@@ -163,23 +162,20 @@ def check_json_array(spark: SparkSession, source: Source) -> DataFrame:
 
 def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Which keys the objects in the JSON arrays have, with which value types and in which years. Copies count once."""
-
-    def tallied(members: Column) -> Column:
-        def occurrences(member: Column) -> Column:
-            return F.size(members) - F.size(F.array_remove(members, member))
-
-        return F.transform(F.array_distinct(members), lambda member: member.withField("objects", occurrences(member)))
-
-    # Counting within the row first leaves a dozen small rows per commitment to shuffle, not hundreds.
-    tallies = F.array(*[once(member_types(F.col(column)), tallied) for column in JSON_COLUMNS])
+    commitments = read_for_parsing(spark, source)
+    arrays = F.map_from_arrays(F.lit(list(JSON_COLUMNS)), F.array(*[object_outlines(F.col(name)) for name in JSON_COLUMNS]))
+    deliveries = read_table(spark, source, "empenhos").groupBy("id").agg(F.count("*").alias("deliveries"))
+    # Members are counted per commitment before the shuffle, and copies are divided out, so no JSON is shuffled.
     return (
-        read_for_parsing(spark, source)
-        .select("id", "ano", F.explode(F.map_from_arrays(F.lit(list(JSON_COLUMNS)), tallies)).alias("coluna", "members"))
-        .select("id", "ano", "coluna", F.inline("members").alias("chave", "tipo", "objects"))
-        .distinct()
+        commitments.select("id", "ano", F.explode(arrays).alias("coluna", "objects"))
+        .select("id", "ano", "coluna", F.explode("objects").alias("members"))
+        .select("id", "ano", "coluna", F.explode("members").alias("chave", "value"))
+        .groupBy("id", "ano", "coluna", "chave", json_type(F.col("value")).alias("tipo"))
+        .count()
+        .join(deliveries, "id")
         .groupBy("coluna", "chave", "tipo")
         .agg(
-            F.sum("objects").alias("ocorrencias"),
+            F.sum(F.call_function("div", "count", "deliveries")).alias("ocorrencias"),
             F.count("*").alias("empenhos"),
             F.min("ano").alias("primeiro_ano"),
             F.max("ano").alias("ultimo_ano"),

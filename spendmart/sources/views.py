@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.operators.joins import lookup
-from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_table
 
 PAYMENTS = "ordem_bancaria_orcamentaria"
@@ -32,17 +31,16 @@ def people(spark: SparkSession, source: Source, role: str) -> DataFrame:
 
 def located_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Each address that leads to a district, city and state, with ``estado`` and ``cidade``."""
-    states = read_table(spark, source, "estado").select(F.col("id").alias("id_estado"), F.col("sigla").alias("estado"))
-    cities = read_table(spark, source, "cidade").select(
-        F.col("id").alias("id_cidade"), F.col("descricao").alias("cidade"), "id_estado"
-    )
-    districts = (
-        read_table(spark, source, "bairro")
-        .join(cities, "id_cidade")
-        .join(states, "id_estado")
-        .select(F.col("id").alias("id_bairro"), "estado", "cidade")
-    )
-    return lookup(read_table(spark, source, "endereco"), materialize(districts, "districts"), "id_bairro")
+    steps = {
+        "bairro": {"id": "id_bairro", "id_cidade": "id_cidade"},
+        "cidade": {"id": "id_cidade", "descricao": "cidade", "id_estado": "id_estado"},
+        "estado": {"id": "id_estado", "sigla": "estado"},
+    }
+    addresses = read_table(spark, source, "endereco")
+    for table, names in steps.items():
+        places = read_table(spark, source, table).select(*names).toDF(*names.values())
+        addresses = lookup(addresses, places, names["id"])
+    return addresses
 
 
 def customer_places(spark: SparkSession, source: Source) -> DataFrame:

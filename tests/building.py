@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.sources.tables import SCHEMAS
 
+# With these settings nothing is broadcast and no partitions are merged, as if the tables were large.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

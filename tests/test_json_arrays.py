@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, IntegerType, StructType
 
-from spendmart.functions.json_arrays import json_form, member_types, read_array
+from spendmart.functions.json_arrays import json_form, json_type, object_outlines, read_array
 from tests.building import frame
 
 ELEMENT = "n int, t string, a decimal(28,8), list array<string>, inner array<struct<n:int>>"
@@ -108,13 +108,14 @@ def test_forms_are_told_apart(texts):
         assert found == form(parse(text)), text
 
 
-def test_member_types_count_the_last_of_a_repeated_key(texts):
+def test_outlines_have_the_type_of_the_last_of_a_repeated_key(texts):
     names = {str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-    for text, found in texts.withColumn("members", member_types(F.col("text"))).collect():
+    types = F.transform(object_outlines(F.col("text")), lambda found: F.transform_values(found, lambda _, v: json_type(v)))
+    for text, found in texts.withColumn("types", types).collect():
         value = parse(text)
         objects = [entry for entry in value if isinstance(entry, dict)] if isinstance(value, list) else []
-        expected = [(key, names[type(member)]) for entry in objects for key, member in entry.items()]
-        assert sorted(map(tuple, found or [])) == sorted(expected), text
+        expected = [{key: names[type(member)] for key, member in entry.items()} for entry in objects]
+        assert [outline for outline in found or [] if outline is not None] == expected, text
 
 
 def test_long_amounts_are_exact_and_a_decimal_comma_is_unreadable(spark):
