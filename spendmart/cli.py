@@ -133,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     mart.add_argument("--namespace", help="catalog namespace in which to keep the mart's tables")
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__[1:], parents=parents, help=action.__doc__, description=action.__doc__)
+        name, purpose = action.__name__.removeprefix("_"), action.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.set_defaults(command=action)
         return added
 
@@ -150,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, source, mart)
     load.add_argument("--unfit", choices=[way.value for way in Unfit], default=Unfit.SET_ASIDE.value)
-    load.add_argument("--calendar", choices=[way.value for way in CalendarGrowth], default=CalendarGrowth.ISSUE_YEARS.value)
+    growths = [way.value for way in CalendarGrowth]
+    load.add_argument("--calendar", choices=growths, default=CalendarGrowth.ISSUE_YEARS.value)
     load.add_argument("--name", help="name of this delivery; a failed load resumes when run again under it")
 
     feed = command(_feed, source, mart)

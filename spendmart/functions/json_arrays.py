@@ -13,7 +13,6 @@ double and reads ``"1,5"`` as 15. So each text is parsed once in a way that noti
 irregular, and only the few irregular texts take a second, slower route.
 """
 
-from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -40,7 +39,7 @@ _STRING_MARK = "s"
 # it comes back with more of them, or with an exponent, which Java prints from ten million on.
 _MAYBE_ROUNDED = r"E|\.[0-9]{9}"
 
-# The JSON type for the first letters of a variant's schema, and a value of each type for the first character of its text.
+# The JSON type for the start of a variant's schema, and a value of each type for the first character of its text.
 _TYPE_BY_SCHEMA = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
 _STAND_INS = {_STRING_MARK: '""', "t": "true", "f": "false", "[": "[]", "{": "{}"}
 
@@ -113,7 +112,7 @@ def json_type(variant: Column) -> Column:
 
 
 def _parse(text: Column, value_type: str) -> Column:
-    """Parse the text as the first value of a map whose second key is the seal. It comes next only if the text is whole."""
+    """Parse the text as the first value of a map. The seal comes out as the second key only if the text is whole."""
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     return F.from_json(wrapped, f"{_SEAL} map<string,{value_type}>, _error string", _STRICT)
 

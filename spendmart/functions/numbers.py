@@ -50,7 +50,7 @@ def money_mean(amount: Column | str) -> Column:
 
 
 def magnitude(value: Column | str) -> Column:
-    """The value's size class: 0 for zero, then one step for each factor of about three, negative for negative values."""
+    """The value's size class: 0 for zero, then a step for each factor of about three, with the value's sign."""
     return (F.signum(value) * F.ceil(2 * F.log10(F.abs(value) + 1))).cast("int")
 
 

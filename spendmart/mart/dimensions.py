@@ -87,7 +87,8 @@ class Batch:
 
     def where(self, condition: Column) -> "Batch":
         """The rows of both tables that meet the condition."""
-        return Batch(self.commitments.where(condition), None if self.registry is None else self.registry.where(condition))
+        registry = None if self.registry is None else self.registry.where(condition)
+        return Batch(self.commitments.where(condition), registry)
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,8 @@ def product_offers(batch: Batch) -> DataFrame:
         null_if_empty(SUPPLY_UNIT).alias("unidade_fornecimento"),
     )
     named = mentions.dropna(subset=["id_produto_origem", "nome_produto"])
-    return greatest_per_key(named, "id_produto_origem", ["issued", "nome_produto", "unidade_fornecimento"]).drop("issued")
+    latest = greatest_per_key(named, "id_produto_origem", ["issued", "nome_produto", "unidade_fornecimento"])
+    return latest.drop("issued")
 
 
 def _classifier_offers(batch: Batch, classifier_type: int, key: str, levels: Sequence[str]) -> DataFrame:
@@ -185,9 +187,13 @@ UNIT = Dimension(
 )
 CREDITOR = Dimension(tables.CREDITORS, creditor_offers, lambda _: creditor_id(), overwrite=("nome_credor",))
 NATURE = Dimension(tables.NATURES, nature_offers, partial(classifier_code, classifier_type=EXPENSE_NATURE))
-FUNDING = Dimension(tables.FUNDING_SOURCES, funding_source_offers, partial(classifier_code, classifier_type=FUNDING_SOURCE))
+FUNDING = Dimension(
+    tables.FUNDING_SOURCES, funding_source_offers, partial(classifier_code, classifier_type=FUNDING_SOURCE)
+)
 PROGRAMME = Dimension(tables.PROGRAMMES, programme_offers, partial(classifier_code, classifier_type=WORK_PROGRAMME))
-PRODUCT = Dimension(tables.PRODUCTS, product_offers, lowest_product_id, overwrite=("nome_produto", "unidade_fornecimento"))
+PRODUCT = Dimension(
+    tables.PRODUCTS, product_offers, lowest_product_id, overwrite=("nome_produto", "unidade_fornecimento")
+)
 
 DIMENSIONS = (UNIT, CREDITOR, NATURE, FUNDING, PROGRAMME, PRODUCT)
 

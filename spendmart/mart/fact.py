@@ -42,8 +42,8 @@ def append_facts(draft: Draft, commitments: DataFrame, dimensions: Sequence[Dime
     """Append one fact per commitment that has a unit and isn't stored yet, and return the appended rows."""
     stored = draft.read(FACT)
     key_maps = [
-        (draft.read(dimension.table).select(dimension.natural_key, dimension.surrogate_key), dimension.natural_key, "left")
-        for dimension in dimensions
+        (draft.read(each.table).select(each.natural_key, each.surrogate_key), each.natural_key, "left")
+        for each in dimensions
     ]
     keyed = lookup_each(natural_facts(commitments, dimensions), key_maps)
     facts = keyed.drop(*[dimension.natural_key for dimension in dimensions]).distinct()

@@ -103,7 +103,8 @@ class Load:
         if self._policy.unfit is Unfit.KEEP:
             return Batch(self._draft.stage("empenhos", self._parsed_only(commitments)), registry)
         screened = fitness.screen_commitments(commitments, self._allowed_posting_years())
-        return Batch(self._draft.stage("empenhos", screened), None if registry is None else fitness.screen_registry(registry))
+        screened_registry = None if registry is None else fitness.screen_registry(registry)
+        return Batch(self._draft.stage("empenhos", screened), screened_registry)
 
     @cached_property
     def _accepted(self) -> Batch:

@@ -49,7 +49,7 @@ CREDITORS = Table(
     "Creditors under their latest name; a new name overwrites the old one",
     (
         Field("sk_credor", INT, required=True),
-        Field("documento", required=True, width=20, description="Tax id as delivered: 11 digits for people, 14 for firms"),
+        Field("documento", required=True, width=20, description="Tax id as delivered; 11 digits mark a person"),
         Field("nome_credor", required=True, width=200),
         Field("tipo_pessoa", width=10, allowed=(PERSON, COMPANY), default=COMPANY),
         Field("uf_credor", width=2),
@@ -136,7 +136,7 @@ FACT = Table(
         Field("tipo_alteracao", width=20),
         Field("cod_parcela", width=20, description="Instalment code"),
         Field("valor_empenhado", MONEY, description="Amount committed; it adds up along every dimension"),
-        Field("ano_exercicio", SMALLINT, required=True, description="Fiscal year, which may differ from the issue year"),
+        Field("ano_exercicio", SMALLINT, required=True, description="Fiscal year; it may differ from the issue year"),
     ),
     keys=(("sk_empenho",), ("id_empenho_origem",)),
     partition_by="ano_exercicio",
@@ -184,5 +184,10 @@ REJECTED_COMMITMENTS = Table(
 REJECTED_REGISTRY = Table(
     "quarentena_unidade_gestora",
     "Registry rows that a load set aside, exactly as they were delivered",
-    (Field("codigo"), Field("ano", INT), *map(Field, ("titulo", "sigla", "tipoug", "nomepoder", "nomemunicipio")), _REASONS),
+    (
+        Field("codigo"),
+        Field("ano", INT),
+        *map(Field, ("titulo", "sigla", "tipoug", "nomepoder", "nomemunicipio")),
+        _REASONS,
+    ),
 )

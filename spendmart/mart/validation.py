@@ -17,7 +17,8 @@ class BatchRefused(Exception):
     """A batch broke the mart's rules, so none of it was published."""
 
     def __init__(self, broken_rules: Mapping[str, int], unfit_commitments: int = 0):
-        super().__init__("batch refused: " + ", ".join(f"{rule} ({rows})" for rule, rows in sorted(broken_rules.items())))
+        listed = ", ".join(f"{rule} ({rows})" for rule, rows in sorted(broken_rules.items()))
+        super().__init__(f"batch refused: {listed}")
         self.broken_rules = dict(broken_rules)
         self.unfit_commitments = unfit_commitments
 
@@ -34,7 +35,8 @@ def constraint_reports(release: Release, written: Mapping[Table, DataFrame]) ->
         if field.references
     ]
     checks = [(union_all, row_reports), (check_keys, keys), (check_references, references)]
-    return [check(subjects).select("tabela", "regra", "verificadas", "violacoes") for check, subjects in checks if subjects]
+    reports = [check(subjects) for check, subjects in checks if subjects]
+    return [report.select("tabela", "regra", "verificadas", "violacoes") for report in reports]
 
 
 def enforce_constraints(release: Release, written: Mapping[Table, DataFrame]) -> None:
@@ -59,5 +61,6 @@ def _row_rules(table: Table) -> list[RowRule]:
         if field.width:
             rules.append(RowRule(f"{field.name}:largura", f"length({column}) <= {field.width}"))
         if field.allowed:
-            rules.append(RowRule(f"{field.name}:dominio", f"{column} IN ({', '.join(map(sql_literal, field.allowed))})"))
+            allowed = ", ".join(map(sql_literal, field.allowed))
+            rules.append(RowRule(f"{field.name}:dominio", f"{column} IN ({allowed})"))
     return rules

@@ -53,9 +53,11 @@ def commitment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     counts = materialize(observations.groupBy(_OBSERVATION).count(), "value-counts")
     bits = F.log2("count")
-    typical = counts.groupBy("aspect", "peers").agg((F.sum(F.col("count") * bits) / F.sum("count")).alias("typical_bits"))
+    typical_bits = F.sum(F.col("count") * bits) / F.sum("count")
+    typical = counts.groupBy("aspect", "peers").agg(typical_bits.alias("typical_bits"))
     surprise = (F.col("typical_bits") - bits).cast("decimal(8,4)")
-    surprises = lookup(counts, typical, ["aspect", "peers"]).where(surprise > 0).select(*_OBSERVATION, surprise.alias("surprise"))
+    rare = lookup(counts, typical, ["aspect", "peers"]).where(surprise > 0)
+    surprises = rare.select(*_OBSERVATION, surprise.alias("surprise"))
 
     scores = (
         lookup(observations, materialize(surprises, "surprises"), _OBSERVATION)
@@ -74,7 +76,8 @@ def commitment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _traits(commitments: DataFrame) -> DataFrame:
-    parsed = with_computed(commitments, classificadores=classifiers(commitments, NAME, types=[EXPENSE_NATURE, FUNDING_SOURCE]))
+    tags = classifiers(commitments, NAME, types=[EXPENSE_NATURE, FUNDING_SOURCE])
+    parsed = with_computed(commitments, classificadores=tags)
     traits = one_per_id(
         parsed,
         "valor",

@@ -55,7 +55,8 @@ def consolidate(purchases: DataFrame) -> DataFrame:
     """Group the products of a table with one ``(id_produto, name)`` row per purchase."""
     names = purchases.groupBy("id_produto", "name").count().withColumn("label", _label(F.col("name")))
     names = materialize(names, "product-names")
-    labels = materialize(names.dropna(subset="label").groupBy("label").agg(F.min("id_produto").alias("first_id")), "labels")
+    labels = names.dropna(subset="label").groupBy("label").agg(F.min("id_produto").alias("first_id"))
+    labels = materialize(labels, "labels")
 
     same_label = lookup(names, labels, "label").select("id_produto", "first_id")
     slips = near_pairs(labels.select("label").where(F.length("label") >= MIN_LABEL_FOR_SLIPS))

@@ -35,9 +35,9 @@ from spendmart.functions.numbers import magnitude
 from spendmart.functions.text import fold, person_kind
 from spendmart.operators.joins import lookup
 from spendmart.operators.rows import one_per_id, with_computed
-from spendmart.sources.views import DOCUMENT, read_payments
 from spendmart.sources.scratch import materialize, scratch_location
 from spendmart.sources.tables import Source, read_for_parsing
+from spendmart.sources.views import DOCUMENT, read_payments
 
 LAST_TRAINING_YEAR = 2023
 WORD_FEATURES = 2**15
@@ -81,7 +81,8 @@ def cancellation_risk(
 ) -> DataFrame:
     """The probability that a commitment is cancelled, by logistic regression on what is known when it is issued."""
     decided = read_for_parsing(spark, source).where(F.col("statusdocumento").isin(POSTED, CANCELLED))
-    examples = one_per_id(decided, "ano", cancelado=F.col("statusdocumento") == CANCELLED, traits=traits_at_issue(decided))
+    cancelled = F.col("statusdocumento") == CANCELLED
+    examples = one_per_id(decided, "ano", cancelado=cancelled, traits=traits_at_issue(decided))
     training, later = _split(materialize(examples, "examples"), last_training_year)
     training = training.withColumn("label", F.col("cancelado").cast("double"))
     cancelled_share = training.agg(F.avg("label")).first()[0] or 0.0
@@ -98,11 +99,12 @@ def payment_delay_model(
 ) -> DataFrame:
     """The days from a posted commitment to its first posted payment.
 
-    The regression is on the logarithm of the delay, so it predicts a typical wait that a few very long ones don't inflate.
+    The regression is on the logarithm of the delay, so a few very long waits don't inflate the typical one.
     """
     posted = read_for_parsing(spark, source).where(is_posted())
     commitments = one_per_id(posted, "ano", *DOCUMENT, issued=issue_date(), traits=traits_at_issue(posted))
-    first_payments = read_payments(spark, source).where(is_posted()).groupBy(DOCUMENT).agg(F.min(issue_date()).alias("paid"))
+    payments = read_payments(spark, source).where(is_posted())
+    first_payments = payments.groupBy(DOCUMENT).agg(F.min(issue_date()).alias("paid"))
     examples = (
         lookup(materialize(commitments, "commitments"), first_payments, DOCUMENT)
         .select("id", "ano", "traits", F.datediff("paid", "issued").alias("dias_reais"))
@@ -114,7 +116,8 @@ def payment_delay_model(
         return later.select("id", "dias_reais", F.lit(0.0).alias("dias_previstos"))
 
     regression = LinearRegression(regParam=1e-3, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4)
-    model = _fit_and_store([_trait_features(), regression], training.withColumn("label", F.log1p("dias_reais")), location)
+    training = training.withColumn("label", F.log1p("dias_reais"))
+    model = _fit_and_store([_trait_features(), regression], training, location)
     within_experience = F.greatest(F.least("prediction", F.lit(math.log1p(longest))), F.lit(0.0))
     return model.transform(later).select("id", "dias_reais", F.expm1(within_experience).alias("dias_previstos"))
 

@@ -30,27 +30,16 @@ PRIOR_EVIDENCE = 10
 def product_recommendations(
     spark: SparkSession, source: Source, before: date = date(2025, 1, 1), per_customer: int = 5
 ) -> DataFrame:
-    """For each customer, the best-scoring products that they hadn't bought yet, using only sales ``before`` a day."""
+    """For each customer, the best-scoring products that they hadn't bought yet, from the sales ``before`` a day."""
     purchases = _first_purchases(spark, source, before)
-    popularity = with_running_totals(
-        purchases.groupBy("id_produto").count(), [], [F.desc("count"), F.asc("id_produto")], rank=F.lit(1), buys=F.col("count")
-    )
-    # From here on a product is known by its place in the order of popularity.
-    popularity = materialize(
-        popularity.select("id_produto", F.col("rank_so_far").alias("product"), (F.col("count") / F.col("buys_total")).alias("share")),
-        "popularity",
-    )
+    popularity = _popularity(purchases)
     owned = materialize(lookup(purchases, popularity.drop("share"), "id_produto").drop("id_produto"), "owned")
-
     suggested = lookup(spread_if_small(owned, "id_cliente"), _rules(owned), "product").select(
         "id_cliente", F.col("suggestion").alias("product"), "confidence"
     )
-    # The most popular products that a customer lacks are at the very top or right behind one that they own.
-    steps = F.sequence(F.lit(1), F.lit(per_customer))
-    at_top = owned.select("id_cliente").distinct().withColumn("product", F.explode(steps))
-    behind_owned = owned.select("id_cliente", F.explode(F.sequence(F.col("product") + 1, F.col("product") + per_customer)).alias("product"))
+    excluded = owned.select("id_cliente", "product", F.lit(True).alias("owned"))
     candidates = (
-        union_all([suggested, at_top, behind_owned, owned.select("id_cliente", "product", F.lit(True).alias("owned"))])
+        union_all([suggested, _bestsellers_lacked(owned, per_customer), excluded])
         .groupBy("id_cliente", "product")
         .agg(F.sum("confidence").alias("confidence"), F.bool_or("owned").alias("owned"))
         .where(F.isnull("owned"))
@@ -64,6 +53,25 @@ def product_recommendations(
     )
 
 
+def _popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's ``share`` of the purchases, and its place by that share, which other steps call ``product``."""
+    buyers, order = purchases.groupBy("id_produto").count(), [F.desc("count"), F.asc("id_produto")]
+    ranked = with_running_totals(buyers, [], order, places=F.lit(1), purchases=F.col("count"))
+    share = F.col("count") / F.col("purchases_total")
+    popularity = ranked.select("id_produto", F.col("places_so_far").alias("product"), share.alias("share"))
+    return materialize(popularity, "popularity")
+
+
+def _bestsellers_lacked(owned: DataFrame, wanted: int) -> DataFrame:
+    """Places that include each customer's ``wanted`` most popular unbought products.
+
+    Those are at the very top or right behind a product that the customer owns, so no search is needed.
+    """
+    top = owned.select("id_cliente", F.lit(0).alias("product")).distinct()
+    behind = F.explode(F.sequence(F.col("product") + 1, F.col("product") + wanted))
+    return union_all([top, owned]).select("id_cliente", behind.alias("product"))
+
+
 def _first_purchases(spark: SparkSession, source: Source, before: date) -> DataFrame:
     """One row per customer and product, with the ``day`` they first bought it."""
     invoices = (

@@ -37,7 +37,8 @@ class Key:
 def check_rows(table: str, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Count the rows that break each rule."""
     tallies = ", ".join(
-        f"struct({sql_literal(table)} AS tabela, {sql_literal(rule.name)} AS regra, count_if({rule.applies}) AS verificadas, "
+        f"struct({sql_literal(table)} AS tabela, {sql_literal(rule.name)} AS regra, "
+        f"count_if({rule.applies}) AS verificadas, "
         f"count_if(({rule.applies}) AND NOT ({rule.holds})) AS violacoes)"
         for rule in rules
     )

@@ -1,8 +1,9 @@
-"""Connected components and PageRank. Every iteration is written to shared storage, so a lost executor costs one step."""
+"""Connected components and PageRank. Each step is written to shared storage, so a lost executor costs only one."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.functions.columns import named
 from spendmart.functions.numbers import ratio
 from spendmart.operators.joins import lookup, lookup_each
 from spendmart.sources.scratch import materialize
@@ -27,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         followed = lookup(leaders, components.toDF("leader", "component"), "leader", "left")
-        components = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")), "components")
+        followed = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        components = materialize(followed, "components")
     return components
 
 
@@ -57,6 +59,7 @@ def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> Dat
         ratio("weight", "hub_weight").alias("outward"),
         ratio("weight", F.sum("weight").over(of_spoke)).alias("inward"),
     )
+    outward, inward = F.col("outward"), F.col("inward")
     links.persist()
     try:
         start = F.lit(1 / max(hubs.count() + links.select("spoke").distinct().count(), 1))
@@ -65,11 +68,11 @@ def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> Dat
             return (1 - damping) * start + damping * received
 
         def at_spoke(hub_score: Column) -> Column:
-            return score(F.sum(hub_score * F.col("outward")).over(of_spoke))
+            return score(F.sum(hub_score * outward).over(of_spoke))
 
         def gather(rows: DataFrame, earlier: Column, later: Column) -> DataFrame:
             """The hubs' scores in two consecutive iterations, given the spokes' scores just before each."""
-            sent = rows.select("hub", (earlier * F.col("inward")).alias("earlier"), (later * F.col("inward")).alias("later"))
+            sent = rows.select("hub", *named({"earlier": earlier * inward, "later": later * inward}))
             scores = [score(F.sum(name)).alias(name) for name in ("earlier", "later")]
             return materialize(sent.groupBy("hub").agg(F.count("*").alias("degree"), *scores), "scores")
 
@@ -82,7 +85,7 @@ def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> Dat
         spoke_scores = (
             lookup(links, hub_scores, "hub")
             .groupBy("spoke")
-            .agg(F.count("*").alias("degree"), score(F.sum(F.col("earlier") * F.col("outward"))).alias("score"))
+            .agg(F.count("*").alias("degree"), score(F.sum(F.col("earlier") * outward)).alias("score"))
             .select(F.lit(False).alias("is_hub"), F.col("spoke").alias("node"), "degree", "score")
         )
         return materialize(spoke_scores, "scores").union(hub_scores.select(F.lit(True), "hub", "degree", "later"))

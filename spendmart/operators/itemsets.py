@@ -28,9 +28,11 @@ def frequent_sets(entries: DataFrame, min_baskets: int, max_size: int) -> DataFr
     sizes = entries.groupBy("basket").count()
     largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _BITS))]
     is_large = F.col("basket").isin(largest)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position(F.lit(largest), F.col("basket")).cast("int"))
+    place = F.array_position(F.lit(largest), F.col("basket")).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     items = entries.groupBy("item").agg(
-        F.count("*").cast("double").alias("item_baskets"), F.bit_or(F.when(is_large, bit).otherwise(0)).alias("in_large")
+        F.count("*").cast("double").alias("item_baskets"),
+        F.bit_or(F.when(is_large, bit).otherwise(0)).alias("in_large"),
     )
     items = materialize(items.where(F.col("item_baskets") >= min_baskets), "frequent-items")
 

@@ -18,7 +18,8 @@ from spendmart.sources.tables import Source, read_for_parsing, read_table
 def frequent_product_sets(spark: SparkSession, source: Source, min_baskets: int = 5, max_size: int = 4) -> DataFrame:
     """Sets of products sold together on at least ``min_baskets`` invoices, with their support and lift."""
     sold = read_table(spark, source, "item_nota_fiscal").where(F.col("quantidade") > 0)
-    entries = materialize(sold.select("id_nota_fiscal", "id_produto").toDF("basket", "item").dropna().distinct(), "baskets")
+    entries = sold.select(F.col("id_nota_fiscal").alias("basket"), F.col("id_produto").alias("item"))
+    entries = materialize(entries.dropna().distinct(), "baskets")
     all_baskets = entries.agg(F.count_distinct("basket")).scalar()
     size = F.size("items")
     return frequent_sets(entries, min_baskets, max_size).select(

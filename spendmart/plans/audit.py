@@ -70,7 +70,8 @@ def product_price_outliers(spark: SparkSession, source: Source, factor: int = 3,
     commitments = read_for_parsing(spark, source)
     bought = products(commitments, "id", SUPPLY_UNIT, "precoUnitario")
     # As a struct, the good can be joined on even where its supply unit is null.
-    good = F.struct(F.col("product.id").alias("id_produto"), null_if_empty(F.col("product")[SUPPLY_UNIT]).alias("unidade"))
+    supply_unit = null_if_empty(F.col("product")[SUPPLY_UNIT])
+    good = F.struct(F.col("product.id").alias("id_produto"), supply_unit.alias("unidade"))
     purchases = materialize(
         commitments.select("id", F.posexplode(bought).alias("posicao", "product"))
         .where(F.col("product.id").isNotNull() & (F.col("product.precoUnitario") > 0))

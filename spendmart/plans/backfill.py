@@ -44,7 +44,8 @@ def product_upsert(
     spark: SparkSession, source: Source, location: str | None = None, last_closed_year: int = LAST_CLOSED_YEAR
 ) -> DataFrame:
     """The products after merging the open years into the closed ones: name and unit are overwritten, even by null."""
-    merged = _merge_in_stages(open_mart(spark, location), PRODUCT, Batch(read_for_parsing(spark, source)), last_closed_year)
+    batch = Batch(read_for_parsing(spark, source))
+    merged = _merge_in_stages(open_mart(spark, location), PRODUCT, batch, last_closed_year)
     return merged.select("id_produto_origem", "sk_produto", "sk_anterior", *PRODUCT.overwrite, _action())
 
 
@@ -160,7 +161,7 @@ def mart_load_restart(spark: SparkSession, source: Source, location: str | None
 
 
 def fact_integrity(release: Release) -> DataFrame:
-    """Per fiscal year and unit: the stored facts, their distinct source ids, their total and those with a dangling key."""
+    """Per fiscal year and unit: the facts, their distinct source ids, their total and those with a dangling key."""
     keys = {field.name: field.references.columns[0] for field in FACT.fields if field.references}
     attributes = {key: {parent_key: f"found_{key}"} for key, parent_key in keys.items()}
     attributes["sk_ug"]["codigo_ug"] = "codigo_ug"
@@ -184,7 +185,8 @@ def release_changes(before: Release, after: Release) -> DataFrame:
         sides = []
         for table in filter(release.folders, STAR):
             # A dimension or fact row is identified by its first two columns, the surrogate and the natural key.
-            key = [] if table is SUMMARY else [f"CAST({name} AS string) AS key_{at}" for at, name in enumerate(table.columns[:2])]
+            columns = [] if table is SUMMARY else table.columns[:2]
+            key = [f"CAST({name} AS string) AS key_{position}" for position, name in enumerate(columns)]
             sides.append(release.read(table).selectExpr(f"'{table.name}' AS tabela", f"1 AS {side}", *key))
         return sides
 
@@ -222,7 +224,8 @@ def _merge_in_stages(mart: Mart, dimension: Dimension, batch: Batch, last_closed
 
 
 def _action() -> Column:
-    return F.when(F.isnull("sk_anterior"), "inserido").when(F.col("offered"), "atualizado").otherwise("mantido").alias("acao")
+    action = F.when(F.isnull("sk_anterior"), "inserido").when(F.col("offered"), "atualizado").otherwise("mantido")
+    return action.alias("acao")
 
 
 def _first_stage() -> Column:

@@ -45,7 +45,8 @@ def spending_by_expense_group(spark: SparkSession, source: Source) -> DataFrame:
     """Posted spending per fiscal year and named expense group; codes of no known group fall under a null name."""
     posted = read_for_parsing(spark, source).where(is_posted())
     group = F.get(F.split(classifier_code(posted, EXPENSE_NATURE), r"\."), NATURE_LEVELS.index("grupo"))
-    groups = one_per_id(posted, "ano", "valor", descricao_grupo=decode(group, GROUP_LABELS)).groupBy("ano", "descricao_grupo")
+    labelled = one_per_id(posted, "ano", "valor", descricao_grupo=decode(group, GROUP_LABELS))
+    groups = labelled.groupBy("ano", "descricao_grupo")
     return groups.agg(F.count("*").alias("qtd_empenhos"), money_sum("valor").alias("total"))
 
 
@@ -76,14 +77,16 @@ def classifier_type_names(spark: SparkSession, source: Source) -> DataFrame:
 def commitment_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """How many commitments have each number of items and of products; null where the array is missing or unreadable."""
     commitments = read_for_parsing(spark, source)
-    sizes = {"n_itens": F.array_size(items(commitments, "valor")), "n_produtos": F.array_size(products(commitments, "id"))}
+    arrays = {"n_itens": items(commitments, "valor"), "n_produtos": products(commitments, "id")}
+    sizes = {name: F.array_size(array) for name, array in arrays.items()}
     return one_per_id(commitments, **sizes).groupBy(*sizes).agg(F.count("*").alias("qtd_empenhos"))
 
 
 def unclassified_items(spark: SparkSession, source: Source) -> DataFrame:
     """The items that have no classifier of their own, by commitment and position from 0."""
     commitments = read_for_parsing(spark, source)
-    listed = commitments.select("id", F.posexplode(items(commitments, "valor", "classificadores")).alias("posicao", "item"))
+    parsed = items(commitments, "valor", "classificadores")
+    listed = commitments.select("id", F.posexplode(parsed).alias("posicao", "item"))
     unclassified = listed.where(F.zeroifnull(F.array_size("item.classificadores")) == 0)
     return unclassified.select("id", "posicao", F.col("item.valor").alias("valor_item")).distinct()
 
@@ -122,7 +125,8 @@ def product_price_ranges(spark: SparkSession, source: Source) -> DataFrame:
 
 def supply_unit_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How many purchases and products use each supply unit. An empty unit is the same as none."""
-    bought = _purchases(read_for_parsing(spark, source), SUPPLY_UNIT).groupBy(null_if_empty(SUPPLY_UNIT).alias("unidade"))
+    supply_unit = null_if_empty(SUPPLY_UNIT).alias("unidade")
+    bought = _purchases(read_for_parsing(spark, source), SUPPLY_UNIT).groupBy(supply_unit)
     return bought.agg(F.count("*").alias("compras"), F.count_distinct("id_produto").alias("qtd_produtos"))
 
 
@@ -132,6 +136,7 @@ def _commitment_count() -> Column:
 
 def _purchases(commitments: DataFrame, field: str) -> DataFrame:
     """One field of each listed product that has an id, once per commitment and position."""
-    listed = commitments.select("id", "codigoug", F.posexplode(products(commitments, "id", field)).alias("position", "product"))
+    parsed = products(commitments, "id", field)
+    listed = commitments.select("id", "codigoug", F.posexplode(parsed).alias("position", "product"))
     purchases = listed.select("id", "codigoug", "position", F.col("product.id").alias("id_produto"), f"product.{field}")
     return purchases.where(F.isnotnull("id_produto")).distinct()

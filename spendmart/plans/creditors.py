@@ -94,7 +94,8 @@ def creditor_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     mentions = materialize(mentions.withColumn("node", node), "creditor-names")
     components = connected_components(edges_by_shared_value(mentions, "node", "name"))
-    members = lookup(mentions, components, "node", "left").select("documento", F.coalesce("component", "node").alias("component"))
+    component = F.coalesce("component", "node").alias("component")
+    members = lookup(mentions, components, "node", "left").select("documento", component)
     members = materialize(members.distinct(), "members")
     groups = members.groupBy("component").agg(F.min("documento").alias("grupo"), F.count("*").alias("tamanho_grupo"))
     return lookup(members, groups, "component").drop("component")

@@ -80,7 +80,10 @@ def approx_heavy_products(spark: SparkSession, source: Source, min_share: float
         commitments.select(F.explode(products(commitments, "id")["id"]).alias("product"))
         .where(F.col("product").isNotNull())
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.count("*").alias("purchases"), F.call_function("approx_top_k_accumulate", "product", counters).alias("sketch"))
+        .agg(
+            F.count("*").alias("purchases"),
+            F.call_function("approx_top_k_accumulate", "product", counters).alias("sketch"),
+        )
         # Unlike a global aggregate, a constant group gives no row, and so no empty sketch, when nothing was bought.
         .groupBy(F.lit(True))
         .agg(

@@ -92,7 +92,8 @@ def item_classifiers_preview(spark: SparkSession, source: Source, rows: int = 10
 
 def classifier_columns() -> list[Column]:
     """A classifier's fields under the names that the flat tables use."""
-    return [F.col(TYPE).alias("cod_tipo"), F.col(TYPE_NAME).alias("nome_tipo"), F.col(NAME).alias("valor_classificador")]
+    names = {TYPE: "cod_tipo", TYPE_NAME: "nome_tipo", NAME: "valor_classificador"}
+    return [F.col(key).alias(name) for key, name in names.items()]
 
 
 def classifier_uses(commitments: DataFrame, types: Sequence[int]) -> DataFrame:

@@ -37,7 +37,8 @@ def write_nested(commitments: DataFrame, location: str) -> DataFrame:
     judge the raw text, need the extract itself.
     """
     unique = without_copies(commitments)
-    nested = unique.withColumns({"classificadores": classifiers(unique), "itens": items(unique), "produto": products(unique)})
+    arrays = {"classificadores": classifiers(unique), "itens": items(unique), "produto": products(unique)}
+    nested = unique.withColumns(arrays)
     nested.write.parquet(location, partitionBy="ano")
     return commitments.sparkSession.read.schema(nested.schema).parquet(location).select(*commitments.columns)
 

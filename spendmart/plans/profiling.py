@@ -15,7 +15,7 @@ def source_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """The columns and rows of each source table."""
     tables = {name: read_table(spark, source, name) for name in SCHEMAS}
     return union_all(
-        rows.select(F.lit(name).alias("tabela"), F.lit(len(rows.columns)).alias("colunas"), F.count("*").alias("linhas"))
+        rows.selectExpr(f"'{name}' AS tabela", f"{len(rows.columns)} AS colunas", "count(*) AS linhas")
         for name, rows in tables.items()
     )
 
@@ -59,7 +59,7 @@ def tax_id_spellings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def classifier_type_spellings(spark: SparkSession, source: Source) -> DataFrame:
-    """Each way in which a classifier type is written, the integer that it is read as, if any, and how often it occurs."""
+    """Each way in which a classifier type is written, how often it occurs and the integer it is read as, if any."""
     types = F.explode(elements_as_text("classificadores", TYPE)[TYPE]).alias("texto")
     spellings = read_for_parsing(spark, source).select(types).groupBy("texto").agg(F.count("*").alias("ocorrencias"))
     return spellings.withColumn("cod_tipo", parse_integer(F.col("texto")))

@@ -30,8 +30,8 @@ from spendmart.mart.calendar import calendar_years, year_span
 from spendmart.mart.fitness import COMMITMENT_WIDTHS, bad_issue_date, bad_posting_date, year_overflows
 from spendmart.operators.checks import Key, RowRule, check_keys, check_references, check_rows
 from spendmart.operators.rows import with_computed
-from spendmart.sources.views import PAYMENTS
 from spendmart.sources.tables import Source, read_for_parsing, read_table
+from spendmart.sources.views import PAYMENTS
 
 # Columns that should identify a row.
 UNIQUE_KEYS = (
@@ -58,7 +58,7 @@ REFERENCES = (
 JSON_NUMBERS = {
     "classificadores": {TYPE: parse_integer},
     "itens": {"valor": parse_amount},
-    "produto": {"id": parse_integer, "quantidade": parse_amount, "precoUnitario": parse_amount, "precoTotal": parse_amount},
+    "produto": {"id": parse_integer, **dict.fromkeys(["quantidade", "precoUnitario", "precoTotal"], parse_amount)},
 }
 
 
@@ -163,7 +163,8 @@ def check_json_array(spark: SparkSession, source: Source) -> DataFrame:
 def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Which keys the objects in the JSON arrays have, with which value types and in which years. Copies count once."""
     commitments = read_for_parsing(spark, source)
-    arrays = F.map_from_arrays(F.lit(list(JSON_COLUMNS)), F.array(*[object_outlines(F.col(name)) for name in JSON_COLUMNS]))
+    outlines = F.array(*[object_outlines(F.col(name)) for name in JSON_COLUMNS])
+    arrays = F.map_from_arrays(F.lit(list(JSON_COLUMNS)), outlines)
     deliveries = read_table(spark, source, "empenhos").groupBy("id").agg(F.count("*").alias("deliveries"))
     # Members are counted per commitment before the shuffle, and copies are divided out, so no JSON is shuffled.
     return (

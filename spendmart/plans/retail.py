@@ -155,7 +155,8 @@ def seller_monthly_margin(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """The catalogue in classes A, B and C by the share of revenue that better-selling products already make up."""
-    sold = read_table(spark, source, "item_nota_fiscal").groupBy("id_produto").agg(F.sum("valor_venda_real").alias("sold"))
+    lines = read_table(spark, source, "item_nota_fiscal")
+    sold = lines.groupBy("id_produto").agg(F.sum("valor_venda_real").alias("sold"))
     products = (
         read_table(spark, source, "produto")
         .select(F.col("id").alias("id_produto"))

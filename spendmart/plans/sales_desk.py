@@ -86,12 +86,16 @@ def repeated_invoice_numbers(spark: SparkSession, source: Source) -> DataFrame:
         _invoices(spark, source)
         .where(F.isnotnull("numero_nf"))
         .groupBy("numero_nf")
-        .agg(F.count("*").alias("qtde_notas"), F.min("data_venda").alias("primeira"), F.max("data_venda").alias("ultima"))
+        .agg(
+            F.count("*").alias("qtde_notas"), F.min("data_venda").alias("primeira"), F.max("data_venda").alias("ultima")
+        )
         .where(F.col("qtde_notas") > 1)
     )
 
 
-def sales_journal(spark: SparkSession, source: Source, account: str = "VENDAS", cost_centre: str | None = None) -> DataFrame:
+def sales_journal(
+    spark: SparkSession, source: Source, account: str = "VENDAS", cost_centre: str | None = None
+) -> DataFrame:
     """Each day's sales as a journal entry for the general ledger."""
     days = _invoices(spark, source).groupBy("data_venda").agg(money_sum("valor").alias("credito"))
     return days.withColumns({"conta": F.lit(account), "centro_de_custo": F.lit(cost_centre).cast("string")})
@@ -124,7 +128,8 @@ def best_month_per_seller(spark: SparkSession, source: Source) -> DataFrame:
 def seller_portfolios(spark: SparkSession, source: Source) -> DataFrame:
     """What each seller has sold to each customer, with the names of both."""
     pairs = _invoices(spark, source).groupBy("id_vendedor", "id_cliente").agg(money_sum("valor").alias("valor_total"))
-    named = lookup_each(pairs, [(people(spark, source, role), f"id_{role}", "inner") for role in ("vendedor", "cliente")])
+    roles = [(people(spark, source, role), f"id_{role}", "inner") for role in ("vendedor", "cliente")]
+    named = lookup_each(pairs, roles)
     return named.select("id_vendedor", "nome_vendedor", "id_cliente", "nome_cliente", "valor_total")
 
 
@@ -149,7 +154,8 @@ def customer_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
 def people_directory(spark: SparkSession, source: Source) -> DataFrame:
     """All people, numbered in the order of their names; those without a name come last."""
-    return in_numbered_order(read_table(spark, source, "pessoa_fisica"), [F.asc_nulls_last("nome"), F.asc("id")], "posicao")
+    everyone = read_table(spark, source, "pessoa_fisica")
+    return in_numbered_order(everyone, [F.asc_nulls_last("nome"), F.asc("id")], "posicao")
 
 
 def _invoices(spark: SparkSession, source: Source) -> DataFrame:

@@ -122,7 +122,8 @@ def item_spend_by_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """
     posted = read_for_parsing(spark, source).where(is_posted())
     tags = F.transform(
-        "item.classificadores", lambda tag: F.struct(tag[TYPE].alias("cod_tipo"), tag[NAME].alias("valor_classificador"))
+        "item.classificadores",
+        lambda tag: F.struct(tag[TYPE].alias("cod_tipo"), tag[NAME].alias("valor_classificador")),
     )
     # Keeping the item's position makes equal items of one commitment differ, while copies still collapse.
     return (
@@ -174,7 +175,9 @@ def unit_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     year_to_date = Window.partitionBy("codigo_ug", "ano").orderBy("mes_num")
     return (
         grid.join(monthly, ["codigo_ug", "ano", "mes_num"], "left")
-        .select(*grid.columns, F.zeroifnull("commitments").alias("qtd_empenhos"), money_or_zero("total").alias("total_mes"))
+        .select(
+            *grid.columns, F.zeroifnull("commitments").alias("qtd_empenhos"), money_or_zero("total").alias("total_mes")
+        )
         .withColumn("acumulado_ano", F.sum("total_mes").over(year_to_date).cast(MONEY_TOTAL))
         .withColumn("total_ano_anterior", F.lag("total_mes", 12).over(series))
         .withColumn("variacao_anual", ratio(F.col("total_mes") - F.col("total_ano_anterior"), "total_ano_anterior"))
@@ -209,11 +212,12 @@ def monthly_spend_forecast(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unit_months(commitments: DataFrame) -> DataFrame:
-    """Posted ``commitments`` and their ``total`` per unit and issue month, with the first and last year of all units."""
+    """Posted ``commitments`` and their ``total`` per unit and issue month, with the first and last year of all."""
     monthly = (
         one_per_id(_posted(commitments), "codigoug", "valor", issued=issue_date())
         .where(F.col("issued").isNotNull())
-        .groupBy(F.col("codigoug").alias("codigo_ug"), F.year("issued").alias("ano"), F.month("issued").alias("mes_num"))
+        .withColumns({"codigo_ug": F.col("codigoug"), "ano": F.year("issued"), "mes_num": F.month("issued")})
+        .groupBy("codigo_ug", "ano", "mes_num")
         .agg(F.count("*").alias("commitments"), F.sum("valor").alias("total"))
     )
     monthly = materialize(monthly, "unit-months")

@@ -23,13 +23,17 @@ from spendmart.mart.calendar import calendar_days, year_span
 from spendmart.operators.joins import lookup
 from spendmart.operators.rows import greatest_per_key, one_per_id, union_all
 from spendmart.operators.running import in_numbered_order
-from spendmart.sources.views import DOCUMENT, read_payments
 from spendmart.sources.tables import Source, read_table
+from spendmart.sources.views import DOCUMENT, read_payments
 
 
 def commitment_register(spark: SparkSession, source: Source) -> DataFrame:
     """Each commitment's identifying columns, with true nulls where the extract has the text ``NULL``."""
-    cleaned = {"documento": creditor_id(), "cod_parcela": null_if_marker("codparcela"), "contabilizacao": posting_date()}
+    cleaned = {
+        "documento": creditor_id(),
+        "cod_parcela": null_if_marker("codparcela"),
+        "contabilizacao": posting_date(),
+    }
     return one_per_id(_commitments(spark, source), *DOCUMENT, "valor", **cleaned)
 
 
@@ -92,7 +96,7 @@ def backdated_commitments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def commitments_near_limit(spark: SparkSession, source: Source, limit: int = 50_000, margin: int = 5_000) -> DataFrame:
-    """Posted commitments at a procurement limit or within ``margin`` below it, which may have been sized to avoid it."""
+    """Posted commitments at most ``margin`` below a procurement limit, which may have been sized to stay under it."""
     near = _commitments(spark, source).where(is_posted() & F.col("valor").between(limit - margin, limit))
     return one_per_id(near, *DOCUMENT, "valor", documento=creditor_id())
 
@@ -147,12 +151,15 @@ def budget_opening_delay(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def year_end_rush(spark: SparkSession, source: Source, last_days: int = 15) -> DataFrame:
-    """The share of each unit's yearly spending that was committed in the year's ``last_days``, before the budget lapses."""
+    """The share of each unit's yearly spending committed in the ``last_days`` before the budget lapses."""
     in_rush = F.datediff(dates.year_end("day"), "day") < last_days
     return (
         _dated(_commitments(spark, source))
         .groupBy("codigoug", dates.year_end("day").alias("fim_do_ano"))
-        .agg(money_sum("valor").alias("total"), money_or_zero(F.sum(F.when(in_rush, F.col("valor")))).alias("total_no_fim"))
+        .agg(
+            money_sum("valor").alias("total"),
+            money_or_zero(F.sum(F.when(in_rush, F.col("valor")))).alias("total_no_fim"),
+        )
         .withColumn("fatia_no_fim", ratio("total_no_fim", "total"))
     )
 

@@ -35,7 +35,9 @@ EXPORTED_ATTRIBUTES = {
 }
 
 
-def mart_create(spark: SparkSession, source: Source, location: str | None = None, namespace: str | None = None) -> DataFrame:
+def mart_create(
+    spark: SparkSession, source: Source, location: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Create the mart and its catalog namespace, fill its calendar, and list the tables as the catalog has them."""
     mart = open_mart(spark, location, namespace or scratch_namespace())
     mart.load_calendar(year_span(read_table(spark, source, "empenhos")))

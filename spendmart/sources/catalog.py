@@ -65,4 +65,5 @@ def describe_columns(spark: SparkSession, namespace: str) -> DataFrame:
 
 def _tables(spark: SparkSession, namespace: str) -> list[tuple[str, str | None, DataFrame]]:
     stored = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
-    return [(table.name, table.description, spark.table(f"{sql_name(namespace)}.{sql_name(table.name)}")) for table in stored]
+    prefix = f"{sql_name(namespace)}."
+    return [(table.name, table.description, spark.table(prefix + sql_name(table.name))) for table in stored]

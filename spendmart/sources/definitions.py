@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from spendmart.functions.columns import sql_literal, sql_name
 
@@ -40,12 +40,10 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The Spark schema, with descriptions as column comments."""
-        return StructType(
-            [
-                StructField(field.name, field.type, metadata={"comment": field.description} if field.description else {})
-                for field in self.fields
-            ]
-        )
+        schema = StructType()
+        for field in self.fields:
+            schema.add(field.name, field.type, metadata={"comment": field.description} if field.description else {})
+        return schema
 
     def field(self, name: str) -> Field:
         """The column of that name."""

@@ -151,11 +151,13 @@ class Draft(Release):
 
     def publish(self) -> None:
         """Show all writes at once. Raises ``FileExistsError`` if another release came in between."""
-        self.store.folder.create_text(_release_file(self.number), json.dumps(self.entries, ensure_ascii=False, indent=1))
+        listing = json.dumps(self.entries, ensure_ascii=False, indent=1)
+        self.store.folder.create_text(_release_file(self.number), listing)
         self._staging.discard_temporary()
 
     def _record(self, table: Table, folders: list[str]) -> None:
-        self.entries[table.name] = {"description": table.description, "schema": table.schema.jsonValue(), "folders": folders}
+        definition = {"description": table.description, "schema": table.schema.jsonValue()}
+        self.entries[table.name] = {**definition, "folders": folders}
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         files, step = self.store.folder, self._next_step(table.name)

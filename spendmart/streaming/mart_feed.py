@@ -43,8 +43,9 @@ def feed_creditors(commitments: DataFrame, store: TableStore, checkpoint: str) -
 
     def merge(batch: DataFrame, _: int) -> None:
         draft = store.draft()
-        names = union_all([draft.read(DATED_CREDITORS), creditor_offers(Batch(batch))])
-        merge_dimension(draft, _DATED_CREDITOR, latest_creditor_names(names))
+        offers = draft.stage(DATED_CREDITORS.name, creditor_offers(Batch(batch)))
+        rivals = draft.read(DATED_CREDITORS).join(offers, "documento", "left_semi")
+        merge_dimension(draft, _DATED_CREDITOR, latest_creditor_names(union_all([offers, rivals])))
         draft.publish()
 
     narrow = commitments.select("codigocredor", "nomecredor", "dataemissao")

@@ -29,7 +29,8 @@ _ARROW_TYPES = {
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """A table from dicts or tuples. Columns that a row leaves out are null."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in re.findall(r"(\w+) (\w+(?:\(.*?\))?)", schema)])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -123,7 +124,8 @@ def awkward_tables() -> dict[str, list]:
 
     def item():
         own = usually(several(lambda: tag(pick(141, "152", None), pick("30.01", None)), 3), {})
-        return {"valor": usually(pick(50, 25.5, "100.00"), "12,50"), "classificadoresStr": "a\\b", "classificadores": own}
+        value = usually(pick(50, 25.5, "100.00"), "12,50")
+        return {"valor": value, "classificadoresStr": "a\\b", "classificadores": own}
 
     def bought():
         name, unit = usually(pick("CANETA", "Caneta", "LÁPIS")), usually("UN", "", " ", "CX")
@@ -143,7 +145,9 @@ def awkward_tables() -> dict[str, list]:
             ano=usually(day().year, 23, 202300),
             codigoug=unit(),
             nomeug=usually(pick("Unidade", "unidade", "Ünidade")),
-            codigocredor=usually(pick("000.000.001-00", "00000000100", "00000000000100", "00000000200"), "NULL", "", " 1 "),
+            codigocredor=usually(
+                pick("000.000.001-00", "00000000100", "00000000000100", "00000000200"), "NULL", "", " 1 "
+            ),
             nomecredor=usually(pick("Credor Um Ltda", "Credor Un Ltda", "Credor Dois"), "NULL", "", "x" * 201),
             dataemissao=usually(str(day()), "NULL", "2023-02-30", "01/02/2021", "2021-1-2"),
             datacontabilizacao=usually(f"{day()}{pick('', ' 10:00:00')}", "NULL", "2026-01-02", ""),
@@ -159,7 +163,14 @@ def awkward_tables() -> dict[str, list]:
         for number in range(1, 301)
     ]
     payments = [
-        payment(n, usually(f"NE{draw.randint(1, 14)}"), usually(str(day()), "NULL"), amount(), codigoug=unit(), statusdocumento=status())
+        payment(
+            n,
+            usually(f"NE{draw.randint(1, 14)}"),
+            usually(str(day()), "NULL"),
+            amount(),
+            codigoug=unit(),
+            statusdocumento=status(),
+        )
         for n in range(1, 121)
     ]
 
@@ -172,8 +183,12 @@ def awkward_tables() -> dict[str, list]:
     return {
         "empenhos": commitments + draw.choices(commitments, k=40) + commitments[:1] * 50,
         "ordem_bancaria_orcamentaria": payments + draw.choices(payments, k=20),
-        "unidade_gestora": [(pick("010", "020", "040", None), usually(day().year), *[name() for _ in range(5)]) for _ in range(24)],
-        "nota_fiscal": [(n, reference(60), usually(day()), reference(9), reference(4), reference(2), amount()) for n in range(1, 81)],
+        "unidade_gestora": [
+            (pick("010", "020", "040", None), usually(day().year), *[name() for _ in range(5)]) for _ in range(24)
+        ],
+        "nota_fiscal": [
+            (n, reference(60), usually(day()), reference(9), reference(4), reference(2), amount()) for n in range(1, 81)
+        ],
         "item_nota_fiscal": [(reference(70), reference(7), usually(2, 0, -1), amount(), amount()) for _ in range(500)],
         "produto": [(n, name(), reference(4), amount(), amount()) for n in range(1, 10)],
         "categoria": [(n, name()) for n in range(1, 5)],

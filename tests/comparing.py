@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendmart.sources.tables import SCHEMAS
-from spendmart.statements import sql_for
+from spendmart.statements import self_contained, sql_for
 
 # Generated keys may take any value, so no statement gives them.
 GENERATED_KEYS = {"sk_ug", "sk_credor", "sk_natureza", "sk_fonte", "sk_programa", "sk_produto", "sk_empenho"}
@@ -30,6 +30,11 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
+def exact(source: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may read the library's statements as well as the source tables."""
+    return tuples(run_sql(source, self_contained(statement)))
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Both are the same bag of rows. Floats may differ by rounding; everything else must be identical."""
 
@@ -47,7 +52,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 
 
 def assert_matches_statement(job: Callable, result: DataFrame, source: str) -> None:
-    """The result has the statement's columns, types and rows, and any generated keys are positive, unique and stable."""
+    """The result has the statement's columns, types and rows. Its generated keys are positive, unique and stable."""
     actual, expected = result.toArrow(), run_sql(source, sql_for(job))
     for key in GENERATED_KEYS.intersection(actual.column_names):
         values = actual[key].to_pylist()
@@ -55,5 +60,5 @@ def assert_matches_statement(job: Callable, result: DataFrame, source: str) -> N
         if EARLIER_KEY in actual.column_names:
             assert all(earlier in (None, value) for earlier, value in tuples(actual.select([EARLIER_KEY, key])))
     stated = actual.select([name for name in actual.column_names if name not in {*GENERATED_KEYS, EARLIER_KEY}])
-    assert [(field.name, field.type) for field in stated.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (stated.schema.names, stated.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(stated), tuples(expected))

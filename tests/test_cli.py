@@ -43,5 +43,6 @@ def test_a_job_writes_its_result(spark, source_of, tmp_path):
 
 def test_a_refused_load_says_why(spark, source_of, tmp_path, capsys):
     source = source_of(empenhos=[commitment(1, codigo=None)])
-    assert main(["load", "--source", source, "--mart", str(tmp_path / "mart"), "--unfit", "refuse-batch"]) == EXIT_REFUSED
+    status = main(["load", "--source", source, "--mart", str(tmp_path / "mart"), "--unfit", "refuse-batch"])
+    assert status == EXIT_REFUSED
     assert "empenhos.obrigatorio (1)" in capsys.readouterr().err

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, tuples
 
 def test_any_text_survives_a_dump(spark, tmp_path):
     draw = random.Random(9)
-    pieces = ["", " ", ",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\t", "\0", "#", "'", "007", "NULL", "ç", "😀", "﻿"]
+    pieces = ["", '""', '\\"', "\r\n", "007", "NULL", *" ,\"\\\n\r\t\0#'ç😀﻿"]
     names = [None, *pieces, "x" * 300_000, *["".join(draw.choices(pieces, k=4)) for _ in range(2_000)]]
     rows = [(name, number, *[draw.choice(names[:20]) for _ in range(4)], name) for number, name in enumerate(names)]
     frame(spark, rows, "unidade_gestora").write.options(**DIALECT).csv(str(tmp_path / "dump"))

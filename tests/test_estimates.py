@@ -3,10 +3,10 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmart.plans import estimates
-from spendmart.statements import self_contained
-from tests.comparing import run_sql, tuples
+from tests.comparing import exact, tuples
 
 
 @pytest.fixture(params=["large_sample", "awkward"])
@@ -14,10 +14,6 @@ def source(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(source, statement):
-    return tuples(run_sql(source, self_contained(statement)))
-
-
 def assert_close(estimated, counted, keys):
     estimated, counted = ({row[:keys]: row[keys:] for row in rows} for rows in (estimated, counted))
     assert estimated.keys() == counted.keys()
@@ -45,7 +41,8 @@ def test_creditor_rollup(spark, source):
 
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, source):
     groups = defaultdict(list)
-    for nature, amount in exact(source, "SELECT nature, valor FROM coded_commitments WHERE is_posted AND valor IS NOT NULL"):
+    posted = "SELECT nature, valor FROM coded_commitments WHERE is_posted AND valor IS NOT NULL"
+    for nature, amount in exact(source, posted):
         groups[nature].append(amount)
     for nature, count, least, greatest, *quantiles in tuples(estimates.approx_amount_quantiles(spark, source)):
         amounts = groups.pop(nature)
@@ -66,3 +63,11 @@ def test_heavy_products(spark, source):
     for product, estimate, all_purchases in reported:
         assert all_purchases == total and purchases[product] >= 0.003 * total
         assert abs(estimate - purchases[product]) <= 0.001 * total
+
+
+def test_heavy_products_in_a_catalogue_far_larger_than_the_sketch(spark):
+    rows, slot = 400_000, F.col("id") % 1_000
+    product = F.when(slot < 300, 1).when(slot < 305, 2).when(slot < 307, 3).otherwise(F.col("id"))
+    commitments = spark.range(rows).withColumn("produto", F.format_string('[{"id": %d}]', product))
+    reported = dict(row[:2] for row in tuples(estimates.approx_heavy_products(spark, {"empenhos": commitments})))
+    assert reported == pytest.approx({1: 0.3 * rows, 2: 0.005 * rows}, abs=0.0004 * rows)

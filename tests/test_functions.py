@@ -24,7 +24,8 @@ def applied(spark, function, values, kind="string"):
     ("function", "expected"),
     [
         (dates.parse_date, {"2024-02-29": date(2024, 2, 29), "2024-02-29T23:59-03:00": date(2024, 2, 29)}),
-        (dates.parse_date, dict.fromkeys(["2023-02-29", "2024-2-9", " 2024-02-09", "2024", "0000-01-01", "NULL", "", None])),
+        (dates.parse_date, dict.fromkeys(["2023-02-29", "2024-2-9", " 2024-02-09", "2024", "0000-01-01"])),
+        (dates.parse_date, dict.fromkeys(["NULL", "", None])),
         (numbers.parse_integer, {"+033": 33, "-2147483648": -(2**31), "2147483648": None, "33\n": None, "3.0": None}),
         (numbers.parse_amount, {"0.000000005": Decimal("1e-8"), "1e3": 1000, "1e20": None, "1,5": None, " 1": None}),
         (text.person_kind, {"000.000.001-00": "FISICA", "00000000000100": "JURIDICA", "٠٠٠٠٠٠٠٠١٠٠": "JURIDICA"}),

@@ -32,7 +32,8 @@ def test_identity_groups_follow_digits_and_names_but_not_placeholders(spark, sou
         ("123", "Ana"),
     ]
     rows = [commitment(n, codigocredor=tax_id, nomecredor=name) for n, (tax_id, name) in enumerate(mentions)]
-    groups = {row.documento: (row.grupo, row.tamanho_grupo) for row in creditor_identity_groups(spark, source_of(empenhos=rows)).collect()}
+    found = creditor_identity_groups(spark, source_of(empenhos=rows))
+    groups = {row.documento: (row.grupo, row.tamanho_grupo) for row in found.collect()}
     assert groups == {
         **dict.fromkeys(["00000000100", "000.000.001-00", "00000000200"], ("000.000.001-00", 3)),
         "00000000000100": ("00000000000100", 1),

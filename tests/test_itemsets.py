@@ -13,7 +13,8 @@ from tests.comparing import assert_same_rows, tuples
 
 
 def entries(spark, baskets):
-    return frame(spark, [(number, item) for number, items in enumerate(baskets) for item in items], "basket bigint, item bigint")
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    return frame(spark, rows, "basket bigint, item bigint")
 
 
 @pytest.mark.parametrize("min_baskets", [1, 4])

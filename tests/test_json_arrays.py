@@ -46,7 +46,8 @@ def expected_value(value, data_type):
             return None
         rounded = Decimal(value).quantize(Decimal("1e-8"), ROUND_HALF_UP, Context(prec=60))
         return rounded if -(10**20) < rounded < 10**20 else None
-    return AnyText() if isinstance(value, (Number, bool, list, dict)) and not re.fullmatch("[0-9]+", str(value)) else value
+    has_fixed_text = value is None or type(value) is str or re.fullmatch("[0-9]+", str(value))
+    return value if has_fixed_text else AnyText()
 
 
 class AnyText:
@@ -61,7 +62,8 @@ def random_texts(count):
     scalars = [
         *["33", "-7", "2147483648", "33.0", "1e2", "0.1", "12345678901234567.89", "0.123456784999999999999", "1E-9"],
         *["99999999999999999999.999999995", "10000000.000000005", "0.000000005", "2.82879384806159E17", "null", "true"],
-        *['"33"', '"+033"', '" 33"', '"33A"', '"1,5"', '"12.50"', '""', '"s"', '"NULL"', '"a\\"b\\\\"', '"\\u00e7\\n😀"'],
+        *['"33"', '"+033"', '" 33"', '"33A"', '"1,5"', '"12.50"', '""', '"s"', '"NULL"'],
+        *['"a\\"b\\\\"', '"\\u00e7\\n😀"'],
         *['"[1, 2]"', '"{\\"n\\": 1}"', '"1, 2]"'],
     ]
 
@@ -77,12 +79,15 @@ def random_texts(count):
         return "{" + ", ".join(members[: draw.randint(0, 3)] + inner) + "}"
 
     def text():
-        whole = " [" + ",\n".join(an_object(2) if draw.random() < 0.9 else value(1) for _ in range(draw.randint(0, 3))) + "]"
+        elements = [an_object(2) if draw.random() < 0.9 else value(1) for _ in range(draw.randint(0, 3))]
+        whole = " [" + ",\n".join(elements) + "]"
         at = draw.randrange(len(whole) + 1)
-        damaged = [whole[:at], whole[at:], whole[:at] + whole[at + 1 :], whole[:at] + draw.choice(',]}"0\\x') + whole[at:]]
+        head, tail = whole[:at], whole[at:]
+        damaged = [head, tail, head + tail[1:], head + draw.choice(',]}"0\\x') + tail]
         return whole if draw.random() < 0.6 else draw.choice(damaged)
 
-    special = ["", " ", "NULL", "null", "{}", "[] []", "[],[]", "[]]", "[] x", "[]]}", "[{'n': 1}]", "[NaN]", "[01]", "[1,]"]
+    special = ["", " ", "NULL", "null", "{}", "[] []", "[],[]", "[]]", "[] x", "[]]}"]
+    special += ["[{'n': 1}]", "[NaN]", "[01]", "[1,]"]
     special += ['[]],"x":[[]', '[],"x":[]', '[]},"x":{"y":[]', '[]}}']
     return special + [text() for _ in range(count)]
 
@@ -110,7 +115,8 @@ def test_forms_are_told_apart(texts):
 
 def test_outlines_have_the_type_of_the_last_of_a_repeated_key(texts):
     names = {str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-    types = F.transform(object_outlines(F.col("text")), lambda found: F.transform_values(found, lambda _, v: json_type(v)))
+    outlines = object_outlines(F.col("text"))
+    types = F.transform(outlines, lambda outline: F.transform_values(outline, lambda _, value: json_type(value)))
     for text, found in texts.withColumn("types", types).collect():
         value = parse(text)
         objects = [entry for entry in value if isinstance(entry, dict)] if isinstance(value, list) else []

@@ -53,7 +53,10 @@ class TestTwoDeliveries:
         commitment(3, codigoug=None, codigocredor="000.000.001-00", dataemissao=None, classificadores=[]),
         BROKEN,
     ]
-    SECOND = [*FIRST[1:], commitment(5, nomecredor="Renamed", dataemissao="2024-01-05", produto=[product(9, "LÁPIS", "")])]
+    SECOND = [
+        *FIRST[1:],
+        commitment(5, nomecredor="Renamed", dataemissao="2024-01-05", produto=[product(9, "LÁPIS", "")]),
+    ]
     SECOND_REGISTRY = [("010", 2024, "Saúde II", None, "DIRETA"), ("020", 2024, None)]
 
     @pytest.fixture(scope="class")
@@ -68,7 +71,8 @@ class TestTwoDeliveries:
 
     def test_facts_use_the_greatest_code_and_the_smallest_product_id(self, loaded):
         facts = facts_with_natural_keys(loaded[0].store.latest(), DIMENSIONS)
-        assert sorted(tuples(facts.select("id_empenho_origem", "documento", "codigo_natureza", "id_produto_origem"))) == [
+        keys = facts.select("id_empenho_origem", "documento", "codigo_natureza", "id_produto_origem")
+        assert sorted(tuples(keys)) == [
             (1, "00000000000100", "5.4.90.52", 9),
             (2, None, None, None),
             (5, "00000000000100", "3.3.90.30", 9),
@@ -147,7 +151,12 @@ def test_validation_stops_what_screening_lets_through(spark, mart):
 
 
 def test_later_batches_run_after_a_refused_one(spark, source_of):
-    rows = [commitment(1, ano=2019), commitment(2, ano=2021, codigo=None), commitment(3, ano=2022), commitment(4, codigoug="020")]
+    rows = [
+        commitment(1, ano=2019),
+        commitment(2, ano=2021, codigo=None),
+        commitment(3, ano=2022),
+        commitment(4, codigoug="020"),
+    ]
     assert sorted(tuples(backfill.mart_load_atomic(spark, source_of(empenhos=rows)))) == [
         (1, 1, 0, True, 1, 1, 1),
         (2, 2, 1, False, 1, 1, 1),
@@ -206,7 +215,10 @@ def test_each_reload_ends_with_what_a_first_load_of_its_input_would_store(spark,
 
 
 def test_constraint_report_names_what_an_unscreened_load_broke(spark, source_of):
-    rows = [commitment(1, nomecredor=None), commitment(2, codigocredor=None, codigo="x" * 21, datacontabilizacao="2025-01-01")]
+    rows = [
+        commitment(1, nomecredor=None),
+        commitment(2, codigocredor=None, codigo="x" * 21, datacontabilizacao="2025-01-01"),
+    ]
     report = star_reports.mart_constraint_report(spark, source_of(empenhos=rows))
     assert sorted(tuples(report.where("violacoes > 0"))) == [
         ("dim_credor", "nome_credor:obrigatorio", 1, 1),

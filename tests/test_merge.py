@@ -30,7 +30,7 @@ def test_a_key_beyond_32_bits_is_null_rather_than_wrapped(spark):
     assert with_surrogate_keys(spark.range(1), "sk", "id", stored).first().sk is None
 
 
-OPTIONAL = st.none() | st.sampled_from(["", "a", "B", "é", "😀", "￿"])
+OPTIONAL = st.none() | st.sampled_from(["", "a", "B", "é", "😀", "\uffff"])
 
 
 @given(st.lists(st.tuples(st.integers(0, 5), OPTIONAL, OPTIONAL), min_size=10, max_size=40))

@@ -12,26 +12,23 @@ from spendmart.models import anomalies, catalogue, predictions
 from spendmart.models.recommendations import product_recommendations
 from spendmart.models.segments import MEASURES, creditor_segments
 from spendmart.sources.tables import read_table
-from spendmart.statements import self_contained
 from tests.building import commitment, payment, product, tag
-from tests.comparing import assert_same_rows, run_sql, tuples
-
-
-def exact(source, statement):
-    return tuples(run_sql(source, self_contained(statement)))
+from tests.comparing import assert_same_rows, exact, tuples
 
 
 def labels(source, statement):
     """The training labels, and the ``(id, label)`` of the later rows."""
     rows = exact(source, statement)
-    return [label for _, year, label in rows if year <= 2023], [(row, label) for row, year, label in rows if year > 2023]
+    training = [label for _, year, label in rows if year <= 2023]
+    return training, [(row, label) for row, year, label in rows if year > 2023]
 
 
 def test_expense_elements_are_predicted_far_better_than_by_guessing(spark, large_sample):
     training, later = labels(
         large_sample,
         """SELECT id, ano, string_split(nature, '.')[4] AS label FROM coded_commitments
-           WHERE ano IS NOT NULL AND label IS NOT NULL AND id IN (SELECT id FROM purchases WHERE product_name IS NOT NULL)""",
+           WHERE ano IS NOT NULL AND label IS NOT NULL
+             AND id IN (SELECT id FROM purchases WHERE product_name IS NOT NULL)""",
     )
     predicted = tuples(predictions.nature_prediction(spark, large_sample))
     assert_same_rows([row[:2] for row in predicted], later)
@@ -51,7 +48,10 @@ def test_later_labels_do_not_reach_the_risk(spark, sample):
     commitments = read_table(spark, sample, "empenhos")
     status = F.col("statusdocumento")
     hidden = commitments.withColumn("statusdocumento", F.when(F.col("ano") > 2023, "CANCELADO").otherwise(status))
-    risks, blind = (dict(tuples(predictions.cancellation_risk(spark, {"empenhos": rows}).drop("cancelado"))) for rows in (commitments, hidden))
+    risks, blind = (
+        dict(tuples(predictions.cancellation_risk(spark, {"empenhos": rows}).drop("cancelado")))
+        for rows in (commitments, hidden)
+    )
     assert {row: blind[row] for row in risks} == pytest.approx(risks)
 
 
@@ -78,14 +78,19 @@ def test_predictions_without_training_rows(spark, source_of):
 
 
 def test_predictions_from_a_single_training_row(spark, source_of):
-    rows = [commitment(1, ano=2020, produto=[product(1)]), commitment(2, classificadores=[tag(33, "4.4.90.")], produto=[product(2, "")])]
+    rows = [
+        commitment(1, ano=2020, produto=[product(1)]),
+        commitment(2, classificadores=[tag(33, "4.4.90.")], produto=[product(2, "")]),
+    ]
     payments = [payment(1, "NE1", "2024-03-10"), payment(2, "NE2", "2024-03-03")]
     source = source_of(empenhos=rows, ordem_bancaria_orcamentaria=payments)
     assert tuples(predictions.nature_prediction(spark, source)) == [(2, "", "30")]
     assert_same_rows(tuples(predictions.payment_delay_model(spark, source)), [(2, 0, 7.0)])
 
 
-@pytest.mark.parametrize("job", [predictions.nature_prediction, predictions.cancellation_risk, predictions.payment_delay_model])
+@pytest.mark.parametrize(
+    "job", [predictions.nature_prediction, predictions.cancellation_risk, predictions.payment_delay_model]
+)
 def test_awkward_rows_are_all_scored(spark, awkward, job):
     predicted = [row[2] for row in job(spark, awkward).collect()]
     assert predicted and all(isinstance(value, str) or 0 <= value < float("inf") for value in predicted)
@@ -114,7 +119,8 @@ def test_fewer_creditors_than_segments(spark, source_of):
 
 def test_recommendations_beat_the_bestsellers(spark, sample):
     earlier, later = defaultdict(set), defaultdict(set)
-    sales = """SELECT id_cliente, id_produto, year(data_venda) < 2025 FROM item_nota_fiscal JOIN nota_fiscal ON id = id_nota_fiscal
+    sales = """SELECT id_cliente, id_produto, year(data_venda) < 2025
+               FROM item_nota_fiscal JOIN nota_fiscal ON id = id_nota_fiscal
                WHERE quantidade > 0 AND id_produto IS NOT NULL AND id_cliente IS NOT NULL AND data_venda IS NOT NULL"""
     for customer, item, is_earlier in exact(sample, sales):
         (earlier if is_earlier else later)[customer].add(item)
@@ -130,7 +136,8 @@ def test_recommendations_beat_the_bestsellers(spark, sample):
         scores, items = zip(*ranked)
         assert len(set(items) - earlier[customer]) == 5 and list(scores) == sorted(scores, reverse=True)
         hits += bool(later[customer].intersection(items))
-        bestseller_hits += bool(later[customer].intersection([i for i in bestsellers if i not in earlier[customer]][:5]))
+        unbought = [item for item in bestsellers if item not in earlier[customer]]
+        bestseller_hits += bool(later[customer].intersection(unbought[:5]))
     assert hits > 1.2 * bestseller_hits
 
 

@@ -20,13 +20,16 @@ def plan_of(spark, sample, capsys, as_if_large, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "job", [flatten.classifier_usage, flatten.classifier_parts, spending.nature_rollup, quality.source_summary_reconciliation]
+    "job",
+    [flatten.classifier_usage, flatten.classifier_parts, spending.nature_rollup, quality.source_summary_reconciliation],
 )
 def test_json_is_parsed_in_one_place_only(plan_of, job):
     assert sum("from_json" in step for step in plan_of(job).splitlines()) == 1
 
 
-@pytest.mark.parametrize("job", [flatten.commitment_classifiers, flatten.item_classifiers, flatten.commitment_items_preview])
+@pytest.mark.parametrize(
+    "job", [flatten.commitment_classifiers, flatten.item_classifiers, flatten.commitment_items_preview]
+)
 def test_flattening_needs_no_shuffle(plan_of, job):
     assert "Exchange" not in plan_of(job)
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from spendmart.plans import audit, flatten, nested, profiling, quality, retail, spending
+from spendmart.plans import audit, flatten, nested, profiling, quality, retail, spending, warehouse
 from spendmart.sources.tables import read_table
 from tests.building import commitment, tag
 from tests.comparing import assert_matches_statement, assert_same_rows, tuples
@@ -61,7 +61,8 @@ def test_a_city_needs_fifty_different_people(spark, source_of):
 
 
 def test_repeated_segments_all_come_out(spark, source_of):
-    source = source_of(empenhos=[commitment(1, classificadores=[tag("33", "n", ["3", "3", 90, None]), tag(28, "1.00")])])
+    tags = [tag("33", "n", ["3", "3", 90, None]), tag(28, "1.00")]
+    source = source_of(empenhos=[commitment(1, classificadores=tags)])
     assert [row.parcela_valor for row in flatten.classifier_parts(spark, source).collect()] == ["3", "3", "90", None]
 
 
@@ -103,13 +104,22 @@ def test_forecast_continues_a_trend_and_a_season(spark, source_of):
 
 def test_jobs_give_the_same_results_from_the_nested_table_without_parsing(spark, awkward, tmp_path):
     source = {"empenhos": nested.write_nested(read_table(spark, awkward, "empenhos"), str(tmp_path / "nested"))}
-    for job in (flatten.classifier_usage, spending.nature_rollup, spending.item_spend_by_classifier, audit.item_total_reconciliation):
+    jobs = (
+        flatten.classifier_usage,
+        spending.nature_rollup,
+        spending.item_spend_by_classifier,
+        audit.item_total_reconciliation,
+    )
+    for job in jobs:
         assert_matches_statement(job, job(spark, source), awkward)
 
 
-@pytest.mark.parametrize("setting", [("spark.sql.session.timeZone", "Pacific/Apia"), ("spark.sql.ansi.enabled", "false")])
+@pytest.mark.parametrize(
+    "setting", [("spark.sql.session.timeZone", "Pacific/Apia"), ("spark.sql.ansi.enabled", "false")]
+)
 def test_results_do_not_depend_on_the_session(spark, awkward, setting):
     other = spark.newSession()
     other.conf.set(*setting)
-    for job in (retail.customer_cohort_retention, spending.posting_lag, quality.check_type_fit, quality.json_key_profile):
+    jobs = (retail.customer_cohort_retention, spending.posting_lag, quality.check_type_fit, quality.json_key_profile)
+    for job in (*jobs, warehouse.dim_calendar, warehouse.load_rejects):
         assert_matches_statement(job, job(other, awkward), awkward)

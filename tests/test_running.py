@@ -11,7 +11,7 @@ from tests.building import frame
 from tests.comparing import assert_same_rows, tuples
 
 DRAW = random.Random(5)
-ROWS = [(DRAW.choice(["hot", "hot", None, f"g{DRAW.randrange(40)}"]), row, DRAW.randrange(-5, 30)) for row in range(600)]
+ROWS = [(DRAW.choice(["hot", "hot", None, f"g{DRAW.randrange(40)}"]), n, DRAW.randrange(-5, 30)) for n in range(600)]
 
 
 @pytest.fixture

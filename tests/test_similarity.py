@@ -46,7 +46,8 @@ def test_no_pair_is_lost_however_often_buckets_are_cut(spark, crowded_bucket):
 def test_names_that_share_a_long_beginning(spark, as_if_large):
     draw = random.Random(2)
     texts = ["PREFEITURA MUNICIPAL DE " + "".join(draw.choices("ABCDEF", k=draw.randint(5, 7))) for _ in range(500)]
-    assert_same_rows(tuples(near_pairs(frame(spark, [(text,) for text in texts], "text string"))), all_near_pairs(texts))
+    found = near_pairs(frame(spark, [(text,) for text in texts], "text string"))
+    assert_same_rows(tuples(found), all_near_pairs(texts))
 
 
 def test_similar_creditor_names(spark, sample):

@@ -50,7 +50,8 @@ def test_writes_appear_together_and_earlier_readers_keep_their_rows(spark, store
     draft = store.draft()
     draft.replace(NOTES, draft.read(NOTES).withColumn("text", F.upper("text")))
     draft.publish()
-    assert (texts(reader), texts(store.read(NOTES)), tuples(store.read(YEARLY))) == (["a"], ["A"], [("b", "plain", None)])
+    assert (texts(reader), texts(store.read(NOTES))) == (["a"], ["A"])
+    assert tuples(store.read(YEARLY)) == [("b", "plain", None)]
 
 
 def test_only_the_first_of_two_writers_publishes(spark, store):
