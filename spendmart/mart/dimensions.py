@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions.columns import decode
+from spendmart.functions.columns import decode, named
 from spendmart.functions.commitments import (
     EXPENSE_NATURE,
     FUNDING_SOURCE,
@@ -31,7 +31,7 @@ from spendmart.functions.commitments import (
 from spendmart.functions.text import null_if_empty, person_kind
 from spendmart.mart import tables
 from spendmart.operators.merge import unseen, updated, with_surrogate_keys
-from spendmart.operators.rows import greatest_per_key, union_all
+from spendmart.operators.rows import greatest_per_key
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft
 from spendmart.sources.tables import Source, read_for_parsing, read_table
@@ -115,12 +115,14 @@ class Dimension:
 def unit_offers(batch: Batch) -> DataFrame:
     """Each unit's latest registry row as a whole or, if it has none, the name on its latest commitment."""
     code, *attributes = REGISTRY_COLUMNS.values()
-    spark = batch.commitments.sparkSession
-    registry = tables.REJECTED_REGISTRY.empty(spark) if batch.registry is None else batch.registry
-    registered = registry.select("ano", *[F.col(source).alias(name) for source, name in REGISTRY_COLUMNS.items()])
-    spending = batch.commitments.select("ano", F.col("codigoug").alias(code), F.col("nomeug").alias("nome_ug"))
-    candidates = union_all([registered.withColumn("registered", F.lit(True)), spending]).where(F.isnotnull(code))
-    return greatest_per_key(candidates, code, ["registered", "ano", *attributes]).select(code, *attributes)
+    unknown = dict.fromkeys(attributes, F.lit(None).cast("string"))
+    known = {code: F.col("codigoug"), "nome_ug": F.col("nomeug"), "registered": F.lit(False)}
+    candidates = batch.commitments.select("ano", *named(unknown | known))
+    if batch.registry is not None:
+        registered = batch.registry.withColumnsRenamed(REGISTRY_COLUMNS).withColumn("registered", F.lit(True))
+        candidates = candidates.unionByName(registered.select(*candidates.columns))
+    latest = greatest_per_key(candidates.where(F.isnotnull(code)), code, ["registered", "ano", *attributes])
+    return latest.select(code, *attributes)
 
 
 def creditor_offers(batch: Batch) -> DataFrame:
@@ -166,8 +168,8 @@ def product_offers(batch: Batch) -> DataFrame:
         F.col(PRODUCT_NAME).alias("nome_produto"),
         null_if_empty(SUPPLY_UNIT).alias("unidade_fornecimento"),
     )
-    named = mentions.dropna(subset=["id_produto_origem", "nome_produto"])
-    latest = greatest_per_key(named, "id_produto_origem", ["issued", "nome_produto", "unidade_fornecimento"])
+    complete = mentions.dropna(subset=["id_produto_origem", "nome_produto"])
+    latest = greatest_per_key(complete, "id_produto_origem", ["issued", "nome_produto", "unidade_fornecimento"])
     return latest.drop("issued")
 
 

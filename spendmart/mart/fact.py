@@ -41,16 +41,18 @@ def natural_facts(commitments: DataFrame, dimensions: Sequence[Dimension]) -> Da
 def append_facts(draft: Draft, commitments: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Append one fact per commitment that has a unit and isn't stored yet, and return the appended rows."""
     stored = draft.read(FACT)
+    delivered = natural_facts(commitments, dimensions)
+    # Dropping copies by id leaves the rows partitioned as the join with the stored ids needs them.
+    facts = delivered.dropDuplicates([SOURCE_ID])
+    facts = unseen(facts, within_ids_of(stored, SOURCE_ID, commitments), [SOURCE_ID])
     key_maps = [
         (draft.read(each.table).select(each.natural_key, each.surrogate_key), each.natural_key, "left")
         for each in dimensions
     ]
-    keyed = lookup_each(natural_facts(commitments, dimensions), key_maps)
-    facts = keyed.drop(*[dimension.natural_key for dimension in dimensions]).distinct()
-    new_facts = unseen(facts, within_ids_of(stored, SOURCE_ID, commitments), [SOURCE_ID])
+    facts = FACT.conform(lookup_each(facts, key_maps, keys_like=delivered))
     # Each task numbers its rows from its own range, and only one attempt of a task is ever committed.
     key = next_key(stored, "sk_empenho") + F.monotonically_increasing_id()
-    return draft.append(FACT, clustered(FACT.conform(new_facts)).withColumn("sk_empenho", key))
+    return draft.append(FACT, clustered(facts).withColumn("sk_empenho", key))
 
 
 def clustered(facts: DataFrame) -> DataFrame:

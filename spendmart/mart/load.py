@@ -15,7 +15,7 @@ from spendmart.mart.calendar import extend_calendar, year_span
 from spendmart.mart.dimensions import DIMENSIONS, HIERARCHIES, PRODUCT, Batch, Dimension, merge_dimension
 from spendmart.mart.fact import append_facts
 from spendmart.mart.tables import CALENDAR, FACT, REJECTED_COMMITMENTS, REJECTED_REGISTRY
-from spendmart.mart.validation import BatchRefused, enforce_constraints
+from spendmart.mart.validation import BatchRefused, constraint_reports, refuse_violations
 from spendmart.operators.merge import unseen
 from spendmart.operators.parallel import in_parallel
 from spendmart.sources.definitions import Table
@@ -94,7 +94,7 @@ class Load:
 
     def _validate(self, written: Mapping[Table, DataFrame]) -> None:
         if self._policy.unfit is not Unfit.KEEP:
-            enforce_constraints(self._draft, written)
+            refuse_violations(constraint_reports(self._draft, written))
 
     @cached_property
     def _staged(self) -> Batch:

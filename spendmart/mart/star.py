@@ -1,5 +1,8 @@
 """The stored mart and what can be done to it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,12 @@ from spendmart.mart.fact import clustered
 from spendmart.mart.load import Load, LoadPolicy
 from spendmart.mart.summary import monthly_summary
 from spendmart.mart.tables import DESCRIPTION, FACT, STAR, SUMMARY
-from spendmart.mart.validation import enforce_constraints
+from spendmart.mart.validation import constraint_reports, refuse_violations
+from spendmart.operators.checks import Key, check_keys
 from spendmart.operators.rows import literal_rows, union_all
 from spendmart.sources.catalog import expose
 from spendmart.sources.definitions import Table
-from spendmart.sources.store import TableStore
+from spendmart.sources.store import Draft, TableStore
 
 STANDARD_LOAD = LoadPolicy()
 
@@ -55,40 +59,36 @@ class Mart:
 
     def load_dimension(self, dimension: Dimension, batch: Batch) -> DataFrame:
         """Merge a batch, unscreened, into one dimension alone, and return the stored dimension."""
-        return self.merge(dimension, dimension.offers(batch))
+        with self._next_release() as draft:
+            merge_dimension(draft, dimension, dimension.offers(batch))
+        return draft.read(dimension.table)
 
     def merge(self, dimension: Dimension, offers: DataFrame) -> DataFrame:
-        """Merge ready-made rows, one per natural key, into a dimension, and return the stored dimension."""
-        draft = self.store.draft()
-        merge_dimension(draft, dimension, offers)
-        draft.publish()
-        self._update_catalog()
-        return draft.read(dimension.table)
+        """Merge ready-made rows into a dimension and return it. Rows that repeat a natural key are refused."""
+        with self._next_release() as draft:
+            merge_dimension(draft, dimension, offers)
+            merged = draft.read(dimension.table)
+            refuse_violations([check_keys([Key(dimension.table.name, merged, [dimension.natural_key])])])
+        return merged
 
     def load_calendar(self, span: DataFrame) -> None:
         """Add the missing days of the years from the span's ``first_year`` to its ``last_year``."""
-        draft = self.store.draft()
-        extend_calendar(draft, span)
-        draft.publish()
-        self._update_catalog()
+        with self._next_release() as draft:
+            extend_calendar(draft, span)
 
     def refresh_summary(self) -> None:
         """Recompute the monthly summary. Readers keep the old one until the new one is complete and checked."""
-        draft = self.store.draft()
-        draft.replace(SUMMARY, monthly_summary(draft))
-        enforce_constraints(draft, {SUMMARY: draft.read(SUMMARY)})
-        draft.publish()
-        self._update_catalog()
+        with self._next_release() as draft:
+            draft.replace(SUMMARY, monthly_summary(draft))
+            refuse_violations(constraint_reports(draft, {SUMMARY: draft.read(SUMMARY)}))
 
     def compact(self) -> None:
         """Rewrite each table that was appended to more than once as one write. No value or key changes."""
-        draft = self.store.draft()
-        for table in STAR:
-            if len({folder.partition("/")[0] for folder in draft.folders(table)}) > 1:
-                rows = draft.read(table)
-                draft.replace(table, clustered(rows) if table is FACT else rows.hint("rebalance"))
-        draft.publish()
-        self._update_catalog()
+        with self._next_release() as draft:
+            for table in STAR:
+                if draft.writes_in(table) > 1:
+                    rows = draft.read(table)
+                    draft.replace(table, clustered(rows) if table is FACT else rows.hint("rebalance"))
 
     def audit(self) -> DataFrame:
         """The stored rows of each of the nine tables, by table name."""
@@ -97,6 +97,14 @@ class Mart:
         names = literal_rows(self.store.spark, [(table.name,) for table in STAR], "tabela string")
         return union_all([names, *rows]).groupBy("tabela").agg(F.count("row").alias("linhas")).orderBy("tabela")
 
+    @contextmanager
+    def _next_release(self) -> Iterator[Draft]:
+        """A draft that is published if the block ends without an error, and otherwise never seen."""
+        draft = self.store.draft()
+        yield draft
+        draft.publish()
+        self._update_catalog()
+
     def _update_catalog(self) -> None:
         if self.namespace:
             release = self.store.latest()

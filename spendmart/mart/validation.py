@@ -1,9 +1,8 @@
 """The last gate before publishing: the written rows against their tables' declared constraints."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendmart.functions.columns import sql_literal, sql_name
 from spendmart.operators.checks import Key, RowRule, check_keys, check_references, check_rows
@@ -39,11 +38,10 @@ def constraint_reports(release: Release, written: Mapping[Table, DataFrame]) ->
     return [report.select("tabela", "regra", "verificadas", "violacoes") for report in reports]
 
 
-def enforce_constraints(release: Release, written: Mapping[Table, DataFrame]) -> None:
-    """Raise ``BatchRefused`` if any written row breaks a constraint."""
-    reports = [report.where(F.col("violacoes") > 0) for report in constraint_reports(release, written)]
-    found = in_parallel(release.store.spark, [report.collect for report in reports])
-    broken = {f"{rule.tabela}.{rule.regra}": rule.violacoes for rules in found for rule in rules}
+def refuse_violations(reports: Sequence[DataFrame]) -> None:
+    """Run the reports, which have one row per rule, and raise ``BatchRefused`` if any rule is broken."""
+    found = in_parallel(reports[0].sparkSession, [report.collect for report in reports])
+    broken = {f"{rule.tabela}.{rule.regra}": rule.violacoes for rules in found for rule in rules if rule.violacoes}
     if broken:
         raise BatchRefused(broken)
 

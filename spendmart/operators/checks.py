@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from spendmart.functions.columns import sql_literal, sql_name
-from spendmart.operators.rows import literal_rows, union_all
+from spendmart.functions.columns import named, sql_literal, sql_name
+from spendmart.operators.rows import union_all
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,12 @@ def _values(key: Key, **tags: int | bool) -> DataFrame:
 
 
 def _report(keys: Sequence[Key], per_value: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    labels = [(rule, key.table, ",".join(key.columns)) for rule, key in enumerate(keys)]
-    rules = literal_rows(per_value.sparkSession, labels, "rule int, tabela string, regra string")
-    totals = per_value.groupBy("rule").agg(*[F.sum(value).alias(name) for name, value in measures.items()])
-    # There is at most one total per rule.
-    return rules.join(F.broadcast(totals), "rule", "left").drop("rule").fillna(0)
+    """Total the measures per rule. Each rule is also entered once without measures, so none goes missing."""
+    every_rule = per_value.sparkSession.range(len(keys), numPartitions=1).select(F.col("id").cast("int").alias("rule"))
+    labels = {"tabela": [key.table for key in keys], "regra": [",".join(key.columns) for key in keys]}
+    return (
+        union_all([per_value.select("rule", *named(measures)), every_rule])
+        .groupBy("rule")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
+        .select(*[F.get(F.lit(texts), "rule").alias(name) for name, texts in labels.items()], *measures)
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendmart.functions.columns import named
 from spendmart.functions.numbers import ratio
 from spendmart.operators.joins import lookup, lookup_each
+from spendmart.operators.sizing import partitions_for
 from spendmart.sources.scratch import materialize
 
 
@@ -53,7 +54,8 @@ def bipartite_pagerank(edges: DataFrame, iterations: int, damping: float) -> Dat
     edges = materialize(edges.toDF("hub", "spoke", "weight"), "edges")
     hubs = materialize(edges.groupBy("hub").agg(F.sum("weight").alias("hub_weight")), "hubs")
     of_spoke = Window.partitionBy("spoke")
-    links = lookup(edges, hubs, "hub").select(
+    by_spoke = lookup(edges, hubs, "hub").repartition(partitions_for(edges), "spoke")
+    links = by_spoke.select(
         "hub",
         "spoke",
         ratio("weight", "hub_weight").alias("outward"),

@@ -3,6 +3,7 @@
 The joins broadcast the right side only after checking its size. Beyond that size they measure the
 keys first and split the heavy ones, so give them stored or materialized tables, not long computations.
 A row's part depends only on its values, so a task that is run again sends it to the same place.
+Identical rows therefore stay together: drop copies first where the result allows it.
 """
 
 import math
@@ -30,11 +31,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return lookup_each(rows, [(table, on, how)])
 
 
-def lookup_each(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str | Sequence[str], str]]) -> DataFrame:
-    """Apply several ``(table, on, how)`` lookups on columns of ``rows``, finding all hot keys in one pass."""
+def lookup_each(
+    rows: DataFrame, lookups: Sequence[tuple[DataFrame, str | Sequence[str], str]], keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Apply several ``(table, on, how)`` lookups on columns of ``rows``, finding all hot keys in one pass.
+
+    If ``rows`` are costly to compute, ``keys_like`` may be a cheaper table with much the same keys to measure instead.
+    """
     steps = [(table, (on,) if isinstance(on, str) else tuple(on), how) for table, on, how in lookups]
     small = [fits_broadcast(table) for table, _, _ in steps]
-    parts = _parts_of_hot_keys(rows, [on for (_, on, _), fits in zip(steps, small, strict=True) if not fits])
+    shuffled_keys = [on for (_, on, _), fits in zip(steps, small, strict=True) if not fits]
+    parts = _parts_of_hot_keys(rows if keys_like is None else keys_like, shuffled_keys)
     for (table, on, how), fits in zip(steps, small, strict=True):
         if fits:
             rows = rows.join(F.broadcast(table), list(on), how)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # Spark cuts no split smaller than 4 MB, so anything below this is read by fewer than eight tasks.
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
+PARTITION_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,6 +18,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A number of partitions in proportion to a stored table, for a cache, which adaptive execution can't resize."""
+    return estimated_bytes(rows) // PARTITION_BYTES + 1
+
+
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small table over all cores before work that costs much more than its bytes suggest.
 

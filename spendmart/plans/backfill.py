@@ -214,7 +214,7 @@ def _closed(last_year: int) -> Column:
 def _merge_in_stages(mart: Mart, dimension: Dimension, batch: Batch, last_closed_year: int) -> DataFrame:
     """The dimension after both stages, with each row's key after the first and whether the second ``offered`` it."""
     closed, natural_key = _closed(last_closed_year), dimension.natural_key
-    before = mart.merge(dimension, dimension.offers(batch.where(closed)))
+    before = mart.load_dimension(dimension, batch.where(closed))
     offers = materialize(dimension.offers(batch.where(~closed)), "offers")
     return (
         mart.merge(dimension, offers)

@@ -86,6 +86,10 @@ class Release:
         """The table's data folders, relative to its own folder."""
         return self.entries[table.name]["folders"] if self.has(table) else []
 
+    def writes_in(self, table: Table) -> int:
+        """How many separate writes the table's rows come from."""
+        return len({folder.partition("/")[0] for folder in self.folders(table)})
+
     def read_options(self, table: Table) -> dict[str, str]:
         """What Spark needs to find the partition column across the folders of several writes."""
         return {"basePath": self.store.folder.path(table.name), "ignoreInvalidPartitionPaths": "true"}

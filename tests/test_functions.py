@@ -1,4 +1,4 @@
-"""Date, number and text expressions."""
+"""Date, number and text expressions. The tax ids are made up."""
 
 from datetime import date, timedelta
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Components and PageRank against direct computations."""
+"""Components and PageRank against direct computations. Names and tax ids are made up."""
 
 import random
 from collections import Counter, defaultdict

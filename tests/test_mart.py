@@ -1,4 +1,4 @@
-"""Loading the star schema."""
+"""Loading the star schema. The tax ids and broken rows are made up."""
 
 from datetime import date
 from pathlib import Path
@@ -183,6 +183,13 @@ def test_a_failed_refresh_leaves_the_old_summary(spark, mart, monkeypatch):
     assert tuples(mart.read(tables.SUMMARY)) == tuples(before) != []
 
 
+def test_a_merge_that_repeats_a_key_leaves_the_dimension_as_it_was(spark, mart):
+    before = tuples(mart.load_dimension(dimensions.CREDITOR, batch(spark, [commitment(1)])))
+    with pytest.raises(BatchRefused, match="dim_credor.documento"):
+        mart.merge(dimensions.CREDITOR, frame(spark, [("7", "a"), ("7", "b")], "documento string, nome_credor string"))
+    assert tuples(mart.read(tables.CREDITORS)) == before
+
+
 def test_the_calendar_only_gains_missing_days(spark, mart):
     for years in ((2024, 2024), (2023, 2024)):
         mart.load_calendar(frame(spark, [years], "first_year int, last_year int"))

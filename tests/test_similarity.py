@@ -1,4 +1,4 @@
-"""The edit-distance join against a comparison of all pairs."""
+"""The edit-distance join against a comparison of all pairs. The names and their misspellings are made up."""
 
 import random
 
