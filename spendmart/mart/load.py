@@ -63,12 +63,14 @@ class Load:
 
     def run(self) -> None:
         """Publish the whole batch, or raise ``BatchRefused`` and publish nothing."""
-        if self._policy.unfit is Unfit.REFUSE_BATCH:
-            self._refuse_if_unfit()
-        self.write_dimensions()
-        merged = [CALENDAR, *[dimension.table for dimension in self._policy.dimensions]]
-        validate_dimensions = partial(self._validate, {table: self._draft.read(table) for table in merged})
-        in_parallel(self._draft.store.spark, [self._write_facts, validate_dimensions])
+        try:
+            if self._policy.unfit is Unfit.REFUSE_BATCH:
+                self._refuse_if_unfit()
+            self.write_dimensions()
+            in_parallel(self._draft.store.spark, [self._write_facts, self._validate_dimensions])
+        except BatchRefused:
+            self._draft.abandon()
+            raise
         self._draft.publish()
         log.info("published release %d of %s", self._draft.number, self._draft.store.folder.location)
 
@@ -92,6 +94,10 @@ class Load:
     def _write_facts(self) -> None:
         self._validate({FACT: append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)})
 
+    def _validate_dimensions(self) -> None:
+        merged = [CALENDAR, *[dimension.table for dimension in self._policy.dimensions]]
+        self._validate({table: self._draft.read(table) for table in merged})
+
     def _validate(self, written: Mapping[Table, DataFrame]) -> None:
         if self._policy.unfit is not Unfit.KEEP:
             refuse_violations(constraint_reports(self._draft, written))

@@ -86,7 +86,7 @@ class Mart:
         """Rewrite each table that was appended to more than once as one write. No value or key changes."""
         with self._next_release() as draft:
             for table in STAR:
-                if draft.writes_in(table) > 1:
+                if len(draft.folders(table)) > 1:
                     rows = draft.read(table)
                     draft.replace(table, clustered(rows) if table is FACT else rows.hint("rebalance"))
 

@@ -24,10 +24,7 @@ def expose(release: Release, tables: Sequence[Table], namespace: str, descriptio
     )
     for table in tables:
         name = f"{sql_name(namespace)}.{sql_name(table.name)}"
-        folders = release.folders(table)
-        if not folders:
-            files.make_folder(f"{table.name}/empty")
-        location = files.path(f"{table.name}/{{{','.join(folders or ['empty'])}}}")
+        location = _location(release, table)
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
         else:
@@ -63,6 +60,16 @@ def describe_columns(spark: SparkSession, namespace: str) -> DataFrame:
     return columns.toDF("tabela", "descricao_tabela", "coluna", "tipo", "descricao_coluna", "preenchidas")
 
 
+def _location(release: Release, table: Table) -> str:
+    """The table's one folder or, until several appends have been compacted, a pattern that matches all of them."""
+    files, folders = release.store.folder, release.folders(table)
+    if not folders:
+        folders = ["empty"]
+        files.make_folder(f"{table.name}/empty")
+    pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+    return files.path(f"{table.name}/{pattern}")
+
+
 def _tables(spark: SparkSession, namespace: str) -> list[tuple[str, str | None, DataFrame]]:
     stored = [table for table in spark.catalog.listTables(namespace) if not table.isTemporary]
     prefix = f"{sql_name(namespace)}."

@@ -8,13 +8,14 @@ that makes a change visible, so readers never see half a load and a failed job n
     <location>/dim_credor/7-<job>-1/<attempt>/part-....parquet
     <location>/fato_empenho/7-<job>-1/<attempt>/ano_exercicio=2024/part-....parquet
 
-Of two writers that start from the same release the second to publish is refused, provided that the
-file system renames atomically. On object stores, run one writer at a time.
+Of two writers that change the same table the second to publish is refused, provided that the file
+system renames atomically. On object stores, run one writer at a time.
 """
 
 import json
 import re
 from collections import Counter
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,17 @@ from spendmart.sources.definitions import Table
 from spendmart.sources.files import Folder
 
 
+class WriteConflict(Exception):
+    """Another writer changed a table while a draft was changing it too."""
+
+
 class TableStore:
     """The tables under one location."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._known_release = 0
+        self._known_release = max(map(_leading_number, self.folder.children("_releases")), default=0)
 
     def latest(self) -> "Release":
         """The newest release; number 0, with no tables, if nothing has been published."""
@@ -46,27 +51,32 @@ class TableStore:
     def draft(self, job: str | None = None) -> "Draft":
         """Start the next release.
 
-        If an unpublished draft on the same release had the same ``job`` name, the writes that it
+        If a draft with the same ``job`` name was interrupted since the last release, the writes that it
         finished are picked up rather than repeated. Use one name only for one input.
         """
         if job is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", job):
             raise ValueError(f"A job name may only have letters, digits, '_', '.' and '-': {job!r}")
-        return Draft(self.latest(), job or uuid4().hex[:12])
+        base = self.latest()
+        resumable = job and not self.folder.exists(_abandoned_marker(base.number + 1, job))
+        return Draft(base, job if resumable else uuid4().hex[:12])
 
     def unused_folders(self) -> list[str]:
-        """The folders that only earlier releases or failed writes refer to.
+        """The folders of earlier releases and failed writes that the latest release doesn't use.
 
-        They are left for an operator to remove, who knows whether a reader is still on an earlier release.
+        They are left for an operator to remove, who knows whether a job that started earlier is still running.
         """
-        release, unused = self.latest(), []
-        for table, entry in release.entries.items():
-            in_use = {"/".join(folder.split("/")[:2]) for folder in entry["folders"]}
-            for step in self.folder.children(table):
-                number = step.partition("-")[0]
-                if number.isdigit() and int(number) <= release.number:
-                    attempts = (f"{step}/{attempt}" for attempt in self.folder.children(f"{table}/{step}"))
-                    unused += [self.folder.path(f"{table}/{attempt}") for attempt in attempts if attempt not in in_use]
-        return unused
+        release, files = self.latest(), self.folder
+        in_use = {
+            (table, *folder.split("/")[:2]) for table, entry in release.entries.items() for folder in entry["folders"]
+        }
+        written = [
+            (table, step, attempt)
+            for table in [*release.entries, "_staging"]
+            for step in files.children(table)
+            if _leading_number(step) <= release.number
+            for attempt in files.children(f"{table}/{step}")
+        ]
+        return [files.path("/".join(folder)) for folder in written if folder not in in_use]
 
 
 class Release:
@@ -86,10 +96,6 @@ class Release:
         """The table's data folders, relative to its own folder."""
         return self.entries[table.name]["folders"] if self.has(table) else []
 
-    def writes_in(self, table: Table) -> int:
-        """How many separate writes the table's rows come from."""
-        return len({folder.partition("/")[0] for folder in self.folders(table)})
-
     def read_options(self, table: Table) -> dict[str, str]:
         """What Spark needs to find the partition column across the folders of several writes."""
         return {"basePath": self.store.folder.path(table.name), "ignoreInvalidPartitionPaths": "true"}
@@ -118,6 +124,7 @@ class Draft(Release):
 
     def __init__(self, base: Release, job: str):
         super().__init__(base.store, base.number + 1, dict(base.entries))
+        self._base = base
         self._job = job
         self._writes = Counter()
         self._staging = Folder(self.store.spark, self.store.folder.path("_staging"))
@@ -129,49 +136,64 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-        self._record(table, self._write(table, rows))
+        self._record(table, [self._write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as written."""
-        added = self._write(table, rows)
+        added = [self._write(table, rows)]
         self._record(table, self.folders(table) + added)
         return self._open(table, added)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others."""
-        written = self._write(table, rows)
-        replaced = {folder.rpartition("/")[2] for folder in written}
-        kept = [folder for folder in self.folders(table) if folder.rpartition("/")[2] not in replaced]
-        self._record(table, kept + written)
+        written = self._partitions(table, self._write(table, rows))
+        replaced = set(map(basename, written))
+        stored = [partition for folder in self.folders(table) for partition in self._partitions(table, folder)]
+        self._record(table, [partition for partition in stored if basename(partition) not in replaced] + written)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Store working data that a restarted job can pick up. It is readable until this draft is published."""
-        prefix = f"{self._next_step(f'_staging/{name}')}+"
-        attempt = _finished_attempt(self._staging, name, prefix)
-        folder = f"{name}/{attempt}" if attempt else self._staging.temporary_name(f"{name}/{prefix}")
+        step = f"{self._next_step('_staging')}-{name}"
+        attempt = _finished_attempt(self._staging, step)
+        folder = f"{step}/{attempt}" if attempt else self._staging.temporary_name(f"{step}/")
         if not attempt:
             rows.write.parquet(self._staging.path(folder))
         return self.store.spark.read.schema(rows.schema).parquet(self._staging.path(folder))
 
     def publish(self) -> None:
-        """Show all writes at once. Raises ``FileExistsError`` if another release came in between."""
+        """Show all writes at once. Changes that others have made to other tables in the meantime are kept."""
+        changed = {name: entry for name, entry in self.entries.items() if entry != self._base.entries.get(name)}
+        latest = self.store.latest()
+        clashes = [name for name in changed if latest.entries.get(name) != self._base.entries.get(name)]
+        if clashes:
+            raise WriteConflict(f"changed since release {self._base.number}: {', '.join(clashes)}")
+        self.number, self.entries = latest.number + 1, latest.entries | changed
         listing = json.dumps(self.entries, ensure_ascii=False, indent=1)
         self.store.folder.create_text(_release_file(self.number), listing)
         self._staging.discard_temporary()
 
+    def abandon(self) -> None:
+        """Give the draft up for good, so that a later job of the same name, with corrected input, starts afresh."""
+        self.store.folder.make_folder(_abandoned_marker(self.number, self._job))
+        self._staging.discard_temporary()
+
     def _record(self, table: Table, folders: list[str]) -> None:
         definition = {"description": table.description, "schema": table.schema.jsonValue()}
         self.entries[table.name] = {**definition, "folders": folders}
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame) -> str:
         files, step = self.store.folder, self._next_step(table.name)
         attempt = _finished_attempt(files, f"{table.name}/{step}")
         folder = f"{step}/{attempt or uuid4().hex[:8]}"
         if not attempt:
             table.conform(rows).write.parquet(files.path(f"{table.name}/{folder}"), partitionBy=table.partition_by)
-        if not table.partition_by:
+        return folder
+
+    def _partitions(self, table: Table, folder: str) -> list[str]:
+        """The partition folders of a whole write, or the folder itself if it is one."""
+        if "=" in basename(folder):
             return [folder]
-        return [f"{folder}/{partition}" for partition in files.children(f"{table.name}/{folder}")]
+        return [f"{folder}/{partition}" for partition in self.store.folder.children(f"{table.name}/{folder}")]
 
     def _next_step(self, target: str) -> str:
         """A name for a write that is the same when the job is run again."""
@@ -179,10 +201,17 @@ class Draft(Release):
         return f"{self.number}-{self._job}-{self._writes[target]}"
 
 
-def _finished_attempt(files: Folder, parent: str, prefix: str = "") -> str | None:
-    attempts = (name for name in files.children(parent) if name.startswith(prefix))
-    return next((name for name in attempts if files.exists(f"{parent}/{name}/_SUCCESS")), None)
+def _finished_attempt(files: Folder, step: str) -> str | None:
+    return next((name for name in files.children(step) if files.exists(f"{step}/{name}/_SUCCESS")), None)
+
+
+def _leading_number(name: str) -> int:
+    return int(re.match("[0-9]*", name)[0] or 0)
 
 
 def _release_file(number: int) -> str:
     return f"_releases/{number}.json"
+
+
+def _abandoned_marker(number: int, job: str) -> str:
+    return f"_abandoned/{number}-{job}"

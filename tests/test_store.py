@@ -11,7 +11,7 @@ from spendmart.plans.retail import product_catalog
 from spendmart.sources.definitions import Field, Table
 from spendmart.sources.files import Folder
 from spendmart.sources.scratch import CHECKPOINT_SETTING, materialize
-from spendmart.sources.store import TableStore
+from spendmart.sources.store import TableStore, WriteConflict
 from spendmart.sources.tables import catalog_source
 from tests.building import frame
 from tests.comparing import tuples
@@ -59,12 +59,28 @@ def test_only_the_first_of_two_writers_publishes(spark, store):
     first.append(NOTES, notes(spark, ("first", 1)))
     second.append(NOTES, notes(spark, ("second", 1)))
     first.publish()
-    with pytest.raises(FileExistsError):
+    with pytest.raises(WriteConflict):
         second.publish()
     assert texts(store.read(NOTES)) == ["first"]
     assert len(store.unused_folders()) == 1
 
 
+def test_writers_of_different_tables_both_publish(spark, store):
+    first, second = store.draft(), store.draft()
+    first.append(NOTES, notes(spark, ("first", 1)))
+    second.append(YEARLY, notes(spark, ("second", 1)))
+    first.publish()
+    second.publish()
+    assert (texts(store.read(NOTES)), texts(store.read(YEARLY))) == (["first"], ["second"])
+
+
+def test_an_abandoned_job_starts_afresh(spark, store):
+    draft = store.draft("delivery-7")
+    draft.append(NOTES, notes(spark, ("wrong", 1)))
+    draft.abandon()
+    assert texts(store.draft("delivery-7").append(NOTES, notes(spark, ("corrected", 1)))) == ["corrected"]
+
+
 def test_a_named_job_picks_up_finished_writes_and_redoes_failed_ones(spark, store):
     failing = spark.range(1).select(F.raise_error("lost executor").cast("string").alias("text"))
     draft = store.draft("delivery-7")
