@@ -72,6 +72,8 @@ def _list() -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a batch job, and write its result as Parquet or show its first rows."""
     result = batch_jobs()[arguments.job](spark, arguments.source, **arguments.options)
+    if arguments.explain:
+        result.explain("formatted")
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -143,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, source)
     run.add_argument("job", choices=batch_jobs(), metavar="JOB", help="a name from the list command")
     run.add_argument("--set", help="an option of the job", **assignments)
+    run.add_argument("--explain", action="store_true", help="print the plan of the job's last step first")
     run.add_argument("--output", help="new folder for the result")
 
     land = command(_land, source)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from spendmart.functions.dates import parse_date
-from spendmart.functions.json_arrays import convert_fields, read_array_as_text
+from spendmart.functions.json_arrays import convert_fields, read_array, read_array_as_text
 from spendmart.functions.numbers import AMOUNT
 from spendmart.functions.text import NULL_MARKER, null_if_marker
 
@@ -155,6 +155,9 @@ def _is_typed(commitments: DataFrame, column: str) -> bool:
 
 
 def _elements(commitments: DataFrame, column: str, fields: Sequence[str]) -> Column:
-    if _is_typed(commitments, column):
-        return F.col(column)
-    return convert_fields(elements_as_text(column, *fields), element_type(column, *fields))
+    return F.col(column) if _is_typed(commitments, column) else _parsed_elements(column, *fields)
+
+
+@cache
+def _parsed_elements(column: str, *fields: str) -> Column:
+    return read_array(F.col(column), element_type(column, *fields))

@@ -13,7 +13,8 @@ PROFIT = "decimal(38,4)"
 
 # Spark's casts also take padded text and non-ASCII digits, so the spelling is checked first.
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# An exponent of many digits would make even ``try_cast`` stall or throw while rounding.
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?\z"
 
 
 def parse_integer(text: Column) -> Column:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from spendmart.mart.calendar import extend_calendar
 from spendmart.mart.dimensions import Batch, Dimension, merge_dimension
-from spendmart.mart.fact import clustered
+from spendmart.mart.fact import SOURCE_ID, clustered
 from spendmart.mart.load import Load, LoadPolicy
 from spendmart.mart.summary import monthly_summary
-from spendmart.mart.tables import DESCRIPTION, FACT, STAR, SUMMARY
+from spendmart.mart.tables import DESCRIPTION, FACT, REJECTED_COMMITMENTS, STAR, SUMMARY
 from spendmart.mart.validation import constraint_reports, refuse_violations
 from spendmart.operators.checks import Key, check_keys
+from spendmart.operators.merge import unseen
 from spendmart.operators.rows import literal_rows, union_all
 from spendmart.sources.catalog import expose
 from spendmart.sources.definitions import Table
@@ -90,6 +91,11 @@ class Mart:
                     rows = draft.read(table)
                     draft.replace(table, clustered(rows) if table is FACT else rows.hint("rebalance"))
 
+    def pending_rejects(self) -> DataFrame:
+        """The quarantined commitments that have no fact yet. Once repaired, they can be loaded like any batch."""
+        release = self.store.latest()
+        return unseen(release.read(REJECTED_COMMITMENTS), release.read(FACT).withColumnRenamed(SOURCE_ID, "id"), ["id"])
+
     def audit(self) -> DataFrame:
         """The stored rows of each of the nine tables, by table name."""
         release = self.store.latest()

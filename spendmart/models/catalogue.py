@@ -72,7 +72,7 @@ def consolidate(purchases: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "id_produto")),
         "members",
     )
-    most_bought = F.struct("compras", -F.col("id_produto"))
+    most_bought = F.struct("compras", -F.col("id_produto").cast("bigint"))
     goods = members.groupBy("component").agg(
         F.max_by("id_produto", most_bought).alias("grupo"),
         F.max_by("nome_produto", most_bought).alias("nome_grupo"),

@@ -43,6 +43,8 @@ LAST_TRAINING_YEAR = 2023
 WORD_FEATURES = 2**15
 TRAIT_FEATURES = 2**13
 
+_SOLVER = {"weightCol": "count", "standardization": False, "maxIter": 30, "tol": 1e-4}
+
 
 def nature_prediction(
     spark: SparkSession, source: Source, location: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
@@ -89,8 +91,10 @@ def cancellation_risk(
     if cancelled_share in (0.0, 1.0):
         return later.select("id", "cancelado", F.lit(cancelled_share).alias("risco"))
 
-    regression = LogisticRegression(regParam=5e-4, standardization=False, maxIter=30, tol=1e-4)
-    model = _fit_and_store([_trait_features(), regression], training, location)
+    # Commitments with equal traits and label become one weighted row, so the iterations don't grow with the table.
+    profiles = materialize(training.groupBy("traits", "label").count(), "profiles")
+    regression = LogisticRegression(regParam=5e-4, **_SOLVER)
+    model = _fit_and_store([_trait_features(), regression], profiles, location)
     return model.transform(later).select("id", "cancelado", vector_to_array(F.col("probability"))[1].alias("risco"))
 
 
@@ -115,9 +119,10 @@ def payment_delay_model(
     if not longest:
         return later.select("id", "dias_reais", F.lit(0.0).alias("dias_previstos"))
 
-    regression = LinearRegression(regParam=1e-3, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4)
-    training = training.withColumn("label", F.log1p("dias_reais"))
-    model = _fit_and_store([_trait_features(), regression], training, location)
+    # Least squares gives the same fit on the mean of each set of equal traits, weighted by its size.
+    profiles = training.groupBy("traits").agg(F.avg(F.log1p("dias_reais")).alias("label"), F.count("*").alias("count"))
+    regression = LinearRegression(regParam=1e-3, solver="l-bfgs", **_SOLVER)
+    model = _fit_and_store([_trait_features(), regression], materialize(profiles, "profiles"), location)
     within_experience = F.greatest(F.least("prediction", F.lit(math.log1p(longest))), F.lit(0.0))
     return model.transform(later).select("id", "dias_reais", F.expm1(within_experience).alias("dias_previstos"))
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.operators.sizing import estimated_bytes
+
 # A 32-bit key allows 2 ** 31 rows, so a lane never has to number more than about eight million.
 KEY_LANES = 256
 
@@ -45,4 +47,6 @@ def with_surrogate_keys(rows: DataFrame, key: str, natural_key: str, stored: Dat
 
 def next_key(stored: DataFrame, key: str) -> Column:
     """The first number above every stored key; 1 for an empty table."""
+    if estimated_bytes(stored) == 0:
+        return F.lit(1)
     return F.coalesce(stored.agg(F.max(key)).scalar().cast("bigint") + 1, F.lit(1))

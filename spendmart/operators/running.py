@@ -32,7 +32,10 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[C
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Add each row's rank in its group: 1 plus the number of rows strictly before it."""
+    """Add each row's rank in its group: 1 plus the number of rows strictly before it.
+
+    Tied rows stay in one range, so rank by something that seldom ties, such as a total.
+    """
     sliced = _slice(rows, group, order, {"rows": F.lit(1)})
     rank = F.rank().over(Window.partitionBy(*_SLICE).orderBy(*order)) + F.zeroifnull("_rows_before")
     return sliced.select(*rows.columns, rank.alias(name))

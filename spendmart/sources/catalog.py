@@ -28,7 +28,7 @@ def expose(release: Release, tables: Sequence[Table], namespace: str, descriptio
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_literal(location)}")
         else:
-            options = release.read_options(table)
+            options = release.store.read_options(table)
             spark.catalog.createTable(name, location, "parquet", table.schema, table.description, **options)
 
 

@@ -15,6 +15,7 @@ system renames atomically. On object stores, run one writer at a time.
 import json
 import re
 from collections import Counter
+from functools import lru_cache
 from posixpath import basename
 from uuid import uuid4
 
@@ -35,6 +36,8 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, location)
         self._known_release = max(map(_leading_number, self.folder.children("_releases")), default=0)
+        # Written folders never change, so their files need to be listed only once.
+        self.open = lru_cache(maxsize=32)(self._open)
 
     def latest(self) -> "Release":
         """The newest release; number 0, with no tables, if nothing has been published."""
@@ -78,6 +81,18 @@ class TableStore:
         ]
         return [files.path("/".join(folder)) for folder in written if folder not in in_use]
 
+    def read_options(self, table: Table) -> dict[str, str]:
+        """What Spark needs to find the partition column across the folders of several writes."""
+        return {"basePath": self.folder.path(table.name), "ignoreInvalidPartitionPaths": "true"}
+
+    def _open(self, table: Table, *folders: str) -> DataFrame:
+        if not folders:
+            return table.empty(self.spark)
+        paths = [self.folder.path(f"{table.name}/{folder}") for folder in folders]
+        rows = self.spark.read.schema(table.schema).options(**self.read_options(table)).parquet(*paths)
+        # Spark puts the partition column last.
+        return rows.to(table.schema) if table.partition_by else rows
+
 
 class Release:
     """All tables as they were at one moment."""
@@ -86,7 +101,6 @@ class Release:
         self.store = store
         self.number = number
         self.entries = entries
-        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -96,24 +110,9 @@ class Release:
         """The table's data folders, relative to its own folder."""
         return self.entries[table.name]["folders"] if self.has(table) else []
 
-    def read_options(self, table: Table) -> dict[str, str]:
-        """What Spark needs to find the partition column across the folders of several writes."""
-        return {"basePath": self.store.folder.path(table.name), "ignoreInvalidPartitionPaths": "true"}
-
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it hasn't been written yet."""
-        return self._open(table, self.folders(table))
-
-    def _open(self, table: Table, folders: list[str]) -> DataFrame:
-        """Written folders never change, so their files are listed only once."""
-        spark, key = self.store.spark, (table.name, *folders)
-        if key not in self._opened and folders:
-            paths = [self.store.folder.path(f"{table.name}/{folder}") for folder in folders]
-            rows = spark.read.schema(table.schema).options(**self.read_options(table)).parquet(*paths)
-            self._opened[key] = rows.to(table.schema) if table.partition_by else rows
-        elif key not in self._opened:
-            self._opened[key] = table.empty(spark)
-        return self._opened[key]
+        return self.store.open(table, *self.folders(table))
 
 
 class Draft(Release):
@@ -140,9 +139,9 @@ class Draft(Release):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as written."""
-        added = [self._write(table, rows)]
-        self._record(table, self.folders(table) + added)
-        return self._open(table, added)
+        added = self._write(table, rows)
+        self._record(table, [*self.folders(table), added])
+        return self.store.open(table, added)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others."""

@@ -41,6 +41,12 @@ def test_a_job_writes_its_result(spark, source_of, tmp_path):
     assert tuples(spark.read.parquet(output).select("id", "pontos")) == [(1, 7)]
 
 
+def test_a_job_shows_its_plan_and_first_rows(spark, source_of, capsys):
+    assert main(["run", "classifier_usage", "--source", source_of(empenhos=[commitment(1)]), "--explain"]) == 0
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "3.3.90.30" in shown
+
+
 def test_a_refused_load_says_why(spark, source_of, tmp_path, capsys):
     source = source_of(empenhos=[commitment(1, codigo=None)])
     status = main(["load", "--source", source, "--mart", str(tmp_path / "mart"), "--unfit", "refuse-batch"])

@@ -28,6 +28,7 @@ def applied(spark, function, values, kind="string"):
         (dates.parse_date, dict.fromkeys(["NULL", "", None])),
         (numbers.parse_integer, {"+033": 33, "-2147483648": -(2**31), "2147483648": None, "33\n": None, "3.0": None}),
         (numbers.parse_amount, {"0.000000005": Decimal("1e-8"), "1e3": 1000, "1e20": None, "1,5": None, " 1": None}),
+        (numbers.parse_amount, {"1e-400": 0, "1e-999999999": None}),
         (text.person_kind, {"000.000.001-00": "FISICA", "00000000000100": "JURIDICA", "٠٠٠٠٠٠٠٠١٠٠": "JURIDICA"}),
         (text.null_if_marker, {"NULL": None, "null": "null", "": ""}),
         (text.null_if_empty, {"": None, " ": " "}),
