@@ -40,18 +40,17 @@ def natural_facts(commitments: DataFrame, dimensions: Sequence[Dimension]) -> Da
 
 def append_facts(draft: Draft, commitments: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Append one fact per commitment that has a unit and isn't stored yet, and return the appended rows."""
-    stored = draft.read(FACT)
     delivered = natural_facts(commitments, dimensions)
     # Dropping copies by id leaves the rows partitioned as the join with the stored ids needs them.
     facts = delivered.dropDuplicates([SOURCE_ID])
-    facts = unseen(facts, within_ids_of(stored, SOURCE_ID, commitments), [SOURCE_ID])
+    facts = unseen(facts, _stored_near(draft, commitments), [SOURCE_ID])
     key_maps = [
         (draft.read(each.table).select(each.natural_key, each.surrogate_key), each.natural_key, "left")
         for each in dimensions
     ]
     facts = FACT.conform(lookup_each(facts, key_maps, keys_like=delivered))
     # Each task numbers its rows from its own range, and only one attempt of a task is ever committed.
-    key = next_key(stored, "sk_empenho") + F.monotonically_increasing_id()
+    key = next_key(_newest_facts(draft), "sk_empenho") + F.monotonically_increasing_id()
     return draft.append(FACT, clustered(facts).withColumn("sk_empenho", key))
 
 
@@ -62,11 +61,6 @@ def clustered(facts: DataFrame) -> DataFrame:
     return facts.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def within_ids_of(stored: DataFrame, column: str, batch: DataFrame) -> DataFrame:
-    """The stored rows within the batch's range of ``id``. Ids grow over time, so this skips the files of old loads."""
-    return stored.where(F.col(column).between(batch.agg(F.min("id")).scalar(), batch.agg(F.max("id")).scalar()))
-
-
 def facts_with(release: Release, attributes: Mapping[str, Sequence[str] | Mapping[str, str]]) -> DataFrame:
     """Every stored fact with attributes of the dimension rows that it refers to; null where it refers to none.
 
@@ -85,3 +79,19 @@ def facts_with(release: Release, attributes: Mapping[str, Sequence[str] | Mappin
 def facts_with_natural_keys(release: Release, dimensions: Sequence[Dimension]) -> DataFrame:
     """Every stored fact with the natural keys that its surrogate keys lead to."""
     return facts_with(release, {dimension.surrogate_key: [dimension.natural_key] for dimension in dimensions})
+
+
+def _stored_near(release: Release, commitments: DataFrame) -> DataFrame:
+    """The stored facts within the batch's range of ids. Ids grow over time, so this skips the data of old loads."""
+    stored = release.read(FACT)
+    if not release.folders(FACT):
+        return stored
+    # As literals the bounds reach the Parquet reader; as subqueries they would not.
+    lowest, highest = commitments.agg(F.min("id"), F.max("id")).first()
+    return stored.where(F.col(SOURCE_ID).between(lowest, highest))
+
+
+def _newest_facts(release: Release) -> DataFrame:
+    """The facts of the last write that had any. Keys only grow, so the highest one is among them."""
+    writes = (release.store.open(FACT, folder) for folder in reversed(release.folders(FACT)))
+    return next((facts for facts in writes if facts.inputFiles()), release.store.open(FACT))

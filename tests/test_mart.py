@@ -183,6 +183,14 @@ def test_a_failed_refresh_leaves_the_old_summary(spark, mart, monkeypatch):
     assert tuples(mart.read(tables.SUMMARY)) == tuples(before) != []
 
 
+def test_fact_keys_keep_growing_after_a_load_that_added_nothing(spark, mart):
+    facts_only = LoadPolicy(Unfit.KEEP, CalendarGrowth.NONE, dimensions=())
+    for ids in ([5], [5], [], [4, 5]):
+        mart.load(batch(spark, [commitment(number) for number in ids]), facts_only)
+    (first_key, first_id), (second_key, second_id) = sorted(row[:2] for row in tuples(mart.read(tables.FACT)))
+    assert (first_id, second_id) == (5, 4) and first_key < second_key
+
+
 def test_a_merge_that_repeats_a_key_leaves_the_dimension_as_it_was(spark, mart):
     before = tuples(mart.load_dimension(dimensions.CREDITOR, batch(spark, [commitment(1)])))
     with pytest.raises(BatchRefused, match="dim_credor.documento"):
