@@ -21,6 +21,9 @@ POSTED, CANCELLED = "CONTABILIZADO", "CANCELADO"
 NO_CHANGE, ANNULMENT = "NENHUMA", "ANULACAO"
 MODALITIES = ("ORDINARIO", "ESTIMATIVO", "GLOBAL")
 
+# The default for the most that a unit may buy without a tender. The legal amount changes over the years.
+PROCUREMENT_LIMIT = 50_000
+
 # The classifier types that have a dimension in the mart.
 EXPENSE_NATURE = 33
 FUNDING_SOURCE = 28

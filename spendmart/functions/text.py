@@ -33,6 +33,26 @@ def is_tax_id(text: Column | str) -> Column:
     return F.length(digits_only(text)).isin(PERSON_ID_DIGITS, COMPANY_ID_DIGITS)
 
 
+def has_valid_check_digits(digits: Column) -> Column:
+    """Whether a tax id's digits end in the right two modulo-11 check digits, and aren't one digit repeated."""
+    length = F.length(digits)
+
+    def checks_out(place: Column) -> Column:
+        def weighted(distance: Column) -> Column:
+            # Weights count up from 2, leftwards from the check digit. For a company they start again after 9.
+            weight = F.when(length == PERSON_ID_DIGITS, distance + 1).otherwise((distance - 1) % 8 + 2)
+            return weight * digit_at(place - distance)
+
+        remainder = F.aggregate(F.sequence(F.lit(1), place - 1), F.lit(0), lambda total, at: total + weighted(at)) % 11
+        return digit_at(place) == F.when(remainder < 2, 0).otherwise(11 - remainder)
+
+    def digit_at(place: Column) -> Column:
+        return F.substring(digits, place, 1).cast("int")
+
+    plausible = length.isin(PERSON_ID_DIGITS, COMPANY_ID_DIGITS) & ~digits.rlike(r"\A(.)\1*\z")
+    return F.when(plausible, checks_out(length - 1) & checks_out(length)).otherwise(False)
+
+
 def person_kind(tax_id: Column | str) -> Column:
     """``FISICA`` for a tax id with exactly 11 digits, else ``JURIDICA``."""
     return F.when(F.length(digits_only(tax_id)) == PERSON_ID_DIGITS, PERSON).otherwise(COMPANY)

@@ -1,15 +1,19 @@
-"""Leads for auditors: totals that don't add up, odd prices, double entries and a sample to inspect.
+"""Leads for auditors: totals that don't add up, odd prices, double entries, split purchases and a sample.
 
 Copies of a commitment count once.
 """
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import (
+    EXPENSE_NATURE,
+    PROCUREMENT_LIMIT,
     SUPPLY_UNIT,
+    classifier_code,
     has_creditor,
     has_unit,
     is_annulment,
@@ -18,7 +22,7 @@ from spendmart.functions.commitments import (
     items,
     products,
 )
-from spendmart.functions.numbers import MONEY_TOTAL, array_total, product_differs, ratio
+from spendmart.functions.numbers import MONEY_TOTAL, array_total, money_sum, product_differs, ratio
 from spendmart.functions.text import null_if_empty
 from spendmart.operators.joins import join_many, join_within_days, lookup
 from spendmart.operators.rows import one_per_id, with_computed
@@ -102,8 +106,7 @@ def duplicate_commitments(spark: SparkSession, source: Source, max_days: int = 7
     day are compared as one entry, so the work stays in proportion to the pairs that are returned.
     """
     shared = ["codigoug", "codigocredor", "valor"]
-    eligible = is_posted() & ~is_annulment() & has_unit() & has_creditor() & (F.col("valor") > 0)
-    commitments = read_table(spark, source, "empenhos").where(eligible)
+    commitments = read_table(spark, source, "empenhos").where(_is_purchase())
     commitments = materialize(one_per_id(commitments, *shared, "codigo", day=issue_date()).dropna(), "dated")
     early, late = (
         commitments.withColumnsRenamed({column: f"{side}_{column}" for column in ("id", "codigo", "day")})
@@ -122,6 +125,49 @@ def duplicate_commitments(spark: SparkSession, source: Source, max_days: int = 7
     )
 
 
+def split_purchases(spark: SparkSession, source: Source, limit: int = PROCUREMENT_LIMIT) -> DataFrame:
+    """Purchases that each stay within the ``limit`` for buying without a tender, but together exceed it.
+
+    They share a unit, fiscal year, creditor and expense nature. The instalments of one code are one purchase.
+    """
+    posted = read_for_parsing(spark, source).where(_is_purchase() & F.isnotnull("codigo"))
+    group = ["codigoug", "ano", "codigocredor", "codigo_natureza"]
+    nature = classifier_code(posted, EXPENSE_NATURE)
+    return (
+        one_per_id(posted, "codigoug", "ano", "codigocredor", "codigo", "valor", codigo_natureza=nature)
+        .dropna(subset=group)
+        .groupBy(*group, "codigo")
+        .agg(money_sum("valor").alias("purchase"))
+        .where(F.col("purchase") <= limit)
+        .groupBy(group)
+        .agg(F.count("*").alias("compras"), money_sum("purchase").alias("total"), F.max("purchase").alias("maior"))
+        .where(F.col("total") > limit)
+    )
+
+
+def first_digit_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """How far the first digits of each unit's posted amounts stray from Benford's law, as invented amounts tend to.
+
+    ``desvio_medio`` is the mean absolute gap between the nine observed and expected shares.
+    Amounts below 10 are left out.
+    """
+    posted = read_table(spark, source, "empenhos").where(is_posted() & has_unit() & (F.col("valor") >= 10))
+    first_digit = F.substring(F.col("valor").cast("string"), 1, 1).cast("int")
+    shares = {digit: F.count_if(F.col("digit") == digit) / F.count("*") for digit in range(1, 10)}
+    excess = F.array(*[share - math.log10(1 + 1 / digit) for digit, share in shares.items()])
+    return (
+        one_per_id(posted, "codigoug", digit=first_digit)
+        .groupBy("codigoug")
+        .agg(F.count("*").alias("qtd_empenhos"), excess.alias("excess"))
+        .select(
+            "codigoug",
+            "qtd_empenhos",
+            (F.aggregate("excess", F.lit(0.0), lambda total, gap: total + F.abs(gap)) / 9).alias("desvio_medio"),
+            F.array_position("excess", F.array_max("excess")).cast("int").alias("digito_em_excesso"),
+        )
+    )
+
+
 def audit_sample(spark: SparkSession, source: Source, points: int = 100) -> DataFrame:
     """A systematic monetary-unit sample: each fiscal year's posted commitments that hold one of its sampling points.
 
@@ -143,3 +189,8 @@ def audit_sample(spark: SparkSession, source: Source, points: int = 100) -> Data
         )
         .where(F.col("pontos") > 0)
     )
+
+
+def _is_purchase() -> Column:
+    """Whether a commitment puts a positive amount from a unit to a creditor on the books."""
+    return is_posted() & ~is_annulment() & has_unit() & has_creditor() & (F.col("valor") > 0)

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import has_creditor, has_unit, is_posted, issue_date
 from spendmart.functions.numbers import money_sum, ratio
-from spendmart.functions.text import PERSON, digits_only, is_tax_id, null_if_empty, null_if_marker, person_kind
+from spendmart.functions.text import (
+    PERSON,
+    digits_only,
+    has_valid_check_digits,
+    is_tax_id,
+    null_if_empty,
+    null_if_marker,
+    person_kind,
+)
 from spendmart.mart.dimensions import Batch, creditor_offers
 from spendmart.operators.graph import bipartite_pagerank, connected_components, edges_by_shared_value
 from spendmart.operators.joins import lookup
-from spendmart.operators.rows import one_per_id
+from spendmart.operators.rows import one_per_id, with_computed
 from spendmart.operators.running import with_running_totals
 from spendmart.operators.similarity import near_pairs
 from spendmart.sources.scratch import materialize
@@ -76,6 +84,13 @@ def creditor_name_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def invalid_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """Each unit's posted commitments to creditors whose tax id can't exist: its length or check digits are wrong."""
+    totals = _posted_totals(read_table(spark, source, "empenhos"))
+    totals = with_computed(totals, digits=digits_only("documento"))
+    return totals.where(~has_valid_check_digits(F.col("digits"))).drop("digits")
+
+
 def similar_creditor_names(spark: SparkSession, source: Source, min_length: int = 10) -> DataFrame:
     """Every two creditor names that are one or two edits apart, as candidates for cleaning."""
     names = read_table(spark, source, "empenhos").select("nomecredor").where(F.length("nomecredor") >= min_length)

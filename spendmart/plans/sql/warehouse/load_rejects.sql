@@ -10,11 +10,13 @@ WITH widths(tag_type, name_width, segment_widths) AS (
     UNION SELECT id, 'calendario' FROM dated_rows, (FROM issue_years)
     WHERE posted IS NOT NULL AND (year(posted) BETWEEN first_year AND last_year) IS NOT TRUE
     UNION SELECT id, 'obrigatorio' FROM dated_rows
-    WHERE codigo IS NULL OR ano IS NULL OR (codigoug IS NOT NULL AND nomeug IS NULL) OR (creditor IS NOT NULL AND nomecredor IS NULL)
+    WHERE codigo IS NULL OR ano IS NULL OR (codigoug IS NOT NULL AND nomeug IS NULL)
+        OR (creditor IS NOT NULL AND nomecredor IS NULL)
     UNION SELECT id, 'largura' FROM empenhos
     WHERE greatest(length(codigo), length(codigoug), length(codigocredor), length(modalidade), length(tipoalteracao),
                    length(codparcela)) > 20
-       OR length(statusdocumento) > 30 OR greatest(length(nomeug), length(nomecredor)) > 200 OR ano NOT BETWEEN -32768 AND 32767
+       OR length(statusdocumento) > 30 OR greatest(length(nomeug), length(nomecredor)) > 200 OR ano NOT BETWEEN -32768
+           AND 32767
     UNION SELECT id, 'largura' FROM purchases WHERE length(product_name) > 300 OR length(supply_unit) > 30
     UNION SELECT id, 'largura' FROM tags JOIN widths USING (tag_type), range(1, 8) levels(k)
     WHERE length(tag_name) > name_width OR length(segments[k]) > segment_widths[k]

@@ -4,7 +4,8 @@ units AS (
     UNION
     SELECT codigo FROM unidade_gestora
     WHERE length(codigo) <= 20 AND length(titulo) <= 200
-      AND (length(sigla) > 30 OR length(tipoug) > 50 OR length(nomepoder) > 50 OR length(nomemunicipio) > 100) IS NOT TRUE
+      AND (length(sigla) > 30 OR length(tipoug) > 50 OR length(nomepoder) > 50
+          OR length(nomemunicipio) > 100) IS NOT TRUE
 )
 SELECT tabela, linhas
 FROM (
@@ -18,6 +19,7 @@ FROM (
             WHERE product_name IS NOT NULL) AS dim_produto,
            count(codigoug) AS fato_empenho,
            count(DISTINCT (date_trunc('month', issued), codigoug, nature))
-               FILTER (is_posted AND issued IS NOT NULL AND codigoug IS NOT NULL AND nature IS NOT NULL) AS mv_empenho_ug_mes
+               FILTER (is_posted AND issued IS NOT NULL AND codigoug IS NOT NULL
+                   AND nature IS NOT NULL) AS mv_empenho_ug_mes
     FROM fit_commitments
 ) UNPIVOT (linhas FOR tabela IN (COLUMNS(*)))

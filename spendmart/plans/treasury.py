@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spendmart.functions import dates
 from spendmart.functions.commitments import (
     CANCELLED,
+    PROCUREMENT_LIMIT,
     creditor_id,
     has_creditor,
     has_unit,
@@ -95,7 +96,9 @@ def backdated_commitments(spark: SparkSession, source: Source) -> DataFrame:
     return one_per_id(backdated, *DOCUMENT, emissao=issue_date(), contabilizacao=posting_date())
 
 
-def commitments_near_limit(spark: SparkSession, source: Source, limit: int = 50_000, margin: int = 5_000) -> DataFrame:
+def commitments_near_limit(
+    spark: SparkSession, source: Source, limit: int = PROCUREMENT_LIMIT, margin: int = 5_000
+) -> DataFrame:
     """Posted commitments at most ``margin`` below a procurement limit, which may have been sized to stay under it."""
     near = _commitments(spark, source).where(is_posted() & F.col("valor").between(limit - margin, limit))
     return one_per_id(near, *DOCUMENT, "valor", documento=creditor_id())

@@ -30,6 +30,8 @@ def applied(spark, function, values, kind="string"):
         (numbers.parse_amount, {"0.000000005": Decimal("1e-8"), "1e3": 1000, "1e20": None, "1,5": None, " 1": None}),
         (numbers.parse_amount, {"1e-400": 0, "1e-999999999": None}),
         (text.person_kind, {"000.000.001-00": "FISICA", "00000000000100": "JURIDICA", "٠٠٠٠٠٠٠٠١٠٠": "JURIDICA"}),
+        (text.has_valid_check_digits, dict.fromkeys(["12345678909", "11222333000181"], True)),
+        (text.has_valid_check_digits, dict.fromkeys(["12345678900", "11222333000171", "11111111111", "1", ""], False)),
         (text.null_if_marker, {"NULL": None, "null": "null", "": ""}),
         (text.null_if_empty, {"": None, " ": " "}),
         (text.fold, {"  FEIJÃO-Preto, 1kg ": "feijao preto 1kg", "Feijão": "feijao"}),
