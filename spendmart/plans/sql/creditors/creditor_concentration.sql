@@ -10,6 +10,7 @@ WITH shares AS (
 SELECT codigo_ug, ano, count(*) AS qtd_credores, sum(amount)::DECIMAL(28, 2) AS total_empenhado,
        max(amount / total) AS maior_fatia, sum((amount / total) ^ 2) AS indice_hhi,
        min(place) FILTER (so_far * 5 >= total * 4) AS credores_80,
-       coalesce(sum(amount) FILTER (len(regexp_extract_all(creditor, '[0-9]')) = 11), 0) / sum(amount) AS fatia_pessoa_fisica
+       coalesce(sum(amount) FILTER (len(regexp_extract_all(creditor, '[0-9]')) = 11), 0)
+           / sum(amount) AS fatia_pessoa_fisica
 FROM shares
 GROUP BY ALL

@@ -4,8 +4,10 @@ WITH sides AS (
     SELECT codigoug, codigone, valor, false FROM payments WHERE is_posted
 ), totals AS (
     SELECT codigoug, codigo,
-           count(*) FILTER (commits) AS qtd_empenhos, coalesce(sum(valor) FILTER (commits), 0)::DECIMAL(28, 2) AS valor_empenhado,
-           count(*) FILTER (NOT commits) AS qtd_pagamentos, coalesce(sum(valor) FILTER (NOT commits), 0)::DECIMAL(28, 2) AS valor_pago
+           count(*) FILTER (commits) AS qtd_empenhos,
+           coalesce(sum(valor) FILTER (commits), 0)::DECIMAL(28, 2) AS valor_empenhado,
+           count(*) FILTER (NOT commits) AS qtd_pagamentos,
+           coalesce(sum(valor) FILTER (NOT commits), 0)::DECIMAL(28, 2) AS valor_pago
     FROM sides
     WHERE codigoug IS NOT NULL AND codigo IS NOT NULL
     GROUP BY ALL

@@ -6,7 +6,8 @@ joined AS (
     SELECT 'pagamentos' AS etapa, l, r, count(l + r) OVER (PARTITION BY codigo, codigoug) AS pairs
     FROM e FULL JOIN o USING (codigo, codigoug)
     UNION ALL
-    SELECT 'unidades', l, r, count(l + r) OVER (PARTITION BY codigoug, ano) FROM matched FULL JOIN u USING (codigoug, ano)
+    SELECT 'unidades', l, r, count(l + r) OVER (PARTITION BY codigoug, ano)
+    FROM matched FULL JOIN u USING (codigoug, ano)
     UNION ALL
     SELECT unnest(['pagamentos', 'unidades']), NULL, NULL, 0
 )

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT id, unnest(['classificadores', 'itens', 'produto']) AS coluna, unnest([classificadores, itens, produto]) AS text
+    SELECT id, unnest(['classificadores', 'itens', 'produto']) AS coluna,
+           unnest([classificadores, itens, produto]) AS text
     FROM empenhos
 ), forms AS (
     SELECT id, coluna,

@@ -14,9 +14,13 @@ FROM (
            count(*) FILTER (length(nomecredor) > 200) AS nomecredor
     FROM dated_rows
 ) UNPIVOT (violacoes FOR regra IN (COLUMNS(*)))
-UNION ALL SELECT 'classificadores.codigoTipoClassificador', count(type_text) - count(tag_type) FROM empenhos JOIN tags USING (id)
+UNION ALL SELECT 'classificadores.codigoTipoClassificador', count(type_text) - count(tag_type)
+FROM empenhos JOIN tags USING (id)
 UNION ALL SELECT 'itens.valor', count(amount_text) - count(amount) FROM empenhos JOIN items USING (id)
 UNION ALL SELECT 'produto.id', count(element ->> 'id') - count(product_id) FROM empenhos JOIN purchases USING (id)
-UNION ALL SELECT 'produto.quantidade', count(element ->> 'quantidade') - count(quantity) FROM empenhos JOIN purchases USING (id)
-UNION ALL SELECT 'produto.precoUnitario', count(element ->> 'precoUnitario') - count(price) FROM empenhos JOIN purchases USING (id)
-UNION ALL SELECT 'produto.precoTotal', count(element ->> 'precoTotal') - count(total) FROM empenhos JOIN purchases USING (id)
+UNION ALL SELECT 'produto.quantidade', count(element ->> 'quantidade') - count(quantity)
+FROM empenhos JOIN purchases USING (id)
+UNION ALL SELECT 'produto.precoUnitario', count(element ->> 'precoUnitario') - count(price)
+FROM empenhos JOIN purchases USING (id)
+UNION ALL SELECT 'produto.precoTotal', count(element ->> 'precoTotal') - count(total)
+FROM empenhos JOIN purchases USING (id)

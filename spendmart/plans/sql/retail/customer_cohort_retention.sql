@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT id_cliente, valor, data_venda, date_trunc('month', min(data_venda) OVER (PARTITION BY id_cliente))::DATE AS coorte
+    SELECT id_cliente, valor, data_venda,
+           date_trunc('month', min(data_venda) OVER (PARTITION BY id_cliente))::DATE AS coorte
     FROM nota_fiscal
     WHERE data_venda IS NOT NULL AND id_cliente IN (SELECT id FROM pessoa_fisica)
 ), sizes AS (

@@ -1,6 +1,7 @@
 WITH lags AS (
     SELECT codigoug AS codigo_ug, year(issued)::INTEGER AS ano, (posted - issued)::INTEGER AS days,
-           len(list_filter(generate_series(issued + 1, posted, INTERVAL 1 DAY), lambda d: isodow(d) <= 5)) AS working_days
+           len(list_filter(generate_series(issued + 1, posted, INTERVAL 1 DAY),
+               lambda d: isodow(d) <= 5)) AS working_days
     FROM commitments
     WHERE codigoug IS NOT NULL AND issued IS NOT NULL
 ), groups AS (

@@ -11,5 +11,6 @@ WITH taken AS (
     GROUP BY ALL
 )
 SELECT n.*,
-       n.total_empenhado::DOUBLE / nullif(coalesce(p.total_empenhado, (SELECT sum(valor) FROM taken)), 0)::DOUBLE AS fatia_do_pai
+       n.total_empenhado::DOUBLE / nullif(coalesce(p.total_empenhado, (SELECT sum(valor) FROM taken)),
+           0)::DOUBLE AS fatia_do_pai
 FROM nodes n LEFT JOIN nodes p ON p.caminho = n.caminho_pai

@@ -1,2 +1,3 @@
-SELECT id, codigoug, codigo, valor, creditor AS documento, nullif(codparcela, 'NULL') AS cod_parcela, posted AS contabilizacao
+SELECT id, codigoug, codigo, valor, creditor AS documento, nullif(codparcela, 'NULL') AS cod_parcela,
+       posted AS contabilizacao
 FROM commitments

@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY posted DESC NULLS LAST, id) AS posicao, id, codigoug, codigo, posted AS contabilizacao
+SELECT row_number() OVER (ORDER BY posted DESC NULLS LAST, id) AS posicao, id, codigoug, codigo,
+       posted AS contabilizacao
 FROM commitments

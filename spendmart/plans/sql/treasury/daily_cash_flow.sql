@@ -1,5 +1,6 @@
 SELECT data_completa,
-       (SELECT coalesce(sum(valor), 0) FROM posted_commitments WHERE issued = data_completa)::DECIMAL(28, 2) AS empenhado,
+       (SELECT coalesce(sum(valor), 0) FROM posted_commitments
+           WHERE issued = data_completa)::DECIMAL(28, 2) AS empenhado,
        (SELECT coalesce(sum(valor), 0) FROM payments
         WHERE issued = data_completa AND is_posted AND codigoug IS NOT NULL)::DECIMAL(28, 2) AS pago
 FROM dim_calendar
