@@ -1,6 +1,6 @@
 WITH laid_out AS (
-    SELECT id, ano, codigoug, valor, (sum(valor) OVER (PARTITION BY ano ORDER BY id))::DECIMAL(28,
-        2) AS valor_acumulado,
+    SELECT id, ano, codigoug, valor,
+           (sum(valor) OVER (PARTITION BY ano ORDER BY id))::DECIMAL(28, 2) AS valor_acumulado,
            sum(valor) OVER (PARTITION BY ano) AS total
     FROM commitments
     WHERE is_posted AND ano IS NOT NULL AND valor > 0

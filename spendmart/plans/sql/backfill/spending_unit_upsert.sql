@@ -13,7 +13,6 @@ WITH offers AS (
 )
 SELECT codigo AS codigo_ug, last(titulo ORDER BY stage) AS nome_ug, arg_max(sigla, stage) AS sigla_ug,
        arg_max(tipoug, stage) AS tipo_ug, arg_max(nomepoder, stage) AS poder,
-       arg_max(nomemunicipio, stage) AS municipio,
-       ['mantido', 'inserido', 'atualizado'][bit_or(stage)] AS acao
+       arg_max(nomemunicipio, stage) AS municipio, ['mantido', 'inserido', 'atualizado'][bit_or(stage)] AS acao
 FROM offers
 GROUP BY codigo
