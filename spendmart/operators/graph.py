@@ -9,6 +9,8 @@ from spendmart.operators.joins import lookup, lookup_each
 from spendmart.operators.sizing import partitions_for
 from spendmart.sources.scratch import materialize
 
+STEPS_TO_LEAST_NODE = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with an edge to another; a component is named after one of its nodes.
@@ -16,12 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type. In each step every node merges into the neighbour, or itself,
     with the lowest hash. The hash changes from step to step, so the graph shrinks by a constant factor
     whatever its shape, and even a long chain needs only a logarithmic number of ever smaller steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first steps merge
+    into the least node instead, which finishes stars and cliques at once.
     """
     edges = _distinct_edges(edges)
     merges = []
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
+        leaders = _leaders(edges, step=len(merges))
         merges.append(leaders)
         ends = [(leaders.toDF(end, f"{end}_leader"), end, "inner") for end in ("a", "b")]
         edges = _distinct_edges(lookup_each(edges, ends).select("a_leader", "b_leader"))
@@ -100,8 +103,9 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
     ends = F.array("a", "b")
     neighbours = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("candidate"))
-    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
+    by_hash = F.min_by("candidate", F.xxhash64(F.lit(step), "candidate"))
+    leader = F.min("candidate") if step < STEPS_TO_LEAST_NODE else by_hash
     return materialize(neighbours.groupBy("node").agg(leader.alias("leader")), "leaders")

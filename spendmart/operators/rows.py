@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions.columns import named, sql_literal
+from spendmart.functions.columns import named, sql_literal, sql_name
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -36,6 +37,21 @@ def greatest_per_key(rows: DataFrame, key: str, ranking: Sequence[str]) -> DataF
     return rows.groupBy(key).agg(F.max(F.struct(*ranking)).alias("greatest")).select(key, "greatest.*")
 
 
+def row_salt(rows: DataFrame, *columns: str) -> Column:
+    """A 64-bit hash that spreads rows evenly and is the same when a task is run again.
+
+    Rows that come straight from Parquet are hashed by their place in their file, so even identical ones part.
+    Other rows are hashed by ``columns``, by default all.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")
+        salt = F.xxhash64(place.file_path, place.row_index)
+        rows.select(salt)
+    except AnalysisException:
+        return F.xxhash64(*(columns or map(sql_name, rows.columns)))
+    return salt
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matching columns by name and filling absent ones with null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
