@@ -50,7 +50,7 @@ def archived_pages(spark: SparkSession, folder: str, archive: str | None = None)
     """Archive the pages in the new folder ``archive``, by default a scratch one, and index what can be read back."""
     archive = archive or scratch_location(spark, "warc")
     warc.write_warc(read_pages(spark, folder), archive)
-    return warc.payload_index(warc.read_warc(spark, archive))
+    return warc.payload_index(warc.read_warc(spark, archive)).drop("url")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
