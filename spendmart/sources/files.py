@@ -1,6 +1,8 @@
 """The few file operations that Spark has no Python API for, on any Hadoop-compatible file system."""
 
+from collections.abc import Iterable
 from contextlib import closing
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,7 +16,8 @@ class Folder:
         root = self._hadoop_path(str(location))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._fs.makeQualified(root).toString()
-        self._temporary: list[str] = []
+        self._temporary: set[str] = set()
+        self._made_parents: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full location of an entry."""
@@ -31,6 +34,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def data_files(self, name: str) -> dict[str, int]:
+        """The size in bytes of each file at or below ``name``, by name, without hidden and marker files."""
+        listing, sizes = self._fs.listFiles(self._at(name), True), {}
+        while listing.hasNext():
+            status = listing.next()
+            sizes[status.getPath().toString().removeprefix(f"{self.location}/")] = status.getLen()
+        return {file: size for file, size in sorted(sizes.items()) if not basename(file).startswith(("_", "."))}
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._at(name))) as stream:
@@ -55,14 +66,25 @@ class Folder:
 
     def temporary_name(self, prefix: str) -> str:
         """A new, random name for a subfolder that ``discard_temporary`` may remove."""
-        name = prefix + uuid4().hex
-        self._temporary.append(name)
+        name = prefix + uuid4().hex[:16]
+        if dirname(name) and not self.exists(dirname(name)):
+            self._made_parents.add(dirname(name))
+        self._temporary.add(name)
         return name
 
-    def discard_temporary(self) -> None:
-        """Remove the subfolders that this object named with ``temporary_name``. It can remove nothing else."""
-        while self._temporary:
-            self._fs.delete(self._at(self._temporary.pop()), True)
+    def discard_temporary(self, only: Iterable[str] | None = None) -> None:
+        """Remove the subfolders that this object named with ``temporary_name``. It can remove nothing else.
+
+        ``only`` narrows that to some of them, or to files inside them; any other names in it are ignored.
+        """
+        own = tuple(f"{name}/" for name in self._temporary.copy())
+        for name in self._temporary.copy() if only is None else only:
+            if f"{name}/".startswith(own) and ".." not in name.split("/"):
+                self._fs.delete(self._at(name), True)
+                self._temporary.discard(name)
+                parent = dirname(name)
+                if parent in self._made_parents and self.exists(parent) and not self._fs.listStatus(self._at(parent)):
+                    self._fs.delete(self._at(parent), False)
 
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))

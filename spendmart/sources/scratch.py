@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,16 +10,23 @@ from spendmart.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_folders_in_use: dict[str, Folder] = {}
+_process_folders: dict[str, Folder] = {}
+_folders_in_use: ContextVar[dict[str, Folder]] = ContextVar("folders_in_use", default=_process_folders)
+_local_default: str | None = None
+
+
+def set_local_default(folder: str | None) -> None:
+    """Name the folder for sessions with a local master and no checkpoint folder. A cluster must always name its own."""
+    global _local_default
+    _local_default = folder
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location that nothing has used yet, under ``<checkpoint folder>/spendmart``."""
-    shared = _shared_folder(spark)
-    if shared not in _folders_in_use:
-        _folders_in_use.setdefault(shared, Folder(spark, f"{shared}/spendmart"))
-    folder = _folders_in_use[shared]
-    return folder.path(folder.temporary_name(f"{label}-"))
+    shared, folders = _shared_folder(spark), _folders_in_use.get()
+    if shared not in folders:
+        folders.setdefault(shared, Folder(spark, f"{shared}/spendmart"))
+    return folders[shared].path(folders[shared].temporary_name(f"{label}-"))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -33,17 +42,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def discard_scratch() -> None:
-    """Remove the scratch tables that this process wrote. Results may be read from them, so save those first."""
-    for folder in _folders_in_use.values():
+    """Remove the scratch tables that this process, or the current ``scratch_scope``, wrote.
+
+    Results may be read from them, so save those first.
+    """
+    for folder in _folders_in_use.get().values():
         folder.discard_temporary()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block, or a decorated function, whose scratch tables are removed when it ends. Others are left alone."""
+    outer = _folders_in_use.set({})
+    try:
+        yield
+    finally:
+        discard_scratch()
+        _folders_in_use.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    is_local = context.master == "local" or context.master.startswith("local[")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or (is_local and _local_default)
+    if not folder:
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendmart-"))
-    return context.getCheckpointDir()
+    return folder
