@@ -23,6 +23,20 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def value_counts(values: Column) -> Column:
+    """Each distinct ``value`` of an array without nulls, with its ``count``."""
+
+    def runs(ordered: Column) -> Column:
+        def run(ends: Column, index: Column) -> Column:
+            count = ends[index] - F.zeroifnull(F.get(ends, index - 1))
+            return F.struct(ordered[ends[index] - 1].alias("value"), count.alias("count"))
+
+        last_places = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+        return once(F.array_compact(last_places), lambda ends: F.transform(ends, lambda _, index: run(ends, index)))
+
+    return once(F.sort_array(values), runs)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by ``OR``."""
     return reduce(or_, conditions)

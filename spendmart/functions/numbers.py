@@ -13,8 +13,7 @@ PROFIT = "decimal(38,4)"
 
 # Spark's casts also take padded text and non-ASCII digits, so the spelling is checked first.
 _INTEGER = r"\A[+-]?[0-9]+\z"
-# An exponent of many digits would make even ``try_cast`` stall or throw while rounding.
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?\z"
+_MANTISSA = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
 def parse_integer(text: Column) -> Column:
@@ -24,7 +23,19 @@ def parse_integer(text: Column) -> Column:
 
 def parse_amount(text: Column, decimal: DecimalType = AMOUNT) -> Column:
     """A number rounded half up to ``decimal``; null if it doesn't fit or is no number, like ``1,5``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(decimal.simpleString()))
+    rounded = text.try_cast(decimal.simpleString())
+    # A large exponent would make even ``try_cast`` stall or throw, so zero and overflow are decided before the cast.
+    whole_digits = _whole_digits(text)
+    is_zero = ~text.rlike(r"\A[^eE]*[1-9]") | (whole_digits < -decimal.scale)
+    scientific = F.when(is_zero, F.lit(0).cast(decimal.simpleString())).when(whole_digits <= decimal.precision, rounded)
+    return F.when(text.rlike(rf"{_MANTISSA}\z"), rounded).when(text.rlike(rf"{_MANTISSA}[eE][+-]?[0-9]+\z"), scientific)
+
+
+def _whole_digits(scientific: Column) -> Column:
+    """How many digits a number such as ``0.05e3`` has before its point, or minus its zeros after the point."""
+    before_point = F.length(F.regexp_extract(scientific, r"\A[+-]?0*([0-9]*)", 1))
+    zeros_after_point = F.length(F.regexp_extract(scientific, r"\A[+-]?0*\.(0*)", 1))
+    return before_point - zeros_after_point + F.regexp_extract(scientific, "[eE](.*)", 1).try_cast("double")
 
 
 def money_sum(amount: Column | str) -> Column:

@@ -33,6 +33,14 @@ def is_tax_id(text: Column | str) -> Column:
     return F.length(digits_only(text)).isin(PERSON_ID_DIGITS, COMPANY_ID_DIGITS)
 
 
+def full_tax_id(text: Column | str) -> Column:
+    """The digits of a tax id, with zeros in front up to the next full length; null if it has no digit."""
+    digits = digits_only(text)
+    lengths = (PERSON_ID_DIGITS, COMPANY_ID_DIGITS)
+    padded = [F.when(F.length(digits).between(1, length), F.lpad(digits, length, "0")) for length in lengths]
+    return F.coalesce(*padded, null_if_empty(digits))
+
+
 def has_valid_check_digits(digits: Column) -> Column:
     """Whether a tax id's digits end in the right two modulo-11 check digits, and aren't one digit repeated."""
     length = F.length(digits)

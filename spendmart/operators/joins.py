@@ -2,8 +2,7 @@
 
 The joins broadcast the right side only after checking its size. Beyond that size they measure the
 keys first and split the heavy ones, so give them stored or materialized tables, not long computations.
-A row's part depends only on its values, so a task that is run again sends it to the same place.
-Identical rows therefore stay together: drop copies first where the result allows it.
+A row's part follows from ``row_salt``, so a task that is run again sends it to the same place.
 """
 
 import math
@@ -12,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.operators.sizing import fits_broadcast
+from spendmart.operators.rows import row_salt
+from spendmart.operators.sizing import fits_broadcast, shuffle_tasks
 from spendmart.sources.scratch import materialize
 
 # Keys beyond the heaviest hundred hold under 1% of the rows each and are left to adaptive execution.
 HOT_KEYS = 100
 TILE_ROWS = 1_000
+# A join that multiplies its rows by no more than this can keep the tasks that its input was cut into.
+EVEN_FAN_OUT = 8
 MAX_TILES_PER_SIDE = 4_096
 
 
@@ -42,47 +44,51 @@ def lookup_each(
     small = [fits_broadcast(table) for table, _, _ in steps]
     shuffled_keys = [on for (_, on, _), fits in zip(steps, small, strict=True) if not fits]
     parts = _parts_of_hot_keys(rows if keys_like is None else keys_like, shuffled_keys)
+    if parts:
+        rows = rows.withColumn("_salt", row_salt(rows))
     for (table, on, how), fits in zip(steps, small, strict=True):
         if fits:
             rows = rows.join(F.broadcast(table), list(on), how)
         elif on in parts:
-            split = rows.withColumn("_part", _own_part(rows, parts[on]))
+            split = rows.withColumn("_part", _own_part(parts[on]))
             rows = split.join(table.withColumn("_part", _every_part(parts[on])), [*on, "_part"], how).drop("_part")
         else:
             rows = rows.join(table, list(on), how)
-    return rows
+    return rows.drop("_salt") if parts else rows
 
 
-def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def join_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS, left_salt: Column | None = None
+) -> DataFrame:
     """Inner join where a key may repeat on both sides.
 
-    Adaptive execution splits a partition by its input bytes and so misses a key that is small going in
-    but huge coming out. Here a key with more than ``tile_rows`` squared matches is cut into a grid of
-    tiles, each joined by its own task.
+    Broadcasts and adaptive execution go by input bytes and so miss a key that is small going in but huge
+    coming out. Here the fan-out is measured first. If it is large, a stated number of tasks share the join, and a
+    key with more than ``tile_rows`` squared matches is cut into a grid of tiles. ``left_salt`` can tell apart left
+    rows that are identical and no longer come straight from a file.
     """
     on = list(on)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), on)
+    keys, pairs = rows_per_key(left, right, on).dropna(), F.col("left").cast("double") * F.col("right")
+    heaviest, rows_out, rows_in = keys.agg(*map(F.zeroifnull, [F.max(pairs), F.sum(pairs), F.sum("left")])).first()
+    if heaviest <= tile_rows**2 and rows_out <= tile_rows**2 + EVEN_FAN_OUT * rows_in:
+        return left.join(F.broadcast(right) if fits_broadcast(right) else right, on)
 
     def tiles(count: str) -> Column:
         return F.least(F.ceil(F.col(count) / tile_rows), F.lit(MAX_TILES_PER_SIDE)).alias(f"_{count}_tiles")
 
-    counts = _rows_per_key(left, on, "left").join(_rows_per_key(right, on, "right"), on)
-    heavy = counts.where(F.col("left").cast("double") * F.col("right") > tile_rows**2)
-    grids = materialize(heavy.select(*on, tiles("left"), tiles("right")), "heavy-keys")
-    if grids.isEmpty():
-        return left.join(right, on)
+    grids = materialize(keys.where(pairs > tile_rows**2).select(*on, tiles("left"), tiles("right")), "heavy-keys")
+    tile = ["_left_tile", "_right_tile"]
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(side, grids, on, "left").fillna(1, ["_left_tiles", "_right_tiles"])
+    def tiled(side: DataFrame, salt: Column | None, own: str, other: str) -> DataFrame:
+        salted = side.withColumn("_row", row_salt(side) if salt is None else salt)
+        sized = lookup(salted, grids, on, "left").fillna(1, ["_left_tiles", "_right_tiles"])
         return sized.select(
             *side.columns,
-            _own_part(side, F.col(f"_{own}_tiles")).alias(f"_{own}_tile"),
+            F.pmod("_row", f"_{own}_tiles").cast("int").alias(f"_{own}_tile"),
             _every_part(F.col(f"_{other}_tiles")).alias(f"_{other}_tile"),
-        )
+        ).repartition(shuffle_tasks(side), *on, *tile)
 
-    tile = ["_left_tile", "_right_tile"]
-    return tiled(left, "left", "right").join(tiled(right, "right", "left"), on + tile).drop(*tile)
+    return tiled(left, left_salt, "left", "right").join(tiled(right, None, "right", "left"), on + tile).drop(*tile)
 
 
 def join_within_days(
@@ -103,18 +109,26 @@ def join_within_days(
     return pairs.where((end - start).between(0, max_days)).drop("_stretch")
 
 
+def rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str], left_weight: str | None = None) -> DataFrame:
+    """Each key of either side with its number of ``left`` and ``right`` rows, counted in one shuffle."""
+    left_rows = F.col(left_weight) if left_weight else F.lit(1)
+    sides = left.select(*on, left_rows.alias("left"), F.lit(0).alias("right")).unionByName(
+        right.select(*on, F.lit(0).alias("left"), F.lit(1).alias("right"))
+    )
+    return sides.groupBy(*on).agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
+
+
 def join_profile(left: DataFrame, right: DataFrame, on: Sequence[str], left_weight: str | None = None) -> DataFrame:
     """One row that says what an inner join would take in, give out and lose, without running it.
 
     It multiplies row counts per key, so it costs the same however far the join fans out.
     ``left_weight`` names a column that says how many rows each left row stands for.
     """
-    on = list(on)
-    left_rows = F.col(left_weight) if left_weight else F.lit(1)
-    sides = left.select(*on, left_rows.alias("left"), F.lit(0).alias("right")).unionByName(
-        right.select(*on, F.lit(0).alias("left"), F.lit(1).alias("right"))
-    )
-    keys = sides.groupBy(*on).agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
+    return profile_of_keys(rows_per_key(left, right, on, left_weight), on)
+
+
+def profile_of_keys(keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``join_profile`` of a table that has each key once, with its number of ``left`` and ``right`` rows."""
     has_null = F.array_contains(F.array(*[F.col(name).isNull() for name in on]), True)
     pairs = F.when(has_null, 0).otherwise(F.col("left") * F.col("right"))
     return keys.agg(
@@ -127,12 +141,8 @@ def join_profile(left: DataFrame, right: DataFrame, on: Sequence[str], left_weig
     ).fillna(0)
 
 
-def _rows_per_key(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*on).agg(F.count("*").alias(name))
-
-
-def _own_part(rows: DataFrame, parts: Column) -> Column:
-    return F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts)).otherwise(0).cast("int")
+def _own_part(parts: Column) -> Column:
+    return F.when(parts > 1, F.pmod("_salt", parts)).otherwise(0).cast("int")
 
 
 def _every_part(parts: Column) -> Column:
@@ -145,7 +155,7 @@ def _parts_of_hot_keys(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict
         return {}
     sketches = [F.call_function("approx_top_k", F.xxhash64(*on), F.lit(HOT_KEYS), F.lit(5 * HOT_KEYS)) for on in keys]
     total, *heaviest = rows.agg(F.count("*"), *sketches).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     parts = {}
     for on, values in zip(keys, heaviest, strict=True):
         hot = {value: math.ceil(2 * tasks * count / total) for value, count in values if 2 * tasks * count > total}

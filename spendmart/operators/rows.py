@@ -1,6 +1,7 @@
 """Deriving columns, dropping copies and picking one row per key."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -8,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.columns import named, sql_literal, sql_name
+from spendmart.sources.scratch import materialize
+
+MAX_FILTER_WORDS = 4 * 1024 * 1024
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -40,16 +44,34 @@ def greatest_per_key(rows: DataFrame, key: str, ranking: Sequence[str]) -> DataF
 def row_salt(rows: DataFrame, *columns: str) -> Column:
     """A 64-bit hash that spreads rows evenly and is the same when a task is run again.
 
-    Rows that come straight from Parquet are hashed by their place in their file, so even identical ones part.
+    Rows that come one for one from Parquet are hashed by their place in their file, so even identical ones part.
     Other rows are hashed by ``columns``, by default all.
     """
-    try:
-        place = rows.metadataColumn("_metadata")
-        salt = F.xxhash64(place.file_path, place.row_index)
-        rows.select(salt)
-    except AnalysisException:
-        return F.xxhash64(*(columns or map(sql_name, rows.columns)))
-    return salt
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "RepartitionByExpression"):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation":
+        with suppress(AnalysisException):
+            place = rows.metadataColumn("_metadata")
+            if "row_index" in rows.select(place).schema[0].dataType.names:
+                return F.xxhash64(place.file_path, place.row_index)
+    return F.xxhash64(*(columns or map(sql_name, rows.columns)))
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One whole row per ``id``, of wide rows among which copies are few. Most of them are not shuffled.
+
+    The ids that repeat set bits in a hashed filter of at most ``MAX_FILTER_WORDS`` words, which is broadcast.
+    A row whose bit is clear has no copy and passes; only the others meet, by id.
+    """
+    repeated = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"), "repeated-ids")
+    word = F.pmod(F.xxhash64("id"), min(repeated.count() + 1, MAX_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("id"), 64))
+    words = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "id-filter")
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    single, suspect = (marked.where(condition).select(*rows.columns) for condition in (~may_repeat, may_repeat))
+    return single.union(suspect.dropDuplicates(["id"]))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.operators.joins import lookup
 from spendmart.sources.scratch import materialize
 
 _SLICE = ("_range", "_group")
@@ -31,20 +32,17 @@ def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[C
     return sliced.select(*rows.columns, *totals)
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Add each row's rank in its group: 1 plus the number of rows strictly before it.
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's rank in its group: 1 plus the number of rows with a greater ``value``. Null is the least.
 
-    Tied rows stay in one range, so rank by something that seldom ties, such as a total.
+    The distinct values are ranked with their counts and joined back, so rows that tie needn't share a task.
     """
-    sliced = _slice(rows, group, order, {"rows": F.lit(1)})
-    rank = F.rank().over(Window.partitionBy(*_SLICE).orderBy(*order)) + F.zeroifnull("_rows_before")
-    return sliced.select(*rows.columns, rank.alias(name))
-
-
-def in_numbered_order(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """All rows in an ``order`` that tells them apart, numbered from 1 in a new first column."""
-    numbered = with_running_totals(rows, [], order, position=F.lit(1))
-    return numbered.select(F.col("position_so_far").alias(name), *rows.columns).orderBy(name)
+    # As a struct, a tie with null values still equals itself in the join.
+    rows = materialize(rows.withColumn("_tie", F.struct(*group, value)), "ranked-rows")
+    ties = rows.groupBy("_tie").agg(F.count("*").alias("_tied")).select("*", "_tie.*")
+    ranked = with_running_totals(ties, group, [F.desc(value)], tied=F.col("_tied"))
+    ranks = ranked.select("_tie", (F.col("tied_so_far") - F.col("_tied") + 1).alias(name))
+    return lookup(rows, ranks, "_tie").drop("_tie")
 
 
 def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

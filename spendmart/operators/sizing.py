@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 # Spark cuts no split smaller than 4 MB, so anything below this is read by fewer than eight tasks.
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
-PARTITION_BYTES = 16 * 1024 * 1024
+PARTITION_ROWS = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,9 +18,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Adaptive execution doesn't merge a ``repartition`` that states it."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partitions_for(rows: DataFrame) -> int:
-    """A number of partitions in proportion to a stored table, for a cache, which adaptive execution can't resize."""
-    return estimated_bytes(rows) // PARTITION_BYTES + 1
+    """Partitions for caching a stored table, which adaptive execution can't resize: at least one for each core."""
+    return max(rows.count() // PARTITION_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import NAME, TYPE, classifiers
 from spendmart.operators.itemsets import frequent_sets
-from spendmart.operators.joins import lookup
-from spendmart.operators.rows import one_per_id
+from spendmart.operators.rows import one_per_id, with_computed
 from spendmart.operators.sizing import spread_if_small
 from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_for_parsing, read_table
@@ -44,14 +43,13 @@ def classifier_cooccurrence(spark: SparkSession, source: Source, min_share: Frac
     tagged_commitments = tagged.count()
     is_common = F.col("count") >= math.ceil(tagged_commitments * min_share)
 
-    # The common classifiers get numbers, which are cheaper to pair and count than texts.
-    uses = spread_if_small(tagged, "id").select("id", F.explode("labels").alias("label"))
-    common = uses.groupBy("label").count().where(is_common).withColumn("number", F.monotonically_increasing_id())
-    common = materialize(common, "common-tags")
+    uses = tagged.select(F.explode("labels").alias("label"))
+    common = materialize(uses.groupBy("label").count().where(is_common), "common-tags")
+    common_labels = [label for (label,) in common.select("label").collect()]
+    # Each commitment's common classifiers are paired within its row, as hashes, which are cheaper to count than texts.
+    numbers = F.transform(F.filter("labels", lambda label: label.isin(common_labels)), lambda label: F.xxhash64(label))
     pairs = (
-        lookup(uses, common.select("label", "number"), "label")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        with_computed(spread_if_small(tagged, "id"), numbers=F.sort_array(numbers))
         .select("numbers", F.posexplode("numbers").alias("position", "one"))
         .select("one", F.explode(F.slice("numbers", F.col("position") + 2, F.size("numbers"))).alias("other"))
         .groupBy("one", "other")
@@ -62,7 +60,7 @@ def classifier_cooccurrence(spark: SparkSession, source: Source, min_share: Frac
     pieces = F.split("label", ":", 2)
     tag = F.struct(pieces[0].cast("int").alias("tipo"), pieces[1].alias("valor"), F.col("count").alias("qtd"))
     for side in ("one", "other"):
-        pairs = pairs.join(common.select(F.col("number").alias(side), tag.alias(f"{side}_tag")), side)
+        pairs = pairs.join(common.select(F.xxhash64("label").alias(side), tag.alias(f"{side}_tag")), side)
     a, b = F.least("one_tag", "other_tag"), F.greatest("one_tag", "other_tag")
     return pairs.where(a["tipo"] != b["tipo"]).select(
         a["tipo"].alias("tipo_a"),

@@ -117,7 +117,7 @@ def duplicate_commitments(spark: SparkSession, source: Source, max_days: int = 7
     in_order = F.when(days == 0, early_code < late_code).otherwise(early_code != late_code)
     close = join_within_days(early.drop("early_id").distinct(), late, shared, "early_day", "late_day", max_days)
     close = materialize(close.where(in_order), "close-entries")
-    return join_many(early, close, [*shared, "early_codigo", "early_day"]).select(
+    return join_many(close, early, [*shared, "early_codigo", "early_day"]).select(
         F.least("early_id", "late_id").alias("id_a"),
         F.greatest("early_id", "late_id").alias("id_b"),
         *shared,
@@ -149,10 +149,10 @@ def first_digit_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How far the first digits of each unit's posted amounts stray from Benford's law, as invented amounts tend to.
 
     ``desvio_medio`` is the mean absolute gap between the nine observed and expected shares.
-    Amounts below 10 are left out.
+    Every positive amount counts, with its first digit that is not 0.
     """
-    posted = read_table(spark, source, "empenhos").where(is_posted() & has_unit() & (F.col("valor") >= 10))
-    first_digit = F.substring(F.col("valor").cast("string"), 1, 1).cast("int")
+    posted = read_table(spark, source, "empenhos").where(is_posted() & has_unit() & (F.col("valor") > 0))
+    first_digit = F.regexp_substr(F.col("valor").cast("string"), F.lit("[1-9]")).cast("int")
     shares = {digit: F.count_if(F.col("digit") == digit) / F.count("*") for digit in range(1, 10)}
     excess = F.array(*[share - math.log10(1 + 1 / digit) for digit, share in shares.items()])
     return (

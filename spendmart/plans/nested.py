@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import SEGMENTS, TYPE, classifiers, items, products
 from spendmart.functions.numbers import array_total
-from spendmart.operators.sizing import fits_broadcast
-from spendmart.sources.scratch import materialize, scratch_location
+from spendmart.operators.rows import without_copies
+from spendmart.sources.scratch import scratch_location
 from spendmart.sources.tables import Source, read_for_parsing
 
 
@@ -41,12 +41,3 @@ def write_nested(commitments: DataFrame, location: str) -> DataFrame:
     nested = unique.withColumns(arrays)
     nested.write.parquet(location, partitionBy="ano")
     return commitments.sparkSession.read.schema(nested.schema).parquet(location).select(*commitments.columns)
-
-
-def without_copies(commitments: DataFrame) -> DataFrame:
-    """One whole row per id. If the repeated ids are few enough to broadcast, only their wide rows are shuffled."""
-    repeated = materialize(commitments.groupBy("id").count().where(F.col("count") > 1).select("id"), "repeated-ids")
-    if not fits_broadcast(repeated):
-        return commitments.distinct()
-    single, copied = (commitments.join(F.broadcast(repeated), "id", how) for how in ("left_anti", "left_semi"))
-    return single.union(copied.distinct())

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import has_unit, is_annulment, is_posted, issue_date
 from spendmart.functions.numbers import MONEY_TOTAL, money_or_zero
-from spendmart.operators.joins import join_many, join_profile, lookup
-from spendmart.operators.rows import one_per_id, prefixed, union_all
+from spendmart.operators.joins import join_many, join_profile, lookup, profile_of_keys
+from spendmart.operators.rows import one_per_id, prefixed, row_salt, union_all
+from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_table
 from spendmart.sources.views import DOCUMENT, PAYMENTS, read_payments
 
@@ -26,9 +27,10 @@ def commitment_payments(spark: SparkSession, source: Source) -> DataFrame:
 
     # The registry comes first because it can only drop or barely multiply the wide commitment rows.
     unit_key = {"e_codigoug": F.col("ug_codigo"), "e_ano": F.col("ug_ano")}
-    registered = lookup(commitments, registry.withColumns(unit_key), list(unit_key))
+    salted = commitments.withColumn("salt", row_salt(commitments, "e_id"))
+    registered = lookup(salted, registry.withColumns(unit_key), list(unit_key))
     document_key = {"e_codigoug": F.col("obo_codigoug"), "e_codigo": F.col("obo_codigone")}
-    paid = join_many(registered, payments.withColumns(document_key), list(document_key))
+    paid = join_many(registered, payments.withColumns(document_key), list(document_key), left_salt=F.col("salt"))
     return paid.select(*commitments.columns, *payments.columns, *registry.columns)
 
 
@@ -37,14 +39,16 @@ def payment_join_profile(spark: SparkSession, source: Source) -> DataFrame:
     commitments = read_table(spark, source, "empenhos")
     payments = read_payments(spark, source)
     registry = read_table(spark, source, "unidade_gestora").select(F.col("codigo").alias("codigoug"), "ano")
-    matched = (
-        commitments.groupBy(*DOCUMENT, "ano")
-        .agg(F.count("*").alias("commitments"))
-        .join(payments.groupBy(DOCUMENT).agg(F.count("*").alias("payments")), DOCUMENT)
-        .withColumn("pairs", F.col("commitments") * F.col("payments"))
-    )
+    # Both large tables are read once, into counts per code that serve both joins.
+    yearly = commitments.groupBy(*DOCUMENT, "ano").agg(F.count("*").alias("left"))
+    sides = union_all([yearly, payments.select(*DOCUMENT, F.lit(1).alias("right"))]).groupBy(DOCUMENT)
+    years = F.collect_list(F.when(F.isnotnull("left"), F.struct("ano", F.col("left").alias("commitments"))))
+    totals = [F.zeroifnull(F.sum(side)).alias(side) for side in ("left", "right")]
+    keys = materialize(sides.agg(*totals, years.alias("years")), "document-counts")
+    matched = keys.dropna().where(F.col("right") > 0).select("codigoug", "right", F.inline("years"))
+    matched = matched.withColumn("pairs", F.col("commitments") * F.col("right"))
     stages = {
-        "pagamentos": join_profile(commitments, payments, DOCUMENT),
+        "pagamentos": profile_of_keys(keys, DOCUMENT),
         "unidades": join_profile(matched, registry, ["codigoug", "ano"], left_weight="pairs"),
     }
     return union_all(profile.select(F.lit(stage).alias("etapa"), "*") for stage, profile in stages.items())

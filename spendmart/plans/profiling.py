@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import TYPE, elements_as_text, has_creditor
 from spendmart.functions.numbers import parse_integer
-from spendmart.functions.text import digits_only
+from spendmart.functions.text import full_tax_id
 from spendmart.mart.fitness import COMMITMENT_WIDTHS
 from spendmart.operators.rows import union_all
 from spendmart.sources.tables import SCHEMAS, Source, read_for_parsing, read_table
@@ -48,13 +48,13 @@ def longest_texts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tax_id_spellings(spark: SparkSession, source: Source) -> DataFrame:
-    """Tax ids that are written in more than one way, and so become several creditors in the mart."""
+    """Tax ids whose punctuation, padding or leading zeros vary, and which so become several creditors in the mart."""
     return (
         read_table(spark, source, "empenhos")
         .where(has_creditor())
-        .groupBy(digits_only("codigocredor").alias("digitos"))
+        .groupBy(full_tax_id("codigocredor").alias("digitos"))
         .agg(F.count_distinct("codigocredor").alias("grafias"), F.count("*").alias("linhas"))
-        .where(F.col("grafias") > 1)
+        .where(F.isnotnull("digitos") & (F.col("grafias") > 1))
     )
 
 

@@ -6,6 +6,7 @@ Unless a job says otherwise, every delivered row counts, copies too.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmart.functions.columns import value_counts
 from spendmart.functions.commitments import (
     ANNULMENT,
     CANCELLED,
@@ -29,7 +30,7 @@ from spendmart.functions.text import NULL_MARKER, is_tax_id
 from spendmart.mart.calendar import calendar_years, year_span
 from spendmart.mart.fitness import COMMITMENT_WIDTHS, bad_issue_date, bad_posting_date, year_overflows
 from spendmart.operators.checks import Key, RowRule, check_keys, check_references, check_rows
-from spendmart.operators.rows import with_computed
+from spendmart.operators.rows import one_per_id, with_computed
 from spendmart.sources.tables import Source, read_for_parsing, read_table
 from spendmart.sources.views import PAYMENTS
 
@@ -162,21 +163,22 @@ def check_json_array(spark: SparkSession, source: Source) -> DataFrame:
 
 def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Which keys the objects in the JSON arrays have, with which value types and in which years. Copies count once."""
-    commitments = read_for_parsing(spark, source)
-    outlines = F.array(*[object_outlines(F.col(name)) for name in JSON_COLUMNS])
-    arrays = F.map_from_arrays(F.lit(list(JSON_COLUMNS)), outlines)
-    deliveries = read_table(spark, source, "empenhos").groupBy("id").agg(F.count("*").alias("deliveries"))
-    # Members are counted per commitment before the shuffle, and copies are divided out, so no JSON is shuffled.
+
+    def tallies(column: str) -> Column:
+        members = F.flatten(F.transform(F.array_compact(object_outlines(F.col(column))), F.map_entries))
+        typed_keys = F.transform(members, lambda member: F.concat_ws(":", json_type(member["value"]), member["key"]))
+        return F.struct(F.lit(column).alias("coluna"), value_counts(typed_keys).alias("tallies"))
+
+    # Members are counted within each row, so one short row per commitment is shuffled to drop the copies.
+    arrays = F.array(*map(tallies, JSON_COLUMNS))
+    typed_key = F.split("value", ":", 2)
     return (
-        commitments.select("id", "ano", F.explode(arrays).alias("coluna", "objects"))
-        .select("id", "ano", "coluna", F.explode("objects").alias("members"))
-        .select("id", "ano", "coluna", F.explode("members").alias("chave", "value"))
-        .groupBy("id", "ano", "coluna", "chave", json_type(F.col("value")).alias("tipo"))
-        .count()
-        .join(deliveries, "id")
-        .groupBy("coluna", "chave", "tipo")
+        one_per_id(read_for_parsing(spark, source), "ano", arrays=arrays)
+        .select("ano", F.inline("arrays"))
+        .select("ano", "coluna", F.inline("tallies"))
+        .groupBy("coluna", typed_key[1].alias("chave"), typed_key[0].alias("tipo"))
         .agg(
-            F.sum(F.call_function("div", "count", "deliveries")).alias("ocorrencias"),
+            F.sum("count").alias("ocorrencias"),
             F.count("*").alias("empenhos"),
             F.min("ano").alias("primeiro_ano"),
             F.max("ano").alias("ultimo_ano"),

@@ -141,7 +141,7 @@ def seller_monthly_margin(spark: SparkSession, source: Source) -> DataFrame:
         )
         .join(people(spark, source, "vendedor"), "id_vendedor")
     )
-    return with_rank(per_seller, ["mes"], [F.desc("lucro_bruto")], "posicao").select(
+    return with_rank(per_seller, ["mes"], "lucro_bruto", "posicao").select(
         "mes",
         "id_vendedor",
         "nome_vendedor",

@@ -7,7 +7,6 @@ from spendmart.functions.dates import month_name
 from spendmart.functions.numbers import MONEY_TOTAL, PROFIT, money_mean, money_sum
 from spendmart.operators.joins import lookup, lookup_each
 from spendmart.operators.rows import greatest_per_key, prefixed
-from spendmart.operators.running import in_numbered_order
 from spendmart.sources.tables import Source, read_table
 from spendmart.sources.views import located_addresses, people
 
@@ -68,8 +67,7 @@ def invoice_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def invoices_by_value(spark: SparkSession, source: Source) -> DataFrame:
     """All invoices in the order in which to review them: those without a value first, then the largest."""
-    invoices = _invoices(spark, source).select("id", "numero_nf", "valor")
-    return in_numbered_order(invoices, [F.desc_nulls_first("valor"), F.asc("id")], "posicao")
+    return _invoices(spark, source).select("id", "numero_nf", "valor").orderBy(F.desc_nulls_first("valor"), "id")
 
 
 def above_average_invoices(spark: SparkSession, source: Source) -> DataFrame:
@@ -153,9 +151,8 @@ def customer_addresses(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def people_directory(spark: SparkSession, source: Source) -> DataFrame:
-    """All people, numbered in the order of their names; those without a name come last."""
-    everyone = read_table(spark, source, "pessoa_fisica")
-    return in_numbered_order(everyone, [F.asc_nulls_last("nome"), F.asc("id")], "posicao")
+    """All people in the order of their names; those without a name come last."""
+    return read_table(spark, source, "pessoa_fisica").orderBy(F.asc_nulls_last("nome"), "id")
 
 
 def _invoices(spark: SparkSession, source: Source) -> DataFrame:

@@ -1 +1 @@
-SELECT row_number() OVER (ORDER BY valor DESC NULLS FIRST, id) AS posicao, id, numero_nf, valor FROM nota_fiscal
+SELECT id, numero_nf, valor FROM nota_fiscal ORDER BY valor DESC NULLS FIRST, id

@@ -1 +1 @@
-SELECT row_number() OVER (ORDER BY nome NULLS LAST, id) AS posicao, * FROM pessoa_fisica
+SELECT * FROM pessoa_fisica ORDER BY nome NULLS LAST, id

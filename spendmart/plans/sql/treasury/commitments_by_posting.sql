@@ -1,3 +1 @@
-SELECT row_number() OVER (ORDER BY posted DESC NULLS LAST, id) AS posicao, id, codigoug, codigo,
-       posted AS contabilizacao
-FROM commitments
+SELECT id, codigoug, codigo, posted AS contabilizacao FROM commitments ORDER BY posted DESC NULLS LAST, id

@@ -40,15 +40,12 @@ def fact_key_coverage(spark: SparkSession, source: Source, location: str | None
 
 def mart_row_counts(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """The stored rows of each of the nine tables, by table name."""
-    mart = _mart(spark, source, location, *DIMENSIONS)
-    if location is None:
-        mart.refresh_summary()
-    return mart.audit()
+    return _whole_mart(spark, source, location).audit()
 
 
 def mart_constraint_report(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Every declared constraint of the mart, with the stored rows that it applies to and those that break it."""
-    release = _mart(spark, source, location, *DIMENSIONS).store.latest()
+    release = _whole_mart(spark, source, location).store.latest()
     return union_all(constraint_reports(release, {table: release.read(table) for table in STAR}))
 
 
@@ -56,7 +53,7 @@ def mart_dictionary(
     spark: SparkSession, source: Source, location: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """A data dictionary from the catalog: every column with its type, descriptions and number of filled rows."""
-    stored = _mart(spark, source, location, *DIMENSIONS).store.folder.location
+    stored = _whole_mart(spark, source, location).store.folder.location
     return describe_columns(spark, open_mart(spark, stored, namespace or scratch_namespace()).namespace)
 
 
@@ -64,3 +61,10 @@ def _mart(spark: SparkSession, source: Source, location: str | None, *needed: Di
     if location:
         return Mart(spark, location)
     return load_every_row(open_mart(spark, None), Batch.read(spark, source), *needed)
+
+
+def _whole_mart(spark: SparkSession, source: Source, location: str | None) -> Mart:
+    mart = _mart(spark, source, location, *DIMENSIONS)
+    if not location:
+        mart.refresh_summary()
+    return mart

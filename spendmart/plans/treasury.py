@@ -20,10 +20,10 @@ from spendmart.functions.commitments import (
 )
 from spendmart.functions.numbers import money_or_zero, money_sum, ratio
 from spendmart.functions.text import null_if_marker
-from spendmart.mart.calendar import calendar_days, year_span
+from spendmart.mart.calendar import calendar_days
 from spendmart.operators.joins import lookup
 from spendmart.operators.rows import greatest_per_key, one_per_id, union_all
-from spendmart.operators.running import in_numbered_order
+from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_table
 from spendmart.sources.views import DOCUMENT, read_payments
 
@@ -85,9 +85,9 @@ def commitment_stages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def commitments_by_posting(spark: SparkSession, source: Source) -> DataFrame:
-    """All commitments, numbered from the most recently posted; those not posted yet come last."""
+    """All commitments, from the most recently posted; those not posted yet come last."""
     commitments = one_per_id(_commitments(spark, source), *DOCUMENT, contabilizacao=posting_date())
-    return in_numbered_order(commitments, [F.desc_nulls_last("contabilizacao"), F.asc("id")], "posicao")
+    return commitments.orderBy(F.desc_nulls_last("contabilizacao"), "id")
 
 
 def backdated_commitments(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,29 +127,30 @@ def payments_by_period(spark: SparkSession, source: Source) -> DataFrame:
 
 def unit_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Posted commitments per unit and issue day, keyed so that they join to the calendar dimension."""
-    days = _dated(_commitments(spark, source)).groupBy("codigoug", dates.date_key("day").alias("sk_tempo"))
+    days = _dated_of_units(spark, source).groupBy("codigoug", dates.date_key("day").alias("sk_tempo"))
     return days.agg(F.count("*").alias("qtd_empenhos"), money_sum("valor").alias("total"))
 
 
 def commitments_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Posted commitments per unit and named day of the week."""
-    days = _dated(_commitments(spark, source)).groupBy("codigoug", dates.weekday_name("day").alias("dia_semana"))
+    days = _dated_of_units(spark, source).groupBy("codigoug", dates.weekday_name("day").alias("dia_semana"))
     return days.agg(F.count("*").alias("qtd_empenhos"), money_sum("valor").alias("total"))
 
 
 def daily_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
-    """The amounts committed and paid on every day of the calendar, quiet days included."""
-    commitments = _commitments(spark, source)
-    flow = calendar_days(year_span(commitments)).select(F.col("data_completa").alias("day"))
-    for name, rows in {"empenhado": commitments, "pago": read_payments(spark, source)}.items():
-        daily = _dated(rows).groupBy("day").agg(F.sum("valor").alias(name))
-        flow = flow.join(daily, "day", "left").withColumn(name, money_or_zero(name))
-    return flow.withColumnRenamed("day", "data_completa")
+    """The posted amounts committed and paid on each day, quiet ones too, from the first to the last year with any."""
+    sides = {"empenhado": _commitments(spark, source), "pago": read_payments(spark, source)}
+    movements = union_all(_dated(rows).withColumnRenamed("valor", name) for name, rows in sides.items())
+    daily = movements.groupBy(F.col("day").alias("data_completa")).agg(*[F.sum(name).alias(name) for name in sides])
+    daily, year = materialize(daily, "daily-totals"), F.year("data_completa")
+    days = calendar_days(daily.agg(F.min(year).alias("first_year"), F.max(year).alias("last_year")))
+    amounts = [money_or_zero(name).alias(name) for name in sides]
+    return days.join(daily, "data_completa", "left").select("data_completa", *amounts)
 
 
 def budget_opening_delay(spark: SparkSession, source: Source) -> DataFrame:
     """How many days after 1 January each unit issued its first posted commitment of the year."""
-    years = _dated(_commitments(spark, source)).groupBy("codigoug", dates.year_start("day").alias("inicio_do_ano"))
+    years = _dated_of_units(spark, source).groupBy("codigoug", dates.year_start("day").alias("inicio_do_ano"))
     return years.agg(F.min(F.datediff("day", dates.year_start("day"))).alias("dias"))
 
 
@@ -157,7 +158,7 @@ def year_end_rush(spark: SparkSession, source: Source, last_days: int = 15) -> D
     """The share of each unit's yearly spending committed in the ``last_days`` before the budget lapses."""
     in_rush = F.datediff(dates.year_end("day"), "day") < last_days
     return (
-        _dated(_commitments(spark, source))
+        _dated_of_units(spark, source)
         .groupBy("codigoug", dates.year_end("day").alias("fim_do_ano"))
         .agg(
             money_sum("valor").alias("total"),
@@ -201,6 +202,9 @@ def _commitments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _dated(rows: DataFrame) -> DataFrame:
-    """Each posted commitment or payment that has a unit and a valid issue ``day``."""
-    usable = rows.where(is_posted() & has_unit() & issue_date().isNotNull())
-    return one_per_id(usable, "codigoug", "valor", day=issue_date())
+    """Each posted commitment or payment that has a valid issue ``day``."""
+    return one_per_id(rows.where(is_posted() & issue_date().isNotNull()), "codigoug", "valor", day=issue_date())
+
+
+def _dated_of_units(spark: SparkSession, source: Source) -> DataFrame:
+    return _dated(_commitments(spark, source).where(has_unit()))

@@ -7,7 +7,9 @@ names to DataFrames, for tables that live anywhere else.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from spendmart.functions.columns import sql_name
 from spendmart.operators.sizing import spread_if_small
 
 Source = str | Mapping[str, DataFrame]
@@ -26,6 +28,10 @@ SCHEMAS = {
         "id bigint, codigo string, ano int, codigone string, codigoug string, dataemissao string, "
         "statusdocumento string, valor decimal(18,2)"
     ),
+    "compra_direta": (
+        "id bigint, codigoug string, data_compra date, statusdocumento string, id_produto bigint, nome string, "
+        "descricao string, unidade string, quantidade decimal(18,2), preco_unitario decimal(18,2)"
+    ),
     "nota_fiscal": (
         "id bigint, numero_nf bigint, data_venda date, id_cliente bigint, id_vendedor bigint, "
         "id_forma_pagto bigint, valor decimal(18,2)"
@@ -47,7 +53,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, source: Source, name: str, *, extra_columns: bool = False) -> DataFrame:
     """One source table with its declared columns, or with every column its files have."""
     if isinstance(source, Mapping):
-        return source[name]
+        declared = [column for column in StructType.fromDDL(SCHEMAS[name]).names if column in source[name].columns]
+        return source[name] if extra_columns else source[name].select(declared)
     reader = spark.read if extra_columns else spark.read.schema(SCHEMAS[name])
     return reader.parquet(f"{source}/{name}.parquet")
 
@@ -63,10 +70,26 @@ def read_for_parsing(spark: SparkSession, source: Source) -> DataFrame:
 
 def catalog_source(spark: SparkSession, *namespaces: str) -> dict[str, DataFrame]:
     """A source of catalog tables. Each name is looked up in ``namespaces`` in order, or in the current one."""
-    source = {}
-    for name in SCHEMAS:
-        candidates = [f"{namespace}.{name}" for namespace in namespaces] or [name]
-        found = next(filter(spark.catalog.tableExists, candidates), None)
-        if found:
-            source[name] = spark.table(found)
-    return source
+    names = {}
+    for table in SCHEMAS:
+        candidates = [f"{namespace}.{table}" for namespace in namespaces] or [table]
+        if found := next(filter(spark.catalog.tableExists, candidates), None):
+            names[table] = found
+    return named_source(spark, names)
+
+
+def named_source(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
+    """A source of catalog tables or views, from the qualified or bare name of each source table.
+
+    Storage format, column order and extra columns don't matter. A missing or mistyped column raises ``ValueError``.
+    """
+    return {table: _as_declared(spark.table(name), table, name) for table, name in names.items()}
+
+
+def _as_declared(rows: DataFrame, table: str, name: str) -> DataFrame:
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[table])}
+    found = dict.fromkeys(declared, "missing") | {column.lower(): kind for column, kind in rows.dtypes}
+    faults = [f"{column} is {found[column]}, not {kind}" for column, kind in declared.items() if found[column] != kind]
+    if faults:
+        raise ValueError(f"{name} can't serve as {table}: {'; '.join(faults)}")
+    return rows.select(*declared, *[sql_name(column) for column in rows.columns if column.lower() not in declared])

@@ -1,11 +1,14 @@
 """Run a job's SQL statement in DuckDB and compare it with what Spark returned."""
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendmart.sources.tables import SCHEMAS
 from spendmart.statements import self_contained, sql_for
@@ -30,6 +33,12 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage makes."""
+    sizes = Counter(dict(tuples(rows.groupBy(F.spark_partition_id()).count())))
+    return max(sizes.values()) / sizes.total()
+
+
 def exact(source: str, statement: str) -> list[tuple]:
     """The rows of a statement that may read the library's statements as well as the source tables."""
     return tuples(run_sql(source, self_contained(statement)))
@@ -55,10 +64,11 @@ def assert_matches_statement(job: Callable, result: DataFrame, source: str) -> N
     """The result has the statement's columns, types and rows. Its generated keys are positive, unique and stable."""
     actual, expected = result.toArrow(), run_sql(source, sql_for(job))
     for key in GENERATED_KEYS.intersection(actual.column_names):
-        values = actual[key].to_pylist()
+        keyed = actual.filter(pc.field("acao") != "removido") if "acao" in actual.column_names else actual
+        values = keyed[key].to_pylist()
         assert len(set(values)) == len(values) and all(value > 0 for value in values)
         if EARLIER_KEY in actual.column_names:
-            assert all(earlier in (None, value) for earlier, value in tuples(actual.select([EARLIER_KEY, key])))
+            assert all(earlier in (None, value) for earlier, value in tuples(keyed.select([EARLIER_KEY, key])))
     stated = actual.select([name for name in actual.column_names if name not in {*GENERATED_KEYS, EARLIER_KEY}])
     assert (stated.schema.names, stated.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(tuples(stated), tuples(expected))

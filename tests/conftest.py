@@ -26,6 +26,13 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def sample_folder(name: str) -> str:
+    """A sample source under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
@@ -56,13 +63,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A source with a few thousand commitments and invoices."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
     """A source ten times the size of ``sample``, for judging estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -28,7 +28,8 @@ def applied(spark, function, values, kind="string"):
         (dates.parse_date, dict.fromkeys(["NULL", "", None])),
         (numbers.parse_integer, {"+033": 33, "-2147483648": -(2**31), "2147483648": None, "33\n": None, "3.0": None}),
         (numbers.parse_amount, {"0.000000005": Decimal("1e-8"), "1e3": 1000, "1e20": None, "1,5": None, " 1": None}),
-        (numbers.parse_amount, {"1e-400": 0, "1e-999999999": None}),
+        (numbers.parse_amount, dict.fromkeys(["1e-400", "1e-10000", "0e10000", "-.0E" + "9" * 400, "4.9e-9"], 0)),
+        (numbers.parse_amount, {"5e-9": Decimal("1e-8"), "1e999999999": None, f"0.{'0' * 10_000}25e10001": 2.5}),
         (text.person_kind, {"000.000.001-00": "FISICA", "00000000000100": "JURIDICA", "٠٠٠٠٠٠٠٠١٠٠": "JURIDICA"}),
         (text.has_valid_check_digits, dict.fromkeys(["12345678909", "11222333000181"], True)),
         (text.has_valid_check_digits, dict.fromkeys(["12345678900", "11222333000171", "11111111111", "1", ""], False)),

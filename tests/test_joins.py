@@ -1,15 +1,17 @@
 """The joins for hot keys return what plain joins return, and spread the hot key's rows."""
 
 import random
-from collections import Counter
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendmart.operators.joins import join_many, join_profile, join_within_days, lookup
-from tests.building import frame
-from tests.comparing import assert_same_rows, tuples
+from spendmart.operators.rows import row_salt
+from spendmart.plans.audit import duplicate_commitments
+from spendmart.plans.payments import commitment_payments
+from spendmart.sources.tables import read_table
+from tests.building import commitment, frame, payment
+from tests.comparing import assert_same_rows, largest_task_share, tuples
 
 
 @pytest.fixture(scope="module")
@@ -18,11 +20,6 @@ def skewed(spark):
     return frame(spark, [(row, [0, None, row][row % 3]) for row in range(3_000)], "row int, key int")
 
 
-def largest_task_share(rows):
-    sizes = Counter(task for (task,) in tuples(rows.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = frame(spark, [(key, -key) for key in range(0, 2_000, 2)] + [(0, 1), (None, 2)], "key int, value int")
@@ -48,6 +45,32 @@ def test_join_many_tiles_a_key_that_fans_out(spark, as_if_large):
     assert largest_task_share(joined) < 1 / 4
 
 
+def test_tiles_survive_broadcasts_and_the_merging_of_small_partitions(spark):
+    left = frame(spark, [(0, row) for row in range(200)], "key int, l int").coalesce(1)
+    assert largest_task_share(join_many(left, left.withColumnRenamed("l", "r"), ["key"], tile_rows=20)) < 1 / 4
+
+
+def test_copies_on_one_key_are_paid_in_many_tasks(spark, source_of):
+    source = source_of(
+        empenhos=[commitment(1, classificadores=[])] * 3_500,
+        ordem_bancaria_orcamentaria=[payment(1, "NE1", None)] * 3_500,
+        unidade_gestora=[("010", 2024)],
+    )
+    pairs = commitment_payments(spark, source)
+    assert pairs.count() == 3_500**2 and largest_task_share(pairs) < 0.4
+
+
+def test_double_entries_of_one_key_are_paired_in_many_tasks(spark, source_of):
+    pairs = duplicate_commitments(spark, source_of(empenhos=[commitment(number) for number in range(2_500)]))
+    assert pairs.count() == 2_500 * 2_499 // 2 and largest_task_share(pairs) < 0.5
+
+
+def test_a_join_is_salted_by_its_values_and_not_by_the_file_of_one_side(spark, source_of, skewed):
+    states = read_table(spark, source_of(estado=[(0, "AA")]), "estado")
+    joined = states.join(skewed, states.id == skewed.key)
+    assert joined.select(row_salt(joined)).distinct().count() == 1_000
+
+
 @pytest.mark.parametrize("max_days", [0, 7])
 def test_join_within_days_finds_exactly_the_close_pairs(spark, max_days):
     draw = random.Random(max_days)

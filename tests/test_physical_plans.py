@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from spendmart.plans import audit, creditors, flatten, payments, quality, retail, spending
+from spendmart.operators.rows import without_copies
+from spendmart.operators.sizing import partitions_for
+from spendmart.plans import associations, audit, creditors, flatten, payments, quality, retail, sales_desk, spending
+from spendmart.sources.tables import read_table
 
 
 @pytest.fixture
@@ -41,6 +44,26 @@ def test_columns_and_filters_reach_the_scan(plan_of):
     assert columns == ["id", "ano", "codigoug", "statusdocumento", "tipoalteracao", "valor", "classificadores"]
 
 
+@pytest.mark.parametrize("job", [sales_desk.people_directory, sales_desk.invoices_by_value])
+def test_a_sorted_list_takes_one_shuffle(plan_of, job):
+    assert re.findall(r"Exchange (\w+)", plan_of(job)) == ["rangepartitioning"]
+
+
+def test_copies_of_wide_rows_meet_by_id_alone(plan_of):
+    plan = plan_of(lambda spark, source: without_copies(read_table(spark, source, "empenhos")))
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["id"] and plan.count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("job", [associations.classifier_cooccurrence, quality.json_key_profile])
+def test_exploded_pieces_are_not_gathered_by_commitment_again(plan_of, job):
+    after_the_last_explode = plan_of(job).partition("Generate")[0]
+    assert "hashpartitioning(id#" not in after_the_last_explode and "collect_list" not in plan_of(job)
+
+
+def test_a_small_cache_still_uses_every_core(spark):
+    assert partitions_for(spark.range(10)) == spark.sparkContext.defaultParallelism
+
+
 def test_top_creditors_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(creditors.top_creditors_by_unit))
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from spendmart.plans import audit, flatten, nested, profiling, quality, retail, spending, warehouse
+from spendmart.plans import audit, flatten, nested, profiling, quality, retail, sales_desk, spending, warehouse
 from spendmart.sources.tables import read_table
 from tests.building import commitment, tag
 from tests.comparing import assert_matches_statement, assert_same_rows, tuples
@@ -21,6 +21,8 @@ from tests.comparing import assert_matches_statement, assert_same_rows, tuples
         (retail.category_gross_profit, ["lucro_bruto"], True),
         (retail.customers_by_city, ["qtde_clientes"], True),
         (flatten.classifier_usage, ["qtde_empenhos"], True),
+        (sales_desk.people_directory, ["nome", "id"], False),
+        (sales_desk.invoices_by_value, ["valor"], True),
     ],
 )
 def test_rows_come_sorted_with_nulls_highest(spark, sample, as_if_large, job, columns, descending):

@@ -6,9 +6,9 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from spendmart.operators.running import in_numbered_order, lower_medians, with_rank, with_running_totals
+from spendmart.operators.running import lower_medians, with_rank, with_running_totals
 from tests.building import frame
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, largest_task_share, tuples
 
 DRAW = random.Random(5)
 ROWS = [(DRAW.choice(["hot", "hot", None, f"g{DRAW.randrange(40)}"]), n, DRAW.randrange(-5, 30)) for n in range(600)]
@@ -31,12 +31,12 @@ def test_running_totals_carry_over_between_ranges(rows):
 
 def test_ties_share_a_rank(rows):
     expected = [(group, row, value, 1 + sum(other > value for other in values_of(group))) for group, row, value in ROWS]
-    assert_same_rows(tuples(with_rank(rows, ["group"], [F.desc("value")], "rank")), expected)
+    assert_same_rows(tuples(with_rank(rows, ["group"], "value", "rank")), expected)
 
 
-def test_numbered_rows_come_in_order(rows):
-    expected = [(number, *row) for number, row in enumerate(sorted(ROWS, key=lambda row: (-row[2], row[1])), start=1)]
-    assert tuples(in_numbered_order(rows, [F.desc("value"), F.asc("row")], "number")) == expected
+def test_rows_that_all_tie_are_spread_over_tasks(rows):
+    ranked = with_rank(rows.withColumns({"group": F.lit("one"), "value": F.lit(0)}), ["group"], "value", "rank")
+    assert largest_task_share(ranked) < 0.5
 
 
 def test_lower_medians(rows):
