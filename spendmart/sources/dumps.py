@@ -1,8 +1,9 @@
 """Land CSV dumps of the source tables as typed Parquet tables, without losing or changing a value.
 
-The dialect is that of a database's CSV export: UTF-8 with a header, quotes doubled inside quoted
-values, line breaks allowed in them, null as an empty field and empty text as ``""``. Because a value
-may span lines, each file is read by one task: deliver a large dump as many files.
+The dialect is that of a database's CSV export: UTF-8 with a header, quotes doubled inside quoted values, null
+as an empty field and empty text as ``""``. Backslashes, line feeds and carriage returns in a value are escaped with
+a backslash, so every record is one line and a file of any size is read by many tasks. A dump with raw line breaks
+in its values can be read with ``multi_line``, but then each file is one task's work.
 """
 
 from uuid import uuid4
@@ -21,8 +22,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_LINE_BREAKS = {"\n": r"\n", "\r": r"\r"}
 _STRICT_READING = {
-    "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -31,23 +32,48 @@ _STRICT_READING = {
 }
 
 
-def read_dump(spark: SparkSession, dump: str, table: str) -> DataFrame:
+def write_dump(rows: DataFrame, dump: str) -> None:
+    """Write a table as a new folder of CSV files that ``read_dump`` reads back unchanged."""
+    escaped = {name: _escaped(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
+    rows.withColumns(escaped).write.options(**DIALECT).csv(dump)
+
+
+def read_dump(spark: SparkSession, dump: str, table: str, multi_line: bool = False) -> DataFrame:
     """The dump's rows in the table's declared types. Reading fails on a header, record or value that doesn't fit."""
     schema = StructType.fromDDL(SCHEMAS[table])
     # Spark turns a value into null if it equals the null text. One that no dump can contain keeps "" apart from null.
-    reader = spark.read.options(**DIALECT, **_STRICT_READING, nullValue=uuid4().hex)
+    reader = spark.read.options(**DIALECT, **_STRICT_READING, multiLine=multi_line, nullValue=uuid4().hex)
     texts = reader.schema(StructType([StructField(field.name, StringType()) for field in schema])).csv(dump)
+    if not multi_line:
+        escaped = [field.name for field in schema if isinstance(field.dataType, StringType)]
+        texts = texts.withColumns({name: _unescaped(F.col(name)) for name in escaped})
     return texts.select(*[_exactly(field).alias(field.name) for field in schema])
 
 
-def land_dump(spark: SparkSession, dump: str, table: str, source_folder: str) -> DataFrame:
+def land_dump(spark: SparkSession, dump: str, table: str, source_folder: str, multi_line: bool = False) -> DataFrame:
     """Write the dump as a new table of a source folder, and return that table."""
-    rows = read_dump(spark, dump, table)
+    rows = read_dump(spark, dump, table, multi_line)
     location = f"{source_folder}/{table}.parquet"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def _escaped(text: Column) -> Column:
+    for character, escape in {"\\": r"\\", **_LINE_BREAKS}.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    def with_line_breaks(piece: Column) -> Column:
+        for character, escape in _LINE_BREAKS.items():
+            piece = F.replace(piece, F.lit(escape), F.lit(character))
+        return piece
+
+    between_backslashes = F.split(text, r"\\\\")
+    return F.array_join(F.transform(between_backslashes, with_line_breaks), "\\")
+
+
 def _exactly(field: StructField) -> Column:
     """Convert one column. The CSV reader itself would round ``1.005`` and read ``1,5`` as 15."""
     text, data_type = F.col(field.name), field.dataType

@@ -8,18 +8,31 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from spendmart.sources.dumps import DIALECT, land_dump, read_dump
+from spendmart.sources.dumps import DIALECT, land_dump, read_dump, write_dump
 from tests.building import frame
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, largest_task_share, tuples
 
 
-def test_any_text_survives_a_dump(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_any_text_survives_a_dump(spark, tmp_path, multi_line):
     draw = random.Random(9)
-    pieces = ["", '""', '\\"', "\r\n", "007", "NULL", *" ,\"\\\n\r\t\0#'ç😀﻿"]
+    pieces = ["", '""', '\\"', "\r\n", "n", "r", "007", "NULL", *" ,\"\\\n\r\t\0#'ç😀﻿"]
     names = [None, *pieces, "x" * 300_000, *["".join(draw.choices(pieces, k=4)) for _ in range(2_000)]]
     rows = [(name, number, *[draw.choice(names[:20]) for _ in range(4)], name) for number, name in enumerate(names)]
-    frame(spark, rows, "unidade_gestora").write.options(**DIALECT).csv(str(tmp_path / "dump"))
-    assert_same_rows(tuples(land_dump(spark, str(tmp_path / "dump"), "unidade_gestora", str(tmp_path))), rows)
+    registry, dump = frame(spark, rows, "unidade_gestora"), str(tmp_path / "dump")
+    if multi_line:
+        registry.write.options(**DIALECT).csv(dump)
+    else:
+        write_dump(registry, dump)
+    assert_same_rows(tuples(land_dump(spark, dump, "unidade_gestora", str(tmp_path), multi_line)), rows)
+
+
+def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tmp_path):
+    rows, small_splits = [(number, f"line\nbreak {number}") for number in range(5_000)], spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    write_dump(frame(spark, rows, "estado").coalesce(1), str(tmp_path / "dump"))
+    read = read_dump(small_splits, str(tmp_path / "dump"), "estado")
+    assert sorted(tuples(read)) == rows and largest_task_share(read) < 0.3
 
 
 HEADER = "id,numero_nf,data_venda,id_cliente,id_vendedor,id_forma_pagto,valor"
