@@ -1,12 +1,15 @@
 """Anomaly scores that say what is unusual about a commitment, so that an auditor knows where to look.
 
-Each *aspect* compares one value of a commitment with the values of its peers: its amount among those of
-the same expense nature, its creditor among those of the same unit, and so on. The aspect's surprise is
-how many bits rarer the value is than a typical peer's, or 0 if it isn't rarer. A value is thus no
-surprise where all values are rare, or where there are few peers. The score is the sum over the aspects.
+Each *aspect* compares one trait of a commitment with those of its peers: its amount among those of the same
+expense nature, its creditor among those of the same unit, and so on. The aspect's surprise, in bits, is
+
+* for a category, how much rarer it is than a typical peer's, so it is no surprise where all values are rare;
+* for a quantity, how far it lies from the peers' median, on a logarithmic scale and in units of their spread.
+
+The fewer peers a commitment has, the more it is compared with the whole table instead. The score is the sum.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import (
@@ -20,49 +23,64 @@ from spendmart.functions.commitments import (
     posting_date,
 )
 from spendmart.functions.dates import is_weekend
-from spendmart.functions.numbers import magnitude
-from spendmart.operators.joins import lookup
+from spendmart.operators.joins import lookup, lookup_each
 from spendmart.operators.rows import one_per_id, with_computed
 from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_for_parsing
 
-# Each aspect's name, the trait that it judges and the trait that defines the peers.
+# Each aspect's name, the trait that it judges and the trait that defines the peers. Of equals, the first is reported.
 ASPECTS = {
     "valor_na_natureza": ("size", "nature"),
     "valor_no_credor": ("size", "documento"),
     "credor_na_unidade": ("documento", "codigo_ug"),
     "natureza_no_credor": ("nature", "documento"),
     "natureza_na_unidade": ("nature", "codigo_ug"),
+    "unidade_no_ano": ("codigo_ug", "ano"),
     "fonte_na_unidade": ("funding", "codigo_ug"),
     "modalidade_na_natureza": ("modalidade", "nature"),
     "dia_na_unidade": ("on_weekend", "codigo_ug"),
     "prazo_na_unidade": ("posting_lag", "codigo_ug"),
 }
+QUANTITIES = ("size", "posting_lag")
+# With this many other peers, a commitment is judged by them and by the whole table in equal parts.
+EVEN_PEERS = 5
+# Quantities are measured in steps of 1%. There are only a few thousand steps, so exact quartiles need little memory.
+STEPS_PER_LOG_UNIT = 100
+MIN_SPREAD_STEPS = 25
+
 _OBSERVATION = ["aspect", "peers", "value"]
 
 
 def commitment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every commitment with its score, the aspect that surprises most (null if none does) and that aspect's part."""
-    traits = _traits(read_for_parsing(spark, source))
-    # Values are hashed so that all aspects fit one column, and so that null is a value like any other.
-    per_aspect = [
-        F.when(F.isnotnull(peers), F.struct(F.lit(aspect), F.xxhash64(peers), F.xxhash64(trait)))
-        for aspect, (trait, peers) in ASPECTS.items()
-    ]
-    observations = traits.select("id", F.inline(F.array_compact(F.array(*per_aspect))).alias(*_OBSERVATION))
 
+    def observation(aspect: int, trait: str, peers: str) -> Column:
+        # Categories are hashed so that all aspects fit one column, and so that null is a category like any other.
+        value = F.col(trait) if trait in QUANTITIES else F.xxhash64(trait)
+        return F.struct(F.lit(aspect).alias("aspect"), F.xxhash64(peers).alias("peers"), value.alias("value"))
+
+    traits = _traits(read_for_parsing(spark, source))
+    per_aspect = [observation(number, *aspect) for number, aspect in enumerate(ASPECTS.values())]
+    observations = traits.select("id", F.inline(F.array(*per_aspect))).where(F.isnotnull("value"))
     counts = materialize(observations.groupBy(_OBSERVATION).count(), "value-counts")
-    bits = F.log2("count")
-    typical_bits = F.sum(F.col("count") * bits) / F.sum("count")
-    typical = counts.groupBy("aspect", "peers").agg(typical_bits.alias("typical_bits"))
-    surprise = (F.col("typical_bits") - bits).cast("decimal(8,4)")
-    rare = lookup(counts, typical, ["aspect", "peers"]).where(surprise > 0)
-    surprises = rare.select(*_OBSERVATION, surprise.alias("surprise"))
 
+    norms = [
+        (materialize(counts.groupBy(group).agg(_norm().alias(name)), "norms"), group, "inner")
+        for name, group in {"of_peers": ["aspect", "peers"], "of_all": ["aspect"]}.items()
+    ]
+    trust = (F.col("of_peers.rows") - 1) / (F.col("of_peers.rows") - 1 + EVEN_PEERS)
+    among_peers, among_all = _surprise(F.col("of_peers"), F.col("count")), _surprise(F.col("of_all"), F.col("overall"))
+    # As decimals, the parts add up to the same score in any order.
+    surprise = (trust * among_peers + (1 - trust) * among_all).cast("decimal(8,4)").alias("surprise")
+    overall = counts.groupBy("aspect", "value").agg(F.sum("count").alias("overall"))
+    judged = lookup_each(counts, [*norms, (overall, ["aspect", "value"], "inner")])
+    surprises = judged.select(*_OBSERVATION, surprise).where(F.col("surprise") > 0)
+
+    most = F.struct("surprise", -F.col("aspect"), F.lit(list(ASPECTS))[F.col("aspect")].alias("aspect"))
     scores = (
         lookup(observations, materialize(surprises, "surprises"), _OBSERVATION)
         .groupBy("id")
-        .agg(F.sum("surprise").alias("score"), F.max(F.struct("surprise", "aspect")).alias("most"))
+        .agg(F.sum("surprise").alias("score"), F.max(most).alias("most"))
     )
     return traits.join(scores, "id", "left").select(
         "id",
@@ -75,19 +93,46 @@ def commitment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _norm() -> Column:
+    """Aggregate: what is usual among some counted values."""
+    rows = F.sum("count")
+    return F.struct(
+        rows.alias("rows"),
+        (F.sum(F.col("count") * F.log2("count")) / rows - F.log2(rows)).alias("typical_log_share"),
+        F.percentile(F.when(_is_quantity(), F.col("value")), [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
+    )
+
+
+def _is_quantity() -> Column:
+    return F.col("aspect").isin([number for number, (trait, _) in enumerate(ASPECTS.values()) if trait in QUANTITIES])
+
+
+def _surprise(norm: Column, holders: Column) -> Column:
+    """The surprise of a value that ``holders`` of the norm's rows have. It is 0 within one spread of the median."""
+    low, median, high = (norm.quartiles[index] for index in range(3))
+    distance = (F.col("value") - median) / F.greatest(high - low, F.lit(MIN_SPREAD_STEPS))
+    rarity = norm.typical_log_share - F.log2(holders / norm.rows)
+    return F.greatest(F.when(_is_quantity(), F.log2((1 + distance**2) / 2)).otherwise(rarity), F.lit(0))
+
+
+def _steps(quantity: Column) -> Column:
+    return F.round(F.signum(quantity) * F.log1p(F.abs(quantity)) * STEPS_PER_LOG_UNIT).cast("bigint")
+
+
 def _traits(commitments: DataFrame) -> DataFrame:
     tags = classifiers(commitments, NAME, types=[EXPENSE_NATURE, FUNDING_SOURCE])
     parsed = with_computed(commitments, classificadores=tags)
     traits = one_per_id(
         parsed,
+        "ano",
         "valor",
         "modalidade",
         codigo_ug=F.col("codigoug"),
         documento=creditor_id(),
-        size=magnitude("valor"),
+        size=_steps(F.col("valor")),
         nature=classifier_code(parsed, EXPENSE_NATURE),
         funding=classifier_code(parsed, FUNDING_SOURCE),
         on_weekend=is_weekend(issue_date()),
-        posting_lag=magnitude(F.datediff(posting_date(), issue_date())),
+        posting_lag=_steps(F.datediff(posting_date(), issue_date())),
     )
     return materialize(traits, "traits")

@@ -1,36 +1,45 @@
-"""One catalogue of goods out of the product ids, names and descriptions on the commitments.
+"""One catalogue of goods out of many product ids, and the prices that units pay for each good.
 
-Two product ids are the same good if a chain of these links connects them:
-
-* they were bought under the same *label*: the name, or lacking one the start of the description, with
-  case, accents, punctuation, word order and a revision mark such as ``II`` taken out;
-* their labels are long enough to be told apart, differ by one typing slip and have the same digits.
+``operators.matching`` says when two ids are the same good. Copies of a purchase count once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.functions.commitments import PRODUCT_DESCRIPTION, PRODUCT_NAME, SUPPLY_UNIT, has_unit, products
+from spendmart.functions.commitments import (
+    PRODUCT_DESCRIPTION,
+    PRODUCT_NAME,
+    SUPPLY_UNIT,
+    has_unit,
+    is_posted,
+    products,
+)
 from spendmart.functions.numbers import ratio
-from spendmart.functions.text import digits_only, fold, null_if_empty
-from spendmart.operators.graph import connected_components
-from spendmart.operators.joins import lookup, lookup_each
+from spendmart.functions.text import null_if_empty
+from spendmart.operators.joins import lookup
+from spendmart.operators.matching import same_goods
+from spendmart.operators.rows import union_all
 from spendmart.operators.running import lower_medians
-from spendmart.operators.similarity import near_pairs
 from spendmart.sources.scratch import materialize
-from spendmart.sources.tables import Source, read_for_parsing
-
-MIN_LABEL_FOR_SLIPS = 12
+from spendmart.sources.tables import Source, read_for_parsing, read_table
 
 
 def product_catalog_consolidation(spark: SparkSession, source: Source) -> DataFrame:
     """Each product id with its usual name and its good, which is named after the good's most bought id."""
-    return consolidate(_purchases(read_for_parsing(spark, source)))
+    return consolidate(_committed_purchases(spark, source))
+
+
+def direct_purchase_catalog(spark: SparkSession, source: Source) -> DataFrame:
+    """Like ``product_catalog_consolidation``, for the commitments' products and the units' own catalogues together."""
+    return consolidate(union_all([_committed_purchases(spark, source), _direct_purchases(spark, source)]))
 
 
 def unit_price_comparison(spark: SparkSession, source: Source) -> DataFrame:
-    """Each spending unit's median price for a good and supply unit, against the median of all units."""
-    purchases = _purchases(read_for_parsing(spark, source))
+    """Each spending unit's median price for a good and supply unit, against the median of all units.
+
+    It covers the products on commitments and the posted direct purchases.
+    """
+    purchases = union_all([_committed_purchases(spark, source), _direct_purchases(spark, source).where(is_posted())])
     goods = materialize(consolidate(purchases).select("id_produto", "grupo", "nome_grupo"), "goods")
     priced = lookup(purchases.where(has_unit() & (F.col("price") > 0)), goods, "id_produto").select(
         F.struct("grupo", "nome_grupo", "unidade").alias("good"), F.col("codigoug").alias("codigo_ug"), "price"
@@ -52,51 +61,55 @@ def unit_price_comparison(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def consolidate(purchases: DataFrame) -> DataFrame:
-    """Group the products of a table with one ``(id_produto, name)`` row per purchase."""
-    names = purchases.groupBy("id_produto", "name").count().withColumn("label", _label(F.col("name")))
-    names = materialize(names, "product-names")
-    labels = names.dropna(subset="label").groupBy("label").agg(F.min("id_produto").alias("first_id"))
-    labels = materialize(labels, "labels")
-
-    same_label = lookup(names, labels, "label").select("id_produto", "first_id")
-    slips = near_pairs(labels.select("label").where(F.length("label") >= MIN_LABEL_FOR_SLIPS))
-    slips = materialize(slips.where((F.col("distance") == 1) & (digits_only("a") == digits_only("b"))), "slips")
-    similar_label = lookup_each(slips, [(labels.toDF(end, f"{end}_id"), end, "inner") for end in ("a", "b")])
-    components = connected_components(same_label.union(similar_label.select("a_id", "b_id")))
-
+    """Group the products of a table with one ``(id_produto, name, description)`` row per purchase."""
+    goods = same_goods(purchases.select("id_produto", "name", "description")).toDF("id_produto", "good")
     usual_name = F.max_by("name", F.struct(F.isnotnull("name"), "count", "name"))
     members = materialize(
-        names.groupBy("id_produto")
+        purchases.groupBy("id_produto", "name")
+        .count()
+        .groupBy("id_produto")
         .agg(usual_name.alias("nome_produto"), F.sum("count").alias("compras"))
-        .join(components.withColumnRenamed("node", "id_produto"), "id_produto", "left")
-        .withColumn("component", F.coalesce("component", "id_produto")),
+        .join(goods, "id_produto"),
         "members",
     )
-    most_bought = F.struct("compras", -F.col("id_produto").cast("bigint"))
-    goods = members.groupBy("component").agg(
+    most_bought = F.struct("compras", F.bitwise_not("id_produto"))
+    named_goods = members.groupBy("good").agg(
         F.max_by("id_produto", most_bought).alias("grupo"),
         F.max_by("nome_produto", most_bought).alias("nome_grupo"),
         F.count("*").alias("produtos_no_grupo"),
     )
-    return lookup(members, goods, "component").drop("component")
+    return lookup(members, named_goods, "good").drop("good")
 
 
-def _purchases(commitments: DataFrame) -> DataFrame:
+def _committed_purchases(spark: SparkSession, source: Source) -> DataFrame:
+    commitments, product = read_for_parsing(spark, source), F.col("product")
     bought = products(commitments, "id", PRODUCT_NAME, PRODUCT_DESCRIPTION, SUPPLY_UNIT, "precoUnitario")
-    product = F.col("product")
-    headline = F.regexp_extract(product[PRODUCT_DESCRIPTION], r"\A(?:[^,;\n]|,[0-9])*+", 0)
     purchases = commitments.select("id", "codigoug", F.posexplode(bought).alias("position", "product")).select(
         "id",
         "position",
         "codigoug",
         product["id"].alias("id_produto"),
-        F.coalesce(product[PRODUCT_NAME], headline).alias("name"),
-        null_if_empty(F.upper(F.trim(product[SUPPLY_UNIT]))).alias("unidade"),
+        product[PRODUCT_NAME].alias("name"),
+        product[PRODUCT_DESCRIPTION].alias("description"),
+        _supply_unit(product[SUPPLY_UNIT]),
         product["precoUnitario"].alias("price"),
     )
-    return materialize(purchases.where(F.isnotnull("id_produto")).distinct(), "purchases")
+    return materialize(purchases.where(F.isnotnull("id_produto")).dropDuplicates(["id", "position"]), "purchases")
+
+
+def _direct_purchases(spark: SparkSession, source: Source) -> DataFrame:
+    purchases = read_table(spark, source, "compra_direta").select(
+        "id",
+        "codigoug",
+        "statusdocumento",
+        "id_produto",
+        F.col("nome").alias("name"),
+        F.col("descricao").alias("description"),
+        _supply_unit(F.col("unidade")),
+        F.col("preco_unitario").alias("price"),
+    )
+    return materialize(purchases.where(F.isnotnull("id_produto")).dropDuplicates(["id"]), "direct-purchases")
 
 
-def _label(name: Column) -> Column:
-    words = F.split(F.regexp_replace(fold(name), r" (ii|iii|iv)\z", ""), " ")
-    return null_if_empty(F.array_join(F.sort_array(words), " "))
+def _supply_unit(text: Column) -> Column:
+    return null_if_empty(F.upper(F.trim(text))).alias("unidade")

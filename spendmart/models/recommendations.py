@@ -1,9 +1,8 @@
-"""Product recommendations from what customers buy just before and after each product.
+"""Product recommendations from the tastes that each customer's purchases fall in.
 
-The model is a set of rules "after this product comes that one" with their confidence, learnt from
-purchases that are close in a customer's history, blended with overall popularity. Its cost is linear
-in the purchases: no customer's products are paired with each other in full, and no customer is scored
-against the whole catalogue.
+A *taste* is a community of products that the same customers buy. A product's score is the chance that it is the
+customer's next purchase, if they pick a taste as they have so far and then a product of it by popularity.
+Every purchase counts alike, however long its history, and no purchases are paired with each other.
 """
 
 from datetime import date
@@ -11,98 +10,74 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendmart.operators.joins import lookup
-from spendmart.operators.rows import union_all
+from spendmart.operators.communities import bipartite_communities
+from spendmart.operators.joins import lookup, lookup_each
+from spendmart.operators.merge import unseen
 from spendmart.operators.running import with_running_totals
-from spendmart.operators.sizing import spread_if_small
 from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_table
 
-# Purchases this many steps apart, or fewer, count as evidence for a rule.
-CONTEXT_STEPS = 4
-# Longer histories are dealt into several of about this length, so that no task sorts a huge one.
-HISTORY_LENGTH = 1_000
-MIN_CONFIDENCE = 0.02
-# Added to each product's evidence, so that a rule seen once or twice doesn't look certain.
-PRIOR_EVIDENCE = 10
+# Each history is taken to have this many more purchases that follow overall popularity.
+PRIOR_PURCHASES = 10
 
 
 def product_recommendations(
     spark: SparkSession, source: Source, before: date = date(2025, 1, 1), per_customer: int = 5
 ) -> DataFrame:
-    """For each customer, the best-scoring products that they hadn't bought yet, from the sales ``before`` a day."""
-    purchases = _first_purchases(spark, source, before)
-    popularity = _popularity(purchases)
-    owned = materialize(lookup(purchases, popularity.drop("share"), "id_produto").drop("id_produto"), "owned")
-    suggested = lookup(spread_if_small(owned, "id_cliente"), _rules(owned), "product").select(
-        "id_cliente", F.col("suggestion").alias("product"), "confidence"
-    )
-    excluded = owned.select("id_cliente", "product", F.lit(True).alias("owned"))
-    candidates = (
-        union_all([suggested, _bestsellers_lacked(owned, per_customer), excluded])
-        .groupBy("id_cliente", "product")
-        .agg(F.sum("confidence").alias("confidence"), F.bool_or("owned").alias("owned"))
-        .where(F.isnull("owned"))
-    )
-    place = F.row_number().over(Window.partitionBy("id_cliente").orderBy(F.desc("pontuacao"), "product"))
+    """For each customer, the best-scoring products that they hadn't bought yet, from the sales ``before`` a day.
+
+    Within a taste, and outside all of a customer's tastes, scores follow popularity. So the best products are among
+    the first few unbought ones of those lists, and the result is that of scoring the whole catalogue.
+    """
+    purchases = _purchases(spark, source, before)
+    products = _ranked_products(purchases)
+    owned = materialize(lookup(purchases, products.drop("share", "taste_share"), "id_produto"), "owned")
+    lists = [["taste", "taste_place"], ["place"]]
+    in_tastes, overall = (lookup(_first_lacked(owned, columns, per_customer), products, columns) for columns in lists)
+    candidates = materialize(in_tastes.unionByName(overall).distinct(), "candidates")
+
+    in_taste = owned.groupBy("id_cliente", "taste").agg(F.count("*").alias("in_taste"))
+    in_all = owned.groupBy("id_cliente").agg(F.count("*").alias("in_all"))
+    chances = F.zeroifnull("in_taste") * F.col("taste_share") + PRIOR_PURCHASES * F.col("share")
+    position = F.row_number().over(Window.partitionBy("id_cliente").orderBy(F.desc("pontuacao"), "place"))
     return (
-        lookup(materialize(candidates, "candidates"), popularity, "product")
-        .withColumn("pontuacao", F.zeroifnull("confidence").cast("double") + F.col("share"))
-        .select("id_cliente", place.alias("posicao"), "id_produto", "pontuacao")
+        lookup_each(candidates, [(in_taste, ["id_cliente", "taste"], "left"), (in_all, "id_cliente", "inner")])
+        .withColumn("pontuacao", chances / (F.col("in_all") + PRIOR_PURCHASES))
+        .select("id_cliente", position.alias("posicao"), "id_produto", "pontuacao")
         .where(F.col("posicao") <= per_customer)
     )
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the purchases, and its place by that share, which other steps call ``product``."""
-    buyers, order = purchases.groupBy("id_produto").count(), [F.desc("count"), F.asc("id_produto")]
-    ranked = with_running_totals(buyers, [], order, places=F.lit(1), purchases=F.col("count"))
-    share = F.col("count") / F.col("purchases_total")
-    popularity = ranked.select("id_produto", F.col("places_so_far").alias("product"), share.alias("share"))
-    return materialize(popularity, "popularity")
-
-
-def _bestsellers_lacked(owned: DataFrame, wanted: int) -> DataFrame:
-    """Places that include each customer's ``wanted`` most popular unbought products.
-
-    Those are at the very top or right behind a product that the customer owns, so no search is needed.
-    """
-    top = owned.select("id_cliente", F.lit(0).alias("product")).distinct()
-    behind = F.explode(F.sequence(F.col("product") + 1, F.col("product") + wanted))
-    return union_all([top, owned]).select("id_cliente", behind.alias("product"))
-
-
-def _first_purchases(spark: SparkSession, source: Source, before: date) -> DataFrame:
-    """One row per customer and product, with the ``day`` they first bought it."""
+def _purchases(spark: SparkSession, source: Source, before: date) -> DataFrame:
+    """One row for each product and customer who bought it."""
     invoices = (
         read_table(spark, source, "nota_fiscal")
         .where(F.isnotnull("id_cliente") & (F.col("data_venda") < before))
-        .select(F.col("id").alias("id_nota_fiscal"), "id_cliente", "data_venda")
+        .select(F.col("id").alias("id_nota_fiscal"), "id_cliente")
     )
     lines = read_table(spark, source, "item_nota_fiscal").where(F.col("quantidade") > 0)
     sales = lookup(lines.select("id_nota_fiscal", "id_produto").dropna(), invoices, "id_nota_fiscal")
-    return materialize(sales.groupBy("id_cliente", "id_produto").agg(F.min("data_venda").alias("day")), "purchases")
-
-
-def _rules(owned: DataFrame) -> DataFrame:
-    """``(product, suggestion, confidence)``. A product's confidences add up to less than 1, which bounds its rules."""
-    long_histories = owned.groupBy("id_cliente").count().where(F.col("count") > HISTORY_LENGTH)
-    shuffled = F.xxhash64("id_cliente", "product")
-    hand = F.pmod(shuffled, F.ceil(F.col("count") / HISTORY_LENGTH))
-    history = Window.partitionBy("id_cliente", hand).orderBy("day", shuffled)
-    following = F.array(*[F.lead("product", step).over(history) for step in range(1, CONTEXT_STEPS + 1)])
-    evidence = materialize(
-        lookup(owned, long_histories, "id_cliente", "left")
-        .select("product", following.alias("following"))
-        .select("product", F.explode("following").alias("other"))
-        .dropna()
-        .select(F.stack(F.lit(2), "product", "other", "other", "product").alias("product", "suggestion"))
-        .groupBy("product", "suggestion")
-        .count(),
-        "evidence",
-    )
-    totals = evidence.groupBy("product").agg(F.sum("count").alias("total"))
-    # As decimals, confidences add up to the same score in any order, so ties always break the same way.
-    confidence = (F.col("count") / (F.col("total") + PRIOR_EVIDENCE)).cast("decimal(8,7)")
-    rules = lookup(evidence, totals, "product").select("product", "suggestion", confidence.alias("confidence"))
-    return materialize(rules.where(F.col("confidence") >= MIN_CONFIDENCE), "rules")
+    return materialize(sales.select("id_produto", "id_cliente").distinct(), "purchases")
+
+
+def _ranked_products(purchases: DataFrame) -> DataFrame:
+    """Each product's ``taste``, and its place and share by number of buyers, both overall and within the taste."""
+    tastes = bipartite_communities(purchases).toDF("id_produto", "taste")
+    products, buyers = purchases.groupBy("id_produto").count().join(tastes, "id_produto"), F.col("count")
+    order = [buyers.desc(), F.asc("id_produto")]
+    for prefix, group in {"": [], "taste_": ["taste"]}.items():
+        ranked = with_running_totals(products, group, order, ones=F.lit(1), buyers=buyers)
+        place, share = F.col("ones_so_far"), buyers / F.col("buyers_total")
+        products = ranked.select(*products.columns, place.alias(f"{prefix}place"), share.alias(f"{prefix}share"))
+    return materialize(products.drop("count"), "products")
+
+
+def _first_lacked(owned: DataFrame, columns: list[str], wanted: int) -> DataFrame:
+    """Unowned places in ranked lists, among them each customer's first ``wanted``. The place is the last column.
+
+    Those are at the very top or right behind a place that the customer owns, so no search is needed.
+    """
+    place, taken = columns[-1], owned.select("id_cliente", *columns)
+    behind = F.explode(F.sequence(F.col(place) + 1, F.col(place) + wanted))
+    starts = taken.union(taken.withColumn(place, F.lit(0)).distinct())
+    return unseen(starts.withColumn(place, behind), taken, taken.columns)

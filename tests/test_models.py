@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendmart.models import anomalies, catalogue, predictions
-from spendmart.models.recommendations import product_recommendations
+from spendmart.models.recommendations import PRIOR_PURCHASES, product_recommendations
 from spendmart.models.segments import MEASURES, creditor_segments
 from spendmart.sources.tables import read_table
 from tests.building import commitment, payment, product, tag
@@ -148,6 +148,31 @@ def test_a_customer_who_has_nearly_everything_gets_the_rest(spark, source_of, as
     assert sorted(tuples(found.select("id_cliente", "id_produto"))) == [(2, 0), (2, 1)]
 
 
+def test_a_long_history_counts_like_a_short_one(spark, source_of):
+    # Two tastes, of 30 and of 3,000 products. In each, four customers own everything and a fifth lacks one product.
+    tastes = {0: range(30), 10: range(100, 3_100)}
+    lines = [(first + n, item, 1) for first, items in tastes.items() for n in range(5) for item in items[n // 4 :]]
+    lines += [(100 + item % 5_000, 10_000 + item, 1) for item in range(100_000)]
+    invoices = [(customer, None, date(2024, 1, 1), customer) for customer in {line[0] for line in lines}]
+    found = product_recommendations(spark, source_of(nota_fiscal=invoices, item_nota_fiscal=lines))
+    best = found.where("posicao = 1 AND id_cliente IN (4, 14)").select("id_produto", "pontuacao")
+
+    def score(size):
+        return ((size - 1) * 4 / (5 * size - 1) + PRIOR_PURCHASES * 4 / len(lines)) / (size - 1 + PRIOR_PURCHASES)
+
+    assert dict(tuples(best)) == pytest.approx({0: score(30), 100: score(3_000)})
+
+
+def test_anomalies_rank_by_degree_even_without_peers(spark, source_of):
+    strange = {"codigoug": "new", "codigocredor": "new", "classificadores": [tag(33, "new")]}
+    planted = [commitment(100, valor=400), commitment(101, valor=90_000), commitment(102, valor=9_000_000_000)]
+    planted.append(commitment(103, valor=9_000_000_000, datacontabilizacao="2021-03-03", **strange))
+    rows = [commitment(number, valor=110 + number) for number in range(60)] + planted
+    scored = anomalies.commitment_anomaly_scores(spark, source_of(empenhos=rows))
+    scores = dict(tuples(scored.select("id", "pontuacao")))
+    assert max(scores[number] for number in range(60)) < scores[100] < scores[101] < scores[102] < scores[103]
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, source_of, as_if_large):
     planted = [commitment(100, valor=9_000_000), commitment(101, modalidade=None), commitment(102, codigocredor="7")]
     rows = [commitment(number, valor=110 + number) for number in range(60)] + planted + planted
@@ -184,3 +209,20 @@ def test_prices_are_compared_across_the_ids_of_a_good(spark, purchases):
         (1, "FEIJÃO PRETO 1KG", "UN", "010", 2, 8, 3, 10, 0.8),
         (1, "FEIJÃO PRETO 1KG", "UN", "020", 1, 20, 3, 10, 2.0),
     ]
+
+
+def test_the_sample_commitments_have_no_two_ids_for_one_good(spark, large_sample):
+    goods = catalogue.product_catalog_consolidation(spark, large_sample)
+    assert tuples(goods.select("produtos_no_grupo").distinct()) == [(1,)]
+
+
+def test_direct_purchases_join_the_goods_of_the_commitments(spark, sample):
+    goods = dict(tuples(catalogue.direct_purchase_catalog(spark, sample).select("id_produto", "grupo")))
+    same_description = """
+        SELECT list(DISTINCT id_produto) FROM (
+            SELECT id_produto, descricao FROM compra_direta
+            UNION SELECT product_id, element ->> 'descricaoProdutoGenerico' FROM purchases)
+        WHERE id_produto IS NOT NULL AND length(descricao) > 10 GROUP BY strip_accents(lower(descricao))"""
+    alike = [ids for (ids,) in exact(sample, same_description)]
+    assert sum(len({goods[each] for each in ids}) - 1 for ids in alike) <= 0.01 * sum(len(ids) - 1 for ids in alike)
+    assert max(Counter(good for product_id, good in goods.items() if product_id < 2**31).values()) == 1
