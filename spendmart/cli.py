@@ -11,14 +11,19 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from spendmart.jobs import batch_jobs
+from spendmart.mart.compaction import FILE_BYTES
+from spendmart.mart.dimensions import Batch
 from spendmart.mart.load import CalendarGrowth, LoadPolicy, Unfit
 from spendmart.mart.star import Mart
 from spendmart.mart.validation import BatchRefused
+from spendmart.plans.publishing import publish_workload
+from spendmart.plans.upkeep import restate_and_compare
 from spendmart.plans.warehouse import mart_load
 from spendmart.session import build_session
 from spendmart.sources.dumps import land_dump
 from spendmart.sources.scratch import discard_scratch
-from spendmart.sources.tables import SCHEMAS, read_table
+from spendmart.sources.tables import SCHEMAS, Source, catalog_source, read_table
+from spendmart.sources.views import PAYMENTS
 from spendmart.streaming.inbox import read_inbox
 from spendmart.streaming.mart_feed import feed_mart
 
@@ -71,7 +76,7 @@ def _list() -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a batch job, and write its result as Parquet or show its first rows."""
-    result = batch_jobs()[arguments.job](spark, arguments.source, **arguments.options)
+    result = batch_jobs()[arguments.job](spark, _source(spark, arguments), **arguments.options)
     if arguments.explain:
         result.explain("formatted")
     if arguments.output:
@@ -82,38 +87,70 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Land a CSV dump as a new table of the source folder."""
-    print(f"{land_dump(spark, arguments.dump, arguments.table, arguments.source).count()} rows landed")
+    landed = land_dump(spark, arguments.dump, arguments.table, arguments.source, arguments.multi_line)
+    print(f"{landed.count()} rows landed")
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the source into the mart, refresh the summary and show the row counts."""
     policy = LoadPolicy(Unfit(arguments.unfit), CalendarGrowth(arguments.calendar))
-    mart_load(spark, arguments.source, arguments.mart, arguments.namespace, policy, arguments.name).show()
+    mart_load(spark, _source(spark, arguments), arguments.mart, arguments.namespace, policy, arguments.name).show()
+
+
+def _pay(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the source's payment orders into the mart's payment fact."""
+    _mart(spark, arguments).load_payments(read_table(spark, _source(spark, arguments), PAYMENTS))
+
+
+def _restate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Correct, remove and add facts so that the mart follows a full extract, and show how many of each."""
+    extract = Batch.read(spark, _source(spark, arguments))
+    restate_and_compare(_mart(spark, arguments), extract).groupBy("acao").count().show()
+
+
+def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Repair the quarantined commitments, load those that now fit, and count the rest."""
+    mart = _mart(spark, arguments)
+    mart.replay_quarantine()
+    print(f"{mart.pending_rejects().count()} commitments still pending")
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the mart and run the retail reports on catalog tables, and publish all of them by name."""
+    publish_workload(spark, dict(arguments.table), arguments.namespace or "dm", arguments.mart).show()
 
 
 def _feed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the commitments that have arrived in an inbox into the mart."""
     commitments = read_inbox(spark, arguments.inbox, "empenhos")
-    registry = read_table(spark, arguments.source, "unidade_gestora")
+    registry = read_table(spark, _source(spark, arguments), "unidade_gestora")
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    writer = feed_mart(commitments, registry, Mart(spark, arguments.mart, arguments.namespace), arguments.checkpoint)
+    writer = feed_mart(commitments, registry, _mart(spark, arguments), arguments.checkpoint)
     writer.trigger(**trigger).start().awaitTermination()
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Refresh the mart's monthly summary and show the row counts."""
-    mart = Mart(spark, arguments.mart, arguments.namespace)
+    mart = _mart(spark, arguments)
     mart.refresh_summary()
     mart.audit().show()
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite tables that many loads have fragmented, and list the folders that are no longer in use."""
-    mart = Mart(spark, arguments.mart, arguments.namespace)
-    mart.compact()
+    """Merge the small files that many loads have left, and list the folders and files that are no longer in use."""
+    mart = _mart(spark, arguments)
+    mart.compact(arguments.file_bytes)
     print(*mart.store.unused_folders(), sep="\n")
 
 
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    return arguments.source or catalog_source(spark, *arguments.catalog)
+
+
+def _mart(spark: SparkSession, arguments: argparse.Namespace) -> Mart:
+    return Mart(spark, arguments.mart, arguments.namespace)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -129,7 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--source", help="folder with one <table>.parquet per source table")
+    either.add_argument("--catalog", nargs="+", metavar="NAMESPACE", help="namespaces to search for the source tables")
     mart = argparse.ArgumentParser(add_help=False)
     mart.add_argument("--mart", required=True, help="folder of the mart")
     mart.add_argument("--namespace", help="catalog namespace in which to keep the mart's tables")
@@ -148,7 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--explain", action="store_true", help="print the plan of the job's last step first")
     run.add_argument("--output", help="new folder for the result")
 
-    land = command(_land, source)
+    land = command(_land)
+    land.add_argument("--source", required=True, help="source folder to land the table in")
+    land.add_argument("--multi-line", action="store_true", help="values hold raw line breaks and backslashes")
     land.add_argument("--dump", required=True, help="CSV file or folder of CSV files")
     land.add_argument("--table", required=True, choices=SCHEMAS)
 
@@ -163,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     feed.add_argument("--every", help="keep running and look this often, such as '10 minutes'")
 
+    command(_pay, source, mart)
+    command(_restate, source, mart)
+    command(_replay, mart)
     command(_refresh, mart)
-    command(_compact, mart)
+    command(_compact, mart).add_argument("--file-bytes", type=int, default=FILE_BYTES, help="file size to aim for")
+    command(_publish, mart).add_argument("--table", help="a source table and its catalog name", **assignments)
     return parser

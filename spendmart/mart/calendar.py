@@ -45,6 +45,6 @@ def calendar_days(
     )
 
 
-def extend_calendar(draft: Draft, span: DataFrame) -> None:
-    """Add the days of the span that the stored calendar lacks."""
-    draft.append(CALENDAR, unseen(calendar_days(span), draft.read(CALENDAR), ["sk_tempo"]))
+def extend_calendar(draft: Draft, span: DataFrame) -> DataFrame:
+    """Add the days of the span that the stored calendar lacks, and return them."""
+    return draft.append(CALENDAR, unseen(calendar_days(span), draft.read(CALENDAR), ["sk_tempo"]))

@@ -4,6 +4,7 @@ A batch *offers* one row per natural key. Wherever several source rows compete,
 ranking wins, so neither row order nor repeated rows can change the outcome.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,8 +31,9 @@ from spendmart.functions.commitments import (
 )
 from spendmart.functions.text import null_if_empty, person_kind
 from spendmart.mart import tables
-from spendmart.operators.merge import unseen, updated, with_surrogate_keys
+from spendmart.mart.merging import merge_rows
 from spendmart.operators.rows import greatest_per_key
+from spendmart.operators.sizing import estimated_bytes
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft
 from spendmart.sources.tables import Source, read_for_parsing, read_table
@@ -90,6 +92,12 @@ class Batch:
         registry = None if self.registry is None else self.registry.where(condition)
         return Batch(self.commitments.where(condition), registry)
 
+    def fingerprint(self) -> str:
+        """A digest of the names and total size of the files that the batch is read from."""
+        tables = [rows for rows in (self.commitments, self.registry) if rows is not None]
+        listing = [(sorted(rows.inputFiles()), estimated_bytes(rows)) for rows in tables]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -207,13 +215,7 @@ HIERARCHIES = {
 }
 
 
-def merge_dimension(draft: Draft, dimension: Dimension, offers: DataFrame) -> None:
-    """Insert the offers with unseen keys and apply the others as updates. No row is deleted and no key changes."""
-    table, natural_key = dimension.table, dimension.natural_key
-    stored = draft.read(table)
-    inserted = with_surrogate_keys(unseen(offers, stored, [natural_key]), dimension.surrogate_key, natural_key, stored)
-    if draft.folders(table) and (dimension.overwrite or dimension.keep_if_null):
-        kept = updated(stored, offers, natural_key, dimension.overwrite, dimension.keep_if_null)
-        draft.replace(table, kept.unionByName(table.conform(inserted)))
-    else:
-        draft.append(table, inserted)
+def merge_dimension(draft: Draft, dimension: Dimension, offers: DataFrame) -> DataFrame:
+    """Merge offers into a dimension and return the rows that were written. No row is deleted and no key changes."""
+    updates = dimension.overwrite, dimension.keep_if_null
+    return merge_rows(draft, dimension.table, dimension.natural_key, offers, *updates, dimension.surrogate_key)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.commitments import has_unit, issue_date, posting_date
@@ -10,8 +10,9 @@ from spendmart.functions.dates import date_key
 from spendmart.mart.dimensions import Dimension
 from spendmart.mart.tables import FACT
 from spendmart.operators.joins import lookup_each
-from spendmart.operators.merge import next_key, unseen
+from spendmart.operators.merge import next_key, unseen, within_range
 from spendmart.operators.rows import with_computed
+from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft, Release
 
 SOURCE_ID = "id_empenho_origem"
@@ -40,40 +41,68 @@ def natural_facts(commitments: DataFrame, dimensions: Sequence[Dimension]) -> Da
 
 def append_facts(draft: Draft, commitments: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Append one fact per commitment that has a unit and isn't stored yet, and return the appended rows."""
+    stored = within_range(draft.read(FACT), SOURCE_ID, commitments.select("id"))
+    return append_numbered(draft, keyed_facts(draft, commitments, dimensions, leave_out=stored))
+
+
+def keyed_facts(
+    draft: Draft, commitments: DataFrame, dimensions: Sequence[Dimension], leave_out: DataFrame | None = None
+) -> DataFrame:
+    """One fact per commitment that has a unit, with the keys of ``dimensions`` but none of its own yet.
+
+    They are staged, so that cutting them into ranges doesn't run the lookups a second time.
+    """
     delivered = natural_facts(commitments, dimensions)
     # Dropping copies by id leaves the rows partitioned as the join with the stored ids needs them.
     facts = delivered.dropDuplicates([SOURCE_ID])
-    facts = unseen(facts, _stored_near(draft, commitments), [SOURCE_ID])
+    facts = facts if leave_out is None else unseen(facts, leave_out, [SOURCE_ID])
     key_maps = [
         (draft.read(each.table).select(each.natural_key, each.surrogate_key), each.natural_key, "left")
         for each in dimensions
     ]
-    facts = FACT.conform(lookup_each(facts, key_maps, keys_like=delivered))
+    return draft.stage(FACT.name, FACT.conform(lookup_each(facts, key_maps, keys_like=delivered)))
+
+
+def append_numbered(draft: Draft, facts: DataFrame) -> DataFrame:
+    """Give new facts keys that no fact has ever had, append them and return them as written."""
+    first = F.greatest(next_key(_newest_facts(draft), "sk_empenho"), F.lit(draft.retired_key(FACT) + 1))
     # Each task numbers its rows from its own range, and only one attempt of a task is ever committed.
-    key = next_key(_newest_facts(draft), "sk_empenho") + F.monotonically_increasing_id()
-    return draft.append(FACT, clustered(facts).withColumn("sk_empenho", key))
+    return draft.append(FACT, clustered(facts).withColumn("sk_empenho", first + F.monotonically_increasing_id()))
+
+
+def retire_fact_keys(draft: Draft) -> None:
+    """Note the highest key so far. Call it before rewriting facts, which may move or remove the fact that has it."""
+    highest = _newest_facts(draft).agg(F.zeroifnull(F.max("sk_empenho"))).first()[0]
+    draft.retire_keys(FACT, max(highest, draft.retired_key(FACT)))
 
 
-def clustered(facts: DataFrame) -> DataFrame:
-    """The facts in ranges of even size, in the order of their files."""
+def clustered(facts: DataFrame, files: int | None = None) -> DataFrame:
+    """The facts in ranges of even size, in the order of their files; as many ranges as ``files`` if that is given."""
     # The source id comes last so that one unit's busiest day can still be split between tasks.
     order = [*CLUSTERING, SOURCE_ID]
-    return facts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = facts.repartitionByRange(files, *order) if files else facts.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
 
 
-def facts_with(release: Release, attributes: Mapping[str, Sequence[str] | Mapping[str, str]]) -> DataFrame:
+def facts_with(
+    release: Release,
+    attributes: Mapping[str, Sequence[str] | Mapping[str, str]],
+    fact: Table = FACT,
+    where: Column | None = None,
+) -> DataFrame:
     """Every stored fact with attributes of the dimension rows that it refers to; null where it refers to none.
 
     ``attributes`` maps a key column of the fact to the dimension's columns, or to their new names.
+    ``where`` keeps only some of the facts.
     """
 
     def dimension_rows(key: str, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
-        table = FACT.field(key).references
+        table = fact.field(key).references
         names = columns if isinstance(columns, Mapping) else {column: column for column in columns}
         return release.read(table).select(table.columns[0], *names).toDF(key, *names.values())
 
     lookups = [(dimension_rows(key, columns), key, "left") for key, columns in attributes.items()]
-    return lookup_each(release.read(FACT), lookups)
+    return lookup_each(release.read(fact) if where is None else release.read(fact).where(where), lookups)
 
 
 def facts_with_natural_keys(release: Release, dimensions: Sequence[Dimension]) -> DataFrame:
@@ -81,17 +110,20 @@ def facts_with_natural_keys(release: Release, dimensions: Sequence[Dimension]) -
     return facts_with(release, {dimension.surrogate_key: [dimension.natural_key] for dimension in dimensions})
 
 
-def _stored_near(release: Release, commitments: DataFrame) -> DataFrame:
-    """The stored facts within the batch's range of ids. Ids grow over time, so this skips the data of old loads."""
-    stored = release.read(FACT)
-    if not release.folders(FACT):
-        return stored
-    # As literals the bounds reach the Parquet reader; as subqueries they would not.
-    lowest, highest = commitments.agg(F.min("id"), F.max("id")).first()
-    return stored.where(F.col(SOURCE_ID).between(lowest, highest))
+def facts_of(
+    release: Release, dimension: Dimension, natural_key: str | int, attributes: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The stored facts that refer to one row of a dimension, with ``attributes`` as in ``facts_with``.
+
+    The surrogate key is looked up first and reaches the Parquet reader as a literal, so the dictionaries and Bloom
+    filters of the row groups can rule them out. An unknown key gives no rows and reads none.
+    """
+    row = release.read(dimension.table).where(F.col(dimension.natural_key) == natural_key).first()
+    key = dimension.surrogate_key
+    return facts_with(release, attributes, where=F.col(key) == row[key] if row else F.lit(False))
 
 
 def _newest_facts(release: Release) -> DataFrame:
-    """The facts of the last write that had any. Keys only grow, so the highest one is among them."""
+    """The facts of the last write that had any. Keys only grow, so the highest is among them or is retired."""
     writes = (release.store.open(FACT, folder) for folder in reversed(release.folders(FACT)))
     return next((facts for facts in writes if facts.inputFiles()), release.store.open(FACT))

@@ -106,7 +106,7 @@ def screen_commitments(commitments: DataFrame, calendar_span: DataFrame | None)
 def rejected_commitments(screened: DataFrame) -> DataFrame:
     """Each unfit commitment once, as it was delivered, with its ``motivos``."""
     restored = {name: F.col("delivered")[name] for name in JSON_COLUMNS}
-    return screened.where(is_unfit()).withColumns(restored).drop("delivered").distinct()
+    return screened.where(is_unfit()).withColumns(restored).drop("delivered").dropDuplicates(["id"])
 
 
 def screen_registry(registry: DataFrame) -> DataFrame:

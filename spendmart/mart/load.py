@@ -14,9 +14,9 @@ from spendmart.mart import fitness
 from spendmart.mart.calendar import extend_calendar, year_span
 from spendmart.mart.dimensions import DIMENSIONS, HIERARCHIES, PRODUCT, Batch, Dimension, merge_dimension
 from spendmart.mart.fact import append_facts
+from spendmart.mart.merging import merge_rows
 from spendmart.mart.tables import CALENDAR, FACT, REJECTED_COMMITMENTS, REJECTED_REGISTRY
 from spendmart.mart.validation import BatchRefused, constraint_reports, refuse_violations
-from spendmart.operators.merge import unseen
 from spendmart.operators.parallel import in_parallel
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft
@@ -57,6 +57,7 @@ class Load:
     """Loads one batch into one draft release."""
 
     def __init__(self, draft: Draft, batch: Batch, policy: LoadPolicy):
+        draft.expect_input(batch.fingerprint)
         self._draft = draft
         self._batch = batch
         self._policy = policy
@@ -66,40 +67,40 @@ class Load:
         try:
             if self._policy.unfit is Unfit.REFUSE_BATCH:
                 self._refuse_if_unfit()
-            self.write_dimensions()
-            in_parallel(self._draft.store.spark, [self._write_facts, self._validate_dimensions])
+            written = self.write_dimensions()
+            in_parallel(self._draft.store.spark, [self._write_facts, partial(self._validate, written)])
         except BatchRefused:
             self._draft.abandon()
             raise
         self._draft.publish()
         log.info("published release %d of %s", self._draft.number, self._draft.store.folder.location)
 
-    def write_dimensions(self) -> None:
-        """Write everything that comes before the fact. None of these tables depends on another."""
+    def write_dimensions(self) -> dict[Table, DataFrame]:
+        """Write everything that comes before the fact, side by side, and return the dimensions' written rows."""
         policy, accepted = self._policy, self._accepted
 
-        def merge(dimension: Dimension) -> None:
-            merge_dimension(self._draft, dimension, dimension.offers(accepted))
+        def merge(dimension: Dimension) -> DataFrame:
+            return merge_dimension(self._draft, dimension, dimension.offers(accepted))
 
-        steps = [partial(merge, dimension) for dimension in policy.dimensions]
+        merges = {dimension.table: partial(merge, dimension) for dimension in policy.dimensions}
         if policy.calendar is not CalendarGrowth.NONE:
             span = year_span(self._staged.commitments, with_posting_dates=policy.calendar is CalendarGrowth.ALL_DATES)
-            steps.append(partial(extend_calendar, self._draft, span))
+            merges[CALENDAR] = partial(extend_calendar, self._draft, span)
+        steps = list(merges.values())
         if policy.unfit is Unfit.SET_ASIDE:
-            steps.append(partial(quarantine_commitments, self._draft, self._staged.commitments))
+            steps.append(self._set_aside)
             if self._staged.registry is not None:
                 steps.append(partial(quarantine_registry, self._draft, self._staged.registry))
-        in_parallel(self._draft.store.spark, steps)
+        return dict(zip(merges, in_parallel(self._draft.store.spark, steps), strict=False))
+
+    def _set_aside(self) -> None:
+        quarantine_commitments(self._draft, self._staged.commitments)
 
     def _write_facts(self) -> None:
         self._validate({FACT: append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)})
 
-    def _validate_dimensions(self) -> None:
-        merged = [CALENDAR, *[dimension.table for dimension in self._policy.dimensions]]
-        self._validate({table: self._draft.read(table) for table in merged})
-
     def _validate(self, written: Mapping[Table, DataFrame]) -> None:
-        if self._policy.unfit is not Unfit.KEEP:
+        if written and self._policy.unfit is not Unfit.KEEP:
             refuse_violations(constraint_reports(self._draft, written))
 
     @cached_property
@@ -142,9 +143,9 @@ class Load:
 
 
 def quarantine_commitments(draft: Draft, screened: DataFrame) -> None:
-    """Add the unfit commitments to their quarantine table, unless they are there for the same reasons."""
-    rejected = fitness.rejected_commitments(screened)
-    draft.append(REJECTED_COMMITMENTS, unseen(rejected, draft.read(REJECTED_COMMITMENTS), ["id", "motivos"]))
+    """Put the unfit commitments in quarantine, one row per id. One that is there already gets its latest reasons."""
+    table = REJECTED_COMMITMENTS
+    merge_rows(draft, table, "id", table.conform(fitness.rejected_commitments(screened)), overwrite=table.columns[1:])
 
 
 def quarantine_registry(draft: Draft, screened: DataFrame) -> None:

@@ -1,20 +1,23 @@
 """The stored mart and what can be done to it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.mart.calendar import extend_calendar
+from spendmart.mart.compaction import FILE_BYTES, compact
 from spendmart.mart.dimensions import Batch, Dimension, merge_dimension
-from spendmart.mart.fact import SOURCE_ID, clustered
+from spendmart.mart.fact import facts_of
 from spendmart.mart.load import Load, LoadPolicy
+from spendmart.mart.payment_fact import append_payments
+from spendmart.mart.replay import Repair, Replay, pending_commitments, repair_dates
+from spendmart.mart.restatement import Restatement
 from spendmart.mart.summary import monthly_summary
-from spendmart.mart.tables import DESCRIPTION, FACT, REJECTED_COMMITMENTS, STAR, SUMMARY
+from spendmart.mart.tables import DESCRIPTION, PAYMENT_FACT, STAR, SUMMARY
 from spendmart.mart.validation import constraint_reports, refuse_violations
 from spendmart.operators.checks import Key, check_keys
-from spendmart.operators.merge import unseen
 from spendmart.operators.rows import literal_rows, union_all
 from spendmart.sources.catalog import expose
 from spendmart.sources.definitions import Table
@@ -58,6 +61,21 @@ class Mart:
         Load(self.store.draft(job), batch, policy).run()
         self._update_catalog()
 
+    def restate(self, extract: Batch, policy: LoadPolicy = STANDARD_LOAD, job: str | None = None) -> None:
+        """Make the facts follow a full extract, all or nothing, and refresh the summary. A repeat changes nothing."""
+        Restatement(self.store.draft(job), extract, policy).run()
+        self.refresh_summary()
+
+    def replay_quarantine(self, repair: Repair = repair_dates) -> None:
+        """Load the quarantined commitments that ``repair`` makes fit, all or nothing, and refresh the summary."""
+        Replay(self.store.draft(), repair).run()
+        self.refresh_summary()
+
+    def load_payments(self, payments: DataFrame) -> None:
+        """Append the payment orders that the payment fact lacks, all or nothing."""
+        with self._next_release() as draft:
+            append_payments(draft, payments)
+
     def load_dimension(self, dimension: Dimension, batch: Batch) -> DataFrame:
         """Merge a batch, unscreened, into one dimension alone, and return the stored dimension."""
         with self._next_release() as draft:
@@ -83,18 +101,27 @@ class Mart:
             draft.replace(SUMMARY, monthly_summary(draft))
             refuse_violations(constraint_reports(draft, {SUMMARY: draft.read(SUMMARY)}))
 
-    def compact(self) -> None:
-        """Rewrite each table that was appended to more than once as one write. No value or key changes."""
-        with self._next_release() as draft:
-            for table in STAR:
-                if len(draft.folders(table)) > 1:
-                    rows = draft.read(table)
-                    draft.replace(table, clustered(rows) if table is FACT else rows.hint("rebalance"))
+    def compact(self, file_bytes: int = FILE_BYTES, free_own_files: bool = False) -> DataFrame:
+        """Merge each table's small files towards ``file_bytes``, all or nothing, and report on each table.
+
+        With ``free_own_files`` the replaced files that this object wrote are removed after the switch. Files of
+        other runs are never removed; ``store.unused_folders`` lists them.
+        """
+        report, replaced = compact(self.store, file_bytes)
+        self._update_catalog()
+        if free_own_files:
+            self.store.folder.discard_temporary(replaced)
+        return report
+
+    def facts_of(
+        self, dimension: Dimension, natural_key: str | int, attributes: Mapping[str, Sequence[str]] | None = None
+    ) -> DataFrame:
+        """The facts of one creditor, nature, funding source or programme, skipping the stored blocks without it."""
+        return facts_of(self.store.latest(), dimension, natural_key, attributes or {})
 
     def pending_rejects(self) -> DataFrame:
-        """The quarantined commitments that have no fact yet. Once repaired, they can be loaded like any batch."""
-        release = self.store.latest()
-        return unseen(release.read(REJECTED_COMMITMENTS), release.read(FACT).withColumnRenamed(SOURCE_ID, "id"), ["id"])
+        """The quarantined commitments that have no fact yet."""
+        return pending_commitments(self.store.latest())
 
     def audit(self) -> DataFrame:
         """The stored rows of each of the nine tables, by table name."""
@@ -114,4 +141,4 @@ class Mart:
     def _update_catalog(self) -> None:
         if self.namespace:
             release = self.store.latest()
-            expose(release, [table for table in STAR if release.has(table)], self.namespace, DESCRIPTION)
+            expose(release, list(filter(release.has, [*STAR, PAYMENT_FACT])), self.namespace, DESCRIPTION)

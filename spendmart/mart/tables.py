@@ -140,6 +140,23 @@ FACT = Table(
     ),
     keys=(("sk_empenho",), ("id_empenho_origem",)),
     partition_by="ano_exercicio",
+    searched_by=("sk_credor", "sk_natureza", "sk_fonte", "sk_programa"),
+)
+
+PAYMENT_FACT = Table(
+    "fato_pagamento",
+    "One row per payment order, with the keys of the one commitment that it pays",
+    (
+        Field("id_pagamento", BIGINT, required=True, description="Id in the source; each is loaded once"),
+        Field("sk_empenho", BIGINT, references=FACT),
+        Field("sk_tempo_pagamento", INT, references=CALENDAR),
+        *map(FACT.field, ("sk_ug", "sk_credor", "sk_natureza", "sk_fonte", "sk_programa")),
+        Field("status_documento"),
+        Field("valor_pago", MONEY, description="Amount paid; it adds up along every dimension"),
+        Field("ano_pagamento", SMALLINT, description="Year of the payment date"),
+    ),
+    keys=(("id_pagamento",),),
+    partition_by="ano_pagamento",
 )
 
 SUMMARY = Table(
@@ -191,3 +208,5 @@ REJECTED_REGISTRY = Table(
         _REASONS,
     ),
 )
+
+EVERY_TABLE = (*STAR, PAYMENT_FACT, REJECTED_COMMITMENTS, REJECTED_REGISTRY)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.functions.columns import any_of
 from spendmart.operators.sizing import estimated_bytes
 
 # A 32-bit key allows 2 ** 31 rows, so a lane never has to number more than about eight million.
@@ -16,6 +17,15 @@ def unseen(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     return incoming.join(stored.select(*key), list(key), "left_anti")
 
 
+def within_range(stored: DataFrame, column: str, incoming_ids: DataFrame) -> DataFrame:
+    """The stored rows within the range of some ids. Ids grow over time, so this skips the data of old loads."""
+    if estimated_bytes(stored) == 0:
+        return stored
+    # As literals the bounds reach the Parquet reader; as subqueries they would not.
+    lowest, highest = incoming_ids.toDF("id").agg(F.min("id"), F.max("id")).first()
+    return stored.where(F.col(column).between(lowest, highest))
+
+
 def updated(
     stored: DataFrame, incoming: DataFrame, key: str, overwrite: Sequence[str], keep_if_null: Sequence[str] = ()
 ) -> DataFrame:
@@ -24,13 +34,16 @@ def updated(
     The ``overwrite`` columns take the incoming value even if it is null; the ``keep_if_null`` columns
     only if it is not. All other columns stay as they are.
     """
-    offers = incoming.select(key, F.struct(*overwrite, *keep_if_null).alias("_offer"))
-    offer = F.col("_offer")
-    changes = {
-        **{name: F.when(offer.isNotNull(), offer[name]).otherwise(F.col(name)) for name in overwrite},
-        **{name: F.coalesce(offer[name], name) for name in keep_if_null},
-    }
-    return stored.join(offers, key, "left").withColumns(changes).select(*stored.columns)
+    offered = _with_offers(stored, incoming, key, [*overwrite, *keep_if_null], "left")
+    return offered.withColumns(_changes(overwrite, keep_if_null)).select(*stored.columns)
+
+
+def outdated(
+    stored: DataFrame, incoming: DataFrame, key: str, overwrite: Sequence[str], keep_if_null: Sequence[str] = ()
+) -> DataFrame:
+    """The stored rows that ``updated`` would change."""
+    differs = any_of(~value.eqNullSafe(F.col(name)) for name, value in _changes(overwrite, keep_if_null).items())
+    return _with_offers(stored, incoming, key, [*overwrite, *keep_if_null], "inner").where(differs).drop("_offer")
 
 
 def with_surrogate_keys(rows: DataFrame, key: str, natural_key: str, stored: DataFrame) -> DataFrame:
@@ -38,11 +51,12 @@ def with_surrogate_keys(rows: DataFrame, key: str, natural_key: str, stored: Dat
 
     Rows are hashed into lanes that count independently and whose numbers interleave. That needs no
     global sort, leaves only small gaps, and gives a row the same key if its task is run again.
-    A key that would overflow is null, for validation to report.
+    A key that would overflow fails the write.
     """
     lane = F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(natural_key)).cast("bigint") - 1
-    return rows.withColumn(key, (next_key(stored, key) + turn * KEY_LANES + lane).try_cast("int"))
+    number = (next_key(stored, key) + turn * KEY_LANES + lane).try_cast("int")
+    return rows.withColumn(key, F.coalesce(number, F.raise_error(f"{key} has run out of 32-bit keys")))
 
 
 def next_key(stored: DataFrame, key: str) -> Column:
@@ -50,3 +64,15 @@ def next_key(stored: DataFrame, key: str) -> Column:
     if estimated_bytes(stored) == 0:
         return F.lit(1)
     return F.coalesce(stored.agg(F.max(key)).scalar().cast("bigint") + 1, F.lit(1))
+
+
+def _with_offers(stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str], how: str) -> DataFrame:
+    return stored.join(incoming.select(key, F.struct(*columns).alias("_offer")), key, how)
+
+
+def _changes(overwrite: Sequence[str], keep_if_null: Sequence[str]) -> dict[str, Column]:
+    offer = F.col("_offer")
+    return {
+        **{name: F.when(offer.isNotNull(), offer[name]).otherwise(F.col(name)) for name in overwrite},
+        **{name: F.coalesce(offer[name], name) for name in keep_if_null},
+    }

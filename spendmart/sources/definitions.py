@@ -24,13 +24,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``keys`` lists the column sets that must be unique."""
+    """A stored table. ``keys`` lists the column sets that must be unique.
+
+    The ``searched_by`` columns get Parquet Bloom filters, so a read by one value skips the row groups without it.
+    """
 
     name: str
     description: str
     fields: tuple[Field, ...]
     keys: tuple[tuple[str, ...], ...] = ()
     partition_by: str | None = None
+    searched_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -45,6 +49,12 @@ class Table:
             schema.add(field.name, field.type, metadata={"comment": field.description} if field.description else {})
         return schema
 
+    @property
+    def write_options(self) -> dict[str, bool]:
+        """The Parquet writer's options. Each Bloom filter is sized by the values that it gets."""
+        filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.searched_by}
+        return filters and {**filters, "parquet.bloom.filter.adaptive.enabled": True}
+
     def field(self, name: str) -> Field:
         """The column of that name."""
         return self.fields[self.columns.index(name)]

@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Nothing is ever overwritten. Each write goes to a new folder, and a small numbered JSON file, the
-*release*, lists the folders that make up every table. Creating the next release file is the one step
+*release*, lists the folders or files that make up every table. Creating the next release file is the one step
 that makes a change visible, so readers never see half a load and a failed job needs no cleanup::
 
     <location>/_releases/7.json
@@ -15,11 +15,13 @@ system renames atomically. On object stores, run one writer at a time.
 import json
 import re
 from collections import Counter
+from collections.abc import Callable, Collection
 from functools import lru_cache
 from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendmart.sources.definitions import Table
 from spendmart.sources.files import Folder
@@ -29,6 +31,10 @@ class WriteConflict(Exception):
     """Another writer changed a table while a draft was changing it too."""
 
 
+class InputChanged(Exception):
+    """A job was resumed under its name, but with other input than it had before."""
+
+
 class TableStore:
     """The tables under one location."""
 
@@ -55,16 +61,16 @@ class TableStore:
         """Start the next release.
 
         If a draft with the same ``job`` name was interrupted since the last release, the writes that it
-        finished are picked up rather than repeated. Use one name only for one input.
+        finished are picked up rather than repeated. ``Draft.expect_input`` makes sure that it is the same job.
         """
         if job is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", job):
             raise ValueError(f"A job name may only have letters, digits, '_', '.' and '-': {job!r}")
         base = self.latest()
         resumable = job and not self.folder.exists(_abandoned_marker(base.number + 1, job))
-        return Draft(base, job if resumable else uuid4().hex[:12])
+        return Draft(base, job if resumable else None)
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier releases and failed writes that the latest release doesn't use.
+        """The folders and files of earlier releases and failed writes that the latest release doesn't use.
 
         They are left for an operator to remove, who knows whether a job that started earlier is still running.
         """
@@ -79,7 +85,12 @@ class TableStore:
             if _leading_number(step) <= release.number
             for attempt in files.children(f"{table}/{step}")
         ]
-        return [files.path("/".join(folder)) for folder in written if folder not in in_use]
+        unused = ["/".join(folder) for folder in written if folder not in in_use]
+        for table, step, attempt in sorted(in_use):
+            listed = tuple(f"{table}/{folder}" for folder in release.entries[table]["folders"])
+            if (folder := f"{table}/{step}/{attempt}") not in listed:
+                unused += [file for file in files.data_files(folder) if not file.startswith(listed)]
+        return list(map(files.path, unused))
 
     def read_options(self, table: Table) -> dict[str, str]:
         """What Spark needs to find the partition column across the folders of several writes."""
@@ -114,6 +125,28 @@ class Release:
         """The table's rows; none if it hasn't been written yet."""
         return self.store.open(table, *self.folders(table))
 
+    def files(self, table: Table) -> dict[str, int]:
+        """The size of each of the table's data files, by its name relative to the table's folder."""
+        return {file: size for folder in self.folders(table) for file, size in self._files(table, folder).items()}
+
+    def files_holding(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The data files with the rows that ``select`` keeps of the table. It must pass all columns through."""
+        files = self.files(table)
+        if not files:
+            return []
+        last_two_names = F.substring_index("_metadata.file_path", "/", -2)
+        selected = select(self.read(table).withColumn("_file", last_two_names)).select("_file").distinct()
+        endings = tuple(ending for (ending,) in selected.collect())
+        return [file for file in files if file.endswith(endings)]
+
+    def retired_key(self, table: Table) -> int:
+        """The number that ``Draft.retire_keys`` noted last; 0 if it never did."""
+        return self.entries.get(table.name, {}).get("retired_key", 0)
+
+    def _files(self, table: Table, folder: str) -> dict[str, int]:
+        found = self.store.folder.data_files(f"{table.name}/{folder}")
+        return {file.removeprefix(f"{table.name}/"): size for file, size in found.items()}
+
 
 class Draft(Release):
     """The next release in the making. It reads its own writes; nobody else sees them before ``publish``.
@@ -121,13 +154,23 @@ class Draft(Release):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, base: Release, job: str):
+    def __init__(self, base: Release, job: str | None):
         super().__init__(base.store, base.number + 1, dict(base.entries))
         self._base = base
-        self._job = job
+        self._is_named = job is not None
+        self._job = job or uuid4().hex[:12]
         self._writes = Counter()
         self._staging = Folder(self.store.spark, self.store.folder.path("_staging"))
 
+    def expect_input(self, fingerprint: Callable[[], str]) -> None:
+        """Record what a named job reads, or raise ``InputChanged`` if its interrupted run read something else."""
+        if self._is_named:
+            files, record, current = self.store.folder, f"_inputs/{self.number}-{self._job}", fingerprint()
+            if not files.exists(record):
+                files.create_text(record, current)
+            elif files.read_text(record) != current:
+                raise InputChanged(f"The job {self._job!r} was started on other input. Run it under a new name.")
+
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists."""
         self.store.folder.make_folder(table.name)
@@ -138,10 +181,27 @@ class Draft(Release):
         self._record(table, [self._write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without touching the stored ones, and return them as written."""
-        added = self._write(table, rows)
-        self._record(table, [*self.folders(table), added])
-        return self.store.open(table, added)
+        """Add ``rows`` without touching the stored ones, and return them as written. No rows add no folder."""
+        folder = self._write(table, rows)
+        added = self.store.open(table, folder)
+        if self.folders(table) and added.isEmpty():
+            self.store.folder.discard_temporary([f"{table.name}/{folder}"])
+            return self.store.open(table)
+        self._record(table, [*self.folders(table), folder])
+        return added
+
+    def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of some data files, keep the other files, and return the rows as written."""
+        written, replaced, kept = self._write(table, rows), set(files), []
+        for folder in self.folders(table):
+            inside = self._files(table, folder)
+            kept += [folder] if replaced.isdisjoint(inside) else [file for file in inside if file not in replaced]
+        self._record(table, [*kept, written])
+        return self.store.open(table, written)
+
+    def retire_keys(self, table: Table, highest: int) -> None:
+        """Note that the keys up to ``highest`` have been given out, whatever becomes of their rows."""
+        self.entries[table.name] = {**self.entries[table.name], "retired_key": highest}
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others."""
@@ -152,7 +212,7 @@ class Draft(Release):
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Store working data that a restarted job can pick up. It is readable until this draft is published."""
-        step = f"{self._next_step('_staging')}-{name}"
+        step = f"{self._next_step(f'_staging/{name}')}-{name}"
         attempt = _finished_attempt(self._staging, step)
         folder = f"{step}/{attempt}" if attempt else self._staging.temporary_name(f"{step}/")
         if not attempt:
@@ -178,15 +238,16 @@ class Draft(Release):
 
     def _record(self, table: Table, folders: list[str]) -> None:
         definition = {"description": table.description, "schema": table.schema.jsonValue()}
-        self.entries[table.name] = {**definition, "folders": folders}
+        self.entries[table.name] = {**self.entries.get(table.name, {}), **definition, "folders": folders}
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         files, step = self.store.folder, self._next_step(table.name)
-        attempt = _finished_attempt(files, f"{table.name}/{step}")
-        folder = f"{step}/{attempt or uuid4().hex[:8]}"
-        if not attempt:
-            table.conform(rows).write.parquet(files.path(f"{table.name}/{folder}"), partitionBy=table.partition_by)
-        return folder
+        if attempt := _finished_attempt(files, f"{table.name}/{step}"):
+            return f"{step}/{attempt}"
+        folder = files.temporary_name(f"{table.name}/{step}/")
+        writer = table.conform(rows).write.options(**table.write_options)
+        writer.parquet(files.path(folder), partitionBy=table.partition_by)
+        return folder.removeprefix(f"{table.name}/")
 
     def _partitions(self, table: Table, folder: str) -> list[str]:
         """The partition folders of a whole write, or the folder itself if it is one."""

@@ -1,7 +1,9 @@
 """Updates, picking rows and surrogate keys."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from spendmart.operators.merge import updated, with_surrogate_keys
 from spendmart.operators.rows import greatest_per_key
@@ -25,9 +27,10 @@ def test_new_keys_are_unique_compact_and_independent_of_partitioning(spark):
     assert 500 < min(keys.values()) and max(keys.values()) < 30_000
 
 
-def test_a_key_beyond_32_bits_is_null_rather_than_wrapped(spark):
+def test_a_key_beyond_32_bits_is_an_error_rather_than_wrapped(spark):
     stored = frame(spark, [(2**31 - 1,)], "sk int")
-    assert with_surrogate_keys(spark.range(1), "sk", "id", stored).first().sk is None
+    with pytest.raises(PySparkException, match="run out"):
+        with_surrogate_keys(spark.range(1), "sk", "id", stored).collect()
 
 
 OPTIONAL = st.none() | st.sampled_from(["", "a", "B", "é", "😀", "\uffff"])

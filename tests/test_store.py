@@ -1,18 +1,20 @@
 """Releases, scratch tables and catalog sources."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from spendmart.operators.parallel import in_parallel
 from spendmart.plans.retail import product_catalog
 from spendmart.sources.definitions import Field, Table
 from spendmart.sources.files import Folder
-from spendmart.sources.scratch import CHECKPOINT_SETTING, materialize
-from spendmart.sources.store import TableStore, WriteConflict
-from spendmart.sources.tables import catalog_source
+from spendmart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_location, scratch_scope
+from spendmart.sources.store import InputChanged, TableStore, WriteConflict
+from spendmart.sources.tables import catalog_source, named_source
 from tests.building import frame
 from tests.comparing import tuples
 
@@ -114,7 +116,9 @@ def test_replacing_partitions_leaves_the_files_of_others(spark, store):
 def test_a_folder_discards_only_what_it_named_itself(spark, tmp_path):
     (tmp_path / "work-of-others").mkdir()
     folder = Folder(spark, tmp_path)
-    folder.make_folder(folder.temporary_name("work-"))
+    own = folder.temporary_name("step/work-")
+    folder.make_folder(own)
+    folder.discard_temporary(["work-of-others", f"{own}/../../work-of-others", ""])
     folder.discard_temporary()
     assert [path.name for path in Path(tmp_path).iterdir()] == ["work-of-others"]
 
@@ -130,3 +134,43 @@ def test_a_catalog_source_takes_each_table_from_the_first_namespace_that_has_it(
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         frame(spark, rows, table).write.saveAsTable(name)
     assert tuples(product_catalog(spark, catalog_source(spark, "shop", "common"))) == [("Sal", "Cozinha", None, None)]
+
+
+def test_a_named_source_may_be_a_view_with_other_columns_but_must_have_the_declared_ones(spark):
+    spark.sql("SELECT 1 AS extra, 'AA' AS SIGLA, 7L AS id").createOrReplaceTempView("states")
+    assert tuples(named_source(spark, {"estado": "states"})["estado"]) == [(7, "AA", 1)]
+    spark.sql("SELECT '7' AS id").createOrReplaceTempView("states")
+    with pytest.raises(ValueError, match="id is string, not bigint; sigla is missing"):
+        named_source(spark, {"estado": "states"})
+
+
+def test_a_named_job_is_not_resumed_on_other_input(store):
+    for _ in range(2):
+        store.draft("night").expect_input(lambda: "two files")
+    with pytest.raises(InputChanged):
+        store.draft("night").expect_input(lambda: "three files")
+
+
+def test_replacing_files_leaves_the_others_and_lists_the_old_ones(spark, store):
+    draft = store.draft()
+    draft.append(YEARLY, notes(spark, ("a", 2020), ("b", 2021), ("c", None)).coalesce(1))
+    (file,) = draft.files_holding(YEARLY, lambda rows: rows.where("text = 'b'"))
+    draft.replace_files(YEARLY, [file], notes(spark, ("B", 2021)))
+    draft.publish()
+    assert sorted(tuples(store.read(YEARLY).drop("kind"))) == [("B", 2021), ("a", 2020), ("c", None)]
+    assert store.unused_folders() == [store.folder.path(f"yearly/{file}")]
+
+
+def test_a_scope_frees_its_own_scratch_only(spark):
+    outer = materialize(spark.range(3), "outer")
+    with scratch_scope():
+        (inner,) = in_parallel(spark, [lambda: materialize(spark.range(3), "inner").inputFiles()])
+    assert outer.count() == 3 and not Path(inner[0].removeprefix("file://")).exists()
+
+
+@pytest.mark.parametrize(("master", "default"), [("local[2]", None), ("yarn", "/tmp"), ("local-cluster", "/tmp")])
+def test_scratch_needs_a_shared_folder(monkeypatch, master, default):
+    monkeypatch.setattr("spendmart.sources.scratch._local_default", default)
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_location(session, "anything")
