@@ -11,7 +11,7 @@ DEFAULT_SETTINGS = {
     # A load compiles more classes than the default of 100, so repeated loads would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    # The streams remember every id that they have counted, which must not have to fit in memory.
+    # The sellers' running totals are streaming state, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -2,6 +2,6 @@
 
 Each job takes streaming DataFrames and returns a ``DataStreamWriter`` with its checkpoint set; pick a
 trigger and call ``start``. Rows arrive over a year late and must still count, so there are no
-watermarks. What a job must remember is instead kept narrow, and on disk: in Parquet, or in Spark's
-state store, for which ``build_session`` selects RocksDB. Repeating a batch after a crash changes nothing.
+watermarks. The ids that a job has seen are instead kept in Parquet and published together with its
+results, so no executor holds them and repeating a batch after a crash changes nothing.
 """

@@ -1,26 +1,41 @@
 """The classifiers of arriving commitments, flattened into an append-only table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendmart.functions.commitments import NAME, TYPE_NAME, classifiers
+from spendmart.mart.tables import BIGINT, INT
 from spendmart.plans.flatten import classifier_columns
-
-SCHEMA = "id bigint, posicao int, ano int, codigoug string, cod_tipo int, nome_tipo string, valor_classificador string"
-
-
-def append_classifiers(commitments: DataFrame, location: str, checkpoint: str) -> DataStreamWriter:
-    """Append one row per classifier of each commitment not seen before. The state holds only ids.
-
-    Spark's file sink records the files of each finished batch, and readers of ``location`` see no others.
-    """
-    fresh = commitments.select("id", "ano", "codigoug", "classificadores").dropDuplicates(["id"])
-    tags = fresh.select("*", F.posexplode(classifiers(fresh, TYPE_NAME, NAME)).alias("posicao", "tag"))
-    flat = tags.select("*", "tag.*").select("id", "posicao", "ano", "codigoug", *classifier_columns())
-    return flat.writeStream.format("parquet").options(path=location, checkpointLocation=checkpoint)
-
-
-def read_classifiers(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of all finished batches."""
-    return spark.read.schema(SCHEMA).parquet(location)
+from spendmart.sources.definitions import Field, Table
+from spendmart.sources.store import TableStore
+from spendmart.streaming.batches import each_batch, first_arrivals
+
+CLASSIFIERS = Table(
+    "classificadores_empenho",
+    "One row per classifier of each commitment that has arrived",
+    (
+        Field("id", BIGINT),
+        Field("posicao", INT),
+        Field("ano", INT),
+        Field("codigoug"),
+        Field("cod_tipo", INT),
+        Field("nome_tipo"),
+        Field("valor_classificador"),
+    ),
+    keys=(("id", "posicao"),),
+)
+
+
+def append_classifiers(commitments: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
+    """Append to ``CLASSIFIERS`` the rows of each commitment not seen before. The JSON is parsed before any shuffle."""
+
+    def append(batch: DataFrame) -> None:
+        draft = store.draft()
+        tags = first_arrivals(draft, batch, CLASSIFIERS).select("*", F.posexplode("tags").alias("posicao", "tag"))
+        flat = tags.select("*", "tag.*").select("id", "posicao", "ano", "codigoug", *classifier_columns())
+        draft.append(CLASSIFIERS, flat)
+        draft.publish()
+
+    parsed = commitments.select("id", "ano", "codigoug", classifiers(commitments, TYPE_NAME, NAME).alias("tags"))
+    return each_batch(parsed, append, checkpoint)

@@ -13,6 +13,7 @@ from spendmart.mart.tables import CREDITORS
 from spendmart.operators.rows import union_all
 from spendmart.sources.definitions import Field
 from spendmart.sources.store import TableStore
+from spendmart.streaming.batches import each_batch
 
 DATED_CREDITORS = replace(
     CREDITORS,
@@ -30,23 +31,18 @@ def feed_mart(commitments: DataFrame, registry: DataFrame, mart: Mart, checkpoin
     The fact itself remembers which ids are loaded, so the stream keeps no state of its own.
     """
     policy = LoadPolicy(calendar=CalendarGrowth.ALL_DATES)
-
-    def load(batch: DataFrame, _: int) -> None:
-        mart.load(Batch(batch, registry), policy)
-
     mart.create()
-    return commitments.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return each_batch(commitments, lambda batch: mart.load(Batch(batch, registry), policy), checkpoint)
 
 
 def feed_creditors(commitments: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Merge each batch into ``DATED_CREDITORS``. Stored names compete by date, so a late row can't undo a renaming."""
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame) -> None:
         draft = store.draft()
         offers = draft.stage(DATED_CREDITORS.name, creditor_offers(Batch(batch)))
         rivals = draft.read(DATED_CREDITORS).join(offers, "documento", "left_semi")
         merge_dimension(draft, _DATED_CREDITOR, latest_creditor_names(union_all([offers, rivals])))
         draft.publish()
 
-    narrow = commitments.select("codigocredor", "nomecredor", "dataemissao")
-    return narrow.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return each_batch(commitments.select("codigocredor", "nomecredor", "dataemissao"), merge, checkpoint)

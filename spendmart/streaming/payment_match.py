@@ -18,6 +18,7 @@ from spendmart.operators.rows import union_all
 from spendmart.sources.definitions import Field, Table
 from spendmart.sources.store import TableStore
 from spendmart.sources.views import DOCUMENT, by_commitment_code
+from spendmart.streaming.batches import each_batch
 
 LEDGER = Table(
     "documentos_recebidos",
@@ -66,11 +67,7 @@ def match_payments(
         ]
     )
     arrivals = arrivals.dropna(subset=[*DOCUMENT, "emissao"]).withColumn("ano_emissao", F.year("emissao"))
-
-    def match(batch: DataFrame, _: int) -> None:
-        match_arrivals(store, batch, max_days)
-
-    return arrivals.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint)
+    return each_batch(arrivals, lambda batch: match_arrivals(store, batch, max_days), checkpoint)
 
 
 def match_arrivals(store: TableStore, arrivals: DataFrame, max_days: int) -> None:
