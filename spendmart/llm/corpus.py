@@ -41,7 +41,8 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """
     name = unused_name()
     computed = docs.withColumn(name, F.explode(F.array(record)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(fields).drop(name)
 
 
 def row_key() -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from spendmart.llm.batches import run_starts
 from spendmart.llm.corpus import text_or_empty
 from spendmart.operators.rows import row_salt
+from spendmart.operators.sizing import shuffle_tasks
 
 BUCKET_BYTES = 4 * 1024 * 1024
 # What a row costs besides its text, so that a corpus of empty texts is cut into buckets too.
@@ -80,7 +81,7 @@ class Grid:
     def of(cls, docs: DataFrame, *carried: Column) -> "Grid":
         """Deal ``doc_id``, ``text`` and the ``carried`` columns evenly, copies included, by the corpus's size."""
         total = docs.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES))).first()[0]
-        size = max(total // BUCKET_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        size = max(total // BUCKET_BYTES + 1, shuffle_tasks(docs))
         bucket = F.pmod(row_salt(docs, "doc_id", "text"), size).cast("int")
         return cls(docs.select(bucket.alias("bucket"), "doc_id", text_or_empty().alias("text"), *carried), size)
 

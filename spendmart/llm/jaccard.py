@@ -29,6 +29,7 @@ from spendmart.llm.overlaps import lowest_connected, overlap_counts
 from spendmart.llm.words import Words
 from spendmart.operators.graph import connected_components, edges_by_shared_value
 from spendmart.operators.joins import lookup
+from spendmart.operators.sizing import shuffle_tasks
 
 STRIPE_ROWS = 1_024
 STRIPE_ENTRIES = 500_000
@@ -112,8 +113,7 @@ def _tiles(patterns: DataFrame) -> DataFrame:
         )
     )
     # A tile is much more work than its bytes suggest, so the number of tasks is stated rather than adaptive.
-    tasks = int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiled.repartition(tasks, "block", "first_stripe", "second_stripe")
+    return tiled.repartition(shuffle_tasks(tiled), "block", "first_stripe", "second_stripe")
 
 
 def _linked_patterns(patterns: DataFrame, products: DataFrame, min_percent: int) -> DataFrame:

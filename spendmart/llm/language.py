@@ -17,6 +17,8 @@ from spendmart.llm.corpus import stage, text_or_empty, with_fields
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 COMPRESSION_LEVEL = 5
+# A long text soon serves as its own dictionary. It is compressed in pieces, so that its end counts like its start.
+PIECE_BYTES = 4_096
 
 _NOT_LANGUAGE = (string.punctuation + string.digits).encode()
 _ONE_SPACE = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
@@ -84,7 +86,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # Frames carry no more header than they must, since it would blur the margins of short texts.
     parameters = zstandard.ZstdCompressionParameters.from_level(
         COMPRESSION_LEVEL,
-        source_size=4096,
+        source_size=PIECE_BYTES,
         dict_size=len(content),
         min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
@@ -96,13 +98,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    starts = range(0, max(len(text), 1), PIECE_BYTES)
+    return sum([len(compressor.compress(text[start : start + PIECE_BYTES])) for start in starts])
+
+
 def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> ArrowFunction:
     languages = sorted(dictionaries) or [UNDETERMINED]
     compressors = [_compressor(dictionaries.get(language, b"")) for language in languages] + [_compressor(b"")]
 
     def predict(texts: pa.Array) -> pa.StructArray:
         simplified = _simplified(texts)
-        sizes = np.array([[len(compressor.compress(text)) for text in simplified] for compressor in compressors])
+        sizes = np.array([[_compressed_size(compressor, text) for text in simplified] for compressor in compressors])
         winners, each = sizes[:-1].argmin(axis=0), np.arange(len(texts))
         smallest = sizes[winners, each]
         sizes[winners, each] = np.iinfo(sizes.dtype).max

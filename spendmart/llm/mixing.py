@@ -97,7 +97,7 @@ def mix_sources(
         F.monotonically_increasing_id().alias("row"),
     )
     sizes = stage(sizes, "sizes")
-    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).withColumn("source", F.col("origin.source"))
+    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).select("*", "origin.source")
     targets = stage(_capped_targets(weigh(sources), budget, max_epochs), "targets")
     quotas = targets.select("origin", "source", F.round("target").cast("bigint").alias("quota")).where("quota > 0")
 
@@ -113,8 +113,8 @@ def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataF
     left. No such guess gives a level above the true one, and one of them is right, so the level is their maximum.
     """
     weight, cap = F.col("weight"), F.col("cap")
-    usable = F.greatest(weight.cast("double"), F.lit(0.0))
-    sources = sources.withColumns({"weight": usable, "cap": (usable > 0).cast("int") * max_epochs * F.col("source_size")})
+    sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    sources = sources.withColumn("cap", F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0))
     order = [F.try_divide(cap, weight).asc(), F.asc("origin")]
     running = with_running_totals(sources, [], order, weight=weight, cap=cap, corpus=F.col("source_size"))
     left = budget * F.col("corpus_total") - (F.col("cap_so_far") - cap)

@@ -81,7 +81,7 @@ def repeat_lengths(symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
     texts are handled at once: they must share no symbol, and ``remaining`` says how far each suffix goes.
     """
     suffixes, levels = _suffix_array(symbols, remaining)
-    common = _common_prefixes(suffixes[:-1], suffixes[1:], levels, remaining)
+    common = _common_prefixes(suffixes, levels, remaining)
     lengths = np.zeros(len(symbols), np.int64)
     lengths[suffixes[1:]] = common
     lengths[suffixes[:-1]] = np.maximum(lengths[suffixes[:-1]], common)
@@ -107,8 +107,9 @@ def _suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarra
     return suffixes, levels
 
 
-def _common_prefixes(left: np.ndarray, right: np.ndarray, levels: list[np.ndarray], remaining: np.ndarray) -> np.ndarray:
-    """The length of the common prefix of each pair of suffixes, found one binary digit at a time."""
+def _common_prefixes(suffixes: np.ndarray, levels: list[np.ndarray], remaining: np.ndarray) -> np.ndarray:
+    """The length of the prefix that each sorted suffix shares with the next, found one binary digit at a time."""
+    left, right = suffixes[:-1], suffixes[1:]
     common = np.zeros(len(left), np.int64)
     room = np.minimum(remaining[left], remaining[right])
     reaching, pairs = [], np.arange(len(left))

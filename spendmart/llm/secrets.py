@@ -126,8 +126,8 @@ def peak_entropy(candidate: Column, alphabet: str) -> Column:
         def slide(state: Column, at: Column) -> Column:
             shrunk = F.when(at >= WINDOW, counted(state, symbols[at - WINDOW], -1)).otherwise(state)
             grown = once(shrunk, lambda before: counted(before, symbols[at], 1))
-            is_full = at >= WINDOW - 1
-            return once(grown, lambda now: _state(now.counts, now.total, F.least(now.least, F.when(is_full, now.total))))
+            full = at >= WINDOW - 1
+            return once(grown, lambda now: _state(now.counts, now.total, F.least(now.least, F.when(full, now.total))))
 
         empty = _state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0), F.lit(None).cast("int"))
         least = F.aggregate(F.transform(symbols, lambda _, at: at), empty, slide).least

@@ -122,8 +122,8 @@ def payload_index(records: DataFrame) -> DataFrame:
     index = stage(records.select("page_id", "url", "record_type", "record_id", "refers_to_record", *measures), "index")
     revisit = F.col("record_type") == "revisit"
     revisited = index.where(revisit).select(F.col("refers_to_record").alias("record_id")).distinct()
-    responses = index.where(~revisit).join(revisited, "record_id").select("record_id", F.struct("page_id", "bytes", "sha1"))
-    responses = stage(responses.toDF("refers_to_record", "response").distinct(), "responses")
+    responses = index.where(~revisit).select("record_id", F.struct("page_id", "bytes", "sha1")).distinct()
+    responses = stage(responses.join(revisited, "record_id").toDF("refers_to_record", "response"), "responses")
     return lookup_each(index, [(responses, "refers_to_record", "left")]).select(
         "page_id",
         F.when(revisit, F.col("response.bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),

@@ -16,11 +16,11 @@ def all_pairs(rows, size, percent):
         words = [word.encode().lower() for word in words_of(text)]
         return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1))} - {()}
 
+    def link(own, other):
+        return other is not own and own and 100 * len(own & other) >= percent * len(own | other)
+
     sets = [shingles(text) for _, text in rows]
-    links = [
-        [at for at, other in enumerate(sets) if other is not own and own and 100 * len(own & other) >= percent * len(own | other)]
-        for own in sets
-    ]
+    links = [[at for at, other in enumerate(sets) if link(own, other)] for own in sets]
     for at, (doc_id, _) in enumerate(rows):
         reached = frontier = {at}
         while frontier := {other for each in frontier for other in links[each]} - reached:
@@ -55,7 +55,8 @@ def test_join_equals_comparing_all_pairs(spark, monkeypatch, size, percent, stri
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, as_if_large):
     long = prose(random.Random(0), 200_000)
-    rows = [(5, long), (3, long + " end"), (None, long), (7, "a b"), (7, "a b"), (7, "c"), (8, None), (9, ""), (None, "d")]
+    rows = [(5, long), (3, long + " end"), (None, long)]
+    rows += [(7, "a b"), (7, "a b"), (7, "c"), (8, None), (9, ""), (None, "d")]
     docs = with_clashing_columns(documents(spark, rows), "key", "bucket", "keeper", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -12,7 +12,7 @@ from spendmart.llm.queries import document_languages
 from tests.llm.building import documents, in_order, numbered, with_clashing_columns
 
 # Three made-up languages.
-SYLLABLES = {"ka": ["ka", "ki", "tu", "ro", "mi"], "el": ["el", "an", "dor", "wen", "ith"], "zh": ["жа", "по", "ни", "ст"]}
+SYLLABLES = {"ka": "ka ki tu ro mi".split(), "el": "el an dor wen ith".split(), "zh": "жа по ни ст".split()}
 
 
 def speak(name, words, seed=0):
@@ -23,7 +23,8 @@ def speak(name, words, seed=0):
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(seed, speak(name, 80, seed), name) for name in SYLLABLES for seed in range(1, 20)]
-    return documents(spark, [*rows, (None, None, "none"), (1, "123", "digits"), (2, "unlabelled", None), *rows[:1] * 50])
+    unusable = [(None, None, "none"), (1, "123", "digits"), (2, "unlabelled", None)]
+    return documents(spark, rows + unusable + rows[:1] * 50)
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,10 @@ def test_held_out_documents_are_recognized(spark, sample):
 
 
 def test_whole_texts_decide_whatever_their_case(spark, dictionaries):
-    texts = [speak("ka", 30), speak("zh", 30).upper(), speak("ka", 300) + " " + speak("el", 3_000), speak("el", 400_000)]
+    texts = [speak("ka", 30), speak("zh", 30).upper(), speak("ka", 300) + " " + speak("el", 3_000)]
+    texts.append(speak("zh", 400_000))
     found = in_order(identify_language(numbered(spark, texts), dictionaries), "best_language")
-    assert found[:3] == ["ka", "zh", "el"] and found[3] in SYLLABLES
+    assert found == ["ka", "zh", "el", "zh"]
 
 
 def test_texts_without_letters_or_a_clear_winner_are_undetermined(spark, dictionaries):

@@ -8,7 +8,7 @@ from itertools import cycle
 import pytest
 
 from spendmart.llm.mixing import cyclic_weights, mix_sources, named_weights
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import tuples
 from tests.llm.building import documents, numbered, prose, with_clashing_columns, words_of
 
 BLOCK = 16
@@ -32,8 +32,8 @@ def rows():
     draw = random.Random(8)
     sources = ["hot"] * 5 + ["B", "a", "é", "￿", "😀", "", None]
     rows = [(n, prose(draw, draw.randrange(60)), None, draw.choice(sources)) for n in range(400)]
-    odd = [(None, "no id", None, "a"), (900, None, None, "a"), (901, " ", None, "blank"), (902, "w " * 3_000, None, "B")]
-    return rows + odd + rows[:1] * 3
+    odd = [(None, "no id", None, "a"), (900, None, None, "a"), (901, " ", None, "blank")]
+    return [*rows, *odd, (902, "w " * 3_000, None, "B"), *rows[:1] * 3]
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +82,8 @@ def test_documents_repeat_as_they_are_read(spark):
     mixed = mix_sources(docs, named_weights({"a": 9, "b": 1}), budget=1.0).documents(docs)
     assert mixed.columns == docs.columns
     readings = Counter(tuples(mixed.select("source", "doc_id")))
-    assert Counter((source, count) for (source, _), count in readings.items()) == {("a", 4): 1, ("a", 2): 9, ("b", 1): 49}
+    documents_by_readings = Counter((source, count) for (source, _), count in readings.items())
+    assert documents_by_readings == {("a", 4): 1, ("a", 2): 9, ("b", 1): 49}
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

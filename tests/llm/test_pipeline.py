@@ -18,7 +18,8 @@ from tests.llm.building import ODD_TEXTS, documents, numbered, prose, with_clash
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     draw = random.Random(9)
     texts = [prose(draw, 100) for _ in range(20)]
-    texts += [texts[0], texts[1] + " more", "too short", "spam and eggs " * 40, prose(draw, 99) + "passwd=hunter2hunter2"]
+    texts += [texts[0], texts[1] + " more", "too short", "spam and eggs " * 40]
+    texts.append(prose(draw, 99) + "passwd=hunter2hunter2")
     docs, seen = documents(spark, [(n, text, "en", "ab"[n % 2], len(text)) for n, text in enumerate(texts)]), []
     for name, function in corpus_pipeline.STAGES:
         assert docs.columns == corpus_pipeline.COLUMNS
@@ -37,10 +38,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     ]
 
 
-@pytest.mark.parametrize("number, kept", enumerate([3, 13, 15, 20, 15]))
+@pytest.mark.parametrize("number, kept", list(enumerate([3, 13, 15, 20, 15])))
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, number, kept):
     long = prose(random.Random(0), 20_000)
-    rows = [*[(n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)], (50, long), (50, long), (None, long), (None,)]
+    rows = [(n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)]
+    rows += [(50, long), (50, long), (None, long), (None,)]
     docs = with_clashing_columns(documents(spark, rows), "kept", "key", "secrets", "size", "n_tokens")
     result = corpus_pipeline.STAGES[number][1](spark, docs, "")
     assert result.columns[:5] == corpus_pipeline.COLUMNS and len(result.collect()) == kept

@@ -38,10 +38,11 @@ def random_values(spark, texts, **options):
 
 def test_pattern_spans_equal_those_of_python(spark):
     draw = random.Random(4)
-    pieces = ["Token", "api_key", "APIKEY", "passwd", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "1234567", "abcdef0", "Q"]
+    pieces = ["Token", "api_key", "APIKEY", "passwd", "ſecret", "=", ": ", '"', " ", "😀"]
+    pieces += ["AKIA", "1234567", "abcdef0", "Q"]
     texts = [*ODD_TEXTS, *["".join(draw.choices(pieces, k=60)) for _ in range(500)], "😀 0011223344556677" * 20_000]
     found = in_order(scan_secrets(numbered(spark, texts)), "secrets")
-    assert [[tuple(span) for span in each if span.kind != "entropy"] for each in found] == list(map(pattern_spans, texts))
+    assert [[span for span in each if span.kind != "entropy"] for each in found] == list(map(pattern_spans, texts))
 
 
 def test_incremental_entropy_equals_counting_each_window(spark):
@@ -55,7 +56,9 @@ def test_incremental_entropy_equals_counting_each_window(spark):
     assert in_order(found, "peak") == pytest.approx(expected, abs=1e-5)
 
 
-@pytest.mark.parametrize("alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits])
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits]
+)
 def test_random_keys_of_each_class_are_found(spark, alphabet):
     draw = random.Random(6)
     keys = ["".join(draw.choices(alphabet, k=40)) for _ in range(200)]
@@ -97,7 +100,8 @@ def test_redaction_replaces_each_covered_stretch_once(spark):
         "secret=zz0011223344556677.0011223344556677zz end": "secret=[SECRET] end",
     }
     scanned = scan_secrets(numbered(spark, list(cases)))
-    assert in_order(scanned.withColumn("text", redacted(F.col("text"), F.col("secrets"))), "text") == list(cases.values())
+    cleaned = scanned.withColumn("text", redacted(F.col("text"), F.col("secrets")))
+    assert in_order(cleaned, "text") == list(cases.values())
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, capsys):

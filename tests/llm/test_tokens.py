@@ -57,7 +57,8 @@ def texts(spark, sample):
     draw = random.Random(3)
     pieces = [*" " * 6, *"\n\t\x85\xa0 　\x1c'sStlé9İΣ́.!😀", "the", "'re", "<|endoftext|>", "<|"]
     jumbles = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(2_000)]
-    anything = "".join(chr(draw.choice([32, draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)])) for _ in range(9_999))
+    code_points = [[32], range(0xD800), range(0xE000, 0x20000)]
+    anything = "".join(chr(draw.choice(draw.choice(code_points))) for _ in range(9_999))
     long_words = ["a" * 30_001, "=" * 5_000, " " * 3_000, "".join(draw.choices("etaoinshr", k=100_000))]
     stored = [text for (text,) in read_documents(spark, sample).select("text").take(100)]
     return [*ODD_TEXTS, *jumbles, anything, *long_words, *stored]
@@ -125,7 +126,8 @@ def test_memo_stays_bounded(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "part, change", [("model", {"type": "Unigram"}), ("model", {"dropout": 0.1}), ("pre_tokenizer", {"use_regex": False})]
+    "part, change",
+    [("model", {"type": "Unigram"}), ("model", {"dropout": 0.1}), ("pre_tokenizer", {"use_regex": False})],
 )
 def test_vocabularies_that_would_give_other_tokens_are_refused(part, change):
     declared = json.loads(Path(tokenizer_file(BYTES)).read_text(encoding="utf-8"))

@@ -25,8 +25,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, request, rou
         request.getfixturevalue("as_if_large")
     large, small, long = "é" * 500, "x" * 999, prose(random.Random(0), 500_000)
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    responses = [(9, "u", large), (9, "u", large), (9, "v", large), (10, "u", small), (11, "u", small), (12, None, None)]
-    responses += [(13, "", ""), (14, "a b\r\nWARC-Type: é", tricky), (15, "u", long), *[(None, "u", "n" * 1_000)] * 2]
+    responses = [(9, "u", large), (9, "u", large), (9, "v", large), (10, "u", small), (11, "u", small)]
+    responses += [(12, None, None), (13, "", ""), (14, "a b\r\nWARC-Type: é", tricky), (15, "u", long)]
+    responses += [(None, "u", "n" * 1_000)] * 2
     revisits = [(page_id, None, large) for page_id in [None, 1, 1, *range(-50, 0)]]
     pages = with_clashing_columns(frame(spark, responses + revisits, PAGES), "payload", "digest", "original_id")
     folder = str(tmp_path / "an archive%20")
