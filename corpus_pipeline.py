@@ -4,6 +4,8 @@ Each stage is a function of a session, the documents that the stage before it ke
 All but the last return the columns of ``documents``.
 """
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from spendmart.llm import bpe, jaccard, mixing, quality, secrets
 from spendmart.llm.corpus import read_documents, stage
 from spendmart.llm.queries import SOURCE_WEIGHTS, TRAINING_VOCABULARY
 from spendmart.llm.vocabulary import tokenizer_file
+from spendmart.sources.scratch import set_local_default
+
+# For trial runs on one machine. A cluster must name a shared folder in spark.checkpoint.dir.
+set_local_default(tempfile.gettempdir())
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
