@@ -107,7 +107,7 @@ def mix_sources(
 
 
 def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Water-filling without rounds: each source gets ``level`` times its weight, or its cap if that is less.
+    """Water-filling in one step: each source gets ``level`` times its weight, or its cap if that is less.
 
     In order of cap over weight, suppose that all sources before one are at their caps and the rest share what is
     left. No such guess gives a level above the true one, and one of them is right, so the level is their maximum.

@@ -1,7 +1,8 @@
 """Secret scans: three patterns, and sliding-window Shannon entropy for what no pattern knows.
 
-Everything is a Spark SQL expression on one row. A *span* is ``(start, rank, end, kind)``, in code points from 0
-with the end excluded; ``rank`` is the kind's place in ``KINDS``, so spans sort by start and then by kind.
+Everything is a Spark SQL expression on one row. A *span* is ``(start, rank, end, kind, value_start)``, in code
+points from 0 with the end excluded. ``rank`` is the kind's place in ``KINDS``, so spans sort by start and then by
+kind. An assignment's span begins at its keyword, and the secret itself at ``value_start``.
 """
 
 import math
@@ -59,7 +60,7 @@ CHARACTER_CLASSES = (
 def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Add, or replace, ``secrets``: the sorted spans found in each whole ``text``. Nothing is shuffled.
 
-    - ``assign``: the value, of 12 characters or more, given to a password, secret, token or API key;
+    - ``assign``: a password, secret, token or API key that is given a value of 12 characters or more;
     - ``access``: ``AKIA`` and 14 or more capitals and digits;
     - ``hex``: 16 or more lower-case hexadecimal digits;
     - ``entropy``: a run of base-64 characters in which some window of 20 reaches the threshold of its character
@@ -87,21 +88,24 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
 
 
 def redacted(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:
-    """The text with ``marker`` in place of each stretch that its sorted spans cover; unchanged if it has none."""
+    """The text with ``marker`` in place of each stretch that the spans' values cover; unchanged if it has none."""
 
-    def rebuilt(characters: Column, reached: Column) -> Column:
-        def up_to(span: Column, index: Column) -> Column:
-            gap = span.start - reached[index]
-            between = F.array_join(F.slice(characters, reached[index] + 1, gap), "")
+    def rebuilt(parts: Column) -> Column:
+        def up_to(start: Column, index: Column) -> Column:
+            gap = start - parts.reached[index]
+            between = F.array_join(F.slice(parts.characters, parts.reached[index] + 1, gap), "")
             return F.when((gap > 0) | (index == 0), F.concat(between, F.lit(marker)))
 
-        rest = F.slice(characters, F.element_at(reached, -1) + 1, F.size(characters))
-        return F.array_join(F.concat(F.transform(spans, up_to), rest), "")
+        rest = F.slice(parts.characters, F.element_at(parts.reached, -1) + 1, F.size(parts.characters))
+        return F.array_join(F.concat(F.transform(parts.starts, up_to), rest), "")
 
-    reached = F.array_prepend(_running(spans.end, F.greatest), 0)
-    characters = F.split(text_or_empty(text), "")
-    replaced = once(characters, lambda each: once(reached, lambda ends: rebuilt(each, ends)))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    values = F.sort_array(F.transform(spans, lambda span: F.struct(span.value_start, span.end)))
+    parts = {
+        "characters": F.split(text_or_empty(text), ""),
+        "starts": values.value_start,
+        "reached": F.array_prepend(_running(values.end, F.greatest), 0),
+    }
+    return F.when(F.size(spans) > 0, once(F.struct(*named(parts)), rebuilt)).otherwise(text)
 
 
 def listed(spans: Column) -> Column:
@@ -159,20 +163,20 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def _matches(text: Column, pattern: str, kind: str, accept: Callable[[Column], Column] = F.isnotnull) -> Column:
-    """The spans of the accepted values of the pattern's only group, which must end where the match ends.
+    """The spans of the matches whose value is accepted. That is the pattern's only group, and ends with the match.
 
     Spark gives no positions of matches, so they are summed from the lengths of the matches and the gaps
     between them. That is done only for texts with a match.
     """
-    gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
-    strides = F.array_compact(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
 
-    def span(value: Column, end: Column) -> Column:
-        fields = {"start": end - F.length(value), "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
-        return F.when(accept(value), F.struct(*named(fields)))
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, 1)
+        fields = {"start": end - F.length(match), "rank": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
+        return F.when(accept(value), F.struct(*named(fields), (end - F.length(value)).alias("value_start")))
 
-    def located(values: Column) -> Column:
-        spans = F.array_compact(F.zip_with(values, _running(strides, lambda a, b: a + b), span))
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+    def located(matches: Column) -> Column:
+        strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = _running(F.array_compact(strides), lambda before, own: before + own)
+        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(matches, ends, span))).otherwise(F.array())
 
-    return once(F.regexp_extract_all(text, F.lit(pattern), 1), located)
+    return once(F.regexp_extract_all(text, F.lit(pattern), 0), located)

@@ -23,7 +23,7 @@ KEY = "q8Zr2LxV0nTb7YcK4mWs9GhD"
 
 def pattern_spans(text):
     found = [
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(), rank, match.end(), kind, match.start(1))
         for rank, (kind, pattern, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -98,6 +98,7 @@ def test_redaction_replaces_each_covered_stretch_once(spark):
         KEY: "[SECRET]",
         '😀 token = "9f3a7c1e5b2d8046f1c3" é 00112233445566778': '😀 token = "[SECRET]" é [SECRET]',
         "secret=zz0011223344556677.0011223344556677zz end": "secret=[SECRET] end",
+        "é 0011223344556677" * 30_000: "é [SECRET]" * 30_000,
     }
     scanned = scan_secrets(numbered(spark, list(cases)))
     cleaned = scanned.withColumn("text", redacted(F.col("text"), F.col("secrets")))
@@ -106,7 +107,7 @@ def test_redaction_replaces_each_covered_stretch_once(spark):
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark, capsys):
     docs = with_clashing_columns(documents(spark, [(None, KEY)] * 2), "secrets", "start", "kind", "x")
-    assert [row.secrets for row in scan_secrets(docs).collect()] == [[(0, 3, len(KEY), "entropy")]] * 2
+    assert [row.secrets for row in scan_secrets(docs).collect()] == [[(0, 3, len(KEY), "entropy", 0)]] * 2
     assert scan_secrets(numbered(spark, [])).collect() == []
     scan_secrets(docs).explain()
     assert not re.search("Python|Exchange", capsys.readouterr().out)
