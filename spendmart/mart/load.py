@@ -1,7 +1,7 @@
 """One load of the mart, step by step. Nothing that it writes is visible before its last step."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property, partial
@@ -16,7 +16,7 @@ from spendmart.mart.dimensions import DIMENSIONS, HIERARCHIES, PRODUCT, Batch, D
 from spendmart.mart.fact import append_facts
 from spendmart.mart.merging import merge_rows
 from spendmart.mart.tables import CALENDAR, FACT, REJECTED_COMMITMENTS, REJECTED_REGISTRY
-from spendmart.mart.validation import BatchRefused, constraint_reports, refuse_violations
+from spendmart.mart.validation import BatchRefused, constraint_report, refuse_violations
 from spendmart.operators.parallel import in_parallel
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft
@@ -67,8 +67,9 @@ class Load:
         try:
             if self._policy.unfit is Unfit.REFUSE_BATCH:
                 self._refuse_if_unfit()
-            written = self.write_dimensions()
-            in_parallel(self._draft.store.spark, [self._write_facts, partial(self._validate, written)])
+            written = self.write_dimensions() | {FACT: self._write_facts()}
+            if self._policy.unfit is not Unfit.KEEP:
+                refuse_violations(constraint_report(self._draft, written))
         except BatchRefused:
             self._draft.abandon()
             raise
@@ -96,12 +97,8 @@ class Load:
     def _set_aside(self) -> None:
         quarantine_commitments(self._draft, self._staged.commitments)
 
-    def _write_facts(self) -> None:
-        self._validate({FACT: append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)})
-
-    def _validate(self, written: Mapping[Table, DataFrame]) -> None:
-        if written and self._policy.unfit is not Unfit.KEEP:
-            refuse_violations(constraint_reports(self._draft, written))
+    def _write_facts(self) -> DataFrame:
+        return append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)
 
     @cached_property
     def _staged(self) -> Batch:

@@ -8,7 +8,7 @@ from spendmart.functions.dates import date_key
 from spendmart.mart.calendar import extend_calendar
 from spendmart.mart.fact import SOURCE_ID, facts_with
 from spendmart.mart.tables import CALENDAR, FACT, PAYMENT_FACT
-from spendmart.mart.validation import constraint_reports, refuse_violations
+from spendmart.mart.validation import constraint_report, refuse_violations
 from spendmart.operators.joins import lookup
 from spendmart.operators.merge import unseen, within_range
 from spendmart.operators.rows import union_all
@@ -43,7 +43,7 @@ def append_payments(draft: Draft, payments: DataFrame) -> None:
     days = extend_calendar(draft, years)
     keyed = lookup(new, _commitments_paid(draft, new), [*_CODE, "day"], "left")
     written = draft.append(PAYMENT_FACT, keyed.hint("rebalance", "ano_pagamento"))
-    refuse_violations(constraint_reports(draft, {CALENDAR: days, PAYMENT_FACT: written}))
+    refuse_violations(constraint_report(draft, {CALENDAR: days, PAYMENT_FACT: written}))
 
 
 def _commitments_paid(draft: Draft, payments: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ class Restatement(Load):
     outdated fact are rewritten. A commitment that is now set aside as unfit is not withdrawn: its fact stays as it is.
     """
 
-    def _write_facts(self) -> None:
+    def _write_facts(self) -> DataFrame:
         draft = self._draft
         wanted = keyed_facts(draft, self._accepted.commitments, self._policy.dimensions)
         is_set_aside = F.lit(False) if self._policy.unfit is Unfit.KEEP else fitness.is_unfit()
@@ -38,4 +38,4 @@ class Restatement(Load):
             restated = draft.stage("restated", restated.unionByName(stored.join(set_aside, SOURCE_ID, "left_semi")))
             retire_fact_keys(draft)
             written = written.union(draft.replace_files(FACT, files, clustered(restated)))
-        self._validate({FACT: written})
+        return written

@@ -16,7 +16,7 @@ from spendmart.mart.replay import Repair, Replay, pending_commitments, repair_da
 from spendmart.mart.restatement import Restatement
 from spendmart.mart.summary import monthly_summary
 from spendmart.mart.tables import DESCRIPTION, PAYMENT_FACT, STAR, SUMMARY
-from spendmart.mart.validation import constraint_reports, refuse_violations
+from spendmart.mart.validation import constraint_report, refuse_violations
 from spendmart.operators.checks import Key, check_keys
 from spendmart.operators.rows import literal_rows, union_all
 from spendmart.sources.catalog import expose
@@ -87,7 +87,7 @@ class Mart:
         with self._next_release() as draft:
             merge_dimension(draft, dimension, offers)
             merged = draft.read(dimension.table)
-            refuse_violations([check_keys([Key(dimension.table.name, merged, [dimension.natural_key])])])
+            refuse_violations(check_keys([Key(dimension.table.name, merged, [dimension.natural_key])]))
         return merged
 
     def load_calendar(self, span: DataFrame) -> None:
@@ -99,7 +99,7 @@ class Mart:
         """Recompute the monthly summary. Readers keep the old one until the new one is complete and checked."""
         with self._next_release() as draft:
             draft.replace(SUMMARY, monthly_summary(draft))
-            refuse_violations(constraint_reports(draft, {SUMMARY: draft.read(SUMMARY)}))
+            refuse_violations(constraint_report(draft, {SUMMARY: draft.read(SUMMARY)}))
 
     def compact(self, file_bytes: int = FILE_BYTES, free_own_files: bool = False) -> DataFrame:
         """Merge each table's small files towards ``file_bytes``, all or nothing, and report on each table.
@@ -128,7 +128,8 @@ class Mart:
         release = self.store.latest()
         rows = [release.read(table).select(F.lit(table.name).alias("tabela"), F.lit(1).alias("row")) for table in STAR]
         names = literal_rows(self.store.spark, [(table.name,) for table in STAR], "tabela string")
-        return union_all([names, *rows]).groupBy("tabela").agg(F.count("row").alias("linhas")).orderBy("tabela")
+        counts = union_all([names, *rows]).groupBy("tabela").agg(F.count("row").alias("linhas"))
+        return counts.coalesce(1).orderBy("tabela")
 
     @contextmanager
     def _next_release(self) -> Iterator[Draft]:

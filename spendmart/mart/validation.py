@@ -1,16 +1,19 @@
 """The last gate before publishing: the written rows against their tables' declared constraints."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spendmart.functions.columns import sql_literal, sql_name
-from spendmart.operators.checks import Key, RowRule, check_keys, check_references, check_rows
-from spendmart.operators.parallel import in_parallel
 from spendmart.operators.rows import union_all
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Release
 
+_ANY = str(2**63 - 1)
+
 
 class BatchRefused(Exception):
     """A batch broke the mart's rules, so none of it was published."""
@@ -22,43 +25,72 @@ class BatchRefused(Exception):
         self.unfit_commitments = unfit_commitments
 
 
-def constraint_reports(release: Release, written: Mapping[Table, DataFrame]) -> list[DataFrame]:
-    """One report each for the row rules, unique keys and references that the ``written`` rows must respect."""
-    rules = {table: _row_rules(table) for table in written}
-    row_reports = [check_rows(table.name, rows, rules[table]) for table, rows in written.items() if rules[table]]
-    keys = [Key(table.name, rows, key) for table, rows in written.items() for key in table.keys]
-    references = [
-        (Key(table.name, rows, [field.name]), _primary_key(release, field.references))
-        for table, rows in written.items()
-        for field in table.fields
-        if field.references
-    ]
-    checks = [(union_all, row_reports), (check_keys, keys), (check_references, references)]
-    reports = [check(subjects) for check, subjects in checks if subjects]
-    return [report.select("tabela", "regra", "verificadas", "violacoes") for report in reports]
-
-
-def refuse_violations(reports: Sequence[DataFrame]) -> None:
-    """Run the reports, which have one row per rule, and raise ``BatchRefused`` if any rule is broken."""
-    found = in_parallel(reports[0].sparkSession, [report.collect for report in reports])
-    broken = {f"{rule.tabela}.{rule.regra}": rule.violacoes for rules in found for rule in rules if rule.violacoes}
-    if broken:
+def constraint_report(release: Release, written: Mapping[Table, DataFrame]) -> DataFrame:
+    """A row for each declared constraint of the ``written`` tables: ``tabela, regra, verificadas, violacoes``.
+
+    All constraints are one kind of count, so each table is read once and all share one shuffle. A row shows a
+    value to each of its rules, and a rule allows so many rows per value: one for a unique key, and otherwise any
+    number or none, depending on whether a parent row has the value or a condition holds.
+    """
+    rules, shown, parents = [], defaultdict(list), defaultdict(list)
+    for table in written:
+        for name, holds in _row_rules(table).items():
+            passes = f"({holds}) IS NOT FALSE"
+            shown[table].append(_entry(len(rules), f"CAST({passes} AS bigint)", "NULL", 1, f"IF({passes}, {_ANY}, 0)"))
+            rules.append((table.name, name))
+        for key in table.keys:
+            shown[table].append(_entry(len(rules), *_value(table, key), 1, "1"))
+            rules.append((table.name, ",".join(key)))
+        for field in table.fields:
+            if parent := field.references:
+                shown[table].append(_entry(len(rules), *_value(table, [field.name]), 1, "0"))
+                parents[parent].append(_entry(len(rules), *_value(parent, parent.columns[:1]), 0, _ANY))
+                rules.append((table.name, field.name))
+
+    # Each rule is also entered once without a row, so that none goes missing from the report.
+    scans = [(release.store.spark.range(len(rules), numPartitions=1), [_entry("CAST(id AS int)", "0", "NULL", 0, "0")])]
+    scans += [(written[table], entries) for table, entries in shown.items()]
+    scans += [(release.read(table), entries) for table, entries in parents.items()]
+    tables, names = (f"array({', '.join(map(sql_literal, labels))})[rule]" for labels in zip(*rules, strict=True))
+    return (
+        union_all(rows.selectExpr(f"inline(array({', '.join(entries)}))") for rows, entries in scans)
+        .where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("rule", "number", "text")
+        .agg(F.sum("rows").alias("rows"), F.greatest(F.sum("rows") - F.max("allowed"), F.lit(0)).alias("excess"))
+        .groupBy("rule")
+        .agg(F.sum("rows").alias("verificadas"), F.sum("excess").alias("violacoes"))
+        .selectExpr(f"{tables} AS tabela", f"{names} AS regra", "verificadas", "violacoes")
+    )
+
+
+def refuse_violations(report: DataFrame) -> None:
+    """Run a report that has one row per rule, and raise ``BatchRefused`` if any rule is broken."""
+    if broken := {f"{rule.tabela}.{rule.regra}": rule.violacoes for rule in report.collect() if rule.violacoes}:
         raise BatchRefused(broken)
 
 
-def _primary_key(release: Release, table: Table) -> Key:
-    return Key(table.name, release.read(table), table.columns[:1])
+def _entry(rule: int | str, number: str, text: str, rows: int, allowed: str) -> str:
+    value = f"CAST({number} AS bigint) AS number, CAST({text} AS string) AS text"
+    return f"struct({rule} AS rule, {value}, {rows} AS rows, CAST({allowed} AS bigint) AS allowed)"
+
+
+def _value(table: Table, columns: Sequence[str]) -> tuple[str, str]:
+    """The SQL for a key as a number or else as a text. Both are null if one of its columns is."""
+    names = list(map(sql_name, columns))
+    if len(names) > 1:
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        return "NULL", f"IF({complete}, to_json(struct({', '.join(names)})), NULL)"
+    return (names[0], "NULL") if isinstance(table.field(columns[0]).type, IntegralType) else ("NULL", names[0])
 
 
-def _row_rules(table: Table) -> list[RowRule]:
-    rules = []
+def _row_rules(table: Table) -> dict[str, str]:
+    rules = {}
     for field in table.fields:
         column = sql_name(field.name)
         if field.required:
-            rules.append(RowRule(f"{field.name}:obrigatorio", f"{column} IS NOT NULL"))
+            rules[f"{field.name}:obrigatorio"] = f"{column} IS NOT NULL"
         if field.width:
-            rules.append(RowRule(f"{field.name}:largura", f"length({column}) <= {field.width}"))
+            rules[f"{field.name}:largura"] = f"length({column}) <= {field.width}"
         if field.allowed:
-            allowed = ", ".join(map(sql_literal, field.allowed))
-            rules.append(RowRule(f"{field.name}:dominio", f"{column} IN ({allowed})"))
+            rules[f"{field.name}:dominio"] = f"{column} IN ({', '.join(map(sql_literal, field.allowed))})"
     return rules

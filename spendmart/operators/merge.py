@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.columns import any_of
-from spendmart.operators.sizing import estimated_bytes
+from spendmart.operators.sizing import is_known_empty
 
 # A 32-bit key allows 2 ** 31 rows, so a lane never has to number more than about eight million.
 KEY_LANES = 256
@@ -19,7 +19,7 @@ def unseen(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
 
 def within_range(stored: DataFrame, column: str, incoming_ids: DataFrame) -> DataFrame:
     """The stored rows within the range of some ids. Ids grow over time, so this skips the data of old loads."""
-    if estimated_bytes(stored) == 0:
+    if is_known_empty(stored):
         return stored
     # As literals the bounds reach the Parquet reader; as subqueries they would not.
     lowest, highest = incoming_ids.toDF("id").agg(F.min("id"), F.max("id")).first()
@@ -61,7 +61,7 @@ def with_surrogate_keys(rows: DataFrame, key: str, natural_key: str, stored: Dat
 
 def next_key(stored: DataFrame, key: str) -> Column:
     """The first number above every stored key; 1 for an empty table."""
-    if estimated_bytes(stored) == 0:
+    if is_known_empty(stored):
         return F.lit(1)
     return F.coalesce(stored.agg(F.max(key)).scalar().cast("bigint") + 1, F.lit(1))
 

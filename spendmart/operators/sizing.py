@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 # Spark cuts no split smaller than 4 MB, so anything below this is read by fewer than eight tasks.
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_SETTING = "spark.spendmart.smallInputBytes"
 PARTITION_ROWS = 1_000_000
 
 
@@ -12,6 +13,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether the optimizer can tell, without running anything, that there are no rows."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -32,7 +39,8 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a small table over all cores before work that costs much more than its bytes suggest.
 
     A table of ``SMALL_INPUT_BYTES`` or more is returned as it is, so a hot key never gathers more than that.
+    A session may give another limit in ``SMALL_INPUT_SETTING``.
     """
-    if estimated_bytes(rows) >= SMALL_INPUT_BYTES:
+    if estimated_bytes(rows) >= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -12,8 +12,7 @@ from spendmart.mart.dimensions import DIMENSIONS, FUNDING, UNIT, Batch, Dimensio
 from spendmart.mart.fact import facts_with
 from spendmart.mart.star import Mart
 from spendmart.mart.tables import FACT, STAR
-from spendmart.mart.validation import constraint_reports
-from spendmart.operators.rows import union_all
+from spendmart.mart.validation import constraint_report
 from spendmart.plans.warehouse import load_every_row, open_mart, scratch_namespace
 from spendmart.sources.catalog import describe_columns
 from spendmart.sources.tables import Source
@@ -46,7 +45,7 @@ def mart_row_counts(spark: SparkSession, source: Source, location: str | None =
 def mart_constraint_report(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
     """Every declared constraint of the mart, with the stored rows that it applies to and those that break it."""
     release = _whole_mart(spark, source, location).store.latest()
-    return union_all(constraint_reports(release, {table: release.read(table) for table in STAR}))
+    return constraint_report(release, {table: release.read(table) for table in STAR})
 
 
 def mart_dictionary(

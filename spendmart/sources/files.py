@@ -1,10 +1,11 @@
 """The few file operations that Spark has no Python API for, on any Hadoop-compatible file system."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from posixpath import basename, dirname
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,8 @@ class Folder:
     """A folder on the cluster's storage. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         root = self._hadoop_path(str(location))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._fs.makeQualified(root).toString()
@@ -36,11 +38,17 @@ class Folder:
 
     def data_files(self, name: str) -> dict[str, int]:
         """The size in bytes of each file at or below ``name``, by name, without hidden and marker files."""
-        listing, sizes = self._fs.listFiles(self._at(name), True), {}
-        while listing.hasNext():
-            status = listing.next()
-            sizes[status.getPath().toString().removeprefix(f"{self.location}/")] = status.getLen()
-        return {file: size for file, size in sorted(sizes.items()) if not basename(file).startswith(("_", "."))}
+        return {file: status.getLen() for file, status in self._walk(name)}
+
+    def has_rows(self, name: str) -> bool:
+        """Whether any Parquet file below ``name`` has a row. Only footers are read, up to the first that counts one."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        for _, status in self._walk(name):
+            file = parquet.util.HadoopInputFile.fromStatus(status, self._fs.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                if reader.getRecordCount():
+                    return True
+        return False
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -86,5 +94,11 @@ class Folder:
                 if parent in self._made_parents and self.exists(parent) and not self._fs.listStatus(self._at(parent)):
                     self._fs.delete(self._at(parent), False)
 
+    def _walk(self, name: str) -> Iterator[tuple[str, JavaObject]]:
+        for status in self._fs.listStatus(self._at(name)):
+            found = status.getPath().toString().removeprefix(f"{self.location}/")
+            if not basename(found).startswith(("_", ".")):
+                yield from self._walk(found) if status.isDirectory() else [(found, status)]
+
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))

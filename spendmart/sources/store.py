@@ -178,17 +178,13 @@ class Draft(Release):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-        self._record(table, [self._write(table, rows)])
+        self._record(table, self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as written. No rows add no folder."""
-        folder = self._write(table, rows)
-        added = self.store.open(table, folder)
-        if self.folders(table) and added.isEmpty():
-            self.store.folder.discard_temporary([f"{table.name}/{folder}"])
-            return self.store.open(table)
-        self._record(table, [*self.folders(table), folder])
-        return added
+        added = self._write(table, rows)
+        self._record(table, self.folders(table) + added)
+        return self.store.open(table, *added)
 
     def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of some data files, keep the other files, and return the rows as written."""
@@ -196,8 +192,8 @@ class Draft(Release):
         for folder in self.folders(table):
             inside = self._files(table, folder)
             kept += [folder] if replaced.isdisjoint(inside) else [file for file in inside if file not in replaced]
-        self._record(table, [*kept, written])
-        return self.store.open(table, written)
+        self._record(table, kept + written)
+        return self.store.open(table, *written)
 
     def retire_keys(self, table: Table, highest: int) -> None:
         """Note that the keys up to ``highest`` have been given out, whatever becomes of their rows."""
@@ -205,7 +201,7 @@ class Draft(Release):
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and keep the others."""
-        written = self._partitions(table, self._write(table, rows))
+        written = [partition for folder in self._write(table, rows) for partition in self._partitions(table, folder)]
         replaced = set(map(basename, written))
         stored = [partition for folder in self.folders(table) for partition in self._partitions(table, folder)]
         self._record(table, [partition for partition in stored if basename(partition) not in replaced] + written)
@@ -240,14 +236,18 @@ class Draft(Release):
         definition = {"description": table.description, "schema": table.schema.jsonValue()}
         self.entries[table.name] = {**self.entries.get(table.name, {}), **definition, "folders": folders}
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write the rows and return their new folder; none if there are no rows."""
         files, step = self.store.folder, self._next_step(table.name)
         if attempt := _finished_attempt(files, f"{table.name}/{step}"):
-            return f"{step}/{attempt}"
+            return [f"{step}/{attempt}"]
         folder = files.temporary_name(f"{table.name}/{step}/")
         writer = table.conform(rows).write.options(**table.write_options)
         writer.parquet(files.path(folder), partitionBy=table.partition_by)
-        return folder.removeprefix(f"{table.name}/")
+        if files.has_rows(folder):
+            return [folder.removeprefix(f"{table.name}/")]
+        files.discard_temporary([folder])
+        return []
 
     def _partitions(self, table: Table, folder: str) -> list[str]:
         """The partition folders of a whole write, or the folder itself if it is one."""

@@ -11,10 +11,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from spendmart.operators.sizing import SMALL_INPUT_SETTING
 from spendmart.sources.tables import SCHEMAS
 
-# With these settings nothing is broadcast and no partitions are merged, as if the tables were large.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# With these settings nothing is broadcast, merged or spread out beforehand, as if the tables were large.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    SMALL_INPUT_SETTING: "0",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),

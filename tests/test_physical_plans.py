@@ -11,8 +11,7 @@ from spendmart.sources.tables import read_table
 
 
 @pytest.fixture
-def plan_of(spark, sample, capsys, as_if_large, monkeypatch):
-    monkeypatch.setattr("spendmart.operators.sizing.SMALL_INPUT_BYTES", 0)
+def plan_of(spark, sample, capsys, as_if_large):
     spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
 
     def plan_of(job):

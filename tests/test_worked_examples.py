@@ -11,10 +11,7 @@ from spendmart.plans import associations, audit, nested, payments, profiling, qu
 from tests.building import commitment, payment, tag, write_source
 from tests.comparing import assert_same_rows, tuples
 
-
-@pytest.fixture(autouse=True)
-def large_routes(as_if_large, monkeypatch):
-    monkeypatch.setattr("spendmart.operators.sizing.SMALL_INPUT_BYTES", 0)
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture(scope="module")
