@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.functions.columns import once
@@ -25,12 +25,16 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """What a document must meet. A *passage* is a maximal repeat of ``passage_words`` words or more."""
+    """What a document must meet. A *passage* is a maximal repeat of ``passage_words`` words or more.
+
+    Passages may always cover ``tolerated_chars``, so a short text isn't rejected for a header that is also its footer.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     passage_words: int = 10
     max_covered_fraction: float = 0.35
+    tolerated_chars: int = 250
     max_repeat_words: int = 200
 
 
@@ -53,11 +57,12 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     measure = sliced(partial(_measures, passage_words=limits.passage_words), _MEASURES)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def verdict(found):
+    def verdict(found: Column) -> Column:
         too_repetitive = 100 * found.n_repeat_words > limits.max_repeat_percent * found.n_words
         base_failed = (found.n_words < limits.min_words) | too_repetitive
         fraction = found.passage_chars / F.greatest(found.word_chars, F.lit(1))
-        within_limits = (fraction <= limits.max_covered_fraction) & (found.longest_repeat <= limits.max_repeat_words)
+        little_covered = (fraction <= limits.max_covered_fraction) | (found.passage_chars <= limits.tolerated_chars)
+        within_limits = little_covered & (found.longest_repeat <= limits.max_repeat_words)
         return F.struct(
             found.n_words.alias("n_words"),
             found.word_chars.alias("word_chars"),

@@ -4,7 +4,7 @@
 reported as digests, so that two runs can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.llm import bpe, jaccard, language, mixing, quality, secrets, substrings, token_counts, warc
@@ -56,7 +56,7 @@ def archived_pages(spark: SparkSession, folder: str, archive: str | None = None)
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pattern matches, as counts and a digest, and all its spans including those of high entropy."""
 
-    def of_kind(*kinds: str):
+    def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     patterns = ("assign", "access", "hex")

@@ -53,12 +53,12 @@ def test_each_limit_rejects_on_its_own(spark):
         words = [f"p{n:04}" for n in range(passage)]
         return " ".join([*words, *[f"f{n:04}" for n in range(filler)], *words])
 
-    texts = [repeating(0, 49), repeating(0, 50), repeating(12, 100), repeating(20, 60), repeating(201, 2_000)]
+    texts = [repeating(0, 49), repeating(0, 50), repeating(12, 30), repeating(30, 90), repeating(201, 2_000)]
     assert in_order(judge_quality(numbered(spark, texts)), "base_failed", "kept", "n_passages", "longest_repeat") == [
         (True, False, 0, 0),
         (False, True, 0, 0),
         (False, True, 2, 12),
-        (False, False, 2, 20),
+        (False, False, 2, 30),
         (False, False, 2, 201),
     ]
 
