@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.sources.tables import SCHEMAS
 from spendmart.statements import self_contained, sql_for
 
 # Generated keys may take any value, so no statement gives them.
@@ -21,9 +21,8 @@ EARLIER_KEY = "sk_anterior"
 def run_sql(source: str, statement: str, where: dict[str, str] | None = None) -> pa.Table:
     """The statement's result over a source folder, optionally with a filter on some of its tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            rows = connection.read_parquet(f"{source}/{table}.parquet")
-            rows.filter((where or {}).get(table, "true")).create_view(table)
+        for file in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(file)).filter((where or {}).get(file.stem, "true")).create_view(file.stem)
         return connection.sql(statement).to_arrow_table()
 
 
