@@ -1,24 +1,16 @@
 """The corpus queries against their SQL statements."""
 
-import duckdb
 import pytest
 
 from spendmart.llm import queries
-from spendmart.statements import sql_for
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_matches_statement
 
 STATED = [queries.near_duplicate_classes, queries.repeated_passages, queries.archived_pages]
 
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_statement(spark, sample, query):
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
-            connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
-        expected = connection.sql(sql_for(query)).to_arrow_table()
-    actual = query(spark, sample).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert_matches_statement(query, query(spark, sample), sample)
 
 
 def test_texts_are_shuffled_once_for_three_visits(spark, sample, capsys):
