@@ -7,7 +7,9 @@ Only the tiles of that product that can hold a link are computed:
 2. Rows that are then equal, such as copies and filled-in templates, become one *pattern* with a weight.
 3. Two linked rows share a column among the first few of each, rarest first (Bayardo, Ma and Srikant, 2007). Each
    such column belongs to the *block* of the first pattern that has it, and brings its other patterns along.
-4. A large block is cut into stripes, and each pair of stripes is a tile with a task of its own. A tile accumulates
+4. The patterns that lie close to the consensus of a large block form a *clique*. Their sizes alone prove that they
+   all link, so a huge group of near copies is counted and joined up without being multiplied with itself.
+5. A large block is cut into stripes, and each pair of stripes is a tile with a task of its own. A tile accumulates
    overlap counts, discards the pairs below the bound that their sizes give, and returns a count and one edge
    per row, never the pairs.
 """
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +36,7 @@ from spendmart.operators.sizing import shuffle_tasks
 STRIPE_ROWS = 1_024
 STRIPE_ENTRIES = 500_000
 
+_COLUMN_BYTES = 8
 _PRUNED_ROW = "n_shingles bigint, pattern binary, n_shared bigint, columns binary, prefix array<bigint>"
 
 
@@ -72,9 +75,11 @@ def _classes(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame
     rows = stage(grid.visit(shared, lambda documents, counts: matrix.pruned(documents, counts), schema), "incidence")
 
     patterns = _patterns(rows.where(F.col("pattern").isNotNull()))
-    tiles = _tiles(patterns).groupBy("block", "first_stripe", "second_stripe")
+    members = _block_members(patterns)
+    cliques = _cliques(patterns, members, min_percent)
+    tiles = _tiles(patterns, members, cliques).groupBy("block", "first_stripe", "second_stripe")
     products = tiles.applyInArrow(lambda tile: matrix.multiplied(tile), "node bigint, links bigint, root bigint")
-    linked = _linked_patterns(patterns, stage(products, "tile-products"), min_percent)
+    linked = _linked_patterns(patterns, stage(products.union(_links_within(cliques)), "tile-products"), min_percent)
     return lookup(rows.select("key", "n_shingles", "pattern"), linked, "pattern", "left").select(
         "key", "n_shingles", F.coalesce("keeper", "key").alias("keeper"), F.zeroifnull("n_links").alias("n_links")
     )
@@ -87,26 +92,79 @@ def _patterns(rows: DataFrame) -> DataFrame:
     return stage(patterns.withColumn("node", F.monotonically_increasing_id()), "patterns")
 
 
-def _tiles(patterns: DataFrame) -> DataFrame:
-    """Each pattern once for each tile that it is part of, partitioned by tile."""
+def _block_members(patterns: DataFrame) -> DataFrame:
+    """``(node, block, n_shared)`` for each block that a pattern is in."""
     prefixes = patterns.select("node", F.explode("prefix").alias("column"))
-    memberships = edges_by_shared_value(prefixes, "node", "column").groupBy("node")
-    memberships = stage(memberships.agg(F.collect_set("centre").alias("blocks")), "memberships")
-    members = patterns.join(memberships, "node").withColumn("block", F.explode("blocks"))
+    members = edges_by_shared_value(prefixes, "node", "column").toDF("node", "block").distinct()
+    return stage(members.join(patterns.select("node", "n_shared"), "node"), "block-members")
 
-    stripes = F.ceil(F.greatest(F.count("*") / STRIPE_ROWS, F.sum("n_shared") / STRIPE_ENTRIES)).cast("int")
-    large = stage(members.groupBy("block").agg(stripes.alias("stripes")).where("stripes > 1"), "large-blocks")
-    places = lookup(memberships.withColumn("block", F.explode("blocks")), large, "block", "left").fillna(1, ["stripes"])
-    places = places.groupBy("node").agg(F.collect_list(F.struct("block", "stripes")).alias("places"))
+
+def _stripes_filled() -> Column:
+    """Aggregate: how many stripes some patterns fill, as a fraction."""
+    return F.greatest(F.count("*") / STRIPE_ROWS, F.sum("n_shared") / STRIPE_ENTRIES).alias("filled")
+
+
+def _cliques(patterns: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+    """``(node, clique, weight)`` for the patterns that are sure to link with all others of their clique.
+
+    A pattern is tried against the consensus C of its largest block: the columns that most of those tried there have.
+    Two rows with a and b columns of C overlap in a + b - |C| or more, so each can vouch for its half of the bound.
+    """
+    large = members.groupBy("block").agg(_stripes_filled()).where(F.col("filled") > 1)
+    largest = F.max_by("block", F.struct("filled", "block")).alias("clique")
+    homes = lookup(members, stage(large, "large-blocks"), "block").groupBy("node").agg(largest)
+    starts = F.sequence(F.lit(1), F.length("columns"), F.lit(_COLUMN_BYTES))
+    columns = F.transform(starts, lambda start: F.xxhash64(F.substring("columns", start, _COLUMN_BYTES)))
+    tried = patterns.join(homes, "node").select("node", "clique", "weight", "n_shingles", columns.alias("columns"))
+    tried = stage(tried, "clique-candidates")
+
+    votes = tried.select("clique", F.explode("columns").alias("column")).groupBy("clique", "column").count()
+    voters = tried.groupBy("clique").agg(F.count("*").alias("voters"))
+    carried = lookup(votes, voters, "clique").where(2 * F.col("count") > F.col("voters"))
+    consensus = carried.groupBy("clique").agg(F.collect_list("column").alias("consensus"))
+    vouched = 2 * F.size(F.array_intersect("columns", "consensus")).cast("bigint") - F.size("consensus")
+    is_close = (100 + min_percent) * vouched >= 2 * min_percent * F.col("n_shingles")
+    return stage(lookup(tried, consensus, "clique").where(is_close).select("node", "clique", "weight"), "cliques")
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """What a tile would return for each whole clique."""
+    totals = cliques.groupBy("clique").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    return lookup(cliques, totals, "clique").select("node", (F.col("total") - F.col("weight")).alias("links"), "root")
+
+
+def _tiles(patterns: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each pattern once for each tile that it is part of, partitioned by tile.
+
+    A large block's main clique gets the last stripes, which are paired only with the *loose* stripes before them.
+    """
+    members = members.join(cliques.drop("weight"), "node", "left")
+    main = F.max(F.when(F.isnotnull("clique"), F.struct("filled", "clique")))
+    layouts = (
+        members.groupBy("block", "clique")
+        .agg(_stripes_filled())
+        .groupBy("block")
+        .agg(F.sum("filled").alias("filled"), main.alias("main"))
+        .where(F.col("filled") > 1)
+    )
+    in_main = F.zeroifnull("main.filled")
+    loose, tight = F.ceil(F.coalesce("filled", F.lit(1)) - in_main), F.ceil(in_main)
+    is_tight, draw = F.col("clique") == F.col("main.clique"), F.xxhash64("node")
+    place = F.struct(
+        "block",
+        F.when(is_tight, loose + F.pmod(draw, tight)).otherwise(F.pmod(draw, loose)).alias("stripe"),
+        F.when(is_tight, loose).otherwise(loose + tight).alias("partners"),
+    )
+    places = lookup(members, stage(layouts, "block-layouts"), "block", "left").groupBy("node", "clique")
 
     stripe, other = F.col("stripe"), F.col("other_stripe")
     tiled = (
-        patterns.join(places, "node")
+        patterns.join(places.agg(F.collect_list(place).alias("places")), "node")
         .select("*", F.inline("places"))
-        .withColumn("stripe", F.pmod(F.xxhash64("node"), "stripes"))
-        .withColumn("other_stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        .withColumn("other_stripe", F.explode(F.sequence(F.lit(-1), F.col("partners") - 1)))
+        .where(other >= 0)
         .select(
-            *["block", "stripe", "node", "weight", "n_shingles", "columns"],
+            *["block", "stripe", "node", "clique", "weight", "n_shingles", "columns"],
             F.least(stripe, other).alias("first_stripe"),
             F.greatest(stripe, other).alias("second_stripe"),
             F.filter("places.block", lambda block: block < F.col("block")).alias("earlier_blocks"),
@@ -175,11 +233,13 @@ class _Matrix:
     def multiplied(self, tile: pa.Table) -> pa.Table:
         """For each pattern with a link in the tile: how many documents it links with, and the least node it reaches.
 
-        Patterns may meet in several blocks, so a pair counts only in the first block that has both.
+        Patterns may meet in several blocks, so a pair counts only in the first block that has both, and not at all
+        if it lies within a clique.
         """
         tile = tile.sort_by("node")
         nodes, weights, sizes, stripes = (tile[name].to_numpy() for name in ("node", "weight", "n_shingles", "stripe"))
         left, right = (np.flatnonzero(stripes == tile[name][0].as_py()) for name in ("first_stripe", "second_stripe"))
+        cliques = tile["clique"].fill_null(-1).to_numpy()
         columns = [np.frombuffer(row, np.uint64) for row in tile["columns"].to_pylist()]
         earlier = [np.array(blocks, np.int64) for blocks in tile["earlier_blocks"].to_pylist()]
 
@@ -190,7 +250,8 @@ class _Matrix:
         if len(left) and len(right):
             size_sums = sizes[left, None] + sizes[right]
             reaches_bound = (100 + self.min_percent) * product(columns) >= self.min_percent * size_sums
-            linked[np.ix_(left, right)] = reaches_bound & (product(earlier) == 0)
+            counted_already = (product(earlier) > 0) | (cliques[left, None] == cliques[right]) & (cliques[right] >= 0)
+            linked[np.ix_(left, right)] = reaches_bound & ~counted_already
         linked |= linked.T
         np.fill_diagonal(linked, False)
         links = linked @ weights

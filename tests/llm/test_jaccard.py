@@ -46,13 +46,32 @@ def tangled_corpus(draw):
     return [*rows, rows[0], (rows[1][0], "the same id again"), (None, chain[3]), *[(None, "only without ids")] * 2]
 
 
-@pytest.mark.parametrize("size, percent, stripe_rows", [(5, 80, 16), (2, 55, 1_024)])
+@pytest.mark.parametrize("size, percent, stripe_rows", [(5, 80, 16), (2, 55, 30)])
 def test_join_equals_comparing_all_pairs(spark, monkeypatch, size, percent, stripe_rows):
     monkeypatch.setattr(jaccard, "STRIPE_ROWS", stripe_rows)
     rows = tangled_corpus(random.Random(size))
     assert_same_rows(tuples(jaccard_join(documents(spark, rows), size, percent)), list(all_pairs(rows, size, percent)))
 
 
+def test_a_large_group_of_near_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    draw, tiled, make_tiles = random.Random(0), [], jaccard._tiles
+    base = words_of(prose(draw, 300))
+
+    def near_copy(number):
+        edits = draw.sample(range(300), 3)
+        return " ".join(f"edit{number}" if at in edits else word for at, word in enumerate(base))
+
+    def counted_tiles(*tables):
+        tiled.append(make_tiles(*tables))
+        return tiled[0]
+
+    monkeypatch.setattr(jaccard, "STRIPE_ROWS", 50)
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    joined = jaccard_join(numbered(spark, list(map(near_copy, range(3_000)))))
+    assert tuples(joined.select("component_id", "n_links").distinct()) == [(0, 2_999)]
+    assert tiled[0].count() < 3_000
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, as_if_large):
     long = prose(random.Random(0), 200_000)
     rows = [(5, long), (3, long + " end"), (None, long)]
