@@ -1,5 +1,6 @@
 """Language identification by compression: a text is in the language whose dictionary makes it smallest."""
 
+import json
 import string
 from collections import defaultdict
 from collections.abc import Mapping
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendmart.llm.batches import ArrowFunction, built_in_task, records, sliced
 from spendmart.llm.corpus import stage, text_or_empty, with_fields
+from spendmart.operators.running import with_running_totals
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -34,21 +36,13 @@ def fit_dictionaries(docs: DataFrame, sample_texts: int = 1_000, dictionary_byte
     """
     labelled = docs.select("lang", text_or_empty().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_texts)
-    drawn = stage(drawn, "language-sample")
-    if drawn.where(F.col("place") == 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
-
-    sample = labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct()
-    words = sample.select("lang", F.explode(sliced(_distinct_words, "array<binary>")("text")).alias("word"))
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
-    bytes_before = F.sum(F.length("word") + 1).over(commonest_first.rowsBetween(Window.unboundedPreceding, -1))
+    split = sliced(_distinct_words, "array<binary>")
+    words = _sample(labelled, sample_texts).select("lang", F.explode(split("text")).alias("word"))
+    counts = stage(words.groupBy("lang", "word").count(), "sample-words")
+    size = F.length("word") + 1
     listed = (
-        words.groupBy("lang", "word")
-        .count()
-        .select("lang", F.zeroifnull(bytes_before).alias("offset"), F.substring("word", 1, dictionary_bytes))
+        with_running_totals(counts, ["lang"], [F.desc("count"), size.asc(), F.asc("word")], bytes=size)
+        .select("lang", (F.col("bytes_so_far") - size).alias("offset"), F.substring("word", 1, dictionary_bytes))
         .where(F.col("offset") < dictionary_bytes)
     )
     by_language = defaultdict(list)
@@ -73,6 +67,22 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     return with_fields(docs, predict(text_or_empty()))
 
 
+def _sample(labelled: DataFrame, wanted: int) -> DataFrame:
+    """Each language's ``wanted`` distinct texts with the lowest hashes.
+
+    Hashes are uniform, so an estimate of a language's size says below which one they lie, with a wide margin.
+    Only the texts below it are shuffled, however large the corpus is.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string,bigint>")[F.col("lang")]
+    likely = labelled.where(draw / 2.0**63 * size <= 2 * wanted + 50).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    return likely.withColumn("place", place).where(F.col("place") <= wanted)
+
+
 def _simplified(texts: pa.Array) -> list[bytes]:
     lowered = pc.utf8_lower(texts).cast(pa.large_binary())
     return [text.translate(_ONE_SPACE, _NOT_LANGUAGE) for text in lowered.to_pylist()]
