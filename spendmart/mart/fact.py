@@ -12,6 +12,7 @@ from spendmart.mart.tables import FACT
 from spendmart.operators.joins import lookup_each
 from spendmart.operators.merge import next_key, unseen, within_range
 from spendmart.operators.rows import with_computed
+from spendmart.operators.sizing import fits_broadcast
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft, Release
 
@@ -50,7 +51,7 @@ def keyed_facts(
 ) -> DataFrame:
     """One fact per commitment that has a unit, with the keys of ``dimensions`` but none of its own yet.
 
-    They are staged, so that cutting them into ranges doesn't run the lookups a second time.
+    If a lookup needs a shuffle, they are staged, so that cutting them into ranges doesn't run that join again.
     """
     delivered = natural_facts(commitments, dimensions)
     # Dropping copies by id leaves the rows partitioned as the join with the stored ids needs them.
@@ -60,7 +61,8 @@ def keyed_facts(
         (draft.read(each.table).select(each.natural_key, each.surrogate_key), each.natural_key, "left")
         for each in dimensions
     ]
-    return draft.stage(FACT.name, FACT.conform(lookup_each(facts, key_maps, keys_like=delivered)))
+    facts = FACT.conform(lookup_each(facts, key_maps, keys_like=delivered))
+    return facts if all(fits_broadcast(keys) for keys, _, _ in key_maps) else draft.stage(FACT.name, facts)
 
 
 def append_numbered(draft: Draft, facts: DataFrame) -> DataFrame:

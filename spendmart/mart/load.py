@@ -1,7 +1,7 @@
 """One load of the mart, step by step. Nothing that it writes is visible before its last step."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property, partial
@@ -67,9 +67,9 @@ class Load:
         try:
             if self._policy.unfit is Unfit.REFUSE_BATCH:
                 self._refuse_if_unfit()
-            written = self.write_dimensions() | {FACT: self._write_facts()}
-            if self._policy.unfit is not Unfit.KEEP:
-                refuse_violations(constraint_report(self._draft, written))
+            dimensions = self.write_dimensions()
+            steps = [lambda: self._validate({FACT: self._write_facts()}), lambda: self._validate(dimensions)]
+            in_parallel(self._draft.store.spark, steps)
         except BatchRefused:
             self._draft.abandon()
             raise
@@ -100,6 +100,10 @@ class Load:
     def _write_facts(self) -> DataFrame:
         return append_facts(self._draft, self._accepted.commitments, self._policy.dimensions)
 
+    def _validate(self, written: Mapping[Table, DataFrame]) -> None:
+        if written and self._policy.unfit is not Unfit.KEEP:
+            refuse_violations(constraint_report(self._draft, written))
+
     @cached_property
     def _staged(self) -> Batch:
         """The batch with its JSON parsed once and stored, a small fraction of the source that all steps read."""
