@@ -94,6 +94,8 @@ def chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data = np.frombuffer(content, np.uint8, starts[-1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    # What follows a text's last byte belongs to another text and can't justify a cut.
+    is_cut[starts - 1] = False
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)

@@ -7,6 +7,7 @@ from itertools import cycle, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from spendmart.llm import vocabulary as vocabularies
 from spendmart.llm.bpe import ID_TYPE, Decoder, Transducer, decode, encode, sufficient_lookahead
 from spendmart.llm.corpus import read_documents
 from spendmart.llm.token_counts import count_merges, count_tokens
-from spendmart.llm.vocabulary import Memo, Vocabulary, tokenizer_file
+from spendmart.llm.vocabulary import Memo, Vocabulary, chunks, tokenizer_file
 from tests.llm.building import ODD_TEXTS, documents, in_order, numbered, with_clashing_columns
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -118,6 +119,11 @@ def test_readable_decoding_turns_word_ends_into_spaces():
     assert Decoder(vocabulary(WORDS), readable=True).feed(np.array(ids)) == "olá , mundo "
 
 
+def test_the_next_text_does_not_cut_a_trailing_run_of_spaces():
+    pieces, offsets = chunks(pa.array(["", "a b  ", "c", " ", "d"]))
+    assert (pieces.to_pylist(), offsets.tolist()) == (["a", " b  ", "c", " ", "d"], [0, 0, 2, 3, 4, 5])
+
+
 def test_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(vocabularies, "MEMO_ENTRIES", 3)
     memo = Memo(len)
