@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 1024 * 1024
@@ -77,13 +78,18 @@ def covered(lengths: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(positions + lengths) > positions
 
 
-def built_in_task(build: Callable[[], ArrowFunction]) -> ArrowFunction:
-    """The function that ``build`` returns, built by each task when it gets its first rows."""
-    built = []
+def built_in_worker(spark: SparkSession, model: Any, build: Callable[[Any], ArrowFunction]) -> ArrowFunction:
+    """The function ``build(model)``, built by each Python worker when it gets its first rows. ``model`` is broadcast.
+
+    A worker keeps its copy of a broadcast value from one task to the next. The function is stored in that copy, so
+    its tables and caches serve all the worker's tasks, however small they are.
+    """
+    shared = spark.sparkContext.broadcast({"model": model})
 
     def apply(values: pa.Array) -> pa.Array:
-        if not built:
-            built.append(build())
-        return built[0](values)
+        held = shared.value
+        if "function" not in held:
+            held["function"] = build(held["model"])
+        return held["function"](values)
 
     return apply

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.llm.batches import ArrowFunction, built_in_task, records, streamed
+from spendmart.llm.batches import ArrowFunction, records, streamed
 from spendmart.llm.corpus import text_or_empty, with_fields
-from spendmart.llm.vocabulary import Memo, Vocabulary, chunks, read_definition
+from spendmart.llm.vocabulary import CHUNK_MEMO_ENTRIES, WORD_MEMO_ENTRIES, Memo, Vocabulary, with_vocabulary
 
 ID_TYPE = np.dtype("<u4")
 DECODED_AT_ONCE = 4096
@@ -36,17 +36,15 @@ def encode(docs: DataFrame, tokenizer: str, *, round_trip: bool = False) -> Data
     are encoded one by one, and other columns pass through unless they have one of these names. Nothing is
     shuffled, and only the vocabulary is broadcast.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     fields = "token_ids binary, n_tokens bigint" + (", decoded_text string" if round_trip else "")
-    encoded = streamed(built_in_task(lambda: _encoder(Vocabulary(definition.value), round_trip)), fields)
-    return with_fields(docs, encoded(text_or_empty()))
+    encoder = with_vocabulary(docs.sparkSession, tokenizer, lambda vocabulary: _encoder(vocabulary, round_trip))
+    return with_fields(docs, streamed(encoder, fields)(text_or_empty()))
 
 
 def decode(docs: DataFrame, tokenizer: str, *, readable: bool = False) -> DataFrame:
     """Add, or replace, ``decoded_text``: the text of ``token_ids`` as ``Decoder`` gives it; empty for null ids."""
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
-    decoded = streamed(built_in_task(lambda: Decoder(Vocabulary(definition.value), readable).texts), "string")
-    return docs.withColumn("decoded_text", decoded(F.coalesce("token_ids", F.lit(b""))))
+    decoder = with_vocabulary(docs.sparkSession, tokenizer, lambda vocabulary: Decoder(vocabulary, readable).texts)
+    return docs.withColumn("decoded_text", streamed(decoder, "string")(F.coalesce("token_ids", F.lit(b""))))
 
 
 def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
@@ -163,10 +161,10 @@ def _encoder(vocabulary: Vocabulary, round_trip: bool) -> ArrowFunction:
     def of_chunk(chunk: str) -> bytes:
         return b"".join([pack(word) if isinstance(word, int) else by_word[word] for word in vocabulary.words(chunk)])
 
-    by_word, by_chunk = Memo(of_word), Memo(of_chunk)
+    by_word, by_chunk = Memo(of_word, WORD_MEMO_ENTRIES), Memo(of_chunk, CHUNK_MEMO_ENTRIES)
 
     def encoded(texts: pa.Array) -> pa.StructArray:
-        pieces, offsets = chunks(texts)
+        pieces, offsets = vocabulary.chunks(texts)
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         in_order = pa.array(list(map(by_chunk.__getitem__, distinct)), pa.binary()).take(pieces.indices)
         ids = pc.binary_join(pa.LargeListArray.from_arrays(offsets, in_order), b"")

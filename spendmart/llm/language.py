@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmart.llm.batches import ArrowFunction, built_in_task, records, sliced
+from spendmart.llm.batches import ArrowFunction, built_in_worker, records, sliced
 from spendmart.llm.corpus import stage, text_or_empty, with_fields
 from spendmart.operators.running import with_running_totals
 
@@ -62,9 +62,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     A text that is null or has no letter is ``und`` in both, with margin 0, as is any text if there are no
     dictionaries. Repeated rows are judged one by one, and other columns pass through unless they have these names.
     """
-    model = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    predict = sliced(built_in_task(lambda: _classifier(model.value, min_margin)), _PREDICTION)
-    return with_fields(docs, predict(text_or_empty()))
+    predict = built_in_worker(docs.sparkSession, dict(dictionaries), lambda model: _classifier(model, min_margin))
+    return with_fields(docs, sliced(predict, _PREDICTION)(text_or_empty()))
 
 
 def _sample(labelled: DataFrame, wanted: int) -> DataFrame:

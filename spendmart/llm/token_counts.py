@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendmart.llm.batches import ArrowFunction, built_in_task, run_sums, sliced
+from spendmart.llm.batches import ArrowFunction, run_sums, sliced
 from spendmart.llm.corpus import text_or_empty
-from spendmart.llm.vocabulary import Memo, Vocabulary, chunks, read_definition
+from spendmart.llm.vocabulary import CHUNK_MEMO_ENTRIES, WORD_MEMO_ENTRIES, Memo, Vocabulary, with_vocabulary
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -20,8 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     text has 0. A word of n bytes costs n log n steps, however long it is. Repeated rows are counted one by
     one and other columns pass through. Nothing is shuffled, and only the vocabulary is broadcast.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
-    count = sliced(built_in_task(lambda: _counter(Vocabulary(definition.value))), "bigint")
+    count = sliced(with_vocabulary(docs.sparkSession, tokenizer, _counter), "bigint")
     return docs.withColumn("n_tokens", count(text_or_empty()))
 
 
@@ -60,10 +59,10 @@ def _counter(vocabulary: Vocabulary) -> ArrowFunction:
     def in_chunk(chunk: str) -> int:
         return sum([1 if isinstance(word, int) else by_word[word] for word in vocabulary.words(chunk)])
 
-    by_word, by_chunk = Memo(in_word), Memo(in_chunk)
+    by_word, by_chunk = Memo(in_word, WORD_MEMO_ENTRIES), Memo(in_chunk, CHUNK_MEMO_ENTRIES)
 
     def count(texts: pa.Array) -> pa.Array:
-        pieces, offsets = chunks(texts)
+        pieces, offsets = vocabulary.chunks(texts)
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         counts = np.fromiter(map(by_chunk.__getitem__, distinct), np.int64, len(distinct))
         return pa.array(run_sums(counts[pieces.indices.to_numpy()], offsets))

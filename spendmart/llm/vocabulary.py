@@ -7,24 +7,29 @@ the ones that the vocabulary was made with. The merging is done by ``token_count
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spendmart.llm.batches import offsets_of
+from spendmart.llm.batches import ArrowFunction, built_in_worker, offsets_of
 
-MEMO_ENTRIES = 600_000
+CHUNK_MEMO_ENTRIES = 1_100_000
+WORD_MEMO_ENTRIES = 100_000
 MEMO_KEY_LENGTH = 64
 
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(b".,:;!?"))
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_PROBE = "It's  12345 Words,\n\n or   so (é)!\t ok "
+_PROBE = "It's  12345 Words,\n\n or   so (é)!\t ok.\nNext?\n\nx \ny.z,a:b;c!d?e... f.1 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,11 +40,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def read_definition(file: str) -> str:
-    """The content of a ``tokenizer.json``, once it is known to be one that ``Vocabulary`` accepts."""
+def with_vocabulary(spark: SparkSession, file: str, build: Callable[["Vocabulary"], ArrowFunction]) -> ArrowFunction:
+    """The function that each worker builds from a ``tokenizer.json``. An unsupported file is refused at once."""
     definition = Path(file).read_text(encoding="utf-8")
     Vocabulary(definition)
-    return definition
+    return built_in_worker(spark, definition, lambda declared: build(Vocabulary(declared)))
 
 
 class Vocabulary:
@@ -68,10 +73,13 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-        probe = _PROBE + "".join(self.special)
-        by_chunk = [word for chunk in chunks(pa.array([probe]))[0].to_pylist() for word in self.words(chunk)]
-        if by_chunk != list(self.words(probe)):
+        if not self._survives_cuts(fine=False):
             raise ValueError("The vocabulary's words must not reach across a space.")
+        self._fine = self._survives_cuts(fine=True)
+
+    def chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The finest ``chunks`` of the texts that leave this vocabulary's words whole."""
+        return chunks(texts, self.special, self._fine)
 
     def words(self, text: str) -> Iterator[str | int]:
         """The text's words, with one character for each byte, and the ids of the special tokens between them."""
@@ -82,18 +90,29 @@ class Vocabulary:
                 for word, _ in self._split(self._normalize(part)):
                     yield word
 
+    def _survives_cuts(self, fine: bool) -> bool:
+        probe = _PROBE + "".join(self.special)
+        pieces, _ = chunks(pa.array([probe]), self.special, fine)
+        return [word for chunk in pieces.to_pylist() for word in self.words(chunk)] == list(self.words(probe))
+
 
-def chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before spaces that no white space follows, and the offset of each text's first chunk.
+def chunks(texts: pa.Array, special: Iterable[str] = (), fine: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before spaces that no white space or ``special`` string follows, and each text's first chunk.
 
     No word reaches across such a cut, so the tokens of a text are those of its chunks, and most chunks repeat.
+    ``fine`` also cuts before such line breaks, and between a letter and a stop, so that even more of them do.
     """
     texts = pa.concat_arrays([texts])
     starts = offsets_of(pc.binary_length(texts).to_numpy())
     content = texts.buffers()[2] or pa.py_buffer(b"")
     data = np.frombuffer(content, np.uint8, starts[-1])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+    may_start_special = np.isin(np.arange(256), [token.encode()[0] for token in special])
+    word_follows = ~(_MAY_START_SPACE | may_start_special)[data[1:]]
+    is_cut[:-2] = (data[:-1] == ord(" ")) & word_follows
+    if fine:
+        is_cut[:-2] |= (data[:-1] == ord("\n")) & word_follows
+        is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
     # What follows a text's last byte belongs to another text and can't justify a cut.
     is_cut[starts - 1] = False
     is_cut[starts] = True
@@ -103,16 +122,20 @@ def chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 class Memo(dict):
-    """The results of ``function`` by argument. It remembers only short arguments, and starts afresh when full."""
+    """The results of ``function`` by argument. It remembers at most ``entries``, and only of short arguments.
+
+    When full it forgets the newer half, since common words are met early.
+    """
 
-    def __init__(self, function: Callable[[str], object]):
+    def __init__(self, function: Callable[[str], object], entries: int):
         super().__init__()
-        self._function = function
+        self._function, self._entries = function, entries
 
     def __missing__(self, key: str):
         result = self._function(key)
         if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
+            if len(self) >= self._entries:
+                for _ in range((self._entries + 1) // 2):
+                    self.popitem()
             self[key] = result
         return result

@@ -3,8 +3,9 @@
 import json
 import random
 from functools import cache
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendmart.llm import vocabulary as vocabularies
+from spendmart.llm.batches import built_in_worker, sliced
 from spendmart.llm.bpe import ID_TYPE, Decoder, Transducer, decode, encode, sufficient_lookahead
 from spendmart.llm.corpus import read_documents
 from spendmart.llm.token_counts import count_merges, count_tokens
@@ -56,7 +57,7 @@ def random_merges(draw):
 @pytest.fixture(scope="module")
 def texts(spark, sample):
     draw = random.Random(3)
-    pieces = [*" " * 6, *"\n\t\x85\xa0 　\x1c'sStlé9İΣ́.!😀", "the", "'re", "<|endoftext|>", "<|"]
+    pieces = [*" " * 6, *"\n\t\x85\xa0 　\x1c'sStlé9İΣ́.!😀", "the", "'re", "<|endoftext|>", "<|", *"\n\n\r,:;?"]
     jumbles = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(2_000)]
     code_points = [[32], range(0xD800), range(0xE000, 0x20000)]
     anything = "".join(chr(draw.choice(draw.choice(code_points))) for _ in range(9_999))
@@ -124,11 +125,41 @@ def test_the_next_text_does_not_cut_a_trailing_run_of_spaces():
     assert (pieces.to_pylist(), offsets.tolist()) == (["a", " b  ", "c", " ", "d"], [0, 0, 2, 3, 4, 5])
 
 
-def test_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(vocabularies, "MEMO_ENTRIES", 3)
-    memo = Memo(len)
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_chunks_have_the_words_of_the_whole_text(name):
+    draw, words = random.Random(11), vocabulary(name).words
+    parts = [*"   \n\n\n\r\t\x85\xa0'sStlé9İΣ́.,:;!?<", "the", "'re", "<|endoftext|>", "<|startoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)]
+    pieces, offsets = vocabulary(name).chunks(pa.array(texts))
+    pieces = pieces.to_pylist()
+    for text, (start, end) in zip(texts, pairwise(offsets), strict=True):
+        assert [word for piece in pieces[start:end] for word in words(piece)] == list(words(text))
+
+
+def test_chunks_are_only_as_fine_as_the_words_allow():
+    texts = pa.array(["One, two.\nThree"])
+    for name in (BYTES, WORDS):
+        assert vocabulary(name).chunks(texts)[0].to_pylist() == ["One", ",", " two", ".", "\nThree"]
+    declared = json.loads(Path(tokenizer_file(WORDS)).read_text(encoding="utf-8"))
+    declared["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r"\S+"}
+    assert Vocabulary(json.dumps(declared)).chunks(texts)[0].to_pylist() == ["One,", " two.\nThree"]
+
+
+def test_a_worker_builds_its_function_once_for_many_tasks(spark):
+    def build(prefix):
+        name = prefix + uuid4().hex
+        return lambda texts: pa.array([name] * len(texts))
+
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    builder = sliced(built_in_worker(spark, "built-", build), "string")
+    names = spark.range(tasks, numPartitions=tasks).select(builder(F.col("id").cast("string"))).collect()
+    assert len(names) == tasks and len(set(names)) <= tasks / 2
+
+
+def test_memo_stays_bounded_and_keeps_its_oldest_entries():
+    memo = Memo(len, 3)
     assert [memo["x" * length] for length in (1, 2, 3, 4, 1_000)] == [1, 2, 3, 4, 1_000]
-    assert list(memo) == ["xxxx"]
+    assert list(memo) == ["x", "xxxx"]
 
 
 @pytest.mark.parametrize(
