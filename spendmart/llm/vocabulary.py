@@ -27,6 +27,8 @@ MEMO_KEY_LENGTH = 64
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_STOP = np.isin(np.arange(256), list(b".,:;!?"))
+# No normalization composes one of these with the next, so each is spelled the same wherever it stands.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _PROBE = "It's  12345 Words,\n\n or   so (é)!\t ok.\nNext?\n\nx \ny.z,a:b;c!d?e... f.1 "
@@ -73,6 +75,9 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
+        self._spelling, self._openings = self._learn_plain_words()
+        self._match_plain = re.compile(f"([ \n]?)([a{''.join(map(chr, self._spelling))}]+)").fullmatch
+
         if not self._survives_cuts(fine=False):
             raise ValueError("The vocabulary's words must not reach across a space.")
         self._fine = self._survives_cuts(fine=True)
@@ -81,8 +86,14 @@ class Vocabulary:
         """The finest ``chunks`` of the texts that leave this vocabulary's words whole."""
         return chunks(texts, self.special, self._fine)
 
-    def words(self, text: str) -> Iterator[str | int]:
+    def words(self, text: str) -> list[str | int]:
         """The text's words, with one character for each byte, and the ids of the special tokens between them."""
+        if (plain := self._match_plain(text)) and plain[1] in self._openings:
+            earlier_words, start = self._openings[plain[1]]
+            return [*earlier_words, start + plain[2].translate(self._spelling)]
+        return list(self._declared_words(text))
+
+    def _declared_words(self, text: str) -> Iterator[str | int]:
         for index, part in enumerate(self._around_special(text)):
             if index % 2:
                 yield self.special[part]
@@ -90,10 +101,27 @@ class Vocabulary:
                 for word, _ in self._split(self._normalize(part)):
                     yield word
 
+    def _learn_plain_words(self) -> tuple[dict[int, str], dict[str, tuple[list, str]]]:
+        """How the declared components spell each Latin letter, and what they make of a space or line break before it.
+
+        Most chunks are one such word, and looking its letters up is several times faster than running the components.
+        """
+        between = {ord(letter): list(self._declared_words(f"a{letter}a")) for letter in _LATIN_LETTERS}
+        spelling = {letter: words[0][1:-1] for letter, words in between.items() if len(words) == 1}
+        letters, openings = "".join(map(chr, spelling)), {}
+        for lead in ("", " ", "\n"):
+            *earlier_words, last = self._declared_words(f"{lead}a")
+            if all(
+                list(self._declared_words(lead + word)) == [*earlier_words, last[:-1] + word.translate(spelling)]
+                for word in (letters, *letters)
+            ):
+                openings[lead] = earlier_words, last[:-1]
+        return spelling, openings
+
     def _survives_cuts(self, fine: bool) -> bool:
         probe = _PROBE + "".join(self.special)
         pieces, _ = chunks(pa.array([probe]), self.special, fine)
-        return [word for chunk in pieces.to_pylist() for word in self.words(chunk)] == list(self.words(probe))
+        return [word for chunk in pieces.to_pylist() for word in self.words(chunk)] == self.words(probe)
 
 
 def chunks(texts: pa.Array, special: Iterable[str] = (), fine: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -133,7 +133,18 @@ def test_chunks_have_the_words_of_the_whole_text(name):
     pieces, offsets = vocabulary(name).chunks(pa.array(texts))
     pieces = pieces.to_pylist()
     for text, (start, end) in zip(texts, pairwise(offsets), strict=True):
-        assert [word for piece in pieces[start:end] for word in words(piece)] == list(words(text))
+        assert [word for piece in pieces[start:end] for word in words(piece)] == words(text)
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_plain_words_are_spelled_as_the_library_spells_them(name):
+    draw, tokenizer = random.Random(12), library(name)
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+    characters = [chr(code) for code in range(0x40, 0x260)]
+    for _ in range(20_000):
+        text = draw.choice(["", " ", "\n"]) + "".join(draw.choices(characters, k=draw.randrange(1, 7)))
+        expected = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))]
+        assert vocabulary(name).words(text) == expected
 
 
 def test_chunks_are_only_as_fine_as_the_words_allow():
