@@ -1,9 +1,15 @@
-"""The corpus queries against their SQL statements."""
+"""The corpus queries against their SQL statements, or against digests worked out in plain Python."""
+
+import struct
+from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from spendmart.llm import queries
+from spendmart.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_matches_statement
+from tests.llm.building import ODD_TEXTS, in_order, numbered
 
 STATED = [queries.near_duplicate_classes, queries.repeated_passages, queries.archived_pages]
 
@@ -13,6 +19,40 @@ def test_query_matches_its_statement(spark, sample, query):
     assert_matches_statement(query, query(spark, sample), sample)
 
 
+def stored(spark, folder, texts):
+    numbered(spark, texts).coalesce(1).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+def test_only_more_tokens_than_the_limit_are_over_it(spark, tmp_path):
+    counts = queries.document_token_counts(spark, stored(spark, tmp_path, [None, "é", " a" * 512, " a" * 513]))
+    expected = [(0, 0, False), (2, 1, False), (1_024, 512, False), (1_026, 513, True)]
+    assert in_order(counts, "n_bytes", "n_tokens", "over_limit") == expected
+
+
+def test_round_trip_digests_are_those_of_the_library(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TRAINING_VOCABULARY))
+
+    def digests(text):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        return len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(decoded.encode()).hexdigest()
+
+    result = queries.token_round_trip(spark, stored(spark, tmp_path, ODD_TEXTS))
+    assert in_order(result, "n_tokens", "ids_sha256", "decoded_sha256") == list(map(digests, ODD_TEXTS))
+
+
+def test_the_secrets_digest_covers_only_pattern_spans(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = "😀 token=0000111100001111 AKIAAAAAAAAAAAAAAA q8Zr2LxV0nTb7YcK4mWs9GhD"
+    patterns = "assign:2:24,hex:8:24,access:25:43"
+    result = queries.document_secrets(spark, stored(spark, tmp_path, [None, text]))
+    assert in_order(result, "n_assign", "n_access", "n_hex", "base_sha256", "spans") == [
+        (0, 0, 0, sha256(b"").hexdigest(), ""),
+        (1, 1, 1, sha256(patterns.encode()).hexdigest(), f"{patterns},entropy:44:68"),
+    ]
+
+
 def test_texts_are_shuffled_once_for_three_visits(spark, sample, capsys):
     trimmed = queries.repeated_passages(spark, sample)
     trimmed.collect()
