@@ -11,6 +11,8 @@ numbers, roman numerals, short codes and units. An entry's *core* is its descrip
   generic, and its ids are not even grouped with each other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ from spendmart.sources.scratch import materialize
 CORE_COVERAGE = 0.9
 WHOLE_COVERAGE = 0.5
 
+# Each of this many commonest words has a bit in an entry's masks. The number affects only speed.
+COMMON_WORDS = 256
+_MASK_BITS, _LANE_BITS = 64, 16
+# Rounding must never rule out a pair that is just at the limit.
+_SLACK = 1e-6
+
 # Portuguese articles and prepositions, and the words that only announce a grade.
 STOP_WORDS = "ao as da de do em na no os ou um classe grau modelo nivel tipo".split()
 _MARK = r"\A(\p{N}+|\p{L}{1,2}|[ivx]+|(\p{L})\2+)\z"
@@ -85,19 +93,13 @@ def _fits(entries: DataFrame) -> DataFrame:
     """The pairs in which entry ``b`` covers the core of entry ``a`` and has its marks."""
     uses = entries.select("entry", "described", "core", F.explode("words").alias("word"))
     uses = uses.withColumn("in_core", F.array_contains("core", F.col("word"))).drop("core")
-    weights = uses.groupBy("word").agg(F.log1p(F.lit(entries.count()) / F.count("*")).alias("weight"))
-    weights = materialize(weights, "word-weights")
-    heaviest_first = F.sort_array(F.collect_list(F.struct("weight", "word", "in_core")), asc=False)
-    weighed = lookup(uses, weights, "word").groupBy("entry", "described").agg(heaviest_first.alias("terms"))
-    weighed = weighed.withColumn("core", F.filter("terms", lambda term: term.in_core))
-    profile = F.struct("described", "terms", "core", _marks("terms").alias("marks"), _marks("core").alias("core_marks"))
-    profiles = materialize(weighed.select("entry", profile.alias("profile")), "profiles")
-
-    # Whatever covers a core must have, up to a slip, one of the heaviest words that it can't do without.
-    probes = profiles.select(F.col("entry").alias("a"), F.explode(_indispensable(F.col("profile.core"))).alias("probe"))
-    probes = materialize(lookup(probes, _slips(weights), "probe").select("a", "word").distinct(), "probes")
-    pairs = join_many(probes, uses.select("word", F.col("entry").alias("b")), ["word"]).select("a", "b")
-    pairs = spread_if_small(materialize(pairs.where(F.col("a") != F.col("b")).distinct(), "candidates"), "a", "b")
+    weight = F.log1p(F.lit(entries.count()) / F.col("count"))
+    weights = materialize(uses.groupBy("word").count().withColumn("weight", weight), "word-weights")
+    common = dict(weights.orderBy("weight", "word").select("word", "weight").take(COMMON_WORDS))
+    profiles = materialize(_profiles(lookup(uses, _lexicon(weights, list(common)), "word")), "profiles")
+
+    pairs = spread_if_small(materialize(_candidates(profiles, common), "candidates"), "a", "b")
+    profiles = profiles.select("entry", "profile")
     pairs = lookup_each(pairs, [(profiles.toDF(end, f"{end}_profile"), end, "inner") for end in ("a", "b")])
 
     a, b = F.col("a_profile"), F.col("b_profile")
@@ -116,6 +118,102 @@ def _fits(entries: DataFrame) -> DataFrame:
     return materialize(fits, "fits")
 
 
+def _lexicon(weights: DataFrame, common: Sequence[str]) -> DataFrame:
+    """Each word's weight, its ``bit`` if it is common, the bits ``near`` it and how many entries it would ``meet``."""
+    word = F.col("word")
+    words = weights.withColumn("bit", F.nullif(F.array_position(_texts(common), word), F.lit(0)).cast("int") - 1)
+    stems = words.select(word, "bit", F.explode(_stems(word)).alias("stem"))
+    near = stems.drop("bit").join(F.broadcast(stems.select("stem", "bit").dropna()), "stem")
+    near = near.groupBy(word).agg(F.collect_set("bit").alias("near"))
+    words = materialize(words.join(near, "word", "left").withColumn("near", F.coalesce("near", F.array())), "words")
+
+    filed = words.select("count", F.explode(_filing_keys(word, F.col("bit"))).alias("key"))
+    sought = words.select(word, F.explode(_search_keys(word, F.col("near"), common)).alias("key"))
+    met = sought.join(filed.groupBy("key").agg(F.sum("count").alias("count")), "key")
+    return materialize(words.drop("count").join(met.groupBy(word).agg(F.sum("count").alias("meet")), "word"), "lexicon")
+
+
+def _profiles(uses: DataFrame) -> DataFrame:
+    """Each entry's ``profile``, by which pairs are judged, and the words and masks by which they are found."""
+    term = F.struct("weight", "word", "in_core", "bit", "near", "meet")
+    entries = uses.groupBy("entry", "described").agg(F.sort_array(F.collect_list(term), asc=False).alias("terms"))
+    entries = with_computed(entries, core=F.filter("terms", lambda term: term.in_core))
+
+    def weighed(terms: str) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.weight.alias("weight"), term.word.alias("word")))
+
+    def with_cost(term: Column) -> Column:
+        return F.struct(term.meet / term.weight, *[term[name].alias(name) for name in ("word", "weight", "near")])
+
+    texts = [weighed(terms).alias(terms) for terms in ("terms", "core")]
+    profile = F.struct("described", *texts, _marks("terms").alias("marks"), _marks("core").alias("core_marks"))
+    return entries.select(
+        "entry",
+        profile.alias("profile"),
+        _indispensable(F.sort_array(F.transform("core", with_cost))).alias("probes"),
+        F.col("terms.bit").alias("bits"),
+        *_masks(F.array_compact("core.bit"), "needs"),
+        *_masks(F.flatten("terms.near"), "has"),
+    )
+
+
+def _candidates(profiles: DataFrame, common: dict[str, float]) -> DataFrame:
+    """Distinct pairs ``(a, b)``, among them all in which ``b`` covers the core of ``a`` and has its marks.
+
+    Whatever covers a core must have, up to a slip, one of the words that it can't do without. Entries meet under a
+    few keys for each such word, however many words resemble it. The join itself drops the pairs in which ``b`` lacks
+    more weight in common words than ``a`` can spare, so those are never shuffled or stored.
+    """
+    profile, probe, key = F.col("profile"), F.col("probe"), F.col("key")
+    marks = F.array_distinct(F.array(F.xxhash64(profile.marks), F.xxhash64(profile.core_marks)))
+    needs, has = ([name for name in profiles.columns if name.startswith(prefix)] for prefix in ("needs_", "has_"))
+
+    # A text that has the word itself is met under the whole word, so every other key stands for a slip.
+    slip = F.when(key == F.xxhash64(probe.word), 0).otherwise(probe.weight / F.length(probe.word))
+    seekers = (
+        with_computed(profiles, spare=_spare(profile.core) + _SLACK, marks=marks)
+        .withColumn("marks", F.explode("marks"))
+        .withColumn("probe", F.explode("probes"))
+        .withColumn("key", F.explode(_search_keys(probe.word, probe.near, list(common))))
+        .withColumn("spare", F.col("spare") - slip)
+        .where(F.col("spare") >= 0)
+        .select(F.xxhash64(key, "marks").alias("key"), F.col("entry").alias("a"), "spare", *needs)
+    )
+    filed = (
+        profiles.withColumn("marks", F.explode(marks))
+        .withColumn("key", F.explode(F.flatten(F.zip_with(profile.terms.word, "bits", _filing_keys))))
+        .select(F.xxhash64(key, "marks").alias("key"), F.col("entry").alias("b"), *has)
+    )
+    may_cover = (F.col("a") != F.col("b")) & (_least_lacked(list(common.values())) <= F.col("spare"))
+    return join_many(seekers, filed, ["key"]).where(may_cover).select("a", "b").distinct()
+
+
+def _masks(bits: Column, prefix: str) -> list[Column]:
+    """The set of bit numbers as 64-bit columns."""
+
+    def mask(number: int) -> Column:
+        own = F.filter(bits, lambda bit: F.floor(bit / _MASK_BITS) == number)
+        zero, one = (F.lit(value).cast("bigint") for value in (0, 1))
+        values = F.transform(own, lambda bit: F.call_function("shiftleft", one, bit % _MASK_BITS))
+        return F.aggregate(values, zero, lambda so_far, value: so_far.bitwiseOR(value))
+
+    return [mask(number).alias(f"{prefix}_{number}") for number in range(COMMON_WORDS // _MASK_BITS)]
+
+
+def _least_lacked(weights: Sequence[float]) -> Column:
+    """A lower bound on the weight of the needed words that are lacking. Each lane of bits counts as its lightest."""
+    lacked = F.lit(0.0)
+    for first in range(0, len(weights), _LANE_BITS):
+        number, shift = divmod(first, _MASK_BITS)
+        lacking = F.col(f"needs_{number}").bitwiseAND(F.bitwise_not(f"has_{number}"))
+        lacked += F.bit_count(F.shiftright(lacking, shift).bitwiseAND(2**_LANE_BITS - 1)) * weights[first]
+    return lacked
+
+
+def _texts(words: Sequence[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def _marks(terms: str) -> Column:
     return F.sort_array(F.filter(F.col(terms).word, lambda word: word.rlike(_MARK)))
 
@@ -135,21 +233,33 @@ def _coverage(terms: Column, words: Column) -> Column:
     return _total(F.transform(terms, covered)) / _total(terms.weight)
 
 
+def _spare(terms: Column) -> Column:
+    """The weight that a covering text may lack."""
+    return (1 - CORE_COVERAGE) * _total(terms.weight)
+
+
 def _indispensable(terms: Column) -> Column:
-    """The fewest of the first terms' words that weigh more than a covering text may lack."""
+    """The fewest of the first terms that weigh more than a covering text may lack."""
 
     def take(state: Column, weight: Column) -> Column:
         taken = state.taken + (state.spare >= 0).cast("int")
         return F.struct((state.spare - weight).alias("spare"), taken.alias("taken"))
 
-    start = F.struct(((1 - CORE_COVERAGE) * _total(terms.weight)).alias("spare"), F.lit(0).alias("taken"))
-    return F.slice(terms.word, 1, F.aggregate(terms.weight, start, take).taken)
+    start = F.struct((_spare(terms) + _SLACK).alias("spare"), F.lit(0).alias("taken"))
+    return F.slice(terms, 1, F.aggregate(terms.weight, start, take).taken)
 
 
-def _slips(words: DataFrame) -> DataFrame:
-    """``(probe, word)`` for all words at most a slip apart: they are equal once each loses at most a letter."""
-    word = F.col("word")
+def _stems(word: Column) -> Column:
+    """Hashes of the word, whole and without each letter. Words at most a slip apart have one in common."""
     places = F.sequence(F.lit(1), F.length(word) + 1)
-    without_one = F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))
-    stems = materialize(words.select(word, F.explode(F.array_distinct(without_one)).alias("stem")), "word-stems")
-    return join_many(stems.withColumnRenamed("word", "probe"), stems, ["stem"]).select("probe", "word").distinct()
+    return F.array_distinct(F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1))))
+
+
+def _filing_keys(word: Column, bit: Column) -> Column:
+    """The keys under which a word is found: a common word only whole, any other under all its stems."""
+    return F.when(bit.isNull(), _stems(word)).otherwise(F.array(F.xxhash64(word)))
+
+
+def _search_keys(word: Column, near: Column, common: Sequence[str]) -> Column:
+    """The keys that find every word at most a slip away."""
+    return F.array_union(_stems(word), F.transform(near, lambda bit: F.xxhash64(F.get(_texts(common), bit))))

@@ -6,9 +6,10 @@ from itertools import count
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.session import build_session
+from spendmart.sources import scratch
 from tests.building import AS_IF_LARGE, awkward_tables, write_source
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -89,3 +90,17 @@ def source_of(tmp_path) -> Callable[..., str]:
     """Write a source from lists of rows, given by table name."""
     numbers = count()
     return lambda **tables: write_source(tmp_path / f"source-{next(numbers)}", **tables)
+
+
+@pytest.fixture
+def intermediates(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[str], list[DataFrame]]:
+    """The tables that have been materialized under a label during the test."""
+    written, locate = [], scratch.scratch_location
+
+    def noting(session: SparkSession, label: str) -> str:
+        location = locate(session, label)
+        written.append((label, location))
+        return location
+
+    monkeypatch.setattr(scratch, "scratch_location", noting)
+    return lambda wanted: [spark.read.parquet(location) for label, location in written if label == wanted]

@@ -1,7 +1,10 @@
 """Which catalogue entries are the same good. All entries are made up."""
 
+import random
 from collections import defaultdict
+from string import ascii_lowercase
 
+from spendmart.operators import matching
 from spendmart.operators.matching import same_goods
 from tests.building import frame
 from tests.comparing import tuples
@@ -42,3 +45,22 @@ def test_entries_are_grouped_by_their_whole_texts(spark, as_if_large):
     for product_id, *texts in rows:
         found[goods[product_id]].append(tuple(texts))
     assert list(found.values()) == GOODS
+
+
+def test_look_alike_words_bring_few_candidates_and_lose_no_fit(spark, intermediates, monkeypatch):
+    # Each brand is one slip away from fifty others, and a third of the entries come again with a slip somewhere.
+    draw = random.Random(4)
+    plain = ["".join(draw.choices(ascii_lowercase, k=8)) for _ in range(60)]
+    brands = [f"marcado{first}{second}" for first in ascii_lowercase for second in ascii_lowercase]
+    texts = [" ".join([brand, *draw.sample(plain, draw.randint(2, 14))]) for brand in brands]
+    for text in texts[::3]:
+        at = draw.randrange(len(text))
+        texts.append(text[:at] + draw.choice(["", "q", "q" + text[at]]) + text[at + 1 :])
+    rows = [(number, draw.choice([None] * 9 + ["XG"]), text) for number, text in enumerate(texts)]
+    same_goods(frame(spark, rows, "id int, name string, description string"))
+    (entries,), (candidates,), (fits,) = map(intermediates, ("entries", "candidates", "fits"))
+    assert 200 < fits.count() <= candidates.count() < len(rows)
+
+    every_pair = entries.selectExpr("entry AS a").crossJoin(entries.selectExpr("entry AS b")).where("a <> b")
+    monkeypatch.setattr(matching, "_candidates", lambda *_: every_pair.where("a % 4 = 0"))
+    assert sorted(tuples(fits.where("a % 4 = 0"))) == sorted(tuples(matching._fits(entries)))
