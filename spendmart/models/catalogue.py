@@ -41,15 +41,21 @@ def unit_price_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """
     purchases = union_all([_committed_purchases(spark, source), _direct_purchases(spark, source).where(is_posted())])
     goods = materialize(consolidate(purchases).select("id_produto", "grupo", "nome_grupo"), "goods")
-    priced = lookup(purchases.where(has_unit() & (F.col("price") > 0)), goods, "id_produto").select(
-        F.struct("grupo", "nome_grupo", "unidade").alias("good"), F.col("codigoug").alias("codigo_ug"), "price"
+    priced = lookup(purchases.where(has_unit() & (F.col("price") > 0)), goods.drop("nome_grupo"), "id_produto").select(
+        F.struct("grupo", "unidade").alias("good"), F.col("codigoug").alias("codigo_ug"), "price"
     )
+    priced = materialize(priced, "prices")
+    # A good's name joins once per supply unit, so it isn't sorted along with every price.
+    names = goods.where(F.col("id_produto") == F.col("grupo")).drop("id_produto")
     overall = lower_medians(priced, ["good"], "price").toDF("good", "compras_geral", "preco_mediano_geral")
+    overall = overall.withColumn("grupo", F.col("good.grupo")).join(names, "grupo")
     return (
         lower_medians(priced, ["good", "codigo_ug"], "price")
         .join(overall, "good")
         .select(
-            "good.*",
+            "grupo",
+            "nome_grupo",
+            "good.unidade",
             "codigo_ug",
             F.col("rows").alias("compras"),
             F.col("median").alias("preco_mediano"),
