@@ -3,6 +3,8 @@
 ``operators.matching`` says when two ids are the same good. Copies of a purchase count once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,19 @@ from spendmart.operators.running import lower_medians
 from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_for_parsing, read_table
 
+# The columns of a purchase that only the comparison of prices needs.
+_PRICING = ("codigoug", "statusdocumento", "unidade", "price")
+
 
 def product_catalog_consolidation(spark: SparkSession, source: Source) -> DataFrame:
     """Each product id with its usual name and its good, which is named after the good's most bought id."""
-    return consolidate(_committed_purchases(spark, source))
+    return consolidate(_committed_purchases(spark, source, without=_PRICING))
 
 
 def direct_purchase_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Like ``product_catalog_consolidation``, for the commitments' products and the units' own catalogues together."""
-    return consolidate(union_all([_committed_purchases(spark, source), _direct_purchases(spark, source)]))
+    purchases = [read(spark, source, without=_PRICING) for read in (_committed_purchases, _direct_purchases)]
+    return consolidate(union_all(purchases))
 
 
 def unit_price_comparison(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,7 +93,7 @@ def consolidate(purchases: DataFrame) -> DataFrame:
     return lookup(members, named_goods, "good").drop("good")
 
 
-def _committed_purchases(spark: SparkSession, source: Source) -> DataFrame:
+def _committed_purchases(spark: SparkSession, source: Source, without: Sequence[str] = ()) -> DataFrame:
     commitments, product = read_for_parsing(spark, source), F.col("product")
     bought = products(commitments, "id", PRODUCT_NAME, PRODUCT_DESCRIPTION, SUPPLY_UNIT, "precoUnitario")
     purchases = commitments.select("id", "codigoug", F.posexplode(bought).alias("position", "product")).select(
@@ -100,10 +106,11 @@ def _committed_purchases(spark: SparkSession, source: Source) -> DataFrame:
         _supply_unit(product[SUPPLY_UNIT]),
         product["precoUnitario"].alias("price"),
     )
-    return materialize(purchases.where(F.isnotnull("id_produto")).dropDuplicates(["id", "position"]), "purchases")
+    purchases = purchases.where(F.isnotnull("id_produto")).drop(*without)
+    return materialize(purchases.dropDuplicates(["id", "position"]).drop("id", "position"), "purchases")
 
 
-def _direct_purchases(spark: SparkSession, source: Source) -> DataFrame:
+def _direct_purchases(spark: SparkSession, source: Source, without: Sequence[str] = ()) -> DataFrame:
     purchases = read_table(spark, source, "compra_direta").select(
         "id",
         "codigoug",
@@ -114,7 +121,8 @@ def _direct_purchases(spark: SparkSession, source: Source) -> DataFrame:
         _supply_unit(F.col("unidade")),
         F.col("preco_unitario").alias("price"),
     )
-    return materialize(purchases.where(F.isnotnull("id_produto")).dropDuplicates(["id"]), "direct-purchases")
+    purchases = purchases.where(F.isnotnull("id_produto")).drop(*without)
+    return materialize(purchases.dropDuplicates(["id"]).drop("id"), "direct-purchases")
 
 
 def _supply_unit(text: Column) -> Column:
