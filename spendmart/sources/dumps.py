@@ -22,6 +22,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+COMPRESSED_FILE_ROWS = 25_000
 _LINE_BREAKS = {"\n": r"\n", "\r": r"\r"}
 _STRICT_READING = {
     "enforceSchema": "false",
@@ -32,10 +33,14 @@ _STRICT_READING = {
 }
 
 
-def write_dump(rows: DataFrame, dump: str) -> None:
-    """Write a table as a new folder of CSV files that ``read_dump`` reads back unchanged."""
+def write_dump(rows: DataFrame, dump: str, compressed: bool = False) -> None:
+    """Write a table as a new folder of CSV files that ``read_dump`` reads back unchanged.
+
+    ``compressed`` files are gzipped. One of those can't be split between tasks, so each gets a bounded number of rows.
+    """
     escaped = {name: _escaped(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
-    rows.withColumns(escaped).write.options(**DIALECT).csv(dump)
+    packing = {"compression": "gzip", "maxRecordsPerFile": COMPRESSED_FILE_ROWS} if compressed else {}
+    rows.withColumns(escaped).write.options(**DIALECT, **packing).csv(dump)
 
 
 def read_dump(spark: SparkSession, dump: str, table: str, multi_line: bool = False) -> DataFrame:
@@ -54,7 +59,7 @@ def land_dump(spark: SparkSession, dump: str, table: str, source_folder: str, mu
     """Write the dump as a new table of a source folder, and return that table."""
     rows = read_dump(spark, dump, table, multi_line)
     location = f"{source_folder}/{table}.parquet"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -71,7 +76,8 @@ def _unescaped(text: Column) -> Column:
         return piece
 
     between_backslashes = F.split(text, r"\\\\")
-    return F.array_join(F.transform(between_backslashes, with_line_breaks), "\\")
+    unescaped = F.array_join(F.transform(between_backslashes, with_line_breaks), "\\")
+    return F.when(text.contains("\\"), unescaped).otherwise(text)
 
 
 def _exactly(field: StructField) -> Column:

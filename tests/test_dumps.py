@@ -35,6 +35,15 @@ def test_one_file_with_line_breaks_in_its_values_is_read_by_many_tasks(spark, tm
     assert sorted(tuples(read)) == rows and largest_task_share(read) < 0.3
 
 
+def test_a_compressed_dump_is_small_whole_and_read_by_many_tasks(spark, tmp_path):
+    rows = [(number, 'a "long" text\\n, ç\n' * 20 if number % 3 else None) for number in range(100_000)]
+    dump = tmp_path / "dump"
+    write_dump(frame(spark, rows, "estado").coalesce(1), str(dump), compressed=True)
+    assert sum(file.stat().st_size for file in dump.iterdir()) < sum(len(text or "") for _, text in rows) / 10
+    assert largest_task_share(read_dump(spark, str(dump), "estado")) < 0.6
+    assert sorted(tuples(land_dump(spark, str(dump), "estado", str(tmp_path)))) == rows
+
+
 HEADER = "id,numero_nf,data_venda,id_cliente,id_vendedor,id_forma_pagto,valor"
 
 
