@@ -7,12 +7,11 @@ Every purchase counts alike, however long its history, and no purchases are pair
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmart.operators.communities import bipartite_communities
-from spendmart.operators.joins import lookup, lookup_each
-from spendmart.operators.merge import unseen
+from spendmart.operators.joins import lookup
 from spendmart.operators.running import with_running_totals
 from spendmart.sources.scratch import materialize
 from spendmart.sources.tables import Source, read_table
@@ -32,17 +31,21 @@ def product_recommendations(
     purchases = _purchases(spark, source, before)
     products = _ranked_products(purchases)
     owned = materialize(lookup(purchases, products.drop("share", "taste_share"), "id_produto"), "owned")
-    lists = [["taste", "taste_place"], ["place"]]
-    in_tastes, overall = (lookup(_first_lacked(owned, columns, per_customer), products, columns) for columns in lists)
-    candidates = materialize(in_tastes.unionByName(overall).distinct(), "candidates")
-
-    in_taste = owned.groupBy("id_cliente", "taste").agg(F.count("*").alias("in_taste"))
-    in_all = owned.groupBy("id_cliente").agg(F.count("*").alias("in_all"))
-    chances = F.zeroifnull("in_taste") * F.col("taste_share") + PRIOR_PURCHASES * F.col("share")
+    in_all = F.count("*").over(Window.partitionBy("id_cliente"))
+    owned = owned.drop("id_produto").withColumn("in_all", in_all)
+    in_tastes = _first_lacked(owned, products, ["taste", "taste_place"], per_customer)
+    overall = _first_lacked(owned, products, ["place"], per_customer)
+
+    # A bestseller in one of the customer's tastes is on that taste's list too, with its full and so higher score.
+    candidates = in_tastes.unionByName(overall.withColumn("in_list", F.lit(0)))
+    chances = F.col("in_list") * F.col("taste_share") + PRIOR_PURCHASES * F.col("share")
+    score = chances / (F.col("in_all") + PRIOR_PURCHASES)
     position = F.row_number().over(Window.partitionBy("id_cliente").orderBy(F.desc("pontuacao"), "place"))
     return (
-        lookup_each(candidates, [(in_taste, ["id_cliente", "taste"], "left"), (in_all, "id_cliente", "inner")])
-        .withColumn("pontuacao", chances / (F.col("in_all") + PRIOR_PURCHASES))
+        candidates.select("id_cliente", "id_produto", "place", score.alias("pontuacao"))
+        .repartition("id_cliente")
+        .groupBy("id_cliente", "id_produto", "place")
+        .agg(F.max("pontuacao").alias("pontuacao"))
         .select("id_cliente", position.alias("posicao"), "id_produto", "pontuacao")
         .where(F.col("posicao") <= per_customer)
     )
@@ -72,12 +75,23 @@ def _ranked_products(purchases: DataFrame) -> DataFrame:
     return materialize(products.drop("count"), "products")
 
 
-def _first_lacked(owned: DataFrame, columns: list[str], wanted: int) -> DataFrame:
-    """Unowned places in ranked lists, among them each customer's first ``wanted``. The place is the last column.
+def _first_lacked(owned: DataFrame, products: DataFrame, columns: list[str], wanted: int) -> DataFrame:
+    """Each customer's first ``wanted`` unowned products of ranked lists, with how many they own ``in_list``.
 
-    Those are at the very top or right behind a place that the customer owns, so no search is needed.
+    The last of ``columns`` is the place, and the others name the list. Behind a customer's n-th owned place,
+    the wanted ones reach no further than place n + ``wanted``, so no search is needed.
     """
-    place, taken = columns[-1], owned.select("id_cliente", *columns)
-    behind = F.explode(F.sequence(F.col(place) + 1, F.col(place) + wanted))
-    starts = taken.union(taken.withColumn(place, F.lit(0)).distinct())
-    return unseen(starts.withColumn(place, behind), taken, taken.columns)
+
+    def places(first: Column, last: Column) -> Column:
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    place, of_list = F.col(columns[-1]), Window.partitionBy("id_cliente", *columns[:-1])
+    turn, following = (function.over(of_list.orderBy(place)) for function in (F.row_number(), F.lead(place)))
+    ranked = owned.withColumns({"in_list": F.count("*").over(of_list), "turn": turn, "following": following})
+    on_top = places(F.lit(1), F.when(F.col("turn") == 1, F.least(place - 1, F.lit(wanted))))
+    behind = places(place + 1, F.least(F.col("following") - 1, F.col("turn") + wanted))
+    lacked = ranked.withColumn(columns[-1], F.explode(F.concat(on_top, behind)))
+    lacked = materialize(lacked.select("id_cliente", "in_all", "in_list", *columns), "candidates")
+    # Only the tops of the lists are asked for, and those can often be broadcast when the catalogue can't.
+    tops = materialize(products.join(lacked.select(*columns).distinct(), columns, "left_semi"), "list-tops")
+    return lookup(lacked, tops, columns)

@@ -148,6 +148,17 @@ def test_a_customer_who_has_nearly_everything_gets_the_rest(spark, source_of, as
     assert sorted(tuples(found.select("id_cliente", "id_produto"))) == [(2, 0), (2, 1)]
 
 
+def test_candidates_do_not_multiply_with_a_scattered_history(spark, source_of, intermediates):
+    # One taste of 200 equally popular products, of which each customer lacks every third.
+    lines = [(customer, item, 1) for customer in range(3) for item in range(200) if item % 3 != customer]
+    lines += [(10 + item % 50, 1_000 + item, 1) for item in range(5_000)]
+    invoices = [(customer, None, date(2024, 1, 1), customer) for customer in {line[0] for line in lines}]
+    found = product_recommendations(spark, source_of(nota_fiscal=invoices, item_nota_fiscal=lines))
+    recommended = sorted(tuples(found.where("id_cliente = 0").select("posicao", "id_produto")))
+    assert recommended == [(1, 0), (2, 3), (3, 6), (4, 9), (5, 12)]
+    assert 5 <= sum(stored.where("id_cliente = 0").count() for stored in intermediates("candidates")) <= 15
+
+
 def test_a_long_history_counts_like_a_short_one(spark, source_of):
     # Two tastes, of 30 and of 3,000 products. In each, four customers own everything and a fifth lacks one product.
     tastes = {0: range(30), 10: range(100, 3_100)}
