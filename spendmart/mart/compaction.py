@@ -22,6 +22,7 @@ from spendmart.sources.store import Draft, Release, TableStore
 FILE_BYTES = 256 * 1024 * 1024
 # A file with this share of the wanted size is not worth rewriting.
 FULL_ENOUGH = 0.75
+YEARS_AT_ONCE = 16
 
 _AMOUNTS = {FACT: "valor_empenhado", SUMMARY: "total_empenhado", PAYMENT_FACT: "valor_pago"}
 
@@ -46,7 +47,11 @@ def compact(store: TableStore, file_bytes: int) -> tuple[DataFrame, list[str]]:
 
 
 def _merge_files(draft: Draft, table: Table, file_bytes: int, label: str) -> list[str]:
-    small, replaced = defaultdict(dict), []
+    def merge(files: list[str], wanted: int) -> None:
+        rows = draft.store.open(table, *files)
+        draft.replace_files(table, files, clustered(rows, wanted) if table is FACT else rows.repartition(wanted))
+
+    small, merges, replaced = defaultdict(dict), [], []
     for file, size in draft.files(table).items():
         if size < FULL_ENOUGH * file_bytes:
             small[_year(file)][file] = size
@@ -55,11 +60,13 @@ def _merge_files(draft: Draft, table: Table, file_bytes: int, label: str) -> lis
         # Merged rows compress better than planned, which must not make the next compaction merge them again.
         just_compacted = len(writes) == 1 and label in writes.pop()
         if len(files) > wanted and not just_compacted:
-            rows = draft.store.open(table, *files)
-            if table is FACT and not replaced:
-                retire_fact_keys(draft)
-            draft.replace_files(table, files, clustered(rows, wanted) if table is FACT else rows.repartition(wanted))
+            merges.append(partial(merge, list(files), wanted))
             replaced += [f"{table.name}/{file}" for file in files]
+    if table is FACT and merges:
+        retire_fact_keys(draft)
+    # A merged file is one task's work, so one year at a time would leave most of the cluster idle.
+    for first in range(0, len(merges), YEARS_AT_ONCE):
+        in_parallel(draft.store.spark, merges[first : first + YEARS_AT_ONCE])
     return replaced
 
 

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Collection
 from functools import lru_cache
 from posixpath import basename
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,7 +152,7 @@ class Release:
 class Draft(Release):
     """The next release in the making. It reads its own writes; nobody else sees them before ``publish``.
 
-    Different tables may be written from different threads.
+    Different tables may be written, and different files of one table replaced, from different threads.
     """
 
     def __init__(self, base: Release, job: str | None):
@@ -160,6 +161,7 @@ class Draft(Release):
         self._is_named = job is not None
         self._job = job or uuid4().hex[:12]
         self._writes = Counter()
+        self._lock = Lock()
         self._staging = Folder(self.store.spark, self.store.folder.path("_staging"))
 
     def expect_input(self, fingerprint: Callable[[], str]) -> None:
@@ -189,10 +191,11 @@ class Draft(Release):
     def replace_files(self, table: Table, files: Collection[str], rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of some data files, keep the other files, and return the rows as written."""
         written, replaced, kept = self._write(table, rows), set(files), []
-        for folder in self.folders(table):
-            inside = self._files(table, folder)
-            kept += [folder] if replaced.isdisjoint(inside) else [file for file in inside if file not in replaced]
-        self._record(table, kept + written)
+        with self._lock:
+            for folder in self.folders(table):
+                inside = self._files(table, folder)
+                kept += [folder] if replaced.isdisjoint(inside) else [file for file in inside if file not in replaced]
+            self._record(table, kept + written)
         return self.store.open(table, *written)
 
     def retire_keys(self, table: Table, highest: int) -> None:
@@ -257,8 +260,9 @@ class Draft(Release):
 
     def _next_step(self, target: str) -> str:
         """A name for a write that is the same when the job is run again."""
-        self._writes[target] += 1
-        return f"{self.number}-{self._job}-{self._writes[target]}"
+        with self._lock:
+            self._writes[target] += 1
+            return f"{self.number}-{self._job}-{self._writes[target]}"
 
 
 def _finished_attempt(files: Folder, step: str) -> str | None:

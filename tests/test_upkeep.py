@@ -1,6 +1,7 @@
 """Payments, selective reads, restatement, replay, compaction and publishing. The broken rows are made up."""
 
 from pathlib import Path
+from threading import Barrier
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from spendmart.cli import main
 from spendmart.mart import tables
 from spendmart.mart.dimensions import CREDITOR, NATURE, UNIT, Batch
+from spendmart.mart.fact import clustered
 from spendmart.mart.load import LoadPolicy, Unfit
 from spendmart.mart.star import Mart
 from spendmart.mart.validation import BatchRefused
@@ -145,6 +147,22 @@ def test_compaction_merges_and_frees_files_and_leaves_the_mart_ready(spark, sour
     assert spark.table("compacted.fato_empenho").count() == 6
 
 
+def test_the_years_of_the_fact_are_merged_side_by_side(spark, mart, monkeypatch):
+    years = (2022, 2023, 2024)
+    for delivery in (1, 2):
+        rows = [commitment(10 * year + delivery, ano=year) for year in years]
+        mart.load(batch(spark, rows), LoadPolicy(Unfit.KEEP, dimensions=()))
+    keys, all_begun = fact_keys(mart), Barrier(len(years), timeout=60)
+
+    def together(rows, wanted):
+        all_begun.wait()
+        return clustered(rows, wanted)
+
+    monkeypatch.setattr("spendmart.mart.compaction.clustered", together)
+    mart.compact(free_own_files=True)
+    assert len(files(mart)[tables.FACT.name]) == len(years) and fact_keys(mart) == keys
+
+
 def test_a_compaction_that_would_change_a_row_is_not_published(spark, mart, monkeypatch):
     for number in (1, 2):
         mart.load(batch(spark, [commitment(number)]), LoadPolicy(Unfit.KEEP, dimensions=()))
