@@ -126,6 +126,10 @@ def classifier_code(commitments: DataFrame, classifier_type: int) -> Column:
 
     Reducing the array in place spares an explode, a grouping by id and a join back.
     """
+    if _is_typed(commitments, "classificadores"):
+        # Naming the two fields lets the Parquet reader skip the others, which filtering whole elements would not.
+        tags = F.col("classificadores")
+        return F.array_max(F.zip_with(tags[TYPE], tags[NAME], lambda kind, name: F.when(kind == classifier_type, name)))
     return F.array_max(classifiers(commitments, NAME, types=[classifier_type])[NAME])
 
 

@@ -181,6 +181,12 @@ def product_offers(batch: Batch) -> DataFrame:
     return latest.drop("issued")
 
 
+def distinct_classifiers(commitments: DataFrame) -> DataFrame:
+    """Each different classifier of parsed commitments once, as a row that makes the same offers as they do."""
+    tags = commitments.select(F.inline("classificadores")).distinct()
+    return tags.select(F.array(F.struct(*tags.columns)).alias("classificadores"))
+
+
 def _classifier_offers(batch: Batch, classifier_type: int, key: str, levels: Sequence[str]) -> DataFrame:
     """Each name of one classifier type, with its greatest segments spread over ``levels``."""
     tags = batch.commitments.select(F.inline(classifiers(batch.commitments, NAME, SEGMENTS, types=[classifier_type])))

@@ -12,7 +12,7 @@ from spendmart.mart.tables import FACT
 from spendmart.operators.joins import lookup_each
 from spendmart.operators.merge import next_key, unseen, within_range
 from spendmart.operators.rows import with_computed
-from spendmart.operators.sizing import fits_broadcast
+from spendmart.operators.sizing import fits_broadcast, is_known_empty
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft, Release
 
@@ -41,8 +41,19 @@ def natural_facts(commitments: DataFrame, dimensions: Sequence[Dimension]) -> Da
 
 
 def append_facts(draft: Draft, commitments: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Append one fact per commitment that has a unit and isn't stored yet, and return the appended rows."""
+    """Append one fact per commitment that has a unit and isn't stored yet, and return the appended rows.
+
+    Most of a full extract is stored already. So the ids are compared first, and if few are new, only their rows
+    are turned into facts and shuffled.
+    """
     stored = within_range(draft.read(FACT), SOURCE_ID, commitments.select("id"))
+    if not is_known_empty(stored):
+        delivered = commitments.where(has_unit()).select(F.col("id").alias(SOURCE_ID)).distinct()
+        new_ids = draft.stage("new-ids", unseen(delivered, stored, [SOURCE_ID]))
+        if fits_broadcast(new_ids):
+            # A row without an id must get through, for validation to refuse it.
+            new = commitments.join(F.broadcast(new_ids), F.col("id").eqNullSafe(F.col(SOURCE_ID)), "left_semi")
+            return append_numbered(draft, keyed_facts(draft, new, dimensions))
     return append_numbered(draft, keyed_facts(draft, commitments, dimensions, leave_out=stored))
 
 

@@ -10,12 +10,13 @@
 =============== ==========================================================================
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.functions.columns import any_of, names_where
+from spendmart.functions.columns import any_of, names_where, once
 from spendmart.functions.commitments import (
     JSON_COLUMNS,
     NAME,
@@ -33,6 +34,7 @@ from spendmart.functions.commitments import (
 )
 from spendmart.functions.json_arrays import convert_fields
 from spendmart.functions.numbers import parse_integer
+from spendmart.functions.plain_json import read_plain_array
 from spendmart.functions.text import null_if_marker
 from spendmart.mart.dimensions import HIERARCHIES, REGISTRY_COLUMNS, Dimension
 from spendmart.mart.tables import CREDITORS, FACT, PRODUCTS, UNITS
@@ -85,19 +87,14 @@ def screen_commitments(commitments: DataFrame, calendar_span: DataFrame | None)
     """
     parsed = with_computed(
         commitments,
-        tag_texts=elements_as_text("classificadores", *TAG_FIELDS),
-        product_texts=elements_as_text("produto", *PRODUCT_FIELDS),
-    )
-    parsed = with_computed(
-        parsed,
-        tags=convert_classifiers(F.col("tag_texts"), TAG_FIELDS, tuple(HIERARCHIES)),
+        **_parsed_arrays(),
         outside_calendar=F.lit(False) if calendar_span is None else _posted_outside(calendar_span),
     )
     judged = with_computed(parsed, motivos=_commitment_reasons())
     return judged.select(
         *[name for name in commitments.columns if name not in JSON_COLUMNS],
-        F.col("tags").alias("classificadores"),
-        convert_fields(F.col("product_texts"), element_type("produto", *PRODUCT_FIELDS)).alias("produto"),
+        F.col("tags.elements").alias("classificadores"),
+        F.col("products.elements").alias("produto"),
         "motivos",
         F.when(is_unfit(), F.struct(*JSON_COLUMNS)).alias("delivered"),
     )
@@ -119,15 +116,46 @@ def screen_registry(registry: DataFrame) -> DataFrame:
     return registry.withColumn("motivos", names_where(faults))
 
 
+def _parsed_arrays() -> dict[str, Column]:
+    """``tags`` and ``products``, each with its typed ``elements`` and whether any element has a ``bad_integer``."""
+    tag, product = element_type("classificadores", *TAG_FIELDS), element_type("produto", *PRODUCT_FIELDS)
+    plain = {
+        "tags": read_plain_array(F.col("classificadores"), tag, only={TYPE: tuple(HIERARCHIES)}),
+        "products": read_plain_array(F.col("produto"), product),
+    }
+    return {
+        name: F.when(elements.isNotNull(), _reading(elements, F.lit(False))).otherwise(_general_readings()[name])
+        for name, elements in plain.items()
+    }
+
+
 @cache
-def _commitment_reasons() -> Column:
+def _general_readings() -> dict[str, Column]:
+    """``_parsed_arrays`` for texts of any form."""
+
     def no_integer(text: Column) -> Column:
         return text.isNotNull() & parse_integer(text).isNull()
 
+    def read(texts: Column, integer: str, convert: Callable[[Column], Column]) -> Column:
+        return once(texts, lambda found: _reading(convert(found), F.exists(found[integer], no_integer)))
+
+    tags, products = elements_as_text("classificadores", *TAG_FIELDS), elements_as_text("produto", *PRODUCT_FIELDS)
+    return {
+        "tags": read(tags, TYPE, lambda found: convert_classifiers(found, TAG_FIELDS, tuple(HIERARCHIES))),
+        "products": read(products, "id", lambda found: convert_fields(found, element_type("produto", *PRODUCT_FIELDS))),
+    }
+
+
+def _reading(elements: Column, bad_integer: Column) -> Column:
+    return F.struct(elements.alias("elements"), bad_integer.alias("bad_integer"))
+
+
+@cache
+def _commitment_reasons() -> Column:
     faults = {
-        "json": (F.isnotnull("classificadores") & F.isnull("tag_texts"))
-        | (F.isnotnull("produto") & F.isnull("product_texts")),
-        "inteiro": F.exists(f"tag_texts.{TYPE}", no_integer) | F.exists("product_texts.id", no_integer),
+        "json": (F.isnotnull("classificadores") & F.isnull("tags.elements"))
+        | (F.isnotnull("produto") & F.isnull("products.elements")),
+        "inteiro": F.col("tags.bad_integer") | F.col("products.bad_integer"),
         "data": bad_issue_date() | bad_posting_date(),
         "calendario": F.col("outside_calendar"),
         "obrigatorio": F.isnull("codigo")
@@ -136,8 +164,8 @@ def _commitment_reasons() -> Column:
         | (has_creditor() & F.isnull("nomecredor")),
         "largura": year_overflows()
         | any_of(F.length(column) > width for column, width in COMMITMENT_WIDTHS.items())
-        | F.exists("tags", _classifier_too_wide)
-        | F.exists("product_texts", _product_too_wide),
+        | F.exists("tags.elements", _classifier_too_wide)
+        | F.exists("products.elements", _product_too_wide),
     }
     return names_where(faults)
 

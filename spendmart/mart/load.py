@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from spendmart.functions.commitments import JSON_COLUMNS, classifiers, products
 from spendmart.mart import fitness
 from spendmart.mart.calendar import extend_calendar, year_span
-from spendmart.mart.dimensions import DIMENSIONS, HIERARCHIES, PRODUCT, Batch, Dimension, merge_dimension
+from spendmart.mart.dimensions import (
+    DIMENSIONS,
+    HIERARCHIES,
+    PRODUCT,
+    Batch,
+    Dimension,
+    distinct_classifiers,
+    merge_dimension,
+)
 from spendmart.mart.fact import append_facts
 from spendmart.mart.merging import merge_rows
 from spendmart.mart.tables import CALENDAR, FACT, REJECTED_COMMITMENTS, REJECTED_REGISTRY
@@ -61,6 +70,7 @@ class Load:
         self._draft = draft
         self._batch = batch
         self._policy = policy
+        self._classifiers_lock = Lock()
 
     def run(self) -> None:
         """Publish the whole batch, or raise ``BatchRefused`` and publish nothing."""
@@ -79,9 +89,14 @@ class Load:
     def write_dimensions(self) -> dict[Table, DataFrame]:
         """Write everything that comes before the fact, side by side, and return the dimensions' written rows."""
         policy, accepted = self._policy, self._accepted
+        from_classifiers = {dimension.offers for dimension, _ in HIERARCHIES.values()}
 
         def merge(dimension: Dimension) -> DataFrame:
-            return merge_dimension(self._draft, dimension, dimension.offers(accepted))
+            source = accepted
+            if dimension.offers in from_classifiers:
+                with self._classifiers_lock:
+                    source = self._classifiers
+            return merge_dimension(self._draft, dimension, dimension.offers(source))
 
         merges = {dimension.table: partial(merge, dimension) for dimension in policy.dimensions}
         if policy.calendar is not CalendarGrowth.NONE:
@@ -118,6 +133,11 @@ class Load:
     def _accepted(self) -> Batch:
         return self._staged if self._policy.unfit is Unfit.KEEP else self._staged.where(~fitness.is_unfit())
 
+    @cached_property
+    def _classifiers(self) -> Batch:
+        """The different classifiers of the accepted rows, found in one pass for all dimensions that they fill."""
+        return Batch(self._draft.stage("classificadores", distinct_classifiers(self._accepted.commitments)))
+
     def _parsed_only(self, commitments: DataFrame) -> DataFrame:
         wanted, arrays = self._policy.dimensions, {}
         if types := [code for code, (dimension, _) in HIERARCHIES.items() if dimension in wanted]:

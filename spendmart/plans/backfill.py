@@ -22,6 +22,7 @@ from spendmart.mart.tables import CREDITORS, FACT, STAR, SUMMARY, UNITS
 from spendmart.mart.validation import BatchRefused
 from spendmart.operators.rows import literal_rows, union_all
 from spendmart.plans.warehouse import load_every_row, mart_load, open_mart
+from spendmart.sources.definitions import Table
 from spendmart.sources.scratch import materialize
 from spendmart.sources.store import Release
 from spendmart.sources.tables import Source, read_for_parsing, read_table
@@ -181,11 +182,15 @@ def fact_integrity(release: Release) -> DataFrame:
 def release_changes(before: Release, after: Release) -> DataFrame:
     """Per mart table: its rows, how many are new, and how many earlier rows vanished or got another key."""
 
+    def may_have_lost_rows(table: Table) -> bool:
+        # Written files never change, so a table that still has all of them still has every row, with its key.
+        return table is not SUMMARY and not set(before.folders(table)) <= set(after.folders(table))
+
     def identities(release: Release, side: str) -> list[DataFrame]:
         sides = []
         for table in filter(release.folders, STAR):
             # A dimension or fact row is identified by its first two columns, the surrogate and the natural key.
-            columns = [] if table is SUMMARY else table.columns[:2]
+            columns = table.columns[:2] if may_have_lost_rows(table) else []
             key = [f"CAST({name} AS string) AS key_{position}" for position, name in enumerate(columns)]
             sides.append(release.read(table).selectExpr(f"'{table.name}' AS tabela", f"1 AS {side}", *key))
         return sides

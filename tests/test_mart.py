@@ -1,5 +1,6 @@
 """Loading the star schema. The tax ids and broken rows are made up."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spendmart.mart import dimensions, tables
+from spendmart.mart import dimensions, fitness, tables
 from spendmart.mart.dimensions import DIMENSIONS, Batch
 from spendmart.mart.fact import CLUSTERING, facts_with_natural_keys
 from spendmart.mart.load import CalendarGrowth, Load, LoadPolicy, Unfit
@@ -229,6 +230,37 @@ def test_each_reload_ends_with_what_a_first_load_of_its_input_would_store(spark,
     assert_same_rows(tuples(backfill.mart_reload(spark, sample)), expected)
 
 
+def test_plain_arrays_are_screened_without_the_general_parser(spark, monkeypatch):
+    failing = dict.fromkeys(["tags", "products"], F.raise_error("took the slow route"))
+    monkeypatch.setattr(fitness, "_general_readings", lambda: failing)
+    rows = [
+        commitment(1, classificadores=[tag(5, "x" * 99), tag("28", "1.00")], produto=[product("9", "LÁPIS")]),
+        commitment(2, classificadores=[tag(28, "11.00")]),
+    ]
+    screened = fitness.screen_commitments(frame(spark, rows, "empenhos"), None)
+    assert sorted(screened.select("id", "classificadores", "produto", "motivos").collect()) == [
+        (1, [(28, "1.00", ["1", "00"])], [(9, "LÁPIS", "UN")], []),
+        (2, [(28, "11.00", ["11", "00"])], [], ["largura"]),
+    ]
+
+
+def test_a_reload_makes_facts_of_its_new_commitments_only(spark, mart):
+    mart.load(batch(spark, [commitment(1)]), LoadPolicy(Unfit.KEEP, CalendarGrowth.NONE, [dimensions.UNIT]))
+    unit = F.when(F.col("id") == 1, F.raise_error("keyed a stored commitment again")).otherwise(F.col("codigoug"))
+    watchful = LoadPolicy(Unfit.KEEP, CalendarGrowth.NONE, [replace(dimensions.UNIT, key_of_commitment=lambda _: unit)])
+    mart.load(batch(spark, [commitment(number) for number in (1, 2, 2, None)]), watchful)
+    assert_same_rows(tuples(mart.read(tables.FACT).select("id_empenho_origem")), [(1,), (2,), (None,)])
+
+
+def test_keys_are_compared_only_where_files_were_replaced(spark, mart, capsys):
+    stored = mart.load_dimension(dimensions.CREDITOR, batch(spark, [commitment(1)]))
+    before, draft = mart.store.latest(), mart.store.draft()
+    backfill.release_changes(before, before).explain()
+    assert "sk_credor" not in capsys.readouterr().out
+    draft.replace(tables.CREDITORS, stored.withColumn("sk_credor", F.col("sk_credor") + 1))
+    assert (tables.CREDITORS.name, 1, 0, 1) in tuples(backfill.release_changes(before, draft))
+
+
 def test_constraint_report_names_what_an_unscreened_load_broke(spark, source_of):
     rows = [
         commitment(1, nomecredor=None),
