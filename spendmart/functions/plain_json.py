@@ -3,8 +3,8 @@
 An array is *plain* if it is well-formed and holds only flat objects, no string has a brace, and each field that is
 read comes at most once and is null or of its declared type. Spacing, key order, escapes and further keys are free.
 
-``from_json`` builds every element before any can be discarded. Here Arrow checks a whole batch of texts against one
-pattern, and builds only the elements that are wanted.
+``from_json`` builds every element before any can be discarded. Here a whole batch of texts is cut into its elements.
+Arrow checks each different element once against one pattern, and builds only those that are wanted.
 """
 
 import sys
@@ -34,6 +34,9 @@ _SCALAR = rf"(?:{_STRING}|-?(?:0|[1-9][0-9]{{0,39}})(?:\.[0-9]+)?(?:[eE][+-]?[0-
 # Anything below two billion fits 32 bits.
 _INTEGER = "(?:0|-?(?:[1-9][0-9]{0,8}|1[0-9]{9}))"
 
+# The different pieces of a batch of texts and, for each use of one, its place among them and the row that it is in.
+_Pieces = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def read_plain_array(text: Column, element: StructType, only: Mapping[str, Sequence[int]] | None = None) -> Column:
     """What ``read_array`` gives for a plain array; null for any other text.
@@ -50,31 +53,51 @@ def read_plain_array(text: Column, element: StructType, only: Mapping[str, Seque
 
 
 def _read(texts: pa.Array, schema: pa.Schema, only: Mapping[str, Sequence[int]]) -> pa.Array:
-    plain = _matches(texts, _array_pattern(schema))
-    # In a plain array every brace starts or ends an element.
-    split = pc.split_pattern(texts.cast(pa.string()), "{")
-    pieces, rows = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
-    wanted = plain[rows]
+    # In a plain array every brace starts or ends an element, and only the last piece closes the array.
+    pieces, codes, rows = _cut_before_braces(texts.cast(pa.string()))
+    wanted = _matches(pieces, _piece_pattern(schema))
+    closes, is_last = _matches(pieces, rf"\]{_SPACE}\z"), np.diff(rows, append=len(texts)) > 0
+    plain = texts.is_valid().to_numpy(zero_copy_only=False, writable=True)
+    plain[rows[~wanted[codes] | (closes[codes] != is_last)]] = False
+
     signs = [rf'"{name}"{_COLON}"?(?:{"|".join(map(str, values))})\b' for name, values in only.items()]
     for sign in signs or ["}"]:
         wanted &= _matches(pieces, sign)
-    pieces, rows = pieces.filter(wanted), rows[wanted]
+    pieces, codes, rows = _only(wanted, pieces, codes, rows)
 
     repeats_a_field = _matches(pieces, "(?s)" + "|".join(f'"{name}".*"{name}"' for name in schema.names))
-    plain[rows[repeats_a_field]] = False
-    pieces, rows = pieces.filter(plain[rows]), rows[plain[rows]]
+    plain[rows[repeats_a_field[codes]]] = False
+    pieces, codes, rows = _only(~repeats_a_field, pieces, codes[plain[rows]], rows[plain[rows]])
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, _elements(pieces, schema), mask=pa.array(~plain))
+    return pa.ListArray.from_arrays(offsets, _elements(pieces, schema).take(codes), mask=pa.array(~plain))
+
+
+def _cut_before_braces(texts: pa.Array) -> _Pieces:
+    """The pieces between opening braces. Each text starts with one that has no brace, and which may be empty."""
+    _, offsets, data = texts.buffers()
+    data = data or pa.py_buffer(b"")
+    starts = np.frombuffer(offsets, np.int32, texts.offset + len(texts) + 1)[texts.offset :]
+    braces = starts[0] + np.flatnonzero(np.frombuffer(data, np.uint8)[starts[0] : starts[-1]] == ord("{"))
+    # New offsets into the same bytes spare the copy that splitting would make.
+    cuts = np.sort(np.concatenate([starts, braces]).astype(np.int32))
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(braces, starts)) + 1)
+    return pieces.dictionary, pieces.indices.to_numpy(), rows
+
+
+def _only(kept: np.ndarray, pieces: pa.Array, codes: np.ndarray, rows: np.ndarray) -> _Pieces:
+    uses = kept[codes]
+    return pieces.filter(kept), np.cumsum(kept)[codes[uses]] - 1, rows[uses]
 
 
 def _elements(pieces: pa.Array, schema: pa.Schema) -> pa.Array:
-    """The objects that the pieces are, each without its opening brace and with the punctuation after it."""
+    """The objects that the pieces are, each with the punctuation after it."""
     if not len(pieces):
         return pa.array([], pa.struct(schema))
     for field in schema:
         if field.type == pa.int32():
             pieces = pc.replace_substring_regex(pieces, f'"{field.name}"{_COLON}"({_INTEGER})"', rf'"{field.name}":\1')
-    objects = pc.binary_join_element_wise("{", pc.ascii_rtrim(pieces, " \t\n\r,]"), "\n", "")
+    objects = pc.binary_join_element_wise(pc.ascii_rtrim(pieces, " \t\n\r,]"), "\n", "")
     lines = pc.binary_join(pa.ListArray.from_arrays([0, len(objects)], objects), "")[0].as_buffer()
     table = json.read_json(
         pa.BufferReader(lines),
@@ -88,7 +111,8 @@ def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False, writable=True)
 
 
-def _array_pattern(schema: pa.Schema) -> str:
+def _piece_pattern(schema: pa.Schema) -> str:
+    """A pattern for the start of an array, an empty array, or an element with the comma or bracket after it."""
     values = {
         pa.int32(): f'{_INTEGER}|"{_INTEGER}"',
         pa.string(): _STRING,
@@ -96,7 +120,7 @@ def _array_pattern(schema: pa.Schema) -> str:
     }
     members = [f'"{field.name}"{_COLON}(?:{values[field.type]}|null)' for field in schema]
     members.append(f'"{_key_other_than(schema.names)}"{_COLON}(?:{_SCALAR}|{_listed("[]", _SCALAR)})')
-    return rf"\A{_SPACE}{_listed('[]', _listed('{}', '|'.join(members)))}{_SPACE}\z"
+    return rf"\A(?:{_SPACE}\[{_SPACE}\]?|{_listed('{}', '|'.join(members))}{_SPACE}[,\]]){_SPACE}\z"
 
 
 def _listed(brackets: str, entry: str) -> str:

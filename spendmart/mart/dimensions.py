@@ -125,7 +125,8 @@ def unit_offers(batch: Batch) -> DataFrame:
     code, *attributes = REGISTRY_COLUMNS.values()
     unknown = dict.fromkeys(attributes, F.lit(None).cast("string"))
     known = {code: F.col("codigoug"), "nome_ug": F.col("nomeug"), "registered": F.lit(False)}
-    candidates = batch.commitments.select("ano", *named(unknown | known))
+    # Ranking sorts its rows, and a few different names stand for all commitments.
+    candidates = batch.commitments.select("ano", "codigoug", "nomeug").distinct().select("ano", *named(unknown | known))
     if batch.registry is not None:
         registered = batch.registry.withColumnsRenamed(REGISTRY_COLUMNS).withColumn("registered", F.lit(True))
         candidates = candidates.unionByName(registered.select(*candidates.columns))

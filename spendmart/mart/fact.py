@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendmart.functions.columns import named
 from spendmart.functions.commitments import has_unit, issue_date, posting_date
 from spendmart.functions.dates import date_key
 from spendmart.mart.dimensions import Dimension
 from spendmart.mart.tables import FACT
 from spendmart.operators.joins import lookup_each
 from spendmart.operators.merge import next_key, unseen, within_range
-from spendmart.operators.rows import with_computed
+from spendmart.operators.rows import any_per_key, with_computed
 from spendmart.operators.sizing import fits_broadcast, is_known_empty
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Draft, Release
@@ -24,7 +25,7 @@ CLUSTERING = ("ano_exercicio", "status_documento", "sk_ug", "sk_tempo_emissao")
 
 def natural_facts(commitments: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """A fact for each source row that has a unit, still with the natural keys of ``dimensions``."""
-    keys = {dimension.natural_key: dimension.key_of_commitment(commitments) for dimension in dimensions}
+    keys = _natural_keys(commitments, dimensions)
     return with_computed(commitments.where(has_unit()), **keys).select(
         F.col("id").alias(SOURCE_ID),
         date_key(issue_date()).alias("sk_tempo_emissao"),
@@ -64,16 +65,20 @@ def keyed_facts(
 
     If a lookup needs a shuffle, they are staged, so that cutting them into ranges doesn't run that join again.
     """
-    delivered = natural_facts(commitments, dimensions)
+    small, large = [], []
+    for each in dimensions:
+        key_map = draft.read(each.table).select(each.natural_key, each.surrogate_key)
+        (small if fits_broadcast(key_map) else large).append((key_map, each.natural_key, "left"))
+    # Small dimensions come first, so that the shuffles carry their numbers instead of their codes.
+    facts = lookup_each(natural_facts(commitments, dimensions), small).drop(*[code for _, code, _ in small])
     # Dropping copies by id leaves the rows partitioned as the join with the stored ids needs them.
-    facts = delivered.dropDuplicates([SOURCE_ID])
+    facts = any_per_key(facts, SOURCE_ID)
     facts = facts if leave_out is None else unseen(facts, leave_out, [SOURCE_ID])
-    key_maps = [
-        (draft.read(each.table).select(each.natural_key, each.surrogate_key), each.natural_key, "left")
-        for each in dimensions
-    ]
-    facts = FACT.conform(lookup_each(facts, key_maps, keys_like=delivered))
-    return facts if all(fits_broadcast(keys) for keys, _, _ in key_maps) else draft.stage(FACT.name, facts)
+    if not large:
+        return FACT.conform(facts)
+    # Of a plain projection, only the keys that are measured are read and computed.
+    keys = commitments.where(has_unit()).select(named(_natural_keys(commitments, dimensions)))
+    return draft.stage(FACT.name, FACT.conform(lookup_each(facts, large, keys_like=keys)))
 
 
 def append_numbered(draft: Draft, facts: DataFrame) -> DataFrame:
@@ -136,6 +141,10 @@ def facts_of(
     return facts_with(release, attributes, where=F.col(key) == row[key] if row else F.lit(False))
 
 
+def _natural_keys(commitments: DataFrame, dimensions: Sequence[Dimension]) -> dict[str, Column]:
+    return {dimension.natural_key: dimension.key_of_commitment(commitments) for dimension in dimensions}
+
+
 def _newest_facts(release: Release) -> DataFrame:
     """The facts of the last write that had any. Keys only grow, so the highest is among them or is retired."""
     writes = (release.store.open(FACT, folder) for folder in reversed(release.folders(FACT)))

@@ -90,7 +90,10 @@ def screen_commitments(commitments: DataFrame, calendar_span: DataFrame | None)
         **_parsed_arrays(),
         outside_calendar=F.lit(False) if calendar_span is None else _posted_outside(calendar_span),
     )
-    judged = with_computed(parsed, motivos=_commitment_reasons())
+    # As columns of their own the conditions are compiled; inside the array of reasons they would be interpreted.
+    faults = _commitment_faults()
+    tested = parsed.withColumns({f"_{reason}": found for reason, found in faults.items()})
+    judged = with_computed(tested, motivos=names_where({reason: F.col(f"_{reason}") for reason in faults}))
     return judged.select(
         *[name for name in commitments.columns if name not in JSON_COLUMNS],
         F.col("tags.elements").alias("classificadores"),
@@ -151,8 +154,8 @@ def _reading(elements: Column, bad_integer: Column) -> Column:
 
 
 @cache
-def _commitment_reasons() -> Column:
-    faults = {
+def _commitment_faults() -> dict[str, Column]:
+    return {
         "json": (F.isnotnull("classificadores") & F.isnull("tags.elements"))
         | (F.isnotnull("produto") & F.isnull("products.elements")),
         "inteiro": F.col("tags.bad_integer") | F.col("products.bad_integer"),
@@ -167,7 +170,6 @@ def _commitment_reasons() -> Column:
         | F.exists("tags.elements", _classifier_too_wide)
         | F.exists("products.elements", _product_too_wide),
     }
-    return names_where(faults)
 
 
 def _posted_outside(calendar_span: DataFrame) -> Column:

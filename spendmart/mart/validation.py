@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from spendmart.functions.columns import sql_literal, sql_name
+from spendmart.operators.checks import RowRule, check_rows
 from spendmart.operators.rows import union_all
 from spendmart.sources.definitions import Table
 from spendmart.sources.store import Release
@@ -28,18 +29,31 @@ class BatchRefused(Exception):
 def constraint_report(release: Release, written: Mapping[Table, DataFrame]) -> DataFrame:
     """A row for each declared constraint of the ``written`` tables: ``tabela, regra, verificadas, violacoes``.
 
-    All constraints are one kind of count, so each table is read once and all share one shuffle. A row shows a
-    value to each of its rules, and a rule allows so many rows per value: one for a unique key, and otherwise any
-    number or none, depending on whether a parent row has the value or a condition holds.
+    Rules about a single row are counted as the rows are read. Only keys and references are grouped by value.
+    """
+    own = [check_rows(table.name, rows, rules) for table, rows in written.items() if (rules := _row_rules(table))]
+    return union_all([_key_report(release, written), *own])
+
+
+def refuse_violations(report: DataFrame) -> None:
+    """Run a report that has one row per rule, and raise ``BatchRefused`` if any rule is broken."""
+    if broken := {f"{rule.tabela}.{rule.regra}": rule.violacoes for rule in report.collect() if rule.violacoes}:
+        raise BatchRefused(broken)
+
+
+def _key_report(release: Release, written: Mapping[Table, DataFrame]) -> DataFrame:
+    """The report's rows for unique keys and references, which are one kind of count and share one shuffle.
+
+    A row shows a value to each of its rules, and a rule allows so many rows per value: one for a unique key, and
+    for a reference any number or none, depending on whether a parent row has the value. Unique numbers are counted
+    64 neighbours at a time, each with a bit of its own, so a run of keys is shuffled as few rows.
     """
     rules, shown, parents = [], defaultdict(list), defaultdict(list)
     for table in written:
-        for name, holds in _row_rules(table).items():
-            passes = f"({holds}) IS NOT FALSE"
-            shown[table].append(_entry(len(rules), f"CAST({passes} AS bigint)", "NULL", 1, f"IF({passes}, {_ANY}, 0)"))
-            rules.append((table.name, name))
         for key in table.keys:
-            shown[table].append(_entry(len(rules), *_value(table, key), 1, "1"))
+            number, text = _value(table, key)
+            word, bit = f"shiftright(bigint({number}), 6)", f"shiftleft(1L, int(zeroifnull(bigint({number}) & 63)))"
+            shown[table].append(_entry(len(rules), word, text, 1, "0", bit))
             rules.append((table.name, ",".join(key)))
         for field in table.fields:
             if parent := field.references:
@@ -52,26 +66,22 @@ def constraint_report(release: Release, written: Mapping[Table, DataFrame]) -> D
     scans += [(written[table], entries) for table, entries in shown.items()]
     scans += [(release.read(table), entries) for table, entries in parents.items()]
     tables, names = (f"array({', '.join(map(sql_literal, labels))})[rule]" for labels in zip(*rules, strict=True))
+    allowed = F.greatest(F.max("allowed"), F.bit_count(F.bit_or("bit")))
     return (
         union_all(rows.selectExpr(f"inline(array({', '.join(entries)}))") for rows, entries in scans)
         .where("number IS NOT NULL OR text IS NOT NULL")
-        .groupBy("rule", "number", "text")
-        .agg(F.sum("rows").alias("rows"), F.greatest(F.sum("rows") - F.max("allowed"), F.lit(0)).alias("excess"))
+        # A rule uses one of the two columns, and keys without nulls are grouped faster.
+        .groupBy("rule", F.zeroifnull("number"), F.coalesce("text", F.lit("")))
+        .agg(F.sum("rows").alias("rows"), F.greatest(F.sum("rows") - allowed, F.lit(0)).alias("excess"))
         .groupBy("rule")
         .agg(F.sum("rows").alias("verificadas"), F.sum("excess").alias("violacoes"))
         .selectExpr(f"{tables} AS tabela", f"{names} AS regra", "verificadas", "violacoes")
     )
 
 
-def refuse_violations(report: DataFrame) -> None:
-    """Run a report that has one row per rule, and raise ``BatchRefused`` if any rule is broken."""
-    if broken := {f"{rule.tabela}.{rule.regra}": rule.violacoes for rule in report.collect() if rule.violacoes}:
-        raise BatchRefused(broken)
-
-
-def _entry(rule: int | str, number: str, text: str, rows: int, allowed: str) -> str:
+def _entry(rule: int | str, number: str, text: str, rows: int, allowed: str, bit: str = "0L") -> str:
     value = f"CAST({number} AS bigint) AS number, CAST({text} AS string) AS text"
-    return f"struct({rule} AS rule, {value}, {rows} AS rows, CAST({allowed} AS bigint) AS allowed)"
+    return f"struct({rule} AS rule, {value}, {rows} AS rows, CAST({allowed} AS bigint) AS allowed, {bit} AS bit)"
 
 
 def _value(table: Table, columns: Sequence[str]) -> tuple[str, str]:
@@ -83,7 +93,7 @@ def _value(table: Table, columns: Sequence[str]) -> tuple[str, str]:
     return (names[0], "NULL") if isinstance(table.field(columns[0]).type, IntegralType) else ("NULL", names[0])
 
 
-def _row_rules(table: Table) -> dict[str, str]:
+def _row_rules(table: Table) -> list[RowRule]:
     rules = {}
     for field in table.fields:
         column = sql_name(field.name)
@@ -93,4 +103,4 @@ def _row_rules(table: Table) -> dict[str, str]:
             rules[f"{field.name}:largura"] = f"length({column}) <= {field.width}"
         if field.allowed:
             rules[f"{field.name}:dominio"] = f"{column} IN ({', '.join(map(sql_literal, field.allowed))})"
-    return rules
+    return [RowRule(name, holds) for name, holds in rules.items()]

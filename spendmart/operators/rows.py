@@ -5,7 +5,7 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.columns import named, sql_literal, sql_name
@@ -33,6 +33,15 @@ def one_per_id(rows: DataFrame, *columns: str, **computed: Column) -> DataFrame:
     return with_computed(rows, **computed).select("id", *columns, *computed).distinct()
 
 
+def any_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One whole row of each key, null included. Each task reduces a key to one row before the shuffle.
+
+    ``dropDuplicates`` would take every row apart into an aggregate per column, on both sides of the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def greatest_per_key(rows: DataFrame, key: str, ranking: Sequence[str]) -> DataFrame:
     """``key`` and the ``ranking`` columns of each key's greatest row, compared column by column, nulls lowest.
 

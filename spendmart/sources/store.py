@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from spendmart.sources.definitions import Table
 from spendmart.sources.files import Folder
 
+# Working data is short-lived. Light zstd keeps it small for less than it costs to build dictionaries.
+_STAGING_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.enable.dictionary": False}
+
 
 class WriteConflict(Exception):
     """Another writer changed a table while a draft was changing it too."""
@@ -215,7 +218,7 @@ class Draft(Release):
         attempt = _finished_attempt(self._staging, step)
         folder = f"{step}/{attempt}" if attempt else self._staging.temporary_name(f"{step}/")
         if not attempt:
-            rows.write.parquet(self._staging.path(folder))
+            rows.write.options(**_STAGING_FORMAT).parquet(self._staging.path(folder))
         return self.store.spark.read.schema(rows.schema).parquet(self._staging.path(folder))
 
     def publish(self) -> None:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from spendmart.mart import dimensions, fitness, tables
 from spendmart.mart.dimensions import DIMENSIONS, Batch
-from spendmart.mart.fact import CLUSTERING, facts_with_natural_keys
+from spendmart.mart.fact import CLUSTERING, facts_with_natural_keys, keyed_facts
 from spendmart.mart.load import CalendarGrowth, Load, LoadPolicy, Unfit
 from spendmart.mart.star import STANDARD_LOAD, Mart
-from spendmart.mart.validation import BatchRefused
+from spendmart.mart.validation import BatchRefused, constraint_report
 from spendmart.plans import backfill, star_reports, warehouse
+from spendmart.sources.definitions import Field, Table
 from spendmart.statements import sql_for
 from tests.building import commitment, frame, product, tag
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -272,3 +273,24 @@ def test_constraint_report_names_what_an_unscreened_load_broke(spark, source_of)
         ("fato_empenho", "codigo_empenho:largura", 2, 1),
         ("fato_empenho", "sk_tempo_contabilizacao", 2, 1),
     ]
+
+
+def test_facts_are_made_without_aggregating_every_column(spark, mart, capsys):
+    delivery = batch(spark, [commitment(1), commitment(1), commitment(2)])
+    mart.load(delivery)
+    draft = mart.store.draft()
+    facts = keyed_facts(draft, draft.stage("rows", fitness.screen_commitments(delivery.commitments, None)), DIMENSIONS)
+    facts.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    assert_same_rows(tuples(facts.drop("sk_empenho")), tuples(mart.read(tables.FACT).drop("sk_empenho")))
+
+
+def test_repeated_keys_are_counted_exactly_among_their_neighbours(spark, mart):
+    table = Table("keyed", "", (Field("n", tables.BIGINT, required=True), Field("t")), keys=(("n",), ("t",)))
+    numbers = [*range(-130, 130), -(2**63), 2**63 - 1, None, None, -64, -1, 0, 63, 63, 64, 2**63 - 1]
+    rows = frame(spark, [(n, None if n is None else str(n or "")) for n in numbers], "n bigint, t string")
+    assert sorted(tuples(constraint_report(mart.store.latest(), {table: rows}))) == [
+        ("keyed", "n", 269, 7),
+        ("keyed", "n:obrigatorio", 271, 2),
+        ("keyed", "t", 269, 7),
+    ]

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendmart.functions import plain_json
 from spendmart.functions.json_arrays import read_array
 from spendmart.functions.plain_json import read_plain_array
 from tests.building import frame
@@ -62,3 +64,19 @@ def test_an_array_is_read_as_the_general_reader_does_or_not_at_all(spark, only):
 def test_a_batch_may_have_no_element(spark, text, expected):
     read = read_plain_array(F.col("text"), StructType.fromDDL(ELEMENT))
     assert tuples(frame(spark, [(text,)], "text string").select(read)) == [(expected,)]
+
+
+def test_an_element_that_many_texts_share_is_checked_once(monkeypatch):
+    checked, matches = [], plain_json._matches
+    monkeypatch.setattr(plain_json, "_matches", lambda texts, pattern: checked.extend(texts) or matches(texts, pattern))
+    texts = pa.array([f'[{{"id": 7}}, {{"id": {number % 2}}}]' for number in range(1_000)])
+    read = plain_json._read(texts[1:], pa.schema({"id": pa.int32()}), {})
+    assert read.to_pylist() == [[{"id": 7}, {"id": number % 2}] for number in range(1, 1_000)]
+    assert len(checked) < 20
+
+
+def test_well_formed_pieces_in_a_wrong_order_are_no_array(spark):
+    texts = ["{}]", "[{},", "[]{}]", "[{}]{}]", "[{},[{}]", "[", "[{}]"]
+    read = read_plain_array(F.col("text"), StructType.fromDDL(ELEMENT))
+    found = frame(spark, [(text,) for text in texts], "text string").select("text", read)
+    assert [text for text, elements in tuples(found) if elements is not None] == ["[{}]"]
